@@ -23,16 +23,24 @@ def bit_of(order_id: Column) -> Column:
     return (order_id.cast("bigint").bitwiseAND(F.lit(BIT_MASK))).cast("int")
 
 
+def shift_left(value: Column, bits: Column) -> Column:
+    """``value << bits`` with a per-row shift count."""
+    return F.call_function("shiftleft", value, bits)
+
+
+def shift_right(value: Column, bits: Column) -> Column:
+    """Arithmetic ``value >> bits`` with a per-row shift count."""
+    return F.call_function("shiftright", value, bits)
+
+
 def mask_of(order_id: Column) -> Column:
     """The single-bit mask of an id within its word."""
-    return F.shiftleft(F.lit(1).cast("bigint"), bit_of(order_id))
+    return shift_left(F.lit(1).cast("bigint"), bit_of(order_id))
 
 
 def has_bit(bits: Column, bit: Column) -> Column:
     """True when ``bits`` has ``bit`` set; false for a null word."""
-    return F.coalesce(
-        F.shiftright(bits, bit).bitwiseAND(F.lit(1).cast("bigint")) == F.lit(1), F.lit(False)
-    )
+    return F.coalesce(shift_right(bits, bit).bitwiseAND(F.lit(1).cast("bigint")) == F.lit(1), F.lit(False))
 
 
 def id_from(word: Column, bit: Column) -> Column:

@@ -75,15 +75,18 @@ def segment_hot_keys(
         .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
         .where(F.col("_n") > F.lit(settings.hot_key_rows))
     )
+    # Wide decimals keep the span exact for any 64-bit order values.
     pieces = F.ceil(F.col("_n") / F.lit(settings.segment_rows))
-    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / pieces), F.lit(1))
-    stats = stats.select(*keys, "_lo", width.cast("bigint").alias("_width"))
+    span = F.col("_hi").cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)") + F.lit(1)
+    width = F.greatest(F.ceil(span / pieces), F.lit(1))
+    stats = stats.select(*keys, "_lo", width.cast("decimal(38,0)").alias("_width"))
     hot = stats.count()
     if hot == 0:
         return Segmented(df.withColumn(SEGMENT, F.lit(0).cast("bigint")), keys, False)
     if hot <= settings.max_broadcast_keys:
         stats = F.broadcast(stats)
-    seg = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint")
+    offset = F.col(order).cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)")
+    seg = F.floor(offset / F.col("_width")).cast("bigint")
     out = (
         df.join(stats, list(keys), "left")
         .withColumn(SEGMENT, F.coalesce(seg, F.lit(0).cast("bigint")))
