@@ -60,7 +60,7 @@ def cents_or_null(text: Column, sql_type: str = AMOUNT_TYPE) -> Column:
 
 def date_or_null(text: Column) -> Column:
     """An existing calendar date written yyyyMMdd, else null."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyyMMdd"))
 
 
 def utc_midnight(date: Column) -> Column:

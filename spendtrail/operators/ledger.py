@@ -72,16 +72,27 @@ def expand_words(words: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_words(snapshot: DataFrame) -> DataFrame:
+    """The snapshot's seen-id lists as 64-id words."""
+    return id_words(snapshot_pairs(snapshot))
+
+
+def snapshot_totals(snapshot: DataFrame) -> DataFrame:
+    """The snapshot's per-user totals: user_id, total_spend, last_write_ts."""
+    return snapshot.select("user_id", "total_spend", "last_write_ts")
+
+
+def mark_seen(events: DataFrame, words: DataFrame, name: str = "seen_before") -> DataFrame:
+    """Flag deliveries whose order id the user's ledger words already hold (an equi-join plus a bit test)."""
+    keyed = events.withColumn("_word", word_of(F.col("order_id")))
+    joined = keyed.join(words.withColumnRenamed("word", "_word"), ["user_id", "_word"], "left")
+    bit = F.col("order_id").bitwiseAND(F.lit(63)).cast("int")
+    return joined.withColumn(name, has_bit(F.col("bits"), bit)).drop("_word", "bits")
+
+
 def mark_seen_in_snapshot(events: DataFrame, snapshot: DataFrame, name: str = "seen_before") -> DataFrame:
     """Flag deliveries whose order id the user's snapshot already lists."""
-    ledger = id_words(snapshot_pairs(snapshot))
-    keyed = events.withColumn("_word", word_of(F.col("order_id")))
-    joined = keyed.join(
-        ledger.withColumnRenamed("word", "_word"), ["user_id", "_word"], "left"
-    )
-    return joined.withColumn(name, has_bit(F.col("bits"), (F.col("order_id").bitwiseAND(F.lit(63))).cast("int"))).drop(
-        "_word", "bits"
-    )
+    return mark_seen(events, snapshot_words(snapshot), name)
 
 
 def snapshot_resends(events: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -97,7 +108,14 @@ WHERE EXISTS (SELECT 1 FROM spend_snapshot s WHERE s.user_id = e.user_id AND lis
 
 
 def continue_spend(events: DataFrame, snapshot: DataFrame, settings: ScanSettings | None = None) -> DataFrame:
-    """Running deduplicated spend continuing from the snapshot.
+    """Running deduplicated spend continuing from a snapshot in its published (array) form."""
+    return continue_ledger(events, snapshot_totals(snapshot), snapshot_words(snapshot), settings)
+
+
+def continue_ledger(
+    events: DataFrame, totals: DataFrame, words: DataFrame, settings: ScanSettings | None = None
+) -> DataFrame:
+    """Running deduplicated spend continuing from a ledger (per-user totals and seen-id words).
 
     Returns every delivery with ``total_spend`` after it, ``seen_before`` (id in
     the snapshot's list) and ``accepted`` (the row added its amount). The
@@ -105,8 +123,8 @@ def continue_spend(events: DataFrame, snapshot: DataFrame, settings: ScanSetting
     user's scan, so no per-user join against the rows is needed, and the
     first-delivery flag and the running window share one partitioning.
     """
-    marked = mark_seen_in_snapshot(events.select("user_id", "seq", "order_id", "amount"), snapshot)
-    opening = snapshot.select(
+    marked = mark_seen(events.select("user_id", "seq", "order_id", "amount"), words)
+    opening = totals.select(
         "user_id",
         F.lit(OPENING_SEQ).cast("bigint").alias("seq"),
         F.lit(None).cast("bigint").alias("order_id"),
@@ -172,28 +190,31 @@ FROM marked m LEFT JOIN spend_snapshot s ON s.user_id = m.user_id
 
 
 def merged_ledger(events: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold new deliveries into the snapshot: (per-user totals, seen-id words).
+    """:func:`merge_ledger` starting from a snapshot in its published (array) form."""
+    return merge_ledger(events, snapshot_totals(snapshot), snapshot_words(snapshot))
+
+
+def merge_ledger(events: DataFrame, totals: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold new deliveries into a ledger: returns (per-user totals, seen-id words).
 
     Totals: user_id, total_spend, seen_count, last_write_ts, new_orders. An
     accepted delivery is the first of its (user_id, order_id) whose id the
-    snapshot does not list; it adds its amount and sets last_write_ts to its
-    ingest_ts. Users without accepted rows keep their snapshot values. Merging
-    the same deliveries again accepts nothing, so the ledger is unchanged.
+    ledger does not hold; it adds its amount and sets last_write_ts to its
+    ingest_ts. Users without accepted rows keep their values. Merging the same
+    deliveries into the result again accepts nothing, so the ledger is unchanged
+    apart from ``new_orders`` dropping to 0.
     """
-    marked = mark_seen_in_snapshot(
-        first_deliveries(events, ["amount", "ingest_ts"]), snapshot
-    ).where(~F.col("seen_before"))
+    marked = mark_seen(first_deliveries(events, ["amount", "ingest_ts"]), words).where(~F.col("seen_before"))
     new = marked.groupBy("user_id").agg(
         F.sum("amount").alias("_new_spend"),
         F.count(F.lit(1)).alias("_new_orders"),
         F.max_by("ingest_ts", "seq").alias("_new_last"),
     )
-    old_words = id_words(snapshot_pairs(snapshot))
-    old_counts = old_words.groupBy("user_id").agg(F.sum(F.bit_count("bits")).cast("bigint").alias("_old_seen"))
-    old = snapshot.select(
+    old_counts = words.groupBy("user_id").agg(F.sum(F.bit_count("bits")).cast("bigint").alias("_old_seen"))
+    old = totals.select(
         "user_id", F.col("total_spend").alias("_old_spend"), F.col("last_write_ts").alias("_old_last")
     ).join(old_counts, "user_id", "left")
-    totals = old.join(new, "user_id", "full_outer").select(
+    merged = old.join(new, "user_id", "full_outer").select(
         "user_id",
         (F.coalesce(F.col("_old_spend").cast(MONEY), F.lit(0).cast(MONEY)) + F.coalesce(F.col("_new_spend"), F.lit(0)))
         .cast(MONEY)
@@ -204,10 +225,10 @@ def merged_ledger(events: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, Da
         F.coalesce(F.col("_new_last"), F.col("_old_last")).alias("last_write_ts"),
         F.coalesce(F.col("_new_orders"), F.lit(0)).cast("bigint").alias("new_orders"),
     )
-    words = id_words(
-        marked.select("user_id", "order_id").unionByName(snapshot_pairs(snapshot))
-    )
-    return totals, words
+    new_words = id_words(marked.select("user_id", "order_id"))
+    all_words = new_words.unionByName(words.select("user_id", "word", "bits"))
+    merged_words = all_words.groupBy("user_id", "word").agg(F.bit_or("bits").alias("bits"))
+    return merged, merged_words
 
 
 def spend_snapshot_merge(events: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -76,6 +76,13 @@ def city_counts_normalized(profiles: DataFrame) -> DataFrame:
     )
 
 
+CITY_COUNTS_NORMALIZED_SQL = """
+SELECT lower(trim(nfc_normalize(COALESCE(city, '')))) AS city_key, COUNT(*) AS profiles,
+       COUNT(DISTINCT city) + MAX(CASE WHEN city IS NULL THEN 1 ELSE 0 END) AS variants
+FROM user_profiles GROUP BY 1
+"""
+
+
 def attribute_lean(profiles: DataFrame, by: str, attributes=LEAN_ATTRIBUTES) -> DataFrame:
     """For each attribute, how much more often a value occurs within each ``by`` group than overall.
 

@@ -124,6 +124,11 @@ def previous(name: str, value: Column) -> Agg:
     return Agg("prev", name, value)
 
 
+def last_before(name: str, value: Column) -> Agg:
+    """The latest non-null ``value`` on an earlier row of the key (null if none)."""
+    return Agg("last", name, value)
+
+
 def _local(agg: Agg, frame, ordered) -> Column:
     if agg.kind == "sum":
         return F.sum(agg.value).over(frame)
@@ -135,6 +140,9 @@ def _local(agg: Agg, frame, ordered) -> Column:
         return F.min(agg.value).over(frame)
     if agg.kind == "prev":
         return F.lag(agg.value, 1).over(ordered)
+    if agg.kind == "last":
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(agg.value, ignorenulls=True).over(earlier)
     raise ValueError(f"unknown running aggregate {agg.kind!r}")
 
 
@@ -156,6 +164,9 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
             summary_cols.append(F.max(a.value).alias(f"_s_{a.name}"))
         elif a.kind == "min":
             summary_cols.append(F.min(a.value).alias(f"_s_{a.name}"))
+        elif a.kind == "last":
+            present = F.when(a.value.isNotNull(), order_key)
+            summary_cols.append(F.max_by(a.value, present).alias(f"_s_{a.name}"))
         else:
             summary_cols.append(F.max_by(a.value, order_key).alias(f"_s_{a.name}"))
     summary = seg.df.groupBy(*part).agg(*summary_cols)
@@ -170,6 +181,8 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
             p = F.max(s).over(before)
         elif a.kind == "min":
             p = F.min(s).over(before)
+        elif a.kind == "last":
+            p = F.last(s, ignorenulls=True).over(before)
         else:
             p = F.lag(s, 1).over(by_segment)
         prefix_cols.append(p.alias(f"_p_{a.name}"))
@@ -194,6 +207,8 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
             v = F.greatest(p, loc)
         elif a.kind == "min":
             v = F.least(p, loc)
+        elif a.kind == "last":
+            v = F.coalesce(loc, p)
         else:
             v = F.when(F.col("_rn") == 1, p).otherwise(loc)
         finals.append(v.alias(a.name))

@@ -135,17 +135,18 @@ SELECT seq, (((slot // 4096) - 1480166465631) << 22) | (1 << 17) | (2 << 12) | (
 """
 
 
-def stamp_by_feed(events: DataFrame, workers: DataFrame, ts: str = "ingest_ts") -> DataFrame:
+def stamp_by_feed(
+    events: DataFrame, workers: DataFrame, ts: str = "ingest_ts", broadcast_workers: bool = False
+) -> DataFrame:
     """(seq, feed, time_id): each feed numbered separately with its own worker numbers.
 
-    ``workers`` has one row per feed, so it is broadcast; a feed without a
-    worker row gets a null id.
+    ``workers`` has one row per feed; pass ``broadcast_workers`` once its size
+    has been checked. A feed without a worker row gets a null id.
     """
     rows = events.select("seq", "feed", arrival_ms(ts).alias("ms"))
     slotted = time_slots(rows, ["feed"])
-    staffed = slotted.join(
-        F.broadcast(workers.select("feed", "datacenter_id", "machine_id")), "feed", "left"
-    )
+    staff = workers.select("feed", "datacenter_id", "machine_id")
+    staffed = slotted.join(F.broadcast(staff) if broadcast_workers else staff, "feed", "left")
     ident = F.when(
         F.col("datacenter_id").isNotNull(), _id_from_slot(F.col("datacenter_id"), F.col("machine_id"))
     )

@@ -1,13 +1,15 @@
 """Session-level settings the jobs rely on.
 
 Jobs that cut lineage or write intermediate tables use the shared folder the
-cluster names in ``spark.checkpoint.dir``. The library reads that setting and
-never invents a machine-local folder: on a cluster every executor must see the
-same path, so choosing one is the deployment's job.
+cluster names in ``spark.checkpoint.dir``. The library reads that setting; on
+a cluster every executor must see the same path, so choosing one is the
+deployment's job, and only a single-machine ``local`` session falls back to a
+temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +20,21 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing, since a per-machine default would break
-    as soon as tasks run on more than one host.
+    On a cluster a missing setting is an error, since a per-machine default
+    would break as soon as tasks run on more than one host. A single-machine
+    ``local`` session without the setting gets a new temporary folder, recorded
+    in the session so later calls agree.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="spendtrail-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, value)
     return value.rstrip("/")
 
 

@@ -81,3 +81,17 @@ def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 def numbered_purchase_lines(lines: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
     """Headers dropped, then numbered: the common start of every purchase-line job."""
     return number_lines(drop_header_lines(lines, prefix)).select("seq", "source_file", "line_no", "line")
+
+
+READ_PURCHASE_LINES_SQL = """
+SELECT source_file, line_no, line FROM purchase_lines
+"""
+
+DROP_HEADER_LINES_SQL = """
+SELECT source_file, line_no, line FROM purchase_lines WHERE NOT starts_with(line, 'user')
+"""
+
+NUMBER_LINES_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS seq, source_file, line_no, line
+FROM purchase_lines WHERE NOT starts_with(line, 'user')
+"""

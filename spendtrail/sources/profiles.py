@@ -35,3 +35,24 @@ def quarantine_profile_lines(lines: DataFrame) -> DataFrame:
     """Lines (other than each file's first) whose field count is not eight."""
     body = _body(lines).where(F.col("fields") != 8)
     return body.select("source_file", "line_no", "line", F.col("fields").cast("int"))
+
+
+_SPLIT_PROFILE_LINES = """
+WITH body AS (
+  SELECT source_file, line_no, line, string_split(line, ',') AS p FROM profile_lines WHERE line_no <> 1)
+"""
+
+READ_PROFILES_SQL = _SPLIT_PROFILE_LINES + """
+SELECT source_file, line_no, p[1] AS pid, p[2] AS label, p[3] AS gender, p[4] AS age, p[5] AS province,
+       p[6] AS city, p[7] AS make, p[8] AS model
+FROM body WHERE len(p) = 8
+"""
+
+QUARANTINE_PROFILE_LINES_SQL = _SPLIT_PROFILE_LINES + """
+SELECT source_file, line_no, line, CAST(len(p) AS INTEGER) AS fields FROM body WHERE len(p) <> 8
+"""
+
+CITY_DISTRIBUTION_SQL = _SPLIT_PROFILE_LINES + """,
+counts AS (SELECT p[6] AS city, COUNT(*) AS profiles FROM body WHERE len(p) = 8 GROUP BY 1)
+SELECT city, profiles, CAST(ROW_NUMBER() OVER (ORDER BY profiles DESC, city) AS INTEGER) AS position FROM counts
+"""

@@ -124,3 +124,84 @@ def user_key_variants(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("forms"), F.sum("_n").cast("bigint").alias("lines")
     )
     return out.where(F.col("forms") >= 2)
+
+
+# Numbered, split non-header lines, shared by the reference SQL below.
+_PARSED_LINES = """
+WITH numbered AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS seq, source_file, line_no, line,
+         string_split(line, ',') AS p
+  FROM purchase_lines WHERE NOT starts_with(line, 'user')),
+parsed AS (
+  SELECT *, len(p) AS nf,
+         CASE WHEN regexp_matches(trim(p[1]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(p[1]) AS BIGINT) END AS uid,
+         CASE WHEN regexp_matches(p[2], '^[0-9]{8}$') THEN try_strptime(p[2], '%Y%m%d') END AS d,
+         CASE WHEN regexp_matches(trim(p[3]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(p[3]) AS INTEGER) END AS items,
+         CASE WHEN regexp_matches(trim(p[4]), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+              THEN TRY_CAST(trim(p[4]) AS DECIMAL(18,2)) END AS amt,
+         CASE WHEN regexp_matches(trim(p[4]), '^[+-]?([0-9]+([.][0-9]{0,2})?|[.][0-9]{1,2})$')
+              THEN TRY_CAST(trim(p[4]) AS DECIMAL(18,2)) END AS cents
+  FROM numbered)
+"""
+
+USER_AMOUNTS_SQL = _PARSED_LINES + """
+SELECT seq, p[1] AS "user", amt AS amount FROM parsed WHERE nf >= 4 AND amt IS NOT NULL
+"""
+
+USER_PRODUCTS_SQL = _PARSED_LINES + """
+SELECT seq, p[1] AS "user", items AS products FROM parsed WHERE nf >= 3 AND items IS NOT NULL
+"""
+
+USER_ORDERS_SQL = _PARSED_LINES + """
+SELECT seq, uid AS user_id, seq AS order_id, amt AS amount
+FROM parsed WHERE nf >= 4 AND uid IS NOT NULL AND amt IS NOT NULL
+"""
+
+QUARANTINE_PURCHASE_LINES_SQL = _PARSED_LINES + """
+SELECT seq, source_file, line_no, line, reason FROM (
+  SELECT *, CASE WHEN line = '' THEN 'blank' WHEN nf < 4 THEN 'too_few_fields' WHEN uid IS NULL THEN 'bad_user'
+                 WHEN d IS NULL THEN 'bad_date' WHEN items IS NULL THEN 'bad_products'
+                 WHEN amt IS NULL THEN 'bad_amount' END AS reason
+  FROM parsed)
+WHERE reason IS NOT NULL
+"""
+
+PURCHASE_LINES_INGEST_SQL = _PARSED_LINES + """
+SELECT seq, source_file, line_no, uid AS user_id, p[1] AS user_text, CAST(d AS TIMESTAMP) AS order_ts,
+       items AS products, cents AS amount
+FROM parsed
+WHERE line <> '' AND nf >= 4 AND uid IS NOT NULL AND d IS NOT NULL AND items IS NOT NULL AND cents IS NOT NULL
+"""
+
+CUMULATIVE_SPEND_JOB_SQL = _PARSED_LINES + """
+SELECT uid AS user_id, seq,
+       CAST(SUM(amt) OVER (PARTITION BY uid ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(38,2)) AS total_spend
+FROM parsed WHERE nf >= 4 AND uid IS NOT NULL AND amt IS NOT NULL
+"""
+
+PURCHASE_REPORT_JOB_SQL = _PARSED_LINES + """,
+amounts AS (
+  SELECT p[1] AS u, seq, amt, LAG(amt) OVER (PARTITION BY p[1] ORDER BY seq) AS prev
+  FROM parsed WHERE nf >= 4 AND amt IS NOT NULL),
+items AS (
+  SELECT p[1] AS u, seq,
+         SUM(items) OVER (PARTITION BY p[1] ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+  FROM parsed WHERE nf >= 3 AND items IS NOT NULL)
+SELECT 'amount' AS branch, u AS "user", seq, CAST(amt AS VARCHAR) AS value,
+       '(' || u || ',' || CAST(amt AS VARCHAR) || ')' AS rendered
+FROM amounts WHERE prev IS NOT NULL AND ABS(amt - prev) > 20.00
+UNION ALL
+SELECT 'products', u, seq, CAST(CAST(total AS BIGINT) AS VARCHAR),
+       '(' || u || ',' || CAST(CAST(total AS BIGINT) AS VARCHAR) || ')'
+FROM items
+"""
+
+USER_KEY_VARIANTS_SQL = """
+WITH t AS (
+  SELECT string_split(line, ',')[1] AS raw FROM purchase_lines WHERE NOT starts_with(line, 'user')),
+n AS (
+  SELECT raw, TRY_CAST(trim(raw) AS BIGINT) AS user_id FROM t WHERE regexp_matches(trim(raw), '^[+-]?[0-9]+$'))
+SELECT user_id, COUNT(DISTINCT raw) AS forms, COUNT(*) AS lines FROM n
+WHERE user_id IS NOT NULL GROUP BY user_id HAVING COUNT(DISTINCT raw) >= 2
+"""
