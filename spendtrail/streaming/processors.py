@@ -1,0 +1,338 @@
+"""Stateful processors for the per-user running metrics over a delivery stream.
+
+Each processor receives, per micro-batch and key, the key's new rows in Arrow
+batches, sorts them by ``seq`` and folds them into durable state kept in the
+state store. Money arrives and leaves as integer cents, so folding stays exact;
+the stream builders in :mod:`spendtrail.streaming.deliveries` convert to and
+from decimals on the JVM side.
+
+Seen order ids live in map state, one entry per id or per 64-id word, so a user
+with millions of ids never has the whole set rewritten each micro-batch; a
+batch touches only the entries of the ids it carries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+WORD_SHIFT = 6
+BIT_MASK = 63
+
+
+def _rows(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [r for r in rows if len(r)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
+
+
+def _signed64(bits: int) -> int:
+    """An unsigned 64-bit pattern as the signed long the state store keeps."""
+    return bits - (1 << 64) if bits >= (1 << 63) else bits
+
+
+class RunningItems(StatefulProcessor):
+    """Running item count per user (null items count as 0)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "total long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        base = self.total.get()[0] if self.total.exists() else 0
+        totals = base + pdf["items"].fillna(0).astype("int64").cumsum()
+        self.total.update((int(totals.iloc[-1]),))
+        yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "total_products": totals})
+
+    def close(self) -> None:
+        pass
+
+
+class RunningExtremes(StatefulProcessor):
+    """Largest and smallest amount so far per user; the first row sets both."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.extremes = handle.getValueState("extremes", "max_cents long, min_cents long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        cents = pdf["cents"].to_numpy(dtype="int64")
+        highs = np.maximum.accumulate(cents)
+        lows = np.minimum.accumulate(cents)
+        if self.extremes.exists():
+            hi, lo = self.extremes.get()
+            highs = np.maximum(highs, hi)
+            lows = np.minimum(lows, lo)
+        self.extremes.update((int(highs[-1]), int(lows[-1])))
+        yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "max_cents": highs, "min_cents": lows})
+
+    def close(self) -> None:
+        pass
+
+
+class DedupSpend(StatefulProcessor):
+    """Running spend counting each order id once per user; seen ids in map state (id -> first seq)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "cents long")
+        self.seen = handle.getMapState("seen", "order_id long", "first_seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        ids = pdf["order_id"].to_numpy(dtype="int64")
+        known = {int(i) for i in np.unique(ids) if self.seen.containsKey((int(i),))}
+        first_in_batch = ~pd.Series(ids).duplicated().to_numpy()
+        accepted = first_in_batch & np.array([int(i) not in known for i in ids], dtype=bool)
+        base = self.total.get()[0] if self.total.exists() else 0
+        totals = base + np.cumsum(np.where(accepted, pdf["cents"].to_numpy(dtype="int64"), 0))
+        for oid, seq in zip(ids[accepted], pdf["seq"].to_numpy()[accepted]):
+            self.seen.updateValue((int(oid),), (int(seq),))
+        self.total.update((int(totals[-1]),))
+        yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "total_cents": totals})
+
+    def close(self) -> None:
+        pass
+
+
+class WordDedupSpend(StatefulProcessor):
+    """As :class:`DedupSpend`, with seen ids as 64-id words (word -> bits) and a size counter.
+
+    Membership is exact for every 64-bit id. Each output row also reports the
+    user's remembered ids and non-empty words after it.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "cents long, ids long, words long")
+        self.words = handle.getMapState("words", "word long", "bits long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        cents, n_ids, n_words = self.total.get() if self.total.exists() else (0, 0, 0)
+        cache: dict[int, int] = {}
+        changed: set[int] = set()
+        for word in np.unique(pdf["order_id"].to_numpy(dtype="int64") >> WORD_SHIFT):
+            got = self.words.getValue((int(word),))
+            cache[int(word)] = (got[0] & ((1 << 64) - 1)) if got else 0
+        totals, ids_after, words_after = [], [], []
+        for oid, amount in zip(pdf["order_id"].to_numpy(dtype="int64"), pdf["cents"].to_numpy(dtype="int64")):
+            word, bit = int(oid) >> WORD_SHIFT, int(oid) & BIT_MASK
+            bits = cache[word]
+            if not (bits >> bit) & 1:
+                if bits == 0:
+                    n_words += 1
+                cache[word] = bits | (1 << bit)
+                changed.add(word)
+                n_ids += 1
+                cents += int(amount)
+            totals.append(cents)
+            ids_after.append(n_ids)
+            words_after.append(n_words)
+        for word in changed:
+            self.words.updateValue((word,), (_signed64(cache[word]),))
+        self.total.update((cents, n_ids, n_words))
+        yield pd.DataFrame(
+            {
+                "user_id": pdf["user_id"],
+                "seq": pdf["seq"],
+                "total_cents": totals,
+                "seen_ids": ids_after,
+                "seen_words": words_after,
+            }
+        )
+
+    def close(self) -> None:
+        pass
+
+
+class SpendChange(StatefulProcessor):
+    """Rows whose amount moved more than a threshold from the user's previous row."""
+
+    def __init__(self, threshold_cents: int) -> None:
+        self.threshold = threshold_cents
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.previous = handle.getValueState("previous", "cents long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        cents = pdf["cents"].to_numpy(dtype="int64")
+        prev = np.empty(len(cents), dtype="float64")
+        prev[1:] = cents[:-1]
+        prev[0] = self.previous.get()[0] if self.previous.exists() else np.nan
+        moved = ~np.isnan(prev) & (np.abs(cents - np.nan_to_num(prev)) > self.threshold)
+        self.previous.update((int(cents[-1]),))
+        out = pdf.loc[moved, ["user_id", "seq", "cents"]]
+        if len(out):
+            yield out.reset_index(drop=True)
+
+    def close(self) -> None:
+        pass
+
+
+class TwoBranchReport(StatefulProcessor):
+    """Both report branches in one pass: spend changes and running item counts, tagged."""
+
+    def __init__(self, threshold_cents: int) -> None:
+        self.threshold = threshold_cents
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("report", "previous_cents long, items long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        cents = pdf["cents"].to_numpy(dtype="int64")
+        prev = np.empty(len(cents), dtype="float64")
+        prev[1:] = cents[:-1]
+        had, items0 = (True, 0)
+        if self.state.exists():
+            p, items0 = self.state.get()
+            prev[0] = p
+        else:
+            had = False
+            prev[0] = np.nan
+        moved = ~np.isnan(prev) & (np.abs(cents - np.nan_to_num(prev)) > self.threshold)
+        if not had:
+            moved[0] = False
+        items = items0 + pdf["items"].fillna(0).astype("int64").cumsum().to_numpy()
+        self.state.update((int(cents[-1]), int(items[-1])))
+        amount = pdf.loc[moved, ["user_id", "seq"]].assign(branch="amount", cents=cents[moved], items=None)
+        count = pdf[["user_id", "seq"]].assign(branch="products", cents=None, items=items)
+        yield pd.concat([amount, count], ignore_index=True)[["branch", "user_id", "seq", "cents", "items"]]
+
+    def close(self) -> None:
+        pass
+
+
+class ExpiringDedupSpend(StatefulProcessor):
+    """Deduplicated running spend whose state lapses ``ttl`` after the last accepted order.
+
+    ``clock="order"``: before each row, state whose last write (the order time of
+    the last accepted row) lies ``ttl`` or more before the row's order time is
+    cleared; a repeat neither adds nor extends the life. Idle users are reclaimed
+    by a processing-time timer ``idle_ms`` after their last write, which behaves
+    like a clear.
+
+    ``clock="processing"``: the same rule on wall-clock time, with a timer that
+    clears the state at expiry, so expired state is never read.
+    """
+
+    def __init__(self, ttl_ms: int, clock: str = "order", idle_ms: int | None = None) -> None:
+        self.ttl_ms = ttl_ms
+        self.clock = clock
+        self.idle_ms = idle_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.ledger = handle.getValueState("ledger", "cents long, last_write_ms long")
+        self.seen = handle.getMapState("seen", "order_id long", "first_seq long")
+
+    def _clear(self) -> None:
+        self.ledger.clear()
+        self.seen.clear()
+        for t in list(self.handle.listTimers()):
+            self.handle.deleteTimer(t)
+
+    def _arm(self, now_ms: int, last_write_ms: int) -> None:
+        """Replace the key's timer: at expiry (processing clock) or after the idle period."""
+        if self.clock == "processing":
+            due = last_write_ms + self.ttl_ms
+        elif self.idle_ms:
+            due = now_ms + self.idle_ms
+        else:
+            return
+        for t in list(self.handle.listTimers()):
+            self.handle.deleteTimer(t)
+        self.handle.registerTimer(due)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        now = timerValues.getCurrentProcessingTimeInMs()
+        cents, last = self.ledger.get() if self.ledger.exists() else (0, None)
+        has_state = last is not None
+        seen_now: set[int] = set()
+        totals, resets = [], []
+        wrote = False
+        for oid, ts, amount in zip(
+            pdf["order_id"].to_numpy(dtype="int64"), pdf["ts_ms"].to_numpy(dtype="int64"), pdf["cents"].to_numpy(dtype="int64")
+        ):
+            clock = now if self.clock == "processing" else int(ts)
+            reset = False
+            if has_state and clock - last >= self.ttl_ms:
+                self.seen.clear()
+                seen_now.clear()
+                cents, last, has_state, reset = 0, None, False, True
+            oid = int(oid)
+            if oid not in seen_now and not self.seen.containsKey((oid,)):
+                seen_now.add(oid)
+                self.seen.updateValue((oid,), (0,))
+                cents += int(amount)
+                last = clock
+                has_state = True
+                wrote = True
+            totals.append(cents)
+            resets.append(reset)
+        if has_state:
+            self.ledger.update((cents, last))
+            if wrote:
+                self._arm(now, last)
+        else:
+            self.ledger.clear()
+        yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "total_cents": totals, "reset": resets})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self._clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+class ReplayCheck(StatefulProcessor):
+    """Per (user, order): remember the first delivery; report every later one against it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", "seq long, cents long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        if self.first.exists():
+            first_seq, first_cents = self.first.get()
+            later = pdf
+        else:
+            first_seq, first_cents = int(pdf["seq"].iloc[0]), int(pdf["cents"].iloc[0])
+            self.first.update((first_seq, first_cents))
+            later = pdf.iloc[1:]
+        if len(later):
+            yield pd.DataFrame(
+                {
+                    "user_id": later["user_id"].to_numpy(),
+                    "order_id": later["order_id"].to_numpy(),
+                    "seq": later["seq"].to_numpy(),
+                    "first_seq": first_seq,
+                    "first_cents": first_cents,
+                    "cents": later["cents"].to_numpy(),
+                }
+            )
+
+    def close(self) -> None:
+        pass
