@@ -195,38 +195,45 @@ _TTL_SCHEMA = "user_id long, seq long, total_cents long, reset boolean"
 
 
 def _expire_and_accumulate(ttl_micros: int):
-    """Sequential fold over one user's rows in seq order (state: seen ids, total, last write)."""
+    """Fold rows sorted by (user_id, seq) batch by batch; state is carried across batches.
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
+    Per user the state is the set of ids seen since the last clear, the total
+    and the last write. Memory holds one Arrow batch plus the current user's state.
+    """
+
+    def fold(batches):
+        user = None
         seen: set[int] = set()
         total = 0
         last_write = None
-        totals, resets = [], []
-        for ts, oid, cents in zip(
-            pdf["ts_us"].to_numpy(), pdf["order_id"].to_numpy(), pdf["cents"].to_numpy()
-        ):
-            reset = False
-            if last_write is not None and int(ts) - last_write >= ttl_micros:
-                seen.clear()
-                total = 0
-                last_write = None
-                reset = True
-            key = int(oid)
-            if key not in seen:
-                seen.add(key)
-                total += int(cents)
-                last_write = int(ts)
-            totals.append(total)
-            resets.append(reset)
-        return pd.DataFrame(
-            {
-                "user_id": pdf["user_id"].to_numpy(),
-                "seq": pdf["seq"].to_numpy(),
-                "total_cents": totals,
-                "reset": resets,
-            }
-        )
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            users = pdf["user_id"].to_numpy()
+            stamps = pdf["ts_us"].to_numpy()
+            ids = pdf["order_id"].to_numpy()
+            cents = pdf["cents"].to_numpy()
+            totals = [0] * len(pdf)
+            resets = [False] * len(pdf)
+            for i in range(len(pdf)):
+                if users[i] != user:
+                    user, total, last_write = users[i], 0, None
+                    seen = set()
+                ts = int(stamps[i])
+                if last_write is not None and ts - last_write >= ttl_micros:
+                    seen = set()
+                    total = 0
+                    last_write = None
+                    resets[i] = True
+                key = int(ids[i])
+                if key not in seen:
+                    seen.add(key)
+                    total += int(cents[i])
+                    last_write = ts
+                totals[i] = total
+            yield pd.DataFrame(
+                {"user_id": users, "seq": pdf["seq"].to_numpy(), "total_cents": totals, "reset": resets}
+            )
 
     return fold
 
@@ -237,8 +244,9 @@ def cumulative_spend_ttl(events: DataFrame, ttl: timedelta = DEFAULT_TTL) -> Dat
     The clock is ``order_ts``. Before each row, state whose last write lies at
     least ``ttl`` back is cleared (``reset``); a repeat neither adds nor extends
     the state's life. Acceptance and expiry depend on each other, so each user's
-    rows are folded in order by a grouped pandas function; money is carried as
-    integer cents to stay exact.
+    rows are folded in order: rows are hash-partitioned by user, sorted by
+    (user, seq) within each partition and folded by one pass of Arrow batches,
+    without gathering a user's rows in memory. Money is carried as integer cents.
     """
     ttl_micros = int(ttl / timedelta(microseconds=1))
     rows = events.select(
@@ -248,7 +256,8 @@ def cumulative_spend_ttl(events: DataFrame, ttl: timedelta = DEFAULT_TTL) -> Dat
         F.unix_micros("order_ts").alias("ts_us"),
         (F.col("amount") * F.lit(100)).cast("bigint").alias("cents"),
     )
-    folded = rows.groupBy("user_id").applyInPandas(_expire_and_accumulate(ttl_micros), _TTL_SCHEMA)
+    ordered = rows.repartition("user_id").sortWithinPartitions("user_id", "seq")
+    folded = ordered.mapInPandas(_expire_and_accumulate(ttl_micros), _TTL_SCHEMA)
     return folded.select(
         "user_id",
         "seq",
