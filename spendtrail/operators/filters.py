@@ -58,12 +58,11 @@ WHERE amount >= 20.00 AND amount <= 100.00
 def first_deliveries(events: DataFrame, columns: list[str]) -> DataFrame:
     """One row per (user_id, order_id) with ``seq`` and ``columns`` of its smallest-seq row.
 
-    A single map-side combined ``min`` over a struct led by ``seq``; repeated
-    deliveries of one order collapse before the shuffle.
+    A single map-side combined aggregate (``min`` of seq, ``min_by`` for the
+    rest); repeated deliveries of one order collapse before the shuffle.
     """
-    first = F.min(F.struct("seq", *columns)).alias("_first")
-    return events.groupBy("user_id", "order_id").agg(first).select(
-        "user_id", "order_id", *[F.col(f"_first.{c}").alias(c) for c in ["seq", *columns]]
+    return events.groupBy("user_id", "order_id").agg(
+        F.min("seq").alias("seq"), *[F.min_by(c, "seq").alias(c) for c in columns]
     )
 
 

@@ -64,24 +64,26 @@ def redelivery_report(events: DataFrame) -> DataFrame:
     """Orders delivered more than once per user: how often, how late, and whether amounts disagree."""
     per_amount = events.groupBy("user_id", "order_id", "amount").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min(F.struct("seq", "ingest_ts")).alias("_first"),
-        F.max(F.struct("seq", "ingest_ts")).alias("_last"),
+        F.min("seq").alias("_first_seq"),
+        F.min_by(F.unix_micros("ingest_ts"), "seq").alias("_first_us"),
+        F.max("seq").alias("_last_seq"),
+        F.max_by(F.unix_micros("ingest_ts"), "seq").alias("_last_us"),
     )
     orders = per_amount.groupBy("user_id", "order_id").agg(
         F.sum("_n").cast("bigint").alias("deliveries"),
-        F.min(F.struct(F.col("_first.seq").alias("seq"), F.col("_first.ingest_ts").alias("ts"), "amount")).alias(
-            "_f"
-        ),
-        F.max(F.struct(F.col("_last.seq").alias("seq"), F.col("_last.ingest_ts").alias("ts"))).alias("_l"),
+        F.min("_first_seq").alias("first_seq"),
+        F.min_by("amount", "_first_seq").alias("first_amount"),
+        F.min_by("_first_us", "_first_seq").alias("_first_us"),
+        F.max_by("_last_us", "_last_seq").alias("_last_us"),
         F.count(F.lit(1)).alias("amounts"),
     )
-    gap_us = F.unix_micros("_l.ts") - F.unix_micros("_f.ts")
+    gap_us = F.col("_last_us") - F.col("_first_us")
     return orders.where(F.col("deliveries") >= 2).select(
         "user_id",
         "order_id",
         "deliveries",
-        F.col("_f.seq").alias("first_seq"),
-        F.col("_f.amount").alias("first_amount"),
+        "first_seq",
+        "first_amount",
         "amounts",
         (F.col("amounts") > 1).alias("conflicting"),
         F.when(gap_us >= 0, F.floor(gap_us / F.lit(1_000_000)))

@@ -225,18 +225,27 @@ def first_delivery(
 ) -> DataFrame:
     """Flag the row with the smallest ``order`` of each group (the first delivery).
 
-    The first rows come from a map-side combined ``min`` per group, so a group of
-    copies holding many rows costs one partial aggregate, not one task. The flag
-    is joined back on the group plus ``order``, a key that is unique per row and
-    so cannot skew. When ``part`` is given, both sides are partitioned by it
-    first so a later window over ``part`` needs no further shuffle of the rows.
+    When ``part`` (the partitioning a later window needs) is a subset of the
+    group, the rows are partitioned by ``part`` once and ranked within each
+    group there: one shuffle serves both the flag and the later window.
+
+    Otherwise (a hot key split into segments) the first rows come from a
+    map-side combined ``min`` per group, so a group of copies holding many rows
+    costs one partial aggregate, not one task, and the flag is joined back on
+    the group plus ``order``, a key unique per row that cannot skew. Both sides
+    are partitioned by ``part`` first so the later window needs no further
+    shuffle of the rows.
     """
     group = list(group)
+    if part and set(part) <= set(group):
+        # The rows are partitioned by a subset of the group, so every group is
+        # inside one partition: rank within it, no aggregate or join needed.
+        ranked = Window.partitionBy(*group).orderBy(order)
+        return df.repartition(*part).withColumn(name, F.row_number().over(ranked) == 1)
     extra = [c for c in (part or []) if c not in group and c != order]
-    firsts = df.groupBy(*group).agg(F.min(F.struct(order, *extra)).alias("_first"))
-    firsts = firsts.select(*group, *[F.col(f"_first.{c}").alias(c) for c in [order, *extra]]).withColumn(
-        name, F.lit(True)
-    )
+    firsts = df.groupBy(*group).agg(
+        F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in extra]
+    ).withColumn(name, F.lit(True))
     rows = df
     if part:
         rows = rows.repartition(*part)

@@ -14,11 +14,11 @@ The global numbering is computed without a single-task window over the rows:
 
 * rows are counted per (ms, block of ``seq``), so a burst sharing one
   millisecond is split into bounded pieces;
-* the per-millisecond table is scanned in time blocks of ``2**ms_block_bits``
-  milliseconds (bounded, since milliseconds are unique there) and the block
-  summaries get a prefix over a table of one row per block;
+* the piece table is scanned in time blocks of ``2**ms_block_bits``
+  milliseconds and the block summaries get a prefix over a table of one row
+  per block;
 * inside one millisecond the values ``ms * 4096 - i`` decrease, so the running
-  maximum only needs each millisecond's first row.
+  maximum only needs each piece's first row.
 """
 
 from __future__ import annotations
@@ -45,48 +45,41 @@ def check_worker(datacenter: int, machine: int) -> None:
 
 
 def time_slots(rows: DataFrame, keys: list[str], seq_block: int = SEQ_BLOCK, ms_block_bits: int = MS_BLOCK_BITS) -> DataFrame:
-    """Add ``slot`` to rows with ``ms`` and ``seq``, numbering separately within ``keys``."""
+    """Add ``slot`` to rows with ``ms`` and ``seq``, numbering separately within ``keys``.
+
+    Pieces are (ms, seq block) groups with their row counts, ordered by (ms,
+    block). One window per time block gives each piece its start within the
+    block and the running maximum of ``ms * 4096 - start``; later pieces of a
+    millisecond have smaller values, so pieces can stand in for milliseconds.
+    Block summaries then get a prefix over a table of one row per block, and
+    each row adds its rank inside its piece.
+    """
     k = list(keys)
     blocked = rows.withColumn("_sb", F.floor(F.col("seq") / F.lit(seq_block)).cast("bigint"))
-
-    # Rows per (ms, seq block); a hot millisecond becomes several bounded pieces.
     pieces = blocked.groupBy(*k, "ms", "_sb").agg(F.count(F.lit(1)).alias("_c"))
-    in_ms = Window.partitionBy(*k, "ms").orderBy("_sb")
-    pieces = pieces.select(
-        "*",
-        F.coalesce(F.sum("_c").over(in_ms.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_piece_off"),
-    )
-
-    # One row per millisecond, scanned in bounded time blocks.
-    per_ms = pieces.groupBy(*k, "ms").agg(F.sum("_c").alias("_cms"))
-    per_ms = per_ms.withColumn("_tb", F.shiftright(F.col("ms"), ms_block_bits))
-    in_block = Window.partitionBy(*k, "_tb").orderBy("ms")
-    before_in_block = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto_in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_start = F.coalesce(F.sum("_cms").over(before_in_block), F.lit(0))
-    per_ms = per_ms.withColumn("_lstart", local_start)
-    per_ms = per_ms.withColumn("_lval", F.col("ms") * F.lit(SEQUENCE_SLOTS) - F.col("_lstart"))
-    per_ms = per_ms.withColumn("_lmax", F.max("_lval").over(upto_in_block))
-
-    blocks = per_ms.groupBy(*k, "_tb").agg(
-        F.sum("_cms").alias("_bcount"),
-        F.max("_lval").alias("_bmax"),
-    )
-    across = Window.partitionBy(*k).orderBy("_tb")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_boff", F.coalesce(F.sum("_bcount").over(before), F.lit(0)))
-    blocks = blocks.withColumn("_bprev_max", F.max(F.col("_bmax") - F.col("_boff")).over(before))
-
-    ms_table = per_ms.join(blocks.select(*k, "_tb", "_boff", "_bprev_max"), [*k, "_tb"]).select(
+    pieces = pieces.withColumn("_tb", F.shiftright(F.col("ms"), ms_block_bits))
+
+    in_block = Window.partitionBy(*k, "_tb").orderBy("ms", "_sb")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_start = F.coalesce(F.sum("_c").over(before), F.lit(0))
+    pieces = pieces.withColumn("_lstart", local_start)
+    pieces = pieces.withColumn("_lval", F.col("ms") * F.lit(SEQUENCE_SLOTS) - F.col("_lstart"))
+    pieces = pieces.withColumn("_lmax", F.max("_lval").over(upto))
+
+    # One row per time block: a small table, so an ordered window over it is cheap.
+    blocks = pieces.groupBy(*k, "_tb").agg(F.sum("_c").alias("_bcount"), F.max("_lval").alias("_bmax"))
+    across = Window.partitionBy(*k).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_boff", F.coalesce(F.sum("_bcount").over(across), F.lit(0)))
+    blocks = blocks.withColumn("_bprev_max", F.max(F.col("_bmax") - F.col("_boff")).over(across))
+
+    offsets = pieces.join(blocks.select(*k, "_tb", "_boff", "_bprev_max"), [*k, "_tb"]).select(
         *k,
         "ms",
-        (F.col("_boff") + F.col("_lstart")).alias("_ms_start"),
+        "_sb",
+        (F.col("_boff") + F.col("_lstart")).alias("_start"),
         F.greatest(F.col("_bprev_max"), F.col("_lmax") - F.col("_boff")).alias("_runmax"),
     )
-    offsets = pieces.join(ms_table, [*k, "ms"]).select(
-        *k, "ms", "_sb", (F.col("_ms_start") + F.col("_piece_off")).alias("_start"), "_runmax"
-    )
-
     within = Window.partitionBy(*k, "ms", "_sb").orderBy("seq")
     out = blocked.join(offsets, [*k, "ms", "_sb"]).withColumn(
         "_i", F.col("_start") + F.row_number().over(within) - F.lit(1)
