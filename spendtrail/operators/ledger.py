@@ -123,12 +123,13 @@ def continue_ledger(
     user's scan, so no per-user join against the rows is needed, and the
     first-delivery flag and the running window share one partitioning.
     """
-    marked = mark_seen(events.select("user_id", "seq", "order_id", "amount"), words)
+    marked = mark_seen(events.select("user_id", "seq", "order_id", "amount", "ingest_ts"), words)
     opening = totals.select(
         "user_id",
         F.lit(OPENING_SEQ).cast("bigint").alias("seq"),
         F.lit(None).cast("bigint").alias("order_id"),
         F.col("total_spend").cast("decimal(18,2)").alias("amount"),
+        F.lit(None).cast("timestamp").alias("ingest_ts"),
         F.lit(False).alias("seen_before"),
         F.lit(True).alias("_opening"),
     )
@@ -143,6 +144,7 @@ def continue_ledger(
         "seq",
         "order_id",
         "amount",
+        "ingest_ts",
         F.col("total_spend").cast(MONEY),
         "seen_before",
         "accepted",
@@ -194,18 +196,23 @@ def merged_ledger(events: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, Da
     return merge_ledger(events, snapshot_totals(snapshot), snapshot_words(snapshot))
 
 
-def merge_ledger(events: DataFrame, totals: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold new deliveries into a ledger: returns (per-user totals, seen-id words).
+def accepted_deliveries(events: DataFrame, words: DataFrame) -> DataFrame:
+    """First deliveries whose id the ledger does not hold: the rows a merge accepts.
+
+    Columns: user_id, order_id, seq, amount, ingest_ts.
+    """
+    firsts = first_deliveries(events, ["amount", "ingest_ts"])
+    return mark_seen(firsts, words).where(~F.col("seen_before")).drop("seen_before")
+
+
+def fold_accepted(totals: DataFrame, words: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold accepted deliveries into a ledger: returns (per-user totals, seen-id words).
 
-    Totals: user_id, total_spend, seen_count, last_write_ts, new_orders. An
-    accepted delivery is the first of its (user_id, order_id) whose id the
-    ledger does not hold; it adds its amount and sets last_write_ts to its
-    ingest_ts. Users without accepted rows keep their values. Merging the same
-    deliveries into the result again accepts nothing, so the ledger is unchanged
-    apart from ``new_orders`` dropping to 0.
+    Totals: user_id, total_spend, seen_count, last_write_ts, new_orders. Each
+    accepted delivery adds its amount; the last one (by seq) sets last_write_ts to
+    its ingest_ts. Users without accepted rows keep their values.
     """
-    marked = mark_seen(first_deliveries(events, ["amount", "ingest_ts"]), words).where(~F.col("seen_before"))
-    new = marked.groupBy("user_id").agg(
+    new = accepted.groupBy("user_id").agg(
         F.sum("amount").alias("_new_spend"),
         F.count(F.lit(1)).alias("_new_orders"),
         F.max_by("ingest_ts", "seq").alias("_new_last"),
@@ -225,12 +232,22 @@ def merge_ledger(events: DataFrame, totals: DataFrame, words: DataFrame) -> tupl
         F.coalesce(F.col("_new_last"), F.col("_old_last")).alias("last_write_ts"),
         F.coalesce(F.col("_new_orders"), F.lit(0)).cast("bigint").alias("new_orders"),
     )
-    new_words = id_words(marked.select("user_id", "order_id"))
-    all_words = new_words.unionByName(words.select("user_id", "word", "bits"))
+    all_words = id_words(accepted.select("user_id", "order_id")).unionByName(words.select("user_id", "word", "bits"))
     merged_words = all_words.groupBy("user_id", "word").agg(F.bit_or("bits").alias("bits"))
     return merged, merged_words
 
 
+def merge_ledger(events: DataFrame, totals: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold new deliveries into a ledger: returns (per-user totals, seen-id words).
+
+    An accepted delivery is the first of its (user_id, order_id) whose id the
+    ledger does not hold. Merging the same deliveries into the result again
+    accepts nothing, so the ledger is unchanged apart from ``new_orders``
+    dropping to 0.
+    """
+    return fold_accepted(totals, words, accepted_deliveries(events, words))
+
+
 def spend_snapshot_merge(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     """One current ledger row per user after folding in the new deliveries."""
     return merged_ledger(events, snapshot)[0]

@@ -311,27 +311,45 @@ def incremental_spend_load(
 def incremental_ledger_load(
     events: DataFrame, totals: DataFrame, words: DataFrame, out_dir: str, settings: ScanSettings | None = None
 ) -> JobResult:
-    """:func:`incremental_spend_load` from a ledger in (totals, words) form."""
-    rows = L.continue_ledger(events, totals, words, settings).select("user_id", "seq", "total_spend", "accepted")
+    """:func:`incremental_spend_load` from a ledger in (totals, words) form.
+
+    The prior words are written once as ``ledger_before_words`` and read back, so
+    the snapshot's id lists are exploded a single time. ``running`` keeps each
+    row's order, amount, arrival and ``accepted`` flag, and the ledger upsert
+    folds exactly the accepted rows from it rather than recomputing them.
+    """
+    words.write.mode("errorifexists").parquet(f"{out_dir}/ledger_before_words")
+    prior_words = _read(events, f"{out_dir}/ledger_before_words")
+    rows = L.continue_ledger(events, totals, prior_words, settings)
     rows.write.mode("errorifexists").parquet(f"{out_dir}/running")
-    write_ledger(events, totals, words, f"{out_dir}/ledger")
-    return JobResult(out_dir, _read(events, f"{out_dir}/running"))
+    written = _read(events, f"{out_dir}/running")
+    accepted = written.where(F.col("accepted")).select("user_id", "order_id", "seq", "amount", "ingest_ts")
+    new_totals, new_words = L.fold_accepted(totals, prior_words, accepted)
+    new_totals.write.mode("errorifexists").parquet(f"{out_dir}/ledger/totals")
+    new_words.write.mode("errorifexists").parquet(f"{out_dir}/ledger/words")
+    return JobResult(out_dir, written.select("user_id", "seq", "total_spend", "accepted"))
 
 
 def write_ledger(events: DataFrame, totals: DataFrame, words: DataFrame, path: str) -> None:
     """Merge deliveries into a ledger and write the new version (totals, words).
 
-    A new version goes to a new folder, published by the job commit, so every
-    user's row is replaced at once and readers see the old or the new ledger.
+    The accepted deliveries are written once (``accepted``) and both outputs
+    read them. A new version goes to a new folder, published by the job commit,
+    so every user's row is replaced at once and readers see the old or the new
+    ledger.
     """
-    new_totals, new_words = L.merge_ledger(events, totals, words)
+    L.accepted_deliveries(events, words).write.mode("errorifexists").parquet(f"{path}/accepted")
+    accepted = _read(events, f"{path}/accepted")
+    new_totals, new_words = L.fold_accepted(totals, words, accepted)
     new_totals.write.mode("errorifexists").parquet(f"{path}/totals")
     new_words.write.mode("errorifexists").parquet(f"{path}/words")
 
 
 def spend_snapshot_merge(events: DataFrame, snapshot: DataFrame, out_dir: str) -> JobResult:
     """Upsert the ledger with new deliveries; returns the merged per-user totals."""
-    write_ledger(events, L.snapshot_totals(snapshot), L.snapshot_words(snapshot), out_dir)
+    L.snapshot_words(snapshot).write.mode("errorifexists").parquet(f"{out_dir}/ledger_before_words")
+    prior_words = _read(events, f"{out_dir}/ledger_before_words")
+    write_ledger(events, L.snapshot_totals(snapshot), prior_words, out_dir)
     return JobResult(out_dir, _read(events, f"{out_dir}/totals"))
 
 
