@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendtrail import tables
 from spendtrail.operators import running as R
@@ -105,3 +106,40 @@ def test_ttl_expiry_boundaries(spark):
         6: (Decimal("6.00"), False),
         7: (Decimal("4.00"), True),
     }
+
+
+def brute_force_ttl(rows, ttl_us):
+    """Per user in seq order: clear on a gap of at least ttl since the last accepted order."""
+    out = {}
+    state = {}
+    for seq, user, order, ts_us, amount in sorted(rows, key=lambda r: r[0]):
+        seen, total, last = state.get(user, (set(), Decimal("0.00"), None))
+        reset = False
+        if last is not None and ts_us - last >= ttl_us:
+            seen, total, last, reset = set(), Decimal("0.00"), None, True
+        if order not in seen:
+            seen = seen | {order}
+            total += amount
+            last = ts_us
+        state[user] = (seen, total, last)
+        out[seq] = (user, total, reset)
+    return out
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_ttl_matches_brute_force(spark, tiny_dir, odd_dir, which):
+    d = tiny_dir if which == "tiny" else odd_dir
+    events = tables.purchase_events(spark, d)
+    raw = events.select("seq", "user_id", "order_id", F.unix_micros("order_ts"), "amount").collect()
+    expected = brute_force_ttl([tuple(r) for r in raw], 2 * 24 * 3600 * 1_000_000)
+    got = {r.seq: (r.user_id, r.total_spend, r.reset) for r in R.cumulative_spend_ttl(events).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize(
+    "name,build,sql", [c for c in CASES if c[0] in ("cumulative_spend", "spend_exceeded_change", "running_max_min")]
+)
+def test_hot_users_split_on_real_rows(spark, small_dir, name, build, sql):
+    # The heaviest users hold thousands of rows here; a 500-row threshold splits them.
+    settings = ScanSettings(hot_key_rows=500, segment_rows=200)
+    assert_matches_sql(build(tables.purchase_events(spark, small_dir), settings), small_dir, sql)
