@@ -123,7 +123,8 @@ def continue_ledger(
     user's scan, so no per-user join against the rows is needed, and the
     first-delivery flag and the running window share one partitioning.
     """
-    marked = mark_seen(events.select("user_id", "seq", "order_id", "amount", "ingest_ts"), words)
+    arrival = F.col("ingest_ts") if "ingest_ts" in events.columns else F.lit(None).cast("timestamp")
+    marked = mark_seen(events.select("user_id", "seq", "order_id", "amount", arrival.alias("ingest_ts")), words)
     opening = totals.select(
         "user_id",
         F.lit(OPENING_SEQ).cast("bigint").alias("seq"),
