@@ -49,6 +49,23 @@ def write_rows(events: DataFrame, out_dir: str) -> None:
     )
 
 
+def print_rows(rows: DataFrame, limit: int = 20) -> None:
+    """Print a bounded preview of a result; the rest stays on the executors."""
+    rows.show(limit, truncate=False)
+
+
+def print_stream(rows: DataFrame, checkpoint_dir: str, limit: int = 20):
+    """Print each micro-batch of a streaming result (at most ``limit`` rows per batch)."""
+    return (
+        rows.writeStream.format("console")
+        .option("numRows", limit)
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .start()
+    )
+
+
 def write_tagged(rows: DataFrame, out_dir: str, tag: str = "branch", fmt: str = "parquet") -> None:
     """Write rows into one folder, partitioned by their tag column."""
     rows.repartition(tag).write.mode("errorifexists").partitionBy(tag).format(fmt).save(out_dir)
