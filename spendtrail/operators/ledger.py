@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.functions.bits import has_bit, mask_of, shift_right, word_of
+from spendtrail.functions.bits import has_bit, id_from, mask_of, shift_right, word_of
 from spendtrail.operators.filters import first_deliveries
 from spendtrail.operators.running import MONEY
 from spendtrail.operators.scan import (
@@ -68,7 +68,7 @@ def expand_words(words: DataFrame) -> DataFrame:
     expanded = words.select("user_id", "word", "bits", bit)
     present = shift_right(F.col("bits"), F.col("_bit")).bitwiseAND(F.lit(1).cast("bigint")) == 1
     return expanded.where(present).select(
-        "user_id", F.shiftleft(F.col("word"), 6).bitwiseOR(F.col("_bit").cast("bigint")).alias("order_id")
+        "user_id", id_from(F.col("word"), F.col("_bit")).alias("order_id")
     )
 
 

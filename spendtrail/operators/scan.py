@@ -13,7 +13,8 @@ aggregate is then computed in two levels:
 2. across the segments of a key from a small per-segment summary table, whose
    exclusive prefix is joined back by (key, segment).
 
-Sums, counts, maxima, minima and "previous row's value" compose this way
+Sums, maxima, minima, "previous row's value" and "latest non-null value before
+this row" compose this way
 exactly. Keys below the threshold keep one segment, and when no key is hot the
 plan is a single window with no extra join. The hot-key table holds at most
 ``rows / hot_key_rows`` keys; it is broadcast only after its size is checked.
@@ -97,7 +98,7 @@ def segment_hot_keys(
 
 @dataclass(frozen=True)
 class Agg:
-    """One running aggregate: kind is sum, count, max, min or prev (previous row's value)."""
+    """One running aggregate: kind is sum, max, min, prev (previous row's value) or last (latest non-null before)."""
 
     kind: str
     name: str
@@ -108,10 +109,6 @@ def running_sum(name: str, value: Column) -> Agg:
     return Agg("sum", name, value)
 
 
-def running_count(name: str) -> Agg:
-    return Agg("count", name, F.lit(1))
-
-
 def running_max(name: str, value: Column) -> Agg:
     return Agg("max", name, value)
 
@@ -132,8 +129,6 @@ def last_before(name: str, value: Column) -> Agg:
 def _local(agg: Agg, frame, ordered) -> Column:
     if agg.kind == "sum":
         return F.sum(agg.value).over(frame)
-    if agg.kind == "count":
-        return F.count(agg.value).over(frame)
     if agg.kind == "max":
         return F.max(agg.value).over(frame)
     if agg.kind == "min":
@@ -158,8 +153,8 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
     order_key = F.struct(*order)
     summary_cols = []
     for a in aggs:
-        if a.kind in ("sum", "count"):
-            summary_cols.append((F.sum(a.value) if a.kind == "sum" else F.count(a.value)).alias(f"_s_{a.name}"))
+        if a.kind == "sum":
+            summary_cols.append(F.sum(a.value).alias(f"_s_{a.name}"))
         elif a.kind == "max":
             summary_cols.append(F.max(a.value).alias(f"_s_{a.name}"))
         elif a.kind == "min":
@@ -175,7 +170,7 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
     prefix_cols = []
     for a in aggs:
         s = F.col(f"_s_{a.name}")
-        if a.kind in ("sum", "count"):
+        if a.kind == "sum":
             p = F.sum(s).over(before)
         elif a.kind == "max":
             p = F.max(s).over(before)
@@ -200,7 +195,7 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
     finals = []
     for a in aggs:
         p, loc = F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")
-        if a.kind in ("sum", "count"):
+        if a.kind == "sum":
             # A null prefix means no earlier segment; a null local sum means only nulls so far.
             v = F.when(p.isNull(), loc).when(loc.isNull(), p).otherwise(p + loc)
         elif a.kind == "max":

@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.functions.parsing import field, fields
+from spendtrail.functions.parsing import field, fields, utc_midnight
 from spendtrail.functions.render import money_text, utc_hour_folder
 from spendtrail.operators import ledger as L
 from spendtrail.operators import time_ids as T
@@ -29,6 +29,7 @@ from spendtrail.operators.scan import (
     running_sum,
     segment_hot_keys,
 )
+from spendtrail.sinks.text import print_rows
 from spendtrail.sources.lines import numbered_purchase_lines
 from spendtrail.sources.profiles import PROFILE_COLUMNS
 from spendtrail.sources.purchases import failure_reason, with_fields
@@ -215,7 +216,7 @@ def purchase_report_job(
     quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     written = _read(lines, f"{out_dir}/report").drop("hour")
     if show_amount_rows:
-        written.where(F.col("branch") == "amount").orderBy("seq").show(show_amount_rows, truncate=False)
+        print_rows(written.where(F.col("branch") == "amount").orderBy("seq"), show_amount_rows)
     return JobResult(out_dir, written.select("branch", "user", "seq", "value", "rendered"))
 
 
@@ -234,7 +235,7 @@ def purchase_lines_ingest(lines: DataFrame, out_dir: str) -> JobResult:
         "line",
         F.col("_user_id").alias("user_id"),
         F.col("_user_text").alias("user_text"),
-        F.timestamp_micros(F.unix_date(F.col("_date")).cast("bigint") * F.lit(86_400_000_000)).alias("order_ts"),
+        utc_midnight(F.col("_date")).alias("order_ts"),
         F.col("_products").alias("products"),
         F.col("_amount_cents").alias("amount"),
         "reason",
@@ -290,7 +291,7 @@ def city_distribution_job(lines: DataFrame, out_dir: str, show_rows: int = 0) ->
     ranked.write.mode("errorifexists").parquet(f"{out_dir}/city_counts")
     result = _read(lines, f"{out_dir}/city_counts")
     if show_rows:
-        result.orderBy("position").show(show_rows, truncate=False)
+        print_rows(result.orderBy("position"), show_rows)
     return JobResult(out_dir, result)
 
 

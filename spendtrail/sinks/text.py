@@ -15,11 +15,6 @@ from spendtrail.functions.render import money_text, tuple_text, utc_hour_folder
 HOUR = "hour"
 
 
-def render_user_amounts(rows: DataFrame, user: str = "user_id", amount: str = "amount") -> DataFrame:
-    """``(user,amount)`` per row, the amount with exactly two decimals."""
-    return rows.select(tuple_text(F.col(user), money_text(F.col(amount))).alias("line"), *rows.columns)
-
-
 def write_lines_by_hour(rows: DataFrame, out_dir: str, line: Column, ts: Column) -> None:
     """Write ``line`` under one folder per UTC hour of ``ts`` (``hour=yyyy-MM-dd--HH``).
 

@@ -23,7 +23,6 @@ from spendtrail.functions.parsing import (
     field,
     fields,
     integer_or_null,
-    utc_midnight,
 )
 
 
@@ -95,21 +94,6 @@ def quarantine_purchase_lines(numbered: DataFrame, strict_amount: bool = False)
     return f.where(F.col("reason").isNotNull()).select("seq", "source_file", "line_no", "line", "reason")
 
 
-def typed_purchases(numbered: DataFrame) -> DataFrame:
-    """Fully valid lines as typed purchases; amounts must have at most two decimals."""
-    f = with_fields(numbered).withColumn("_reason", failure_reason(strict_amount=True))
-    return f.where(F.col("_reason").isNull()).select(
-        "seq",
-        "source_file",
-        "line_no",
-        F.col("_user_id").alias("user_id"),
-        F.col("_user_text").alias("user_text"),
-        utc_midnight(F.col("_date")).alias("order_ts"),
-        F.col("_products").alias("products"),
-        F.col("_amount_cents").alias("amount"),
-    )
-
-
 def user_key_variants(lines: DataFrame) -> DataFrame:
     """Numeric users written in two or more raw forms (``7``, ``007``, `` 7``).
 
