@@ -17,24 +17,30 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Temporary shared folders of local sessions that name none, one per application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster a missing setting is an error, since a per-machine default
     would break as soon as tasks run on more than one host. A single-machine
-    ``local`` session without the setting gets a new temporary folder, recorded
-    in the session so later calls agree.
+    ``local`` session without the setting gets one temporary folder for the
+    lifetime of its application.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
             )
-        value = tempfile.mkdtemp(prefix="spendtrail-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, value)
+        if sc.applicationId not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="spendtrail-")
+        value = _LOCAL_FOLDERS[sc.applicationId]
     return value.rstrip("/")
 
 

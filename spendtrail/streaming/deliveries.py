@@ -86,6 +86,17 @@ def stream_cumulative_spend_words(deliveries: DataFrame) -> DataFrame:
     return out.select("user_id", "seq", _money("total_cents").alias("total_spend"), "seen_ids", "seen_words")
 
 
+def word_state_size(rows: DataFrame) -> DataFrame:
+    """Per user, the remembered ids and non-empty words after their last row.
+
+    ``rows`` is the output of :func:`stream_cumulative_spend_words` (a sink read
+    back, or any batch of it); each user's last row by ``seq`` carries the sizes.
+    """
+    return rows.groupBy("user_id").agg(
+        F.max_by("seen_ids", "seq").alias("ids"), F.max_by("seen_words", "seq").alias("words")
+    )
+
+
 def stream_spend_exceeded(deliveries: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
     rows = deliveries.select("user_id", "seq", _cents())
     out = rows.groupBy("user_id").transformWithStateInPandas(

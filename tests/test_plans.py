@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from spendtrail import tables
 from spendtrail.operators import filters as FL
 from spendtrail.operators import reports as RP
 from spendtrail.operators import running as R
+from spendtrail.session import CHECKPOINT_DIR_KEY, fresh_dir, shared_dir
 
 
 def physical(df) -> str:
@@ -69,3 +71,13 @@ def test_filters_reach_the_scan(plain_planner, tiny_dir):
 def test_first_deliveries_combine_map_side(plain_planner, tiny_dir):
     plan = physical(FL.spend_level_users(tables.purchase_events(plain_planner, tiny_dir)))
     assert "partial_min" in plan and "SortAggregate" not in plan
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    named = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    folder = shared_dir(spark)
+    if named:
+        assert folder == named.rstrip("/")
+    assert shared_dir(spark) == folder
+    a, b = fresh_dir(spark, "job"), fresh_dir(spark, "job")
+    assert a != b and a.startswith(folder) and not os.path.exists(a)

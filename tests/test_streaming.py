@@ -110,7 +110,7 @@ def test_stream_equals_batch(spark, deliveries, scratch_dir, name, stream, batch
 
 def test_word_state_size(spark, deliveries, scratch_dir):
     got = run_twice(spark, deliveries, D.stream_cumulative_spend_words, scratch_dir)
-    last = got.groupBy("user_id").agg(F.max_by("seen_ids", "seq").alias("ids"), F.max_by("seen_words", "seq").alias("words"))
+    last = D.word_state_size(got)
     pairs = deliveries.select("user_id", "order_id").distinct()
     expected = pairs.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("ids"), F.count_distinct(F.shiftright("order_id", 6)).alias("words")
