@@ -110,7 +110,7 @@ def user_key_variants(lines: DataFrame) -> DataFrame:
     return out.where(F.col("forms") >= 2)
 
 
-# Numbered, split non-header lines, shared by the reference SQL below.
+# Numbered, split non-header lines, shared by the expected-result SQL below.
 _PARSED_LINES = """
 WITH numbered AS (
   SELECT ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS seq, source_file, line_no, line,

@@ -1,4 +1,4 @@
-"""Event, ledger, profile and id operators against reference SQL over the test tables."""
+"""Event, ledger, profile and id operators against expected-result SQL over the test tables."""
 
 from __future__ import annotations
 

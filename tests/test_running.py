@@ -1,4 +1,4 @@
-"""Running per-user metrics against reference SQL, with and without hot-key splitting."""
+"""Running per-user metrics against expected-result SQL, with and without hot-key splitting."""
 
 from __future__ import annotations
 
