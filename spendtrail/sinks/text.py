@@ -25,6 +25,28 @@ def write_lines_by_hour(rows: DataFrame, out_dir: str, line: Column, ts: Column)
     staged.repartition(HOUR).write.mode("errorifexists").partitionBy(HOUR).text(out_dir)
 
 
+def write_rows_stream(deliveries: DataFrame, out_dir: str, checkpoint_dir: str):
+    """Streaming form of :func:`write_rows`: append ``(user_id,amount)`` lines into hourly folders.
+
+    The file sink commits each micro-batch through its own log, so readers of
+    ``out_dir`` see whole batches only, and a restart neither loses nor repeats lines.
+    Returns the started query.
+    """
+    staged = deliveries.select(
+        tuple_text(F.col("user_id"), money_text(F.col("amount"))).alias("value"),
+        utc_hour_folder(F.col("ingest_ts")).alias(HOUR),
+    )
+    return (
+        staged.writeStream.format("text")
+        .partitionBy(HOUR)
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def read_lines_by_hour(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written lines back, with the hour taken from each file's folder."""
     return (

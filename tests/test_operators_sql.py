@@ -61,6 +61,7 @@ CASES = {
     ),
     "seen_id_state_size": (lambda s, d: L.seen_id_state_size(ev(s, d)), L.SEEN_ID_STATE_SIZE_SQL),
     "count_by_city": (lambda s, d: P.count_by_city(prof(s, d)), P.COUNT_BY_CITY_SQL),
+    "city_counts_normalized": (lambda s, d: P.city_counts_normalized(prof(s, d)), P.CITY_COUNTS_NORMALIZED_SQL),
     "sort_city_counts": (lambda s, d: P.sort_city_counts(prof(s, d)), P.SORT_CITY_COUNTS_SQL),
     "model_preference": (lambda s, d: P.model_preference(prof(s, d)), P.MODEL_PREFERENCE_SQL),
     "make_preference": (lambda s, d: P.make_preference(prof(s, d)), P.MAKE_PREFERENCE_SQL),

@@ -167,3 +167,24 @@ def test_line_ingest_numbers_across_batches_and_restart(spark, scratch_dir):
     assert_same(rows_of(got.select("seq", "source_file", "line_no", "line")), rows_of(expected))
     valid = got.where(F.col("status") == "valid").select("seq", "user_id", "amount")
     assert_same(rows_of(valid), rows_of(SP.user_orders(expected).select("seq", "user_id", "amount")))
+
+
+def test_write_rows_stream_round_trip(spark, deliveries, scratch_dir):
+    from spendtrail.sinks import text
+
+    files = land_batches(deliveries, scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    out, checkpoint = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "checkpoint")
+    base = time.time() - 100
+    for i, part in enumerate(files):
+        target = os.path.join(landing, f"d{i}.parquet")
+        shutil.move(part, target)
+        os.utime(target, (base + i, base + i))
+        if i in (1, 3):
+            query = text.write_rows_stream(D.delivery_stream(spark, landing, deliveries.schema), out, checkpoint)
+            assert query.awaitTermination(300)
+    got = text.read_lines_by_hour(spark, out)
+    staged = os.path.join(scratch_dir, "batch_lines")
+    text.write_rows(deliveries, staged)
+    assert_same(rows_of(got), rows_of(text.read_lines_by_hour(spark, staged)))
