@@ -1,6 +1,6 @@
 """Run one query from the command line and write its result as Parquet.
 
-    spark-submit --py-files spendtrail.zip -m spendtrail cumulative_spend /data/tables /out/running_spend
+    spark-submit --py-files spendtrail.zip spendtrail/__main__.py cumulative_spend /data/tables /out/running_spend
     python -m spendtrail sort_city_counts /data/tables /out/cities
 
 The query name is a function of ``spendtrail.plans.purchases``, ``.lines`` or

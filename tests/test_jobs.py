@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendtrail import tables
 from spendtrail.operators import ledger as L
 from spendtrail.operators import time_ids as T
+from spendtrail.operators.scan import ScanSettings
 from spendtrail.plans import jobs
 from spendtrail.sinks import text
 from spendtrail.sources import profiles as SP
@@ -134,3 +135,13 @@ def test_write_rows_round_trip(spark, odd_dir, scratch_dir):
     assert_matches_sql(text.read_lines_by_hour(spark, path), odd_dir, text.WRITE_ROWS_SQL)
     leftovers = [f for _, _, files in os.walk(path) for f in files if f.startswith("_temporary")]
     assert not leftovers
+
+
+def test_line_jobs_split_hot_users(spark, small_dir, scratch_dir):
+    # A 200-row threshold splits the heaviest users of the raw log into segments.
+    split = ScanSettings(hot_key_rows=200, segment_rows=64)
+    lines = tables.purchase_lines(spark, small_dir)
+    job = jobs.cumulative_spend_job(lines, out(scratch_dir, "split-job"), settings=split)
+    assert_matches_sql(job.result, small_dir, P.CUMULATIVE_SPEND_JOB_SQL)
+    report = jobs.purchase_report_job(lines, out(scratch_dir, "split-report"), settings=split, show_amount_rows=0)
+    assert_matches_sql(report.result, small_dir, P.PURCHASE_REPORT_JOB_SQL)
