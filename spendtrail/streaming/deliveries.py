@@ -3,7 +3,7 @@
 Each builder takes a streaming (or batch) DataFrame of deliveries with the
 ``purchase_events`` columns and returns the running rows, one per input row,
 appended and never revised. Keys are shuffled by ``user_id`` into the
-stateful processors of :mod:`spendtrail.streaming.processors`; state and
+stateful folds of :mod:`spendtrail.streaming.processors`; state and
 progress live in the query's checkpoint, so a stopped query restarts without
 recounting or losing rows.
 
@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from spendtrail.operators.running import DEFAULT_THRESHOLD, DEFAULT_TTL, MONEY
 from spendtrail.streaming import processors as P
 
+NO_TIMEOUT = "NoTimeout"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -52,15 +53,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def stream_running_products(deliveries: DataFrame) -> DataFrame:
     rows = deliveries.select("user_id", "seq", F.col("products").cast("bigint").alias("items"))
-    return rows.groupBy("user_id").transformWithStateInPandas(
-        P.RunningItems(), "user_id long, seq long, total_products long", "Append", "None"
+    return rows.groupBy("user_id").applyInPandasWithState(
+        P.running_items, "user_id long, seq long, total_products long", "total long", "append", NO_TIMEOUT
     )
 
 
 def stream_running_max_min(deliveries: DataFrame) -> DataFrame:
     rows = deliveries.select("user_id", "seq", _cents())
-    out = rows.groupBy("user_id").transformWithStateInPandas(
-        P.RunningExtremes(), "user_id long, seq long, max_cents long, min_cents long", "Append", "None"
+    out = rows.groupBy("user_id").applyInPandasWithState(
+        P.running_extremes,
+        "user_id long, seq long, max_cents long, min_cents long",
+        "max_cents long, min_cents long",
+        "append",
+        NO_TIMEOUT,
     )
     return out.select("user_id", "seq", _amount("max_cents").alias("max_amount"), _amount("min_cents").alias("min_amount"))
 
@@ -99,8 +104,12 @@ def word_state_size(rows: DataFrame) -> DataFrame:
 
 def stream_spend_exceeded(deliveries: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
     rows = deliveries.select("user_id", "seq", _cents())
-    out = rows.groupBy("user_id").transformWithStateInPandas(
-        P.SpendChange(_threshold_cents(threshold)), "user_id long, seq long, cents long", "Append", "None"
+    out = rows.groupBy("user_id").applyInPandasWithState(
+        P.spend_change(_threshold_cents(threshold)),
+        "user_id long, seq long, cents long",
+        "previous_cents long",
+        "append",
+        NO_TIMEOUT,
     )
     return out.select("user_id", "seq", _amount("cents").alias("amount"))
 
@@ -108,11 +117,12 @@ def stream_spend_exceeded(deliveries: DataFrame, threshold: Decimal = DEFAULT_TH
 def stream_purchase_report(deliveries: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
     """Both report branches from one read, tagged: branch, user_id, seq, value (text)."""
     rows = deliveries.select("user_id", "seq", _cents(), F.col("products").cast("bigint").alias("items"))
-    out = rows.groupBy("user_id").transformWithStateInPandas(
-        P.TwoBranchReport(_threshold_cents(threshold)),
+    out = rows.groupBy("user_id").applyInPandasWithState(
+        P.two_branch_report(_threshold_cents(threshold)),
         "branch string, user_id long, seq long, cents long, items long",
-        "Append",
-        "None",
+        "previous_cents long, items long",
+        "append",
+        NO_TIMEOUT,
     )
     value = F.when(F.col("branch") == "amount", _amount("cents").cast("string")).otherwise(
         F.col("items").cast("string")
@@ -157,11 +167,12 @@ def stream_cumulative_spend_ttl_processing_time(deliveries: DataFrame, ttl: time
 def stream_spend_replay_check(deliveries: DataFrame) -> DataFrame:
     """Every repeat delivery of a (user, order) with the first delivery it repeats."""
     rows = deliveries.select("user_id", "order_id", "seq", _cents())
-    out = rows.groupBy("user_id", "order_id").transformWithStateInPandas(
-        P.ReplayCheck(),
+    out = rows.groupBy("user_id", "order_id").applyInPandasWithState(
+        P.replay_check,
         "user_id long, order_id long, seq long, first_seq long, first_cents long, cents long",
-        "Append",
-        "None",
+        "first_seq long, first_cents long",
+        "append",
+        NO_TIMEOUT,
     )
     return out.select(
         "user_id",

@@ -1,8 +1,11 @@
-"""Stateful processors for the per-user running metrics over a delivery stream.
+"""Stateful folds for the per-user running metrics over a delivery stream.
 
-Each processor receives, per micro-batch and key, the key's new rows in Arrow
+Each fold receives, per micro-batch and key, the key's new rows in Arrow
 batches, sorts them by ``seq`` and folds them into durable state kept in the
-state store. Money arrives and leaves as integer cents, so folding stays exact;
+state store. Metrics with a fixed-size state per user (item count, extremes,
+previous amount) are grouped-state functions for ``applyInPandasWithState``,
+whose state travels with the Arrow batches; seen-id sets use
+``transformWithStateInPandas`` map state, which reads and writes single entries. Money arrives and leaves as integer cents, so folding stays exact;
 the stream builders in :mod:`spendtrail.streaming.deliveries` convert to and
 from decimals on the JVM side.
 
@@ -35,47 +38,31 @@ def _signed64(bits: int) -> int:
     return bits - (1 << 64) if bits >= (1 << 63) else bits
 
 
-class RunningItems(StatefulProcessor):
-    """Running item count per user (null items count as 0)."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", "total long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows)
-        if pdf.empty:
-            return
-        base = self.total.get()[0] if self.total.exists() else 0
-        totals = base + pdf["items"].fillna(0).astype("int64").cumsum()
-        self.total.update((int(totals.iloc[-1]),))
-        yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "total_products": totals})
-
-    def close(self) -> None:
-        pass
-
-
-class RunningExtremes(StatefulProcessor):
-    """Largest and smallest amount so far per user; the first row sets both."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.extremes = handle.getValueState("extremes", "max_cents long, min_cents long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows)
-        if pdf.empty:
-            return
-        cents = pdf["cents"].to_numpy(dtype="int64")
-        highs = np.maximum.accumulate(cents)
-        lows = np.minimum.accumulate(cents)
-        if self.extremes.exists():
-            hi, lo = self.extremes.get()
-            highs = np.maximum(highs, hi)
-            lows = np.minimum(lows, lo)
-        self.extremes.update((int(highs[-1]), int(lows[-1])))
-        yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "max_cents": highs, "min_cents": lows})
-
-    def close(self) -> None:
-        pass
+def running_items(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Running item count per user (null items count as 0); state: (total,)."""
+    pdf = _rows(rows)
+    if pdf.empty:
+        return
+    base = state.get[0] if state.exists else 0
+    totals = base + pdf["items"].fillna(0).astype("int64").cumsum()
+    state.update((int(totals.iloc[-1]),))
+    yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "total_products": totals})
+
+
+def running_extremes(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Largest and smallest amount so far per user; the first row sets both. State: (max, min) cents."""
+    pdf = _rows(rows)
+    if pdf.empty:
+        return
+    cents = pdf["cents"].to_numpy(dtype="int64")
+    highs = np.maximum.accumulate(cents)
+    lows = np.minimum.accumulate(cents)
+    if state.exists:
+        hi, lo = state.get
+        highs = np.maximum(highs, hi)
+        lows = np.minimum(lows, lo)
+    state.update((int(highs[-1]), int(lows[-1])))
+    yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "max_cents": highs, "min_cents": lows})
 
 
 class DedupSpend(StatefulProcessor):
@@ -156,67 +143,51 @@ class WordDedupSpend(StatefulProcessor):
         pass
 
 
-class SpendChange(StatefulProcessor):
-    """Rows whose amount moved more than a threshold from the user's previous row."""
+def _moved(cents: np.ndarray, previous: int | None, threshold: int) -> np.ndarray:
+    """Rows whose amount differs from the row before (or ``previous``) by more than ``threshold``."""
+    prev = np.empty(len(cents), dtype="int64")
+    prev[1:] = cents[:-1]
+    prev[0] = previous if previous is not None else 0
+    moved = np.abs(cents - prev) > threshold
+    if previous is None:
+        moved[0] = False
+    return moved
 
-    def __init__(self, threshold_cents: int) -> None:
-        self.threshold = threshold_cents
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.previous = handle.getValueState("previous", "cents long")
+def spend_change(threshold_cents: int):
+    """Rows whose amount moved more than a threshold from the user's previous row; state: (previous,)."""
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def fold(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows)
         if pdf.empty:
             return
         cents = pdf["cents"].to_numpy(dtype="int64")
-        prev = np.empty(len(cents), dtype="float64")
-        prev[1:] = cents[:-1]
-        prev[0] = self.previous.get()[0] if self.previous.exists() else np.nan
-        moved = ~np.isnan(prev) & (np.abs(cents - np.nan_to_num(prev)) > self.threshold)
-        self.previous.update((int(cents[-1]),))
+        moved = _moved(cents, state.get[0] if state.exists else None, threshold_cents)
+        state.update((int(cents[-1]),))
         out = pdf.loc[moved, ["user_id", "seq", "cents"]]
         if len(out):
             yield out.reset_index(drop=True)
 
-    def close(self) -> None:
-        pass
-
+    return fold
 
-class TwoBranchReport(StatefulProcessor):
-    """Both report branches in one pass: spend changes and running item counts, tagged."""
 
-    def __init__(self, threshold_cents: int) -> None:
-        self.threshold = threshold_cents
+def two_branch_report(threshold_cents: int):
+    """Both report branches in one pass; state: (previous cents, items so far)."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("report", "previous_cents long, items long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def fold(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows)
         if pdf.empty:
             return
         cents = pdf["cents"].to_numpy(dtype="int64")
-        prev = np.empty(len(cents), dtype="float64")
-        prev[1:] = cents[:-1]
-        had, items0 = (True, 0)
-        if self.state.exists():
-            p, items0 = self.state.get()
-            prev[0] = p
-        else:
-            had = False
-            prev[0] = np.nan
-        moved = ~np.isnan(prev) & (np.abs(cents - np.nan_to_num(prev)) > self.threshold)
-        if not had:
-            moved[0] = False
+        previous, items0 = state.get if state.exists else (None, 0)
+        moved = _moved(cents, previous, threshold_cents)
         items = items0 + pdf["items"].fillna(0).astype("int64").cumsum().to_numpy()
-        self.state.update((int(cents[-1]), int(items[-1])))
+        state.update((int(cents[-1]), int(items[-1])))
         amount = pdf.loc[moved, ["user_id", "seq"]].assign(branch="amount", cents=cents[moved], items=None)
         count = pdf[["user_id", "seq"]].assign(branch="products", cents=None, items=items)
         yield pd.concat([amount, count], ignore_index=True)[["branch", "user_id", "seq", "cents", "items"]]
 
-    def close(self) -> None:
-        pass
+    return fold
 
 
 class ExpiringDedupSpend(StatefulProcessor):
@@ -305,34 +276,29 @@ class ExpiringDedupSpend(StatefulProcessor):
         pass
 
 
-class ReplayCheck(StatefulProcessor):
-    """Per (user, order): remember the first delivery; report every later one against it."""
+def replay_check(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per (user, order): remember the first delivery; report every later one against it.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", "seq long, cents long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows)
-        if pdf.empty:
-            return
-        if self.first.exists():
-            first_seq, first_cents = self.first.get()
-            later = pdf
-        else:
-            first_seq, first_cents = int(pdf["seq"].iloc[0]), int(pdf["cents"].iloc[0])
-            self.first.update((first_seq, first_cents))
-            later = pdf.iloc[1:]
-        if len(later):
-            yield pd.DataFrame(
-                {
-                    "user_id": later["user_id"].to_numpy(),
-                    "order_id": later["order_id"].to_numpy(),
-                    "seq": later["seq"].to_numpy(),
-                    "first_seq": first_seq,
-                    "first_cents": first_cents,
-                    "cents": later["cents"].to_numpy(),
-                }
-            )
-
-    def close(self) -> None:
-        pass
+    State: (first seq, first amount in cents), kept without expiry.
+    """
+    pdf = _rows(rows)
+    if pdf.empty:
+        return
+    if state.exists:
+        first_seq, first_cents = state.get
+        later = pdf
+    else:
+        first_seq, first_cents = int(pdf["seq"].iloc[0]), int(pdf["cents"].iloc[0])
+        state.update((first_seq, first_cents))
+        later = pdf.iloc[1:]
+    if len(later):
+        yield pd.DataFrame(
+            {
+                "user_id": later["user_id"].to_numpy(),
+                "order_id": later["order_id"].to_numpy(),
+                "seq": later["seq"].to_numpy(),
+                "first_seq": first_seq,
+                "first_cents": first_cents,
+                "cents": later["cents"].to_numpy(),
+            }
+        )
