@@ -32,7 +32,7 @@ from spendtrail.operators.scan import (
 from spendtrail.sinks.text import print_rows
 from spendtrail.sources.lines import numbered_purchase_lines
 from spendtrail.sources.profiles import PROFILE_COLUMNS
-from spendtrail.sources.purchases import failure_reason, with_fields
+from spendtrail.sources.purchases import failure_reason, order_failure_reason, with_fields
 
 VALID = "valid"
 QUARANTINE = "quarantine"
@@ -51,22 +51,12 @@ def _read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _order_reason() -> F.Column:
-    """Why a line cannot yield an order (user id and amount): null when it can."""
-    return (
-        F.when(F.col("line") == F.lit(""), F.lit("blank"))
-        .when(F.col("_nfields") < 4, F.lit("too_few_fields"))
-        .when(F.col("_user_id").isNull(), F.lit("bad_user"))
-        .when(F.col("_amount").isNull(), F.lit("bad_amount"))
-    )
-
-
 def stage_order_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Drop headers, number, parse and write every line once, tagged valid or quarantine.
 
     Returns the staging table read back; later steps read only the partition they need.
     """
-    parsed = with_fields(numbered_purchase_lines(lines)).withColumn("reason", _order_reason())
+    parsed = with_fields(numbered_purchase_lines(lines)).withColumn("reason", order_failure_reason())
     staged = parsed.select(
         "seq",
         "source_file",

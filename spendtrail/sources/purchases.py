@@ -88,6 +88,16 @@ def failure_reason(strict_amount: bool = False) -> Column:
     )
 
 
+def order_failure_reason() -> Column:
+    """Why a line cannot yield an order (numeric user and amount), or null when it can."""
+    return (
+        F.when(F.col("line") == F.lit(""), F.lit("blank"))
+        .when(F.col("_nfields") < 4, F.lit("too_few_fields"))
+        .when(F.col("_user_id").isNull(), F.lit("bad_user"))
+        .when(F.col("_amount").isNull(), F.lit("bad_amount"))
+    )
+
+
 def quarantine_purchase_lines(numbered: DataFrame, strict_amount: bool = False) -> DataFrame:
     """Lines that do not parse into user, date, item count and amount, with the reason."""
     f = with_fields(numbered).withColumn("reason", failure_reason(strict_amount))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.sources.lines import drop_header_lines, number_lines
-from spendtrail.sources.purchases import USER_ORDERS_SQL, with_fields
+from spendtrail.sources.purchases import USER_ORDERS_SQL, order_failure_reason, with_fields
 
 LINES = "lines"
 PROGRESS = "progress"
@@ -57,8 +57,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         start = summary["start"] or 0
     attempt = uuid.uuid4().hex
     numbered = number_lines(drop_header_lines(batch)).withColumn("seq", F.col("seq") + F.lit(start))
-    parsed = with_fields(numbered)
-    valid = (F.col("_nfields") >= 4) & F.col("_user_id").isNotNull() & F.col("_amount").isNotNull()
+    parsed = with_fields(numbered).withColumn("reason", order_failure_reason())
     staged = parsed.select(
         "seq",
         "source_file",
@@ -66,7 +65,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         "line",
         F.col("_user_id").alias("user_id"),
         F.col("_amount").alias("amount"),
-        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
     )
     target = f"{out_dir}/{LINES}/batch={batch_id}/attempt=a{attempt}"
     staged.write.mode("errorifexists").parquet(target)

@@ -165,6 +165,7 @@ def test_line_ingest_numbers_across_batches_and_restart(spark, scratch_dir):
     got = I.committed_lines(spark, out)
     expected = SL.numbered_purchase_lines(lines)
     assert_same(rows_of(got.select("seq", "source_file", "line_no", "line")), rows_of(expected))
+    assert got.where((F.col("status") == "quarantine") & F.col("reason").isNull()).count() == 0
     valid = got.where(F.col("status") == "valid").select("seq", "user_id", "amount")
     assert_same(rows_of(valid), rows_of(SP.user_orders(expected).select("seq", "user_id", "amount")))
 
