@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.parsing import utc_date
@@ -148,6 +148,36 @@ FROM firsts GROUP BY 1
 """
 
 
+def monthly_user_spend(events: DataFrame) -> DataFrame:
+    """Per user and UTC month of order: first deliveries, their spend, and the user's total so far.
+
+    Orders count once, at their first delivery. Rows are aggregated to one row
+    per (user, month) before the running total, so the window covers a user's
+    months, never their deliveries.
+    """
+    firsts = first_deliveries(events, ["order_ts", "amount"])
+    monthly = firsts.groupBy("user_id", F.trunc(utc_date(F.col("order_ts")), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY).alias("spend")
+    )
+    upto = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("total_spend", F.sum("spend").over(upto).cast(MONEY))
+
+
+MONTHLY_USER_SPEND_SQL = """
+WITH firsts AS (
+  SELECT user_id, arg_min(order_ts, seq) AS order_ts, arg_min(amount, seq) AS amount
+  FROM purchase_events GROUP BY user_id, order_id),
+monthly AS (
+  SELECT user_id, CAST(date_trunc('month', CAST(order_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+         COUNT(*) AS orders, CAST(SUM(amount) AS DECIMAL(38,2)) AS spend
+  FROM firsts GROUP BY 1, 2)
+SELECT user_id, month, orders, spend,
+       CAST(SUM(spend) OVER (PARTITION BY user_id ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS total_spend
+FROM monthly
+"""
+
+
 def spend_gaps(
     events: DataFrame, min_gap_seconds: int = TWO_DAYS_SECONDS, settings: ScanSettings | None = None
 ) -> DataFrame:

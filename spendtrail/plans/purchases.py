@@ -124,6 +124,11 @@ def daily_dedup_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_dedup_spend(_events(spark, data_dir))
 
 
+def monthly_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and month of order: orders, deduplicated spend and the running total."""
+    return reports.monthly_user_spend(_events(spark, data_dir))
+
+
 def purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both report branches from one read, written to one folder by branch, read back."""
     out = fresh_dir(spark, "purchase_report")

@@ -42,6 +42,7 @@ CASES = {
     "redelivery_report": (lambda s, d: RP.redelivery_report(ev(s, d)), RP.REDELIVERY_REPORT_SQL),
     "order_id_collisions": (lambda s, d: RP.order_id_collisions(ev(s, d)), RP.ORDER_ID_COLLISIONS_SQL),
     "daily_dedup_spend": (lambda s, d: RP.daily_dedup_spend(ev(s, d)), RP.DAILY_DEDUP_SPEND_SQL),
+    "monthly_user_spend": (lambda s, d: RP.monthly_user_spend(ev(s, d)), RP.MONTHLY_USER_SPEND_SQL),
     "spend_gaps": (lambda s, d: RP.spend_gaps(ev(s, d), settings=SPLIT), RP.SPEND_GAPS_SQL),
     "volatile_users": (lambda s, d: RP.volatile_users(ev(s, d), settings=SPLIT), RP.VOLATILE_USERS_SQL),
     "purchase_report": (lambda s, d: RP.purchase_report(ev(s, d), settings=SPLIT), RP.PURCHASE_REPORT_SQL),
