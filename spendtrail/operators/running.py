@@ -14,14 +14,15 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendtrail.operators.expiry import fold_pieces, fold_users
 from spendtrail.operators.scan import (
     ScanSettings,
     Segmented,
     first_delivery,
+    hot_key_table,
     previous,
     running,
     running_max,
@@ -191,62 +192,20 @@ WHERE running > 20.00
 
 # -- expiry -------------------------------------------------------------------------
 
-_TTL_SCHEMA = "user_id long, seq long, total_cents long, reset boolean"
 
-
-def _expire_and_accumulate(ttl_micros: int):
-    """Fold rows sorted by (user_id, seq) batch by batch; state is carried across batches.
-
-    Per user the state is the set of ids seen since the last clear, the total
-    and the last write. Memory holds one Arrow batch plus the current user's state.
-    """
-
-    def fold(batches):
-        user = None
-        seen: set[int] = set()
-        total = 0
-        last_write = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = pdf["user_id"].to_numpy()
-            stamps = pdf["ts_us"].to_numpy()
-            ids = pdf["order_id"].to_numpy()
-            cents = pdf["cents"].to_numpy()
-            totals = [0] * len(pdf)
-            resets = [False] * len(pdf)
-            for i in range(len(pdf)):
-                if users[i] != user:
-                    user, total, last_write = users[i], 0, None
-                    seen = set()
-                ts = int(stamps[i])
-                if last_write is not None and ts - last_write >= ttl_micros:
-                    seen = set()
-                    total = 0
-                    last_write = None
-                    resets[i] = True
-                key = int(ids[i])
-                if key not in seen:
-                    seen.add(key)
-                    total += int(cents[i])
-                    last_write = ts
-                totals[i] = total
-            yield pd.DataFrame(
-                {"user_id": users, "seq": pdf["seq"].to_numpy(), "total_cents": totals, "reset": resets}
-            )
-
-    return fold
-
-
-def cumulative_spend_ttl(events: DataFrame, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
+def cumulative_spend_ttl(
+    events: DataFrame, ttl: timedelta = DEFAULT_TTL, settings: ScanSettings | None = None
+) -> DataFrame:
     """Deduplicated running spend whose state is forgotten ``ttl`` after the last accepted order.
 
     The clock is ``order_ts``. Before each row, state whose last write lies at
     least ``ttl`` back is cleared (``reset``); a repeat neither adds nor extends
-    the state's life. Acceptance and expiry depend on each other, so each user's
-    rows are folded in order: rows are hash-partitioned by user, sorted by
-    (user, seq) within each partition and folded by one pass of Arrow batches,
-    without gathering a user's rows in memory. Money is carried as integer cents.
+    the state's life. Money is carried as integer cents.
+
+    Each user's rows are folded in order by one pass of Arrow batches, without
+    gathering a user's rows in memory. Users above the hot-key threshold are
+    first cut at rows that clear regardless of history, and their pieces are
+    folded in parallel (:mod:`spendtrail.operators.expiry`).
     """
     ttl_micros = int(ttl / timedelta(microseconds=1))
     rows = events.select(
@@ -256,8 +215,14 @@ def cumulative_spend_ttl(events: DataFrame, ttl: timedelta = DEFAULT_TTL) -> Dat
         F.unix_micros("order_ts").alias("ts_us"),
         (F.col("amount") * F.lit(100)).cast("bigint").alias("cents"),
     )
-    ordered = rows.repartition("user_id").sortWithinPartitions("user_id", "seq")
-    folded = ordered.mapInPandas(_expire_and_accumulate(ttl_micros), _TTL_SCHEMA)
+    hot = hot_key_table(rows, ["user_id"], "seq", settings)
+    if hot is None:
+        folded = fold_users(rows, ttl_micros)
+    else:
+        hot_users = hot.select("user_id")
+        cold = fold_users(rows.join(hot_users, "user_id", "left_anti"), ttl_micros)
+        split = fold_pieces(rows.join(hot_users, "user_id", "left_semi"), ttl_micros, settings)
+        folded = cold.unionByName(split)
     return folded.select(
         "user_id",
         "seq",

@@ -61,13 +61,14 @@ class Segmented:
         return [*self.keys, SEGMENT] if self.split else list(self.keys)
 
 
-def segment_hot_keys(
+def hot_key_table(
     df: DataFrame, keys: list[str] | tuple[str, ...], order: str, settings: ScanSettings | None = None
-) -> Segmented:
-    """Add ``_segment``: 0 for ordinary keys, a bucket of ``order`` for hot keys.
+) -> DataFrame | None:
+    """Keys with more than ``hot_key_rows`` rows, with ``_lo`` (first order value) and ``_width``.
 
-    ``order`` must be numeric and unique within a key, so a segment of width w
-    holds at most w rows.
+    Returns None when no key is hot. The table holds at most
+    ``rows / hot_key_rows`` keys; it comes back broadcast-hinted only when its
+    counted size is within ``max_broadcast_keys``.
     """
     settings = settings or DEFAULT_SETTINGS
     keys = tuple(keys)
@@ -83,9 +84,22 @@ def segment_hot_keys(
     stats = stats.select(*keys, "_lo", width.cast("decimal(38,0)").alias("_width"))
     hot = stats.count()
     if hot == 0:
+        return None
+    return F.broadcast(stats) if hot <= settings.max_broadcast_keys else stats
+
+
+def segment_hot_keys(
+    df: DataFrame, keys: list[str] | tuple[str, ...], order: str, settings: ScanSettings | None = None
+) -> Segmented:
+    """Add ``_segment``: 0 for ordinary keys, a bucket of ``order`` for hot keys.
+
+    ``order`` must be numeric and unique within a key, so a segment of width w
+    holds at most w rows.
+    """
+    keys = tuple(keys)
+    stats = hot_key_table(df, keys, order, settings)
+    if stats is None:
         return Segmented(df.withColumn(SEGMENT, F.lit(0).cast("bigint")), keys, False)
-    if hot <= settings.max_broadcast_keys:
-        stats = F.broadcast(stats)
     offset = F.col(order).cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)")
     seg = F.floor(offset / F.col("_width")).cast("bigint")
     out = (
@@ -98,7 +112,8 @@ def segment_hot_keys(
 
 @dataclass(frozen=True)
 class Agg:
-    """One running aggregate: kind is sum, max, min, prev (previous row's value) or last (latest non-null before)."""
+    """One running aggregate: sum, max, min (up to this row); prev (previous row's value);
+    last (latest non-null value before this row); max_before (largest value before this row)."""
 
     kind: str
     name: str
@@ -121,6 +136,11 @@ def previous(name: str, value: Column) -> Agg:
     return Agg("prev", name, value)
 
 
+def max_before(name: str, value: Column) -> Agg:
+    """The largest ``value`` on an earlier row of the key (null for the key's first row)."""
+    return Agg("max_before", name, value)
+
+
 def last_before(name: str, value: Column) -> Agg:
     """The latest non-null ``value`` on an earlier row of the key (null if none)."""
     return Agg("last", name, value)
@@ -138,6 +158,8 @@ def _local(agg: Agg, frame, ordered) -> Column:
     if agg.kind == "last":
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(agg.value, ignorenulls=True).over(earlier)
+    if agg.kind == "max_before":
+        return F.max(agg.value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     raise ValueError(f"unknown running aggregate {agg.kind!r}")
 
 
@@ -155,7 +177,7 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
     for a in aggs:
         if a.kind == "sum":
             summary_cols.append(F.sum(a.value).alias(f"_s_{a.name}"))
-        elif a.kind == "max":
+        elif a.kind in ("max", "max_before"):
             summary_cols.append(F.max(a.value).alias(f"_s_{a.name}"))
         elif a.kind == "min":
             summary_cols.append(F.min(a.value).alias(f"_s_{a.name}"))
@@ -172,7 +194,7 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
         s = F.col(f"_s_{a.name}")
         if a.kind == "sum":
             p = F.sum(s).over(before)
-        elif a.kind == "max":
+        elif a.kind in ("max", "max_before"):
             p = F.max(s).over(before)
         elif a.kind == "min":
             p = F.min(s).over(before)
@@ -198,7 +220,7 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
         if a.kind == "sum":
             # A null prefix means no earlier segment; a null local sum means only nulls so far.
             v = F.when(p.isNull(), loc).when(loc.isNull(), p).otherwise(p + loc)
-        elif a.kind == "max":
+        elif a.kind in ("max", "max_before"):
             v = F.greatest(p, loc)
         elif a.kind == "min":
             v = F.least(p, loc)

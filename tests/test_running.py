@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendtrail import tables
 from spendtrail.operators import running as R
+from spendtrail.operators.expiry import cut_points
 from spendtrail.operators.scan import ScanSettings
 from tests.compare import assert_matches_sql
 
@@ -143,3 +144,50 @@ def test_hot_users_split_on_real_rows(spark, small_dir, name, build, sql):
     # The heaviest users hold thousands of rows here; a 500-row threshold splits them.
     settings = ScanSettings(hot_key_rows=500, segment_rows=200)
     assert_matches_sql(build(tables.purchase_events(spark, small_dir), settings), small_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_ttl_split_hot_users_matches_brute_force(spark, tiny_dir, odd_dir, which):
+    d = tiny_dir if which == "tiny" else odd_dir
+    events = tables.purchase_events(spark, d)
+    raw = events.select("seq", "user_id", "order_id", F.unix_micros("order_ts"), "amount").collect()
+    expected = brute_force_ttl([tuple(r) for r in raw], 2 * 24 * 3600 * 1_000_000)
+    got = R.cumulative_spend_ttl(events, settings=SPLIT)
+    assert {r.seq: (r.user_id, r.total_spend, r.reset) for r in got.collect()} == expected
+
+
+def test_ttl_pieces_on_real_hot_users(spark, small_dir):
+    # At a 500-row threshold the heaviest users are cut into many independently folded pieces.
+    events = tables.purchase_events(spark, small_dir)
+    raw = events.select("seq", "user_id", "order_id", F.unix_micros("order_ts"), "amount").collect()
+    expected = brute_force_ttl([tuple(r) for r in raw], 2 * 24 * 3600 * 1_000_000)
+    settings = ScanSettings(hot_key_rows=500, segment_rows=200)
+    got = R.cumulative_spend_ttl(events, settings=settings)
+    assert {r.seq: (r.user_id, r.total_spend, r.reset) for r in got.collect()} == expected
+    cols = events.select(
+        "user_id", "seq", "order_id", F.unix_micros("order_ts").alias("ts_us"),
+        (F.col("amount") * 100).cast("bigint").alias("cents"),
+    )
+    pieces = cut_points(cols, 2 * 24 * 3600 * 1_000_000, settings)
+    heaviest = pieces.groupBy("user_id").agg(F.count_distinct("_piece").alias("n")).orderBy(F.desc("n")).first()
+    assert heaviest.n > 10
+
+
+def test_ttl_split_with_chained_clears(spark):
+    # Made-up deliveries for one heavy user: late orders hide gaps from the cut rules,
+    # repeats straddle clears, and clears chain inside one piece.
+    d = R.utc
+    plan = [
+        (1, "2024-01-10"), (2, "2024-01-10"), (1, "2024-01-11"), (3, "2024-01-05"),
+        (4, "2024-01-12"), (1, "2024-01-12 12:00:00"), (5, "2024-01-13"), (2, "2024-01-15"),
+        (6, "2024-01-14"), (2, "2024-01-17"), (7, "2024-01-16"), (1, "2024-01-19"),
+        (8, "2024-01-18"), (3, "2024-01-20"), (9, "2024-01-21"), (9, "2024-01-23"),
+    ]
+    rows = [(i + 1, 7, oid, d(day), 1, Decimal(i + 1)) for i, (oid, day) in enumerate(plan * 3)]
+    rows = [(seq, u, o + (seq - 1) // len(plan) * 100, ts, p, a) for seq, u, o, ts, p, a in rows]
+    events = _events(spark, rows)
+    expected = brute_force_ttl(
+        [(seq, u, o, int(ts.timestamp() * 1_000_000), a) for seq, u, o, ts, _, a in rows], 2 * 24 * 3600 * 1_000_000
+    )
+    got = R.cumulative_spend_ttl(events, settings=ScanSettings(hot_key_rows=4, segment_rows=3))
+    assert {r.seq: (r.user_id, r.total_spend, r.reset) for r in got.collect()} == expected
