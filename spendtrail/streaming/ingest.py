@@ -24,6 +24,11 @@ from spendtrail.sources.purchases import USER_ORDERS_SQL, order_failure_reason,
 
 LINES = "lines"
 PROGRESS = "progress"
+# Staged lines, with the batch and attempt taken from their folders.
+STAGED_SCHEMA = (
+    "seq long, source_file string, line_no long, line string, user_id long, amount decimal(18,2), "
+    "reason string, status string, batch long, attempt string"
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -81,7 +86,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def committed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """All numbered lines of recorded attempts, with ``status`` valid or quarantine."""
     done = progress(spark, out_dir)
-    lines = spark.read.parquet(f"{out_dir}/{LINES}")
+    lines = spark.read.schema(STAGED_SCHEMA).parquet(f"{out_dir}/{LINES}")
     if done is None:
         return lines.limit(0)
     keys = done.select("batch", "attempt")

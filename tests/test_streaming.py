@@ -189,3 +189,21 @@ def test_write_rows_stream_round_trip(spark, deliveries, scratch_dir):
     staged = os.path.join(scratch_dir, "batch_lines")
     text.write_rows(deliveries, staged)
     assert_same(rows_of(got), rows_of(text.read_lines_by_hour(spark, staged)))
+
+
+def test_line_ingest_replays_and_dead_attempts(spark, scratch_dir):
+    # Made-up raw lines for two micro-batches.
+    lines = spark.createDataFrame(
+        [("in/a.csv", 1, "1,20240101,1,2.00"), ("in/a.csv", 2, "bad"), ("in/b.csv", 1, "2,20240101,1,3.00")],
+        "source_file string, line_no long, line string",
+    )
+    out = os.path.join(scratch_dir, "out")
+    first = lines.where(F.col("source_file") == "in/a.csv")
+    second = lines.where(F.col("source_file") == "in/b.csv")
+    I.ingest_batch(first, 0, out)
+    I.ingest_batch(first, 0, out)  # a replay after a restart writes nothing new
+    # An attempt that died before recording its progress leaves files nobody reads.
+    first.withColumn("seq", F.lit(99).cast("long")).write.parquet(f"{out}/lines/batch=0/attempt=adead")
+    I.ingest_batch(second, 1, out)
+    got = sorted((r.seq, r.source_file, r.line_no, r.status) for r in I.committed_lines(spark, out).collect())
+    assert got == [(1, "in/a.csv", 1, "valid"), (2, "in/a.csv", 2, "quarantine"), (3, "in/b.csv", 1, "valid")]
