@@ -207,3 +207,20 @@ def test_line_ingest_replays_and_dead_attempts(spark, scratch_dir):
     I.ingest_batch(second, 1, out)
     got = sorted((r.seq, r.source_file, r.line_no, r.status) for r in I.committed_lines(spark, out).collect())
     assert got == [(1, "in/a.csv", 1, "valid"), (2, "in/a.csv", 2, "quarantine"), (3, "in/b.csv", 1, "valid")]
+
+
+def test_wall_clock_expiry_forgets_between_batches(spark, deliveries, scratch_dir):
+    # With a 1 ms lifetime every micro-batch (one landed file) starts from empty state.
+    build = lambda s: D.stream_cumulative_spend_ttl_processing_time(s, ttl=timedelta(milliseconds=1))
+    got = {r.seq: r.total_spend for r in run_twice(spark, deliveries, build, scratch_dir).collect()}
+    expected, state = {}, {}
+    for seq, user, order, *_rest in sorted(made_up_deliveries()):
+        amount = _rest[-2]
+        key = (user, (seq - 1) // 150)
+        seen, total = state.get(key, (set(), Decimal("0.00")))
+        if order not in seen:
+            seen = seen | {order}
+            total += amount
+        state[key] = (seen, total)
+        expected[seq] = total
+    assert got == expected
