@@ -195,6 +195,7 @@ def purchase_report_job(
     stage_report_lines(numbered_purchase_lines(lines)).write.mode("errorifexists").parquet(f"{out_dir}/staged")
     staged = _read(lines, f"{out_dir}/staged")
     report = line_report(staged, threshold, settings).withColumn("hour", utc_hour_folder(F.current_timestamp()))
+    report = report.hint("rebalance", "branch", "hour")
     report.write.mode("errorifexists").partitionBy("branch", "hour").parquet(f"{out_dir}/report")
     bad = F.array(
         F.struct(F.lit("amount").alias("branch"), F.col("amount_reason").alias("reason")),

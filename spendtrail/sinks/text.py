@@ -18,11 +18,12 @@ HOUR = "hour"
 def write_lines_by_hour(rows: DataFrame, out_dir: str, line: Column, ts: Column) -> None:
     """Write ``line`` under one folder per UTC hour of ``ts`` (``hour=yyyy-MM-dd--HH``).
 
-    Rows are clustered by hour before writing, so each task writes one file per
-    hour it holds rather than one per input split.
+    Rows are rebalanced by hour before writing: each task holds few hours, so it
+    writes few files, while an hour holding a large share of the rows is split
+    over several tasks instead of one.
     """
     staged = rows.select(line.alias("value"), utc_hour_folder(ts).alias(HOUR))
-    staged.repartition(HOUR).write.mode("errorifexists").partitionBy(HOUR).text(out_dir)
+    staged.hint("rebalance", HOUR).write.mode("errorifexists").partitionBy(HOUR).text(out_dir)
 
 
 def write_rows_stream(deliveries: DataFrame, out_dir: str, checkpoint_dir: str):
@@ -84,8 +85,12 @@ def print_stream(rows: DataFrame, checkpoint_dir: str, limit: int = 20):
 
 
 def write_tagged(rows: DataFrame, out_dir: str, tag: str = "branch", fmt: str = "parquet") -> None:
-    """Write rows into one folder, partitioned by their tag column."""
-    rows.repartition(tag).write.mode("errorifexists").partitionBy(tag).format(fmt).save(out_dir)
+    """Write rows into one folder, partitioned by their tag column.
+
+    A tag has few values, so rows are rebalanced rather than hash-partitioned by
+    it: large tags are split over several tasks and files.
+    """
+    rows.hint("rebalance", tag).write.mode("errorifexists").partitionBy(tag).format(fmt).save(out_dir)
 
 
 WRITE_ROWS_SQL = """
