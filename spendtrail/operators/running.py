@@ -2,8 +2,10 @@
 
 Every operator emits one row per input row (or per kept row for filters), as a
 stream job would after each record; ``groupBy().sum()`` would give only each
-user's last row. All of them run on :mod:`spendtrail.operators.scan`, which keeps
-a hot user from landing in a single task.
+user's last row. The running scans use :mod:`spendtrail.operators.scan`, which
+keeps a hot user from landing in a single task; expiry uses
+:mod:`spendtrail.operators.expiry`, which folds a hot user's rows in independent
+pieces.
 
 Input columns: ``user_id``, ``seq`` (unique delivery number), ``order_id``,
 ``order_ts``, ``products`` (nullable), ``amount`` (decimal(18,2)).

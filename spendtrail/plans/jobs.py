@@ -351,16 +351,17 @@ def time_id_stamping_job(events: DataFrame, workers: DataFrame, out_dir: str) ->
     Worker numbers must be in 0-31 and arrival times inside the 41-bit range of
     the id epoch; both are checked before anything is written. Writes ``stamped``.
     """
-    bad_workers = workers.where(
-        ~F.col("datacenter_id").between(0, T.MAX_WORKER) | ~F.col("machine_id").between(0, T.MAX_WORKER)
-    ).count()
-    if bad_workers:
-        raise ValueError(f"{bad_workers} feed worker rows have datacenter or machine outside 0-{T.MAX_WORKER}")
+    invalid = ~F.col("datacenter_id").between(0, T.MAX_WORKER) | ~F.col("machine_id").between(0, T.MAX_WORKER)
+    staff = workers.agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce(invalid, F.lit(True)).cast("int")).alias("bad")
+    ).first()
+    if staff["bad"]:
+        raise ValueError(f"{staff['bad']} feed worker rows have datacenter or machine outside 0-{T.MAX_WORKER}")
     bounds = events.agg(F.min(T.arrival_ms()).alias("lo"), F.max(T.arrival_ms()).alias("hi")).first()
     if bounds["lo"] is not None:
         if bounds["lo"] < T.ID_EPOCH_MS or bounds["hi"] - T.ID_EPOCH_MS >= (1 << T.TIME_BITS):
             raise ValueError("arrival times fall outside the 41-bit range of the id epoch")
-    broadcastable = workers.count() <= MAX_BROADCAST_WORKERS
+    broadcastable = staff["rows"] <= MAX_BROADCAST_WORKERS
     stamped = T.stamp_by_feed(events, workers, broadcast_workers=broadcastable)
     stamped.write.mode("errorifexists").parquet(f"{out_dir}/stamped")
     return JobResult(out_dir, _read(events, f"{out_dir}/stamped"))
