@@ -145,3 +145,21 @@ def test_line_jobs_split_hot_users(spark, small_dir, scratch_dir):
     assert_matches_sql(job.result, small_dir, P.CUMULATIVE_SPEND_JOB_SQL)
     report = jobs.purchase_report_job(lines, out(scratch_dir, "split-report"), settings=split, show_amount_rows=0)
     assert_matches_sql(report.result, small_dir, P.PURCHASE_REPORT_JOB_SQL)
+
+
+def test_print_rows_is_a_bounded_preview(spark, tiny_dir, capsys):
+    text.print_rows(tables.purchase_events(spark, tiny_dir).select("user_id", "seq"), limit=3)
+    shown = capsys.readouterr().out
+    assert "only showing top 3 rows" in shown
+    assert len([line for line in shown.splitlines() if line.startswith("|") and "user_id" not in line]) == 3
+
+
+def test_print_stream_runs_to_the_console(spark, tiny_dir, scratch_dir):
+    events = tables.purchase_events(spark, tiny_dir)
+    landing = out(scratch_dir, "landing")
+    events.coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema(events.schema).parquet(landing).select("user_id", "seq")
+    query = text.print_stream(stream, out(scratch_dir, "console-checkpoint"), limit=2)
+    query.processAllAvailable()
+    query.stop()
+    assert query.lastProgress["numInputRows"] == events.count()
