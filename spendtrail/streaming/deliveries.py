@@ -46,11 +46,6 @@ def _threshold_cents(threshold: Decimal) -> int:
     return int(Decimal(threshold) * 100)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep processor state in RocksDB, which the stateful processors require."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def stream_running_products(deliveries: DataFrame) -> DataFrame:
     rows = deliveries.select("user_id", "seq", F.col("products").cast("bigint").alias("items"))
     return rows.groupBy("user_id").applyInPandasWithState(
@@ -225,25 +220,38 @@ def run_available(
     with the same folders continues where the last run stopped.
     """
     spark = rows.sparkSession
-    use_rocksdb_state(spark)
-    # A bounded run must not keep firing empty batches for processing-time timers.
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", run.sink_dir)
-        .option("checkpointLocation", run.checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    query: StreamingQuery = writer.start()
+    # The processors need RocksDB state; a bounded run must not keep firing empty
+    # batches for processing-time timers. Both settings are restored afterwards.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"stream did not finish within {timeout_s} s")
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+        writer = (
+            rows.writeStream.format("parquet")
+            .option("path", run.sink_dir)
+            .option("checkpointLocation", run.checkpoint_dir)
+            .outputMode("append")
+            .trigger(availableNow=True)
+        )
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        query: StreamingQuery = writer.start()
+        try:
+            finished = query.awaitTermination(timeout_s)
+            if not finished:
+                raise TimeoutError(f"stream did not finish within {timeout_s} s")
+            if query.exception() is not None:
+                raise RuntimeError(str(query.exception()))
+        finally:
+            if query.isActive:
+                query.stop()
     finally:
-        if query.isActive:
-            query.stop()
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
