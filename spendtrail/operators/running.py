@@ -83,17 +83,35 @@ WINDOW w AS (PARTITION BY user_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
 """
 
 
-def cumulative_spend(events: DataFrame, settings: ScanSettings | None = None) -> DataFrame:
-    """Running spend per user counting each (user_id, order_id) once, at its smallest seq.
+def cumulative_spend(
+    events: DataFrame, settings: ScanSettings | None = None, keys: tuple[str, ...] = ("user_id",)
+) -> DataFrame:
+    """Running spend per key counting each (key, order_id) once, at its smallest seq.
 
-    A repeat still yields a row, with the unchanged total. The first-delivery flag
-    and the running window share one partitioning of the rows.
+    The key is the user by default; ``("user_id", "feed")`` keeps a total per
+    channel. A repeat still yields a row, with the unchanged total. The
+    first-delivery flag and the running window share one partitioning of the rows.
     """
-    seg = _segments(events.select("user_id", "seq", "order_id", "amount"), settings)
-    flagged = first_delivery(seg.df, ("user_id", "order_id"), "seq", "accepted", part=seg.part)
+    keys = tuple(keys)
+    seg = segment_hot_keys(events.select(*keys, "seq", "order_id", "amount"), keys, "seq", settings)
+    flagged = first_delivery(seg.df, (*keys, "order_id"), "seq", "accepted", part=seg.part)
     value = F.when(F.col("accepted"), F.col("amount")).otherwise(F.lit(Decimal("0.00")))
     out = running(Segmented(flagged, seg.keys, seg.split), ["seq"], [running_sum("total_spend", value)])
-    return out.select("user_id", "seq", F.col("total_spend").cast(MONEY))
+    return out.select(*keys, "seq", F.col("total_spend").cast(MONEY))
+
+
+def cumulative_spend_by_feed(events: DataFrame, settings: ScanSettings | None = None) -> DataFrame:
+    """Running deduplicated spend per (user, feed): each channel's total and redeliveries kept apart."""
+    return cumulative_spend(events, settings, keys=("user_id", "feed"))
+
+
+CUMULATIVE_SPEND_BY_FEED_SQL = """
+SELECT user_id, feed, seq,
+       CAST(SUM(CASE WHEN n = 1 THEN amount ELSE 0 END) OVER (PARTITION BY user_id, feed ORDER BY seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS total_spend
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, feed, order_id ORDER BY seq) AS n
+      FROM purchase_events)
+"""
 
 
 CUMULATIVE_SPEND_SQL = """

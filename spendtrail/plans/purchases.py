@@ -39,6 +39,11 @@ def cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.cumulative_spend(_events(spark, data_dir))
 
 
+def cumulative_spend_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running deduplicated spend per user and feed."""
+    return running.cumulative_spend_by_feed(_events(spark, data_dir))
+
+
 def cumulative_spend_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running deduplicated spend over February 2024 orders only, filtered before accumulating."""
     return running.cumulative_spend_in_range(_events(spark, data_dir))

@@ -21,6 +21,7 @@ CASES = [
     ("running_products", lambda ev, s: R.running_products(ev, s), R.RUNNING_PRODUCTS_SQL),
     ("running_max_min", lambda ev, s: R.running_max_min(ev, s), R.RUNNING_MAX_MIN_SQL),
     ("cumulative_spend", lambda ev, s: R.cumulative_spend(ev, s), R.CUMULATIVE_SPEND_SQL),
+    ("cumulative_spend_by_feed", lambda ev, s: R.cumulative_spend_by_feed(ev, s), R.CUMULATIVE_SPEND_BY_FEED_SQL),
     (
         "cumulative_spend_in_range",
         lambda ev, s: R.cumulative_spend_in_range(ev, settings=s),
