@@ -251,6 +251,24 @@ def cumulative_spend_ttl(
     )
 
 
+def expiry_restarts_by_user(
+    events: DataFrame, ttl: timedelta = DEFAULT_TTL, settings: ScanSettings | None = None
+) -> DataFrame:
+    """Per user: how often expiring state restarted the total, and the spend those restarts dropped.
+
+    ``dropped_spend`` sums the total held just before each restart. Users whose
+    state never expired appear with zeros.
+    """
+    rows = cumulative_spend_ttl(events, ttl, settings)
+    seg = segment_hot_keys(rows, ["user_id"], "seq", settings)
+    marked = running(seg, ["seq"], [previous("_held", F.col("total_spend"))])
+    dropped = F.when(F.col("reset"), F.col("_held")).otherwise(F.lit(0))
+    return marked.groupBy("user_id").agg(
+        F.sum(F.col("reset").cast("int")).cast("bigint").alias("restarts"),
+        F.sum(dropped).cast(MONEY).alias("dropped_spend"),
+    )
+
+
 def cents_to_money(cents: Column) -> Column:
     """Exact integer cents back to decimal(38,2)."""
     return (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)

@@ -54,6 +54,11 @@ def cumulative_spend_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.cumulative_spend_ttl(_events(spark, data_dir))
 
 
+def expiry_restarts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, restarts of the expiring running total and the spend they dropped."""
+    return running.expiry_restarts_by_user(_events(spark, data_dir))
+
+
 def spend_exceeded_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose amount moved more than 20 from the user's previous amount."""
     return running.spend_exceeded(_events(spark, data_dir), basis="change")

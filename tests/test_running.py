@@ -192,3 +192,19 @@ def test_ttl_split_with_chained_clears(spark):
     )
     got = R.cumulative_spend_ttl(events, settings=ScanSettings(hot_key_rows=4, segment_rows=3))
     assert {r.seq: (r.user_id, r.total_spend, r.reset) for r in got.collect()} == expected
+
+
+def test_expiry_restarts_match_brute_force(spark, odd_dir):
+    events = tables.purchase_events(spark, odd_dir)
+    raw = events.select("seq", "user_id", "order_id", F.unix_micros("order_ts"), "amount").collect()
+    folded = brute_force_ttl([tuple(r) for r in raw], 2 * 24 * 3600 * 1_000_000)
+    expected, held = {}, {}
+    for seq in sorted(folded):
+        user, total, reset = folded[seq]
+        restarts, dropped = expected.get(user, (0, Decimal("0.00")))
+        if reset:
+            restarts, dropped = restarts + 1, dropped + held[user]
+        expected[user] = (restarts, dropped)
+        held[user] = total
+    got = {r.user_id: (r.restarts, r.dropped_spend) for r in R.expiry_restarts_by_user(events, settings=SPLIT).collect()}
+    assert got == expected
