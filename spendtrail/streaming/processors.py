@@ -77,10 +77,12 @@ class DedupSpend(StatefulProcessor):
         if pdf.empty:
             return
         ids = pdf["order_id"].to_numpy(dtype="int64")
-        known = {int(i) for i in np.unique(ids) if self.seen.containsKey((int(i),))}
+        has_state = self.total.exists()
+        # A user without state has seen nothing yet: no lookups needed.
+        known = {int(i) for i in np.unique(ids) if self.seen.containsKey((int(i),))} if has_state else set()
         first_in_batch = ~pd.Series(ids).duplicated().to_numpy()
         accepted = first_in_batch & np.array([int(i) not in known for i in ids], dtype=bool)
-        base = self.total.get()[0] if self.total.exists() else 0
+        base = self.total.get()[0] if has_state else 0
         totals = base + np.cumsum(np.where(accepted, pdf["cents"].to_numpy(dtype="int64"), 0))
         for oid, seq in zip(ids[accepted], pdf["seq"].to_numpy()[accepted]):
             self.seen.updateValue((int(oid),), (int(seq),))
@@ -106,11 +108,12 @@ class WordDedupSpend(StatefulProcessor):
         pdf = _rows(rows)
         if pdf.empty:
             return
-        cents, n_ids, n_words = self.total.get() if self.total.exists() else (0, 0, 0)
+        has_state = self.total.exists()
+        cents, n_ids, n_words = self.total.get() if has_state else (0, 0, 0)
         cache: dict[int, int] = {}
         changed: set[int] = set()
         for word in np.unique(pdf["order_id"].to_numpy(dtype="int64") >> WORD_SHIFT):
-            got = self.words.getValue((int(word),))
+            got = self.words.getValue((int(word),)) if has_state else None
             cache[int(word)] = (got[0] & ((1 << 64) - 1)) if got else 0
         totals, ids_after, words_after = [], [], []
         for oid, amount in zip(pdf["order_id"].to_numpy(dtype="int64"), pdf["cents"].to_numpy(dtype="int64")):
