@@ -6,9 +6,10 @@ over the texts leaves a few hundred bytes per document:
 * a fingerprint of the whole set, so documents with equal sets form one class and
   only the class's smallest id takes part further on;
 * band keys over MinHash values: two sets that share a band key are candidates;
-* an odd sketch: every MinHash sample flips one bit of a parity bitmap. The
-  number of differing bits of two sketches tells a high similarity precisely, and
-  drops most chance candidates before any set is fetched.
+* an odd sketch: MinHash samples, the least shingle hash in each of ``SAMPLES`` bins,
+  flip one bit each of a parity bitmap. The number of differing bits of two sketches
+  tells a high similarity precisely, so nearly all candidates below the threshold are
+  dropped within the join that finds them, before any set is fetched.
 
 Links are confirmed on the full sets. Candidates are taken in two steps, so a
 group of thousands of near copies never yields all its pairs: first each document
@@ -35,10 +36,8 @@ from spendtrail.llm.wordhash import NON_SPACE, Words, mix, word_blocks
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 48, 6
-SKETCH_WORDS = 16  # 64-bit words of the parity bitmap
-# Differing sketch bits of two sets at similarity 0.75 are 126 on average, with a standard
-# deviation near 14. The limit lies over five deviations above, so no link is lost to it.
-MAX_SKETCH_DISTANCE = 200
+SAMPLES = 4096  # a power of two
+SKETCH_WORDS = 64  # 64-bit words of the parity bitmap
 
 _RANDOM = np.random.default_rng(2024)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -78,15 +77,19 @@ def _signature(own: np.ndarray) -> np.ndarray:
     return least
 
 
-def _bands_and_sketches(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and odd sketches of many signatures (one per row)."""
+def _band_keys(signatures: np.ndarray) -> np.ndarray:
+    """Band keys of many signatures (one per row)."""
     values = mix(signatures.astype(np.uint64) * _PLACES[0] + _PLACES[1])
-    keys = mix((values.reshape(-1, BANDS, ROWS) * _PLACES[0][:ROWS]).sum(axis=2, dtype=np.uint64))
-    bits = (values >> np.uint64(20)).astype(np.int64) % (64 * SKETCH_WORDS)
-    n = len(signatures)
-    flat = (np.arange(n)[:, None] * (64 * SKETCH_WORDS) + bits).ravel()
-    parity = (np.bincount(flat, minlength=n * 64 * SKETCH_WORDS) & 1).astype(np.uint8)
-    return keys, np.packbits(parity).view(np.uint64).reshape(n, SKETCH_WORDS)
+    return mix((values.reshape(-1, BANDS, ROWS) * _PLACES[0][:ROWS]).sum(axis=2, dtype=np.uint64))
+
+
+def _odd_sketch(own: np.ndarray) -> np.ndarray:
+    """Parity bitmap of one set's samples; ``own`` is sorted, so a bin's least hash comes first."""
+    bins = own >> np.uint64(64 - SAMPLES.bit_length() + 1)
+    least = own[np.concatenate([[True], bins[1:] != bins[:-1]])]
+    bits = (mix(least) >> np.uint64(8)).astype(np.int64) % (64 * SKETCH_WORDS)
+    parity = (np.bincount(bits, minlength=64 * SKETCH_WORDS) & 1).astype(np.uint8)
+    return np.packbits(parity).view(np.uint64)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -104,13 +107,14 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = np.zeros(n, np.int64)
             prints = np.zeros((n, 2), np.uint64)
             signatures = np.full((n, BANDS * ROWS), 0xFFFFFFFF, np.uint32)
+            sketches = np.zeros((n, SKETCH_WORDS), np.uint64)
             for k in range(n):
                 own = np.unique(hashes[bounds[k] : bounds[k + 1]])
                 if len(own):
                     size[k] = len(own)
                     prints[k] = own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)
-                    signatures[k] = _signature(own)
-            keys, sketches = _bands_and_sketches(signatures)
+                    signatures[k], sketches[k] = _signature(own), _odd_sketch(own)
+            keys = _band_keys(signatures)
             yield pa.RecordBatch.from_arrays(
                 [ids.slice(words.first, n), pa.array(size), _lists(prints), _lists(keys), _lists(sketches)],
                 names=["doc_id", "n_shingles", "prints", "bands", "sketch"],
@@ -133,20 +137,37 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _distance(a: str, b: str) -> Column:
     """Bits that differ between two sketches."""
-    return sum(
-        (F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_WORDS)), F.lit(0)
+    return F.aggregate(
+        F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
     )
 
 
-def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _most_distance(size_a: str, size_b: str, percent: int) -> Column:
+    """Differing bits that two linked sets of these sizes hardly ever exceed.
+
+    At the least similarity, the number of differing samples and of the bits they flip have
+    known means; the limit lies five standard deviations above. Sets much smaller than the
+    number of bins are sampled nearly whole, so their number hardly varies.
+    """
+    same = percent / 100
+    union = (F.col(size_a) + F.col(size_b)) / (1 + same)
+    load = union / SAMPLES
+    samples = (1 - same) * SAMPLES * (1 - F.exp(-load)) * (2 - F.exp(-load))
+    bits = 64 * SKETCH_WORDS
+    spread = 2 * samples * F.least(load, F.lit(1.0)) + 2 * samples * samples / bits
+    return bits / 2 * (1 - F.exp(-2 * samples / bits)) + 5 * F.sqrt(spread) + 2
+
+
+def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs whose sketches allow the similarity threshold, with their distance."""
-    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sa"))
-    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sb"))
+    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sa"), F.col("n_shingles").alias("na"))
+    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sb"), F.col("n_shingles").alias("nb"))
     return (
         pairs.join(right, "b")
         .join(left, "a")
-        .select("a", "b", _distance("sa", "sb").alias("distance"))
-        .where(F.col("distance") <= MAX_SKETCH_DISTANCE)
+        .withColumn("distance", _distance("sa", "sb"))
+        .where(F.col("distance") <= _most_distance("na", "nb", percent))
+        .select("a", "b", "distance")
     )
 
 
@@ -200,7 +221,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     heads = filled.join(
         member.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"
     ).dropDuplicates(["doc_id"])
-    sketches = heads.select("doc_id", "sketch")
+    sketches = heads.select("doc_id", "n_shingles", "sketch")
     buckets = heads.select("doc_id", F.explode("bands").alias("band"))
     shared = (
         buckets.groupBy("band")
@@ -210,7 +231,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     shared = staged(buckets.join(shared, "band"), "buckets")  # band, doc_id, a: the band's smallest id
 
-    star = _estimated(shared.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), sketches)
+    star = _estimated(shared.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), sketches, percent)
     star = staged(star, "candidates")
     best = star.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")).select("a", "b")
     linked = staged(_confirmed(best, docs, percent), "confirmed")
@@ -226,14 +247,24 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         .where("least < most")
         .select("band")
     )
-    open_ = staged(located.join(split, "band", "left_semi"), "open-buckets")
-    left = open_.select("band", F.col("doc_id").alias("a"), F.col("component").alias("ca"))
-    right = open_.select("band", F.col("doc_id").alias("b"), F.col("component").alias("cb"))
-    rest = left.join(right, "band").where("ca < cb").select("a", "b").distinct()
+    details = heads.select("doc_id", "n_shingles", "sketch", "bands")
+    open_ = staged(located.join(split, "band", "left_semi").join(details, "doc_id"), "open-buckets")
+    side = lambda s: open_.select(
+        "band", F.col("doc_id").alias(s), F.col("component").alias("c" + s),
+        F.col("sketch").alias("s" + s), F.col("n_shingles").alias("n" + s), F.col("bands").alias("b" + s),
+    )
+    left, right = side("a"), side("b")
+    near = (
+        (left["band"] == right["band"])
+        & (F.col("ca") < F.col("cb"))
+        & (F.array_min(F.array_intersect("ba", "bb")) == left["band"])  # each pair in one band only
+        & (_distance("sa", "sb") <= _most_distance("na", "nb", percent))
+    )
+    rest = left.join(right, near).select("a", "b")
     rest = rest.join(best, ["a", "b"], "left_anti").join(
         best.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"
     )
-    rest = staged(_estimated(rest, sketches).select("a", "b"), "candidates")
+    rest = staged(rest, "candidates")
     more = _confirmed(rest, docs, percent)
 
     copies = member.where("doc_id <> class_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
