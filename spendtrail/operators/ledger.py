@@ -129,13 +129,15 @@ def continue_ledger(
         "user_id",
         F.lit(OPENING_SEQ).cast("bigint").alias("seq"),
         F.lit(None).cast("bigint").alias("order_id"),
-        F.col("total_spend").cast("decimal(18,2)").alias("amount"),
+        F.col("total_spend").cast(MONEY).alias("amount"),
         F.lit(None).cast("timestamp").alias("ingest_ts"),
         F.lit(False).alias("seen_before"),
         F.lit(True).alias("_opening"),
     )
+    kind = events.schema["amount"].dataType
+    marked = marked.withColumn("amount", F.col("amount").cast(MONEY))
     rows = marked.withColumn("_opening", F.lit(False)).unionByName(opening)
-    seg = segment_hot_keys(rows, ["user_id"], "seq", settings)
+    seg = segment_hot_keys(rows, ["user_id"], "seq", settings, counted=events.select("user_id", "seq"))
     flagged = first_delivery(seg.df, ("user_id", "order_id"), "seq", "_first", part=seg.part)
     flagged = flagged.withColumn("accepted", ~F.col("_opening") & F.col("_first") & ~F.col("seen_before"))
     value = F.when(F.col("_opening") | F.col("accepted"), F.col("amount")).otherwise(F.lit(0)).cast(MONEY)
@@ -144,7 +146,7 @@ def continue_ledger(
         "user_id",
         "seq",
         "order_id",
-        "amount",
+        F.col("amount").cast(kind).alias("amount"),
         "ingest_ts",
         F.col("total_spend").cast(MONEY),
         "seen_before",
@@ -289,3 +291,43 @@ SELECT user_id, COUNT(DISTINCT order_id) AS ids, COUNT(DISTINCT order_id >> 6) A
        COUNT(DISTINCT order_id) / COUNT(DISTINCT order_id >> 6) AS clustered
 FROM purchase_events GROUP BY user_id
 """
+
+
+def ledger_drift(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Users whose snapshot total differs from what the deliveries of its listed orders add up to.
+
+    Each listed order counts once, with the amount of its first delivery (smallest
+    ``seq``) under the same user. Returns ``user_id, total_spend, recomputed_spend, drift,
+    missing_orders``, the last being listed orders without any delivery.
+    """
+    listed = snapshot_pairs(snapshot).where("order_id is not null").distinct()
+    first = deliveries.groupBy("user_id", "order_id").agg(F.min_by("amount", "seq").alias("amount"))
+    totals = (
+        listed.join(first, ["user_id", "order_id"], "left")
+        .groupBy("user_id")
+        .agg(
+            F.sum("amount").cast(MONEY).alias("recomputed_spend"),
+            F.sum(F.col("amount").isNull().cast("bigint")).alias("missing_orders"),
+        )
+    )
+    zero = F.lit(0).cast("bigint")
+    out = snapshot.select("user_id", "total_spend").join(totals, "user_id", "left").select(
+        "user_id",
+        "total_spend",
+        F.coalesce("recomputed_spend", F.lit(0).cast(MONEY)).alias("recomputed_spend"),
+        F.coalesce("missing_orders", zero).alias("missing_orders"),
+    )
+    out = out.withColumn("drift", (F.col("total_spend").cast(MONEY) - F.col("recomputed_spend")).cast(MONEY))
+    return out.where("drift <> 0").select("user_id", "total_spend", "recomputed_spend", "drift", "missing_orders")
+
+
+LEDGER_DRIFT_SQL = """
+WITH listed AS (SELECT DISTINCT user_id, o AS order_id
+                FROM (SELECT user_id, UNNEST(seen_order_ids) AS o FROM spend_snapshot) WHERE o IS NOT NULL),
+first AS (SELECT user_id, order_id, arg_min(amount, seq) AS amount FROM prior_deliveries GROUP BY ALL),
+t AS (SELECT l.user_id, SUM(f.amount) AS spend, COUNT(*) FILTER (WHERE f.user_id IS NULL) AS missing
+      FROM listed l LEFT JOIN first f USING (user_id, order_id) GROUP BY l.user_id)
+SELECT s.user_id, s.total_spend, CAST(COALESCE(t.spend, 0) AS DECIMAL(38,2)) AS recomputed_spend,
+       CAST(s.total_spend - COALESCE(t.spend, 0) AS DECIMAL(38,2)) AS drift, COALESCE(t.missing, 0) AS missing_orders
+FROM spend_snapshot s LEFT JOIN t USING (user_id) WHERE s.total_spend <> COALESCE(t.spend, 0)
+"""

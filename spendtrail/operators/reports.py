@@ -263,3 +263,43 @@ WHERE prev IS NOT NULL AND ABS(amount - prev) > 20.00
 UNION ALL
 SELECT 'products', user_id, seq, CAST(CAST(items AS BIGINT) AS VARCHAR) FROM w
 """
+
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy in that and later months, and for how much.
+
+    An order counts once, at its first delivery, in the UTC month it was placed. Returns
+    ``cohort, month, months_since, cohort_users, buyers, retention, spend``.
+    """
+    orders = (
+        events.groupBy("user_id", "order_id")
+        .agg(F.min_by(F.struct("order_ts", "amount"), "seq").alias("o"))
+        .select("user_id", F.to_date(F.date_trunc("month", "o.order_ts")).alias("month"), F.col("o.amount").alias("amount"))
+    )
+    by_month = orders.groupBy("user_id", "month").agg(F.sum("amount").alias("amount"))
+    first = by_month.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    months = F.months_between("month", "cohort").cast("int")
+    return (
+        by_month.join(first, "user_id")
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.sum("amount").cast("decimal(38,2)").alias("spend"))
+        .join(sizes, "cohort")
+        .select(
+            "cohort", "month", months.alias("months_since"), "cohort_users", "buyers",
+            (F.col("buyers") / F.col("cohort_users")).alias("retention"), "spend",
+        )
+    )
+
+
+COHORT_RETENTION_SQL = """
+WITH o AS (SELECT user_id, order_id, arg_min(order_ts, seq) AS ts, arg_min(amount, seq) AS amount
+           FROM purchase_events GROUP BY ALL),
+m AS (SELECT user_id, CAST(date_trunc('month', ts) AS DATE) AS month, amount FROM o),
+c AS (SELECT user_id, MIN(month) AS cohort FROM m GROUP BY user_id),
+n AS (SELECT cohort, COUNT(*) AS cohort_users FROM c GROUP BY cohort)
+SELECT cohort, month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, cohort_users,
+       COUNT(DISTINCT user_id) AS buyers, COUNT(DISTINCT user_id) / cohort_users AS retention,
+       CAST(SUM(amount) AS DECIMAL(38,2)) AS spend
+FROM m JOIN c USING (user_id) JOIN n USING (cohort) GROUP BY cohort, month, cohort_users
+"""

@@ -89,19 +89,25 @@ def hot_key_table(
 
 
 def segment_hot_keys(
-    df: DataFrame, keys: list[str] | tuple[str, ...], order: str, settings: ScanSettings | None = None
+    df: DataFrame,
+    keys: list[str] | tuple[str, ...],
+    order: str,
+    settings: ScanSettings | None = None,
+    counted: DataFrame | None = None,
 ) -> Segmented:
     """Add ``_segment``: 0 for ordinary keys, a bucket of ``order`` for hot keys.
 
     ``order`` must be numeric and unique within a key, so a segment of width w
-    holds at most w rows.
+    holds at most w rows. Keys are counted over ``counted`` if given: a cheaper table
+    with the same rows but for a few that sort before them, which join the first segment.
     """
     keys = tuple(keys)
-    stats = hot_key_table(df, keys, order, settings)
+    stats = hot_key_table(df if counted is None else counted, keys, order, settings)
     if stats is None:
         return Segmented(df.withColumn(SEGMENT, F.lit(0).cast("bigint")), keys, False)
     offset = F.col(order).cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)")
-    seg = F.floor(offset / F.col("_width")).cast("bigint")
+    seg = F.greatest(F.floor(offset / F.col("_width")).cast("bigint"), F.lit(0).cast("bigint"))
+    seg = F.when(F.col("_width").isNotNull(), seg)
     out = (
         df.join(stats, list(keys), "left")
         .withColumn(SEGMENT, F.coalesce(seg, F.lit(0).cast("bigint")))

@@ -88,8 +88,10 @@ def time_slots(rows: DataFrame, keys: list[str], seq_block: int = SEQ_BLOCK, ms_
 
 
 def _id_from_slot(datacenter, machine) -> F.Column:
-    id_ms = F.floor(F.col("slot") / F.lit(SEQUENCE_SLOTS)).cast("bigint")
-    sequence = F.pmod(F.col("slot"), F.lit(SEQUENCE_SLOTS)).cast("bigint")
+    # Whole numbers only: a division would round slots of later decades.
+    slot = F.col("slot").cast("bigint")
+    id_ms = F.shiftright(slot, SEQUENCE_SLOTS.bit_length() - 1)
+    sequence = slot.bitwiseAND(F.lit(SEQUENCE_SLOTS - 1).cast("bigint"))
     elapsed = id_ms - F.lit(ID_EPOCH_MS)
     ident = (
         F.shiftleft(elapsed, TIMESTAMP_SHIFT)

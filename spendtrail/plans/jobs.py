@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.parsing import field, fields, utc_midnight
@@ -37,6 +37,7 @@ from spendtrail.sources.purchases import failure_reason, order_failure_reason, w
 VALID = "valid"
 QUARANTINE = "quarantine"
 MAX_BROADCAST_WORKERS = 10_000
+PUBLISHED = "published"  # the marker of a complete ledger version
 
 
 @dataclass(frozen=True)
@@ -317,24 +318,39 @@ def incremental_ledger_load(
     written = _read(events, f"{out_dir}/running")
     accepted = written.where(F.col("accepted")).select("user_id", "order_id", "seq", "amount", "ingest_ts")
     new_totals, new_words = L.fold_accepted(totals, prior_words, accepted)
-    new_totals.write.mode("errorifexists").parquet(f"{out_dir}/ledger/totals")
-    new_words.write.mode("errorifexists").parquet(f"{out_dir}/ledger/words")
+    publish_ledger(new_totals, new_words, f"{out_dir}/ledger")
     return JobResult(out_dir, written.select("user_id", "seq", "total_spend", "accepted"))
 
 
+def publish_ledger(totals: DataFrame, words: DataFrame, path: str) -> None:
+    """Write a ledger version, then its marker: readers take totals and words together or not at all."""
+    totals.write.mode("errorifexists").parquet(f"{path}/totals")
+    words.write.mode("errorifexists").parquet(f"{path}/words")
+    totals.sparkSession.range(1).coalesce(1).write.mode("errorifexists").parquet(f"{path}/{PUBLISHED}")
+
+
+def read_ledger(spark: SparkSession, versions: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(totals, words) of the latest published version; ``versions`` are folders, oldest first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in reversed(versions):
+        marker = hadoop(f"{path}/{PUBLISHED}/_SUCCESS")
+        if marker.getFileSystem(conf).exists(marker):
+            return spark.read.parquet(f"{path}/totals"), spark.read.parquet(f"{path}/words")
+    raise FileNotFoundError("no version of the ledger is published")
+
+
 def write_ledger(events: DataFrame, totals: DataFrame, words: DataFrame, path: str) -> None:
     """Merge deliveries into a ledger and write the new version (totals, words).
 
     The accepted deliveries are written once (``accepted``) and both outputs
-    read them. A new version goes to a new folder, published by the job commit,
-    so every user's row is replaced at once and readers see the old or the new
-    ledger.
+    read them. A new version goes to a new folder and counts only once it is
+    published as a whole (see :func:`publish_ledger`).
     """
     L.accepted_deliveries(events, words).write.mode("errorifexists").parquet(f"{path}/accepted")
     accepted = _read(events, f"{path}/accepted")
     new_totals, new_words = L.fold_accepted(totals, words, accepted)
-    new_totals.write.mode("errorifexists").parquet(f"{path}/totals")
-    new_words.write.mode("errorifexists").parquet(f"{path}/words")
+    publish_ledger(new_totals, new_words, path)
 
 
 def spend_snapshot_merge(events: DataFrame, snapshot: DataFrame, out_dir: str) -> JobResult:

@@ -73,7 +73,7 @@ def cumulative_spend_bitmap_job(spark: SparkSession, data_dir: str) -> DataFrame
 def purchase_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-branch report from one scan of raw lines, written to one folder and read back."""
     out = fresh_dir(spark, "purchase_report_job")
-    return jobs.purchase_report_job(_lines(spark, data_dir), out, show_amount_rows=0).result
+    return jobs.purchase_report_job(_lines(spark, data_dir), out).result
 
 
 def purchase_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

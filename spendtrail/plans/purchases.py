@@ -195,3 +195,13 @@ def write_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "write_rows")
     text.write_rows(_events(spark, data_dir), out)
     return text.read_lines_by_hour(spark, out)
+
+
+def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose snapshot total disagrees with the deliveries it was built from."""
+    return ledger.ledger_drift(_snapshot(spark, data_dir), tables.load(spark, data_dir, tables.PRIOR_DELIVERIES))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy in later months, and their spend."""
+    return reports.cohort_retention(_events(spark, data_dir))

@@ -12,9 +12,7 @@ the block. A block holds at most ``block_lines`` lines however large a file is.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.parsing import HEADER_PREFIX, is_header
@@ -29,20 +27,40 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     from the file split each line was read from: lines are ranked within their
     split in read order, and each split is offset by the lines of the earlier
     splits of the same file, so a file split across many tasks is still numbered
-    in file order. Blank lines are rows; terminators are removed.
+    in file order. Blank lines are rows. Lines end at a line feed only, so a carriage
+    return stays part of its line.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(root).select(
+    return number_within_files(raw_text(reader, root), root)
+
+
+def raw_text(reader, root: str) -> DataFrame:
+    """Lines of text files with their file and split, from a batch or a stream reader."""
+    return reader.option("lineSep", "\n").text(root).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    root_path = re.sub(r"^file:", "", root).rstrip("/")
-    relative = F.regexp_extract(F.col("_path"), re.escape(root_path) + r"/(.*)$", 1)
-    raw = raw.withColumn("source_file", relative)
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    """The path below ``root``, decoded; an error if a file lies elsewhere."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    top = system.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    encoded = F.regexp_replace(F.regexp_replace("_path", r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", ""), r"\+", "%2B")
+    full = F.url_decode(encoded)
+    outside = F.raise_error(F.concat(F.lit(f"not below {top}: "), full))
+    return F.when(full.startswith(top), F.substring(full, len(top) + 1, 1 << 30)).otherwise(outside)
+
+
+def number_within_files(raw: DataFrame, root: str) -> DataFrame:
+    """``source_file, line_no, line`` from the rows of :func:`raw_text` in read order."""
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
+        "source_file", _relative_path(raw.sparkSession, root)
+    )
     splits = raw.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(

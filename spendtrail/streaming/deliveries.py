@@ -134,9 +134,9 @@ def stream_cumulative_spend_ttl(
     reclaimed user behaves as if cleared.
     """
     rows = deliveries.select(
-        "user_id", "seq", "order_id", F.unix_millis("order_ts").alias("ts_ms"), _cents()
+        "user_id", "seq", "order_id", F.unix_micros("order_ts").alias("ts"), _cents()
     )
-    proc = P.ExpiringDedupSpend(int(ttl / timedelta(milliseconds=1)), "order", int(idle / timedelta(milliseconds=1)) if idle else None)
+    proc = P.ExpiringDedupSpend(ttl // timedelta(microseconds=1), "order", int(idle / timedelta(milliseconds=1)) if idle else None)
     out = rows.groupBy("user_id").transformWithStateInPandas(
         proc, "user_id long, seq long, total_cents long, reset boolean", "Append", "ProcessingTime" if idle else "None"
     )
@@ -150,7 +150,7 @@ def stream_cumulative_spend_ttl_processing_time(deliveries: DataFrame, ttl: time
     state is never read.
     """
     rows = deliveries.select(
-        "user_id", "seq", "order_id", F.unix_millis("order_ts").alias("ts_ms"), _cents()
+        "user_id", "seq", "order_id", F.unix_micros("order_ts").alias("ts"), _cents()
     )
     proc = P.ExpiringDedupSpend(int(ttl / timedelta(milliseconds=1)), "processing")
     out = rows.groupBy("user_id").transformWithStateInPandas(
@@ -193,13 +193,15 @@ WHERE seq <> first_seq
 # -- sources and sinks ----------------------------------------------------------------
 
 
-def delivery_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet delivery files landing in a folder, read oldest first, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def delivery_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """Parquet delivery files landing in a folder, read oldest first, a few files per micro-batch.
+
+    Without ``files_per_batch`` a micro-batch takes everything that has landed.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 @dataclass(frozen=True)
@@ -212,12 +214,13 @@ def run_available(
     rows: DataFrame,
     run: StreamRun,
     partition_by: list[str] | None = None,
-    timeout_s: float = 600,
+    timeout_s: float | None = None,
 ) -> None:
     """Process everything that has landed, appending to a Parquet sink, then stop.
 
     Progress, offsets and state go to ``run.checkpoint_dir``; running again
-    with the same folders continues where the last run stopped.
+    with the same folders continues where the last run stopped. There is no time
+    limit unless ``timeout_s`` sets one; a run stopped by it raises and can be resumed.
     """
     spark = rows.sparkSession
     # The processors need RocksDB state; a bounded run must not keep firing empty
@@ -241,8 +244,9 @@ def run_available(
             writer = writer.partitionBy(*partition_by)
         query: StreamingQuery = writer.start()
         try:
-            finished = query.awaitTermination(timeout_s)
-            if not finished:
+            if timeout_s is None:
+                query.awaitTermination()
+            elif not query.awaitTermination(timeout_s):
                 raise TimeoutError(f"stream did not finish within {timeout_s} s")
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))

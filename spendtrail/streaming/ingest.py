@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.sources.lines import drop_header_lines, number_lines
+from spendtrail.sources.lines import drop_header_lines, number_lines, number_within_files, raw_text
 from spendtrail.sources.purchases import USER_ORDERS_SQL, order_failure_reason, with_fields
 
 LINES = "lines"
@@ -93,8 +93,11 @@ def committed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return lines.join(F.broadcast(keys) if keys.count() <= 100_000 else keys, ["batch", "attempt"], "left_semi")
 
 
-def start_line_ingest(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str, timeout_s: float = 600) -> None:
-    """Ingest everything that has landed, then stop; rerunning continues from the checkpoint."""
+def start_line_ingest(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str, timeout_s: float | None = None) -> None:
+    """Ingest everything that has landed, then stop; rerunning continues from the checkpoint.
+
+    There is no time limit unless ``timeout_s`` sets one.
+    """
     query = (
         lines_stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, out_dir))
         .option("checkpointLocation", checkpoint_dir)
@@ -102,7 +105,9 @@ def start_line_ingest(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str
         .start()
     )
     try:
-        if not query.awaitTermination(timeout_s):
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"ingest did not finish within {timeout_s} s")
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
@@ -111,13 +116,30 @@ def start_line_ingest(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str
             query.stop()
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 2) -> DataFrame:
-    """Raw-line files landing in a folder, oldest first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema("source_file string, line_no long, line string")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
+def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 2) -> DataFrame:
+    """Raw-line files landing in a folder, oldest first, ``files_per_batch`` (or all) per micro-batch."""
+    reader = spark.readStream.schema("source_file string, line_no long, line string")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
+
+
+def start_text_ingest(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str) -> None:
+    """Ingest the text files that have landed under ``root``, then stop; rerunning takes the new ones.
+
+    Every file is read whole in the micro-batch that first sees it, so its lines get their
+    numbers within the file there (see :func:`spendtrail.sources.lines.read_text_lines`).
+    """
+    raw = raw_text(spark.readStream.option("recursiveFileLookup", "true"), root)
+    query = (
+        raw.writeStream.foreachBatch(
+            lambda df, batch_id: ingest_batch(number_within_files(df, root), batch_id, out_dir)
+        )
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
 
 
 STREAM_PURCHASE_LINES_INGEST_SQL = "SELECT seq, user_id, amount FROM (" + USER_ORDERS_SQL + ")"

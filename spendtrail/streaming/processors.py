@@ -204,16 +204,19 @@ class ExpiringDedupSpend(StatefulProcessor):
 
     ``clock="processing"``: the same rule on wall-clock time, with a timer that
     clears the state at expiry, so expired state is never read.
+
+    ``ttl`` counts in the clock's unit: microseconds of order time, as in the rows' ``ts``,
+    or milliseconds of wall-clock time.
     """
 
-    def __init__(self, ttl_ms: int, clock: str = "order", idle_ms: int | None = None) -> None:
-        self.ttl_ms = ttl_ms
+    def __init__(self, ttl: int, clock: str = "order", idle_ms: int | None = None) -> None:
+        self.ttl = ttl
         self.clock = clock
         self.idle_ms = idle_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.ledger = handle.getValueState("ledger", "cents long, last_write_ms long")
+        self.ledger = handle.getValueState("ledger", "cents long, last_write long")
         self.seen = handle.getMapState("seen", "order_id long", "first_seq long")
 
     def _clear(self) -> None:
@@ -225,7 +228,7 @@ class ExpiringDedupSpend(StatefulProcessor):
     def _arm(self, now_ms: int, last_write_ms: int) -> None:
         """Replace the key's timer: at expiry (processing clock) or after the idle period."""
         if self.clock == "processing":
-            due = last_write_ms + self.ttl_ms
+            due = last_write_ms + self.ttl
         elif self.idle_ms:
             due = now_ms + self.idle_ms
         else:
@@ -245,11 +248,11 @@ class ExpiringDedupSpend(StatefulProcessor):
         totals, resets = [], []
         wrote = False
         for oid, ts, amount in zip(
-            pdf["order_id"].to_numpy(dtype="int64"), pdf["ts_ms"].to_numpy(dtype="int64"), pdf["cents"].to_numpy(dtype="int64")
+            pdf["order_id"].to_numpy(dtype="int64"), pdf["ts"].to_numpy(dtype="int64"), pdf["cents"].to_numpy(dtype="int64")
         ):
             clock = now if self.clock == "processing" else int(ts)
             reset = False
-            if has_state and clock - last >= self.ttl_ms:
+            if has_state and clock - last >= self.ttl:
                 self.seen.clear()
                 seen_now.clear()
                 cents, last, has_state, reset = 0, None, False, True

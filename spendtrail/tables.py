@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 PURCHASE_LINES = "purchase_lines"
 PURCHASE_EVENTS = "purchase_events"
 SPEND_SNAPSHOT = "spend_snapshot"
+PRIOR_DELIVERIES = "prior_deliveries"
 PROFILE_LINES = "profile_lines"
 USER_PROFILES = "user_profiles"
 FEED_WORKERS = "feed_workers"

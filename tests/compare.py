@@ -15,6 +15,7 @@ TABLES = (
     "purchase_lines",
     "purchase_events",
     "spend_snapshot",
+    "prior_deliveries",
     "profile_lines",
     "user_profiles",
     "feed_workers",
