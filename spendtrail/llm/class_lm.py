@@ -10,7 +10,7 @@ The ``COMMON_WORDS`` most frequent words are known to every task; that table has
 size. The rarer words of each text are joined with the full table of counts by their
 hash; none of them is frequent enough to skew that join.
 
-Clustering works on ``OWN_NODES`` frequent words and, for all other words, seen or not,
+Clustering works on up to ``OWN_NODES`` frequent words and, for all other words, seen or not,
 on ``ENDING_NODES`` groups of words with the same ending. So every word has a class, and
 the pair counts that reach the Spark driver have a fixed number of cells.
 """
@@ -31,7 +31,9 @@ from spendtrail.llm.wordhash import NON_SPACE, Words, mix, word_blocks
 COMMON_WORDS = 1 << 16
 OWN_NODES = 1024
 ENDING_NODES = 256
+OWN_NODE_COUNT = 5  # rarer words stay in the groups, whose rare words tell how likely an unseen one is
 CLASSES = 48
+PRIOR_STEPS = 50  # weight of the overall class shares against a class's own followers
 DISCOUNT = 0.6  # taken from every seen word's count and given to unseen words
 END_HASH = np.uint64(0x0E4D0F7E87000001)  # stands for the end mark among word hashes
 
@@ -159,7 +161,8 @@ def train(docs: DataFrame) -> ClassModel:
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
-    nodes = np.where(np.arange(len(top)) < OWN_NODES, np.arange(len(top)), -1)
+    own = (np.arange(len(top)) < OWN_NODES) & (top["n"].to_numpy(np.int64) >= OWN_NODE_COUNT)
+    nodes = np.where(own, np.arange(len(top)), -1)
     order = np.argsort(hashes)
     common = Common(hashes[order], top["n"].to_numpy(np.int64)[order], nodes[order])
     shared = docs.sparkSession.sparkContext.broadcast(common)
@@ -186,12 +189,13 @@ def train(docs: DataFrame) -> ClassModel:
     member = np.eye(CLASSES)[classes]
     joint, count = member.T @ pairs @ member, pairs.sum(axis=0)
     overall = (joint.sum(axis=0) + 0.5) / (joint.sum() + 0.5 * CLASSES)
-    step = np.log10((joint + 5 * overall) / (joint.sum(axis=1, keepdims=True) + 5))
+    step = np.log10((joint + PRIOR_STEPS * overall) / (joint.sum(axis=1, keepdims=True) + PRIOR_STEPS))
     node = np.log10((count + 0.1) / (member.T @ (count + 0.1))[classes])
 
     # Within an ending group: words without a node of their own.
-    own = counts.join(F.broadcast(counts.orderBy(F.desc("n"), "word").limit(OWN_NODES).select("word")), "word", "left_anti")
-    groups = own.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
+    frequent = counts.where(F.col("n") >= OWN_NODE_COUNT).orderBy(F.desc("n"), "word").limit(OWN_NODES)
+    grouped = counts.join(F.broadcast(frequent.select("word")), "word", "left_anti")
+    groups = grouped.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
     n, v = np.zeros(ENDING_NODES), np.zeros(ENDING_NODES)
     n[groups["ending"]], v[groups["ending"]] = groups["n"], groups["v"]
     return ClassModel(

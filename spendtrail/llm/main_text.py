@@ -51,6 +51,8 @@ LABELLED_BLOCKS = (
     (1, 90, 0.0, 8, 0.0, 70, 0.0, 1), (1, 40, 0.05, 90, 0.0, 60, 0.0, 1), (1, 25, 0.0, 60, 0.0, 30, 0.0, 1),
     (1, 8, 0.0, 2, 1.0, 75, 0.0, 1), (1, 6, 0.0, 50, 0.0, 64, 0.0, 1), (1, 12, 0.0, 45, 0.1, 38, 0.0, 1),
     (1, 30, 0.2, 25, 0.0, 20, 0.1, 1), (1, 22, 0.0, 3, 0.0, 2, 1.0, 1), (1, 18, 0.1, 35, 0.0, 4, 1.0, 1),
+    (1, 2, 1.0, 0, 0.0, 18, 0.0, 0), (1, 6, 1.0, 3, 1.0, 60, 0.0, 0), (1, 3, 1.0, 40, 0.0, 0, 0.0, 0),
+    (1, 1, 1.0, 70, 0.0, 55, 0.0, 0), (1, 10, 0.9, 50, 0.0, 45, 0.0, 0), (1, 4, 0.8, 20, 0.0, 90, 0.0, 0),
     (1, 2, 1.0, 2, 1.0, 3, 1.0, 0), (1, 5, 1.0, 0, 0.0, 2, 1.0, 0), (1, 4, 0.0, 2, 1.0, 3, 1.0, 0),
     (1, 20, 0.9, 15, 0.8, 18, 0.9, 0), (1, 35, 0.8, 2, 1.0, 30, 0.7, 0), (1, 6, 0.0, 3, 0.0, 4, 0.0, 0),
     (1, 3, 0.0, 5, 0.0, 2, 1.0, 0), (1, 8, 0.0, 4, 1.0, 0, 0.0, 0), (1, 9, 0.7, 60, 0.0, 6, 1.0, 0),
