@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrail.llm.staging import staged
+
 MIN_REVISIT_BYTES = 100  # smaller payloads are stored again: a revisit would not be shorter
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,12 +48,15 @@ def write_archive(pages: DataFrame, path: str, captured_at: dt.datetime | None =
     pages = pages.select("page_id", "url", body.alias("payload")).withColumns(
         {"digest": F.sha2(F.col("payload").cast("binary"), 256), "bytes": F.octet_length("payload")}
     )
-    originals = (
+    # One row per repeated payload. Once written, its size is known, and Spark sends it to the
+    # pages if it is small, or else shuffles them.
+    originals = staged(
         pages.where(F.col("bytes") >= MIN_REVISIT_BYTES)
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("digest", "original")
+        .select("digest", "original"),
+        "originals",
     )
     revisit = F.coalesce(F.col("original") != F.col("page_id"), F.lit(False))
     http = F.concat(
