@@ -22,6 +22,8 @@ that the tests cannot decide in advance are found by the fold inside a piece.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,6 @@ from pyspark.sql import functions as F
 from spendtrail.operators.scan import (
     SEGMENT,
     ScanSettings,
-    Segmented,
     max_before,
     previous,
     running,
@@ -37,7 +38,7 @@ from spendtrail.operators.scan import (
     segment_hot_keys,
 )
 
-FOLD_SCHEMA = "user_id long, seq long, total_cents long, reset boolean"
+FOLD_SCHEMA = "user_id long, seq long, total_cents long, reset boolean, added_cents long"
 
 
 def fold_in_order(ttl_micros: int, group: str = "user_id"):
@@ -46,6 +47,7 @@ def fold_in_order(ttl_micros: int, group: str = "user_id"):
     The state (ids seen since the last clear, total, last write) restarts when
     ``group`` changes. A ``_cut`` column, when present, marks rows known to
     clear the state of rows before them in another group (reported as resets).
+    ``added_cents`` is what the row itself added to the total.
     """
 
     def fold(batches):
@@ -63,6 +65,7 @@ def fold_in_order(ttl_micros: int, group: str = "user_id"):
             cuts = pdf["_cut"].to_numpy() if "_cut" in pdf else None
             totals = [0] * len(pdf)
             resets = [False] * len(pdf)
+            added = [0] * len(pdf)
             for i in range(len(pdf)):
                 if keys[i] != current:
                     current, total, last_write = keys[i], 0, None
@@ -77,11 +80,18 @@ def fold_in_order(ttl_micros: int, group: str = "user_id"):
                 key = int(ids[i])
                 if key not in seen:
                     seen.add(key)
-                    total += int(cents[i])
+                    added[i] = int(cents[i])
+                    total += added[i]
                     last_write = ts
                 totals[i] = total
             yield pd.DataFrame(
-                {"user_id": pdf["user_id"].to_numpy(), "seq": pdf["seq"].to_numpy(), "total_cents": totals, "reset": resets}
+                {
+                    "user_id": pdf["user_id"].to_numpy(),
+                    "seq": pdf["seq"].to_numpy(),
+                    "total_cents": totals,
+                    "reset": resets,
+                    "added_cents": added,
+                }
             )
 
     return fold
@@ -114,7 +124,7 @@ def cut_points(rows: DataFrame, ttl_micros: int, settings: ScanSettings | None =
     first = F.col("_max_before").isNull()
     marked = marked.withColumn("_cut", cut).withColumn("_start", first | F.col("_cut"))
     pieces = running(
-        Segmented(marked, ("user_id",), by_user.split),
+        replace(by_user, df=marked),
         ["seq"],
         [running_max("_piece", F.when(F.col("_start"), F.col("seq")))],
     )

@@ -1,14 +1,13 @@
 """Predicting a profile's label from its attributes with Spark ML.
 
-Each text attribute is indexed and one-hot encoded (an unseen or null value
-gets its own slot), and a logistic regression is fitted on the profiles whose
-label is ``0`` or ``1``. A stable hash of ``pid`` holds out about one profile in
+Each pair of attribute and value is hashed to one of ``2**18`` feature slots (a null
+or empty value counts as a value), and a logistic regression is fitted on the
+profiles whose label is ``0`` or ``1``. A stable hash of ``pid`` holds out about one profile in
 ``holdout_buckets`` so accuracy can be measured on profiles the model has not
 seen; every profile, labelled or not, is then scored.
 
-Training is distributed: value dictionaries come from aggregates (their size is
-the number of distinct values, not rows) and the optimizer aggregates gradients
-across partitions.
+Training is distributed: hashing needs no dictionary of values, so the model has a
+fixed size, and the optimizer aggregates gradients across partitions.
 """
 
 from __future__ import annotations
@@ -18,12 +17,13 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ("gender", "age", "province", "city", "make", "model")
+FEATURE_SLOTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -52,22 +52,11 @@ def fit_label_model(profiles: DataFrame, holdout_buckets: int = 5, reg: float =
     """Fit on labelled profiles outside the holdout; report AUC on the holdout."""
     data = _prepared(profiles, holdout_buckets)
     labelled = data.where(F.col("target").isNotNull())
-    stages = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in FEATURES
-    ]
-    stages.append(
-        OneHotEncoder(
-            inputCols=[f"{c}_idx" for c in FEATURES],
-            outputCols=[f"{c}_vec" for c in FEATURES],
-            handleInvalid="keep",
-        )
-    )
-    stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in FEATURES], outputCol="features"))
-    stages.append(
-        LogisticRegression(featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0, maxIter=50)
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=FEATURE_SLOTS)
+    regression = LogisticRegression(
+        featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0, maxIter=50
     )
-    model = Pipeline(stages=stages).fit(labelled.where(~F.col("holdout")))
+    model = Pipeline(stages=[hasher, regression]).fit(labelled.where(~F.col("holdout")))
     held = labelled.where(F.col("holdout"))
     auc = None
     if held.limit(1).count():

@@ -13,6 +13,8 @@ on (user_id, word) plus a bit test.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from spendtrail.operators.filters import first_deliveries
 from spendtrail.operators.running import MONEY
 from spendtrail.operators.scan import (
     ScanSettings,
-    Segmented,
     first_delivery,
     running,
     running_sum,
@@ -141,7 +142,7 @@ def continue_ledger(
     flagged = first_delivery(seg.df, ("user_id", "order_id"), "seq", "_first", part=seg.part)
     flagged = flagged.withColumn("accepted", ~F.col("_opening") & F.col("_first") & ~F.col("seen_before"))
     value = F.when(F.col("_opening") | F.col("accepted"), F.col("amount")).otherwise(F.lit(0)).cast(MONEY)
-    out = running(Segmented(flagged, seg.keys, seg.split), ["seq"], [running_sum("total_spend", value)])
+    out = running(replace(seg, df=flagged), ["seq"], [running_sum("total_spend", value)])
     return out.where(~F.col("_opening")).select(
         "user_id",
         "seq",

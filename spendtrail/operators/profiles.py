@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from spendtrail.session import fresh_dir
 from spendtrail.sources.profiles import PROFILE_COLUMNS
 
 LEAN_ATTRIBUTES = ("gender", "age", "province")
@@ -35,10 +36,22 @@ SELECT COALESCE(city, '') AS city, COUNT(*) AS profiles FROM user_profiles GROUP
 def rank_cities(counts: DataFrame) -> DataFrame:
     """Add ``position`` 1, 2, ... by count descending, ties by city in code-point order.
 
-    The input has one row per city, so the ordered window runs over that small table.
+    The counts are sorted by range and written to the shared folder once, each row with
+    its part and its place there. A part's offset, from one row per part, gives the position.
     """
-    order = Window.orderBy(F.col("profiles").desc(), F.col("city").asc())
-    return counts.withColumn("position", F.row_number().over(order).cast("int"))
+    spark = counts.sparkSession
+    ordered = counts.orderBy(F.col("profiles").desc(), F.col("city").asc())
+    path = fresh_dir(spark, "ranked-cities")
+    # A generated id holds the part above bit 33 and the row's place in the part below it.
+    ordered.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    placed = spark.read.parquet(path).withColumn("_part", F.shiftright("_id", 33))
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.col("_id").bitwiseAND((1 << 33) - 1)
+    return placed.join(offsets, "_part").select(
+        *counts.columns, (F.col("_offset") + place + 1).cast("int").alias("position")
+    )
 
 
 def sort_city_counts(profiles: DataFrame) -> DataFrame:
@@ -94,12 +107,14 @@ def attribute_lean(profiles: DataFrame, by: str, attributes=LEAN_ATTRIBUTES) ->
     pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes])
     exploded = combos.select(by, "_n", F.inline(pairs)).where(F.col("value").isNotNull())
     counts = exploded.groupBy("attribute", by, "value").agg(F.sum("_n").cast("bigint").alias("count"))
-    group_rows = F.sum("count").over(Window.partitionBy("attribute", by))
-    value_rows = F.sum("count").over(Window.partitionBy("attribute", "value"))
-    all_rows = F.sum("count").over(Window.partitionBy("attribute"))
-    share = F.col("count") / group_rows
-    overall = value_rows / all_rows
-    return counts.select(
+    groups = counts.groupBy("attribute", by).agg(F.sum("count").alias("_group_rows"))
+    values = counts.groupBy("attribute", "value").agg(F.sum("count").alias("_value_rows"))
+    # One row per attribute, so this table is as small as the argument.
+    totals = F.broadcast(counts.groupBy("attribute").agg(F.sum("count").alias("_all_rows")))
+    share = F.col("count") / F.col("_group_rows")
+    overall = F.col("_value_rows") / F.col("_all_rows")
+    joined = counts.join(groups, ["attribute", by]).join(values, ["attribute", "value"]).join(totals, "attribute")
+    return joined.select(
         "attribute",
         by,
         "value",

@@ -13,6 +13,7 @@ Input columns: ``user_id``, ``seq`` (unique delivery number), ``order_id``,
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.operators.expiry import fold_pieces, fold_users
 from spendtrail.operators.scan import (
+    SEGMENT,
     ScanSettings,
     Segmented,
     first_delivery,
@@ -94,9 +96,21 @@ def cumulative_spend(
     """
     keys = tuple(keys)
     seg = segment_hot_keys(events.select(*keys, "seq", "order_id", "amount"), keys, "seq", settings)
-    flagged = first_delivery(seg.df, (*keys, "order_id"), "seq", "accepted", part=seg.part)
-    value = F.when(F.col("accepted"), F.col("amount")).otherwise(F.lit(Decimal("0.00")))
-    out = running(Segmented(flagged, seg.keys, seg.split), ["seq"], [running_sum("total_spend", value)])
+    nothing = F.lit(Decimal("0.00"))
+    if seg.split:
+        # An order's deliveries may lie in several segments. One aggregate finds the first
+        # ones, which enter the scan as rows of their own just before the deliveries.
+        by_seq = lambda c: F.min_by(c, "seq").alias(c)
+        firsts = seg.df.groupBy(*keys, "order_id").agg(by_seq("amount"), by_seq(SEGMENT), F.min("seq").alias("seq"))
+        columns = [*seg.part, "seq"]
+        added = firsts.select(*columns, F.coalesce("amount", nothing).alias("_added"), F.lit(False).alias("_delivery"))
+        rows = seg.df.select(*columns, nothing.alias("_added"), F.lit(True).alias("_delivery"))
+        seg = replace(seg, df=added.unionByName(rows))
+        out = running(seg, ["seq", "_delivery"], [running_sum("total_spend", F.col("_added"))]).where("_delivery")
+    else:
+        flagged = first_delivery(seg.df, (*keys, "order_id"), "seq", "accepted", part=seg.part)
+        value = F.when(F.col("accepted"), F.col("amount")).otherwise(nothing)
+        out = running(replace(seg, df=flagged), ["seq"], [running_sum("total_spend", value)])
     return out.select(*keys, "seq", F.col("total_spend").cast(MONEY))
 
 
@@ -213,6 +227,25 @@ WHERE running > 20.00
 # -- expiry -------------------------------------------------------------------------
 
 
+def _fold_expiring(events: DataFrame, ttl: timedelta, settings: ScanSettings | None) -> DataFrame:
+    """Fold the deliveries of every user in order, those of hot users in independent pieces."""
+    ttl_micros = int(ttl / timedelta(microseconds=1))
+    rows = events.select(
+        "user_id",
+        "seq",
+        "order_id",
+        F.unix_micros("order_ts").alias("ts_us"),
+        (F.col("amount") * F.lit(100)).cast("bigint").alias("cents"),
+    )
+    hot = hot_key_table(rows, ["user_id"], settings)
+    if hot is None:
+        return fold_users(rows, ttl_micros)
+    hot_users = hot.select("user_id")
+    cold = fold_users(rows.join(hot_users, "user_id", "left_anti"), ttl_micros)
+    split = fold_pieces(rows.join(hot_users, "user_id", "left_semi"), ttl_micros, settings)
+    return cold.unionByName(split)
+
+
 def cumulative_spend_ttl(
     events: DataFrame, ttl: timedelta = DEFAULT_TTL, settings: ScanSettings | None = None
 ) -> DataFrame:
@@ -227,23 +260,7 @@ def cumulative_spend_ttl(
     first cut at rows that clear regardless of history, and their pieces are
     folded in parallel (:mod:`spendtrail.operators.expiry`).
     """
-    ttl_micros = int(ttl / timedelta(microseconds=1))
-    rows = events.select(
-        "user_id",
-        "seq",
-        "order_id",
-        F.unix_micros("order_ts").alias("ts_us"),
-        (F.col("amount") * F.lit(100)).cast("bigint").alias("cents"),
-    )
-    hot = hot_key_table(rows, ["user_id"], "seq", settings)
-    if hot is None:
-        folded = fold_users(rows, ttl_micros)
-    else:
-        hot_users = hot.select("user_id")
-        cold = fold_users(rows.join(hot_users, "user_id", "left_anti"), ttl_micros)
-        split = fold_pieces(rows.join(hot_users, "user_id", "left_semi"), ttl_micros, settings)
-        folded = cold.unionByName(split)
-    return folded.select(
+    return _fold_expiring(events, ttl, settings).select(
         "user_id",
         "seq",
         cents_to_money(F.col("total_cents")).alias("total_spend"),
@@ -256,16 +273,14 @@ def expiry_restarts_by_user(
 ) -> DataFrame:
     """Per user: how often expiring state restarted the total, and the spend those restarts dropped.
 
-    ``dropped_spend`` sums the total held just before each restart. Users whose
-    state never expired appear with zeros.
+    ``dropped_spend`` sums the total held just before each restart: all that was ever
+    added, less what the user's last row still holds. Users whose state never expired
+    appear with zeros.
     """
-    rows = cumulative_spend_ttl(events, ttl, settings)
-    seg = segment_hot_keys(rows, ["user_id"], "seq", settings)
-    marked = running(seg, ["seq"], [previous("_held", F.col("total_spend"))])
-    dropped = F.when(F.col("reset"), F.col("_held")).otherwise(F.lit(0))
-    return marked.groupBy("user_id").agg(
+    held = F.max_by("total_cents", "seq")
+    return _fold_expiring(events, ttl, settings).groupBy("user_id").agg(
         F.sum(F.col("reset").cast("int")).cast("bigint").alias("restarts"),
-        F.sum(dropped).cast(MONEY).alias("dropped_spend"),
+        cents_to_money(F.sum("added_cents") - held).alias("dropped_spend"),
     )
 
 

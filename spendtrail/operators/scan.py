@@ -5,9 +5,9 @@ UNBOUNDED PRECEDING``. Spark runs each window partition in a single task, so a
 user holding a third of all rows would put a third of the data into one task.
 
 This module splits such hot keys. A cheap pre-aggregation counts rows per key
-(map-side combined, one row per key); keys above ``hot_key_rows`` are cut into
-segments of about ``segment_rows`` consecutive ``seq`` values. The running
-aggregate is then computed in two levels:
+(map-side combined, one row per key); keys above ``hot_key_rows`` are cut at
+quantiles of ``seq`` into segments of about ``segment_rows`` rows each, however
+unevenly the values are spread. The running aggregate is then computed in two levels:
 
 1. within each (key, segment) by an ordinary window, bounded by the segment size;
 2. across the segments of a key from a small per-segment summary table, whose
@@ -27,7 +27,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendtrail.session import fresh_dir
+
 SEGMENT = "_segment"
+WHOLE = -1  # the segment of every row of an ordinary key
+MOST_SEGMENTS = 1 << 14  # of one key; segments of a key with more rows than these hold grow instead
 
 
 @dataclass(frozen=True)
@@ -36,13 +40,13 @@ class ScanSettings:
 
     hot_key_rows: keys with more rows than this are split into segments.
     segment_rows: target rows per segment of a split key.
-    max_broadcast_keys: largest hot-key table that is broadcast; beyond it the
-        table is joined by a shuffle instead.
+    max_broadcast_segments: most segments whose cuts and summaries are broadcast;
+        beyond it they are joined by a shuffle instead.
     """
 
     hot_key_rows: int = 1 << 20
     segment_rows: int = 1 << 18
-    max_broadcast_keys: int = 200_000
+    max_broadcast_segments: int = 1_000_000
 
 
 DEFAULT_SETTINGS = ScanSettings()
@@ -50,11 +54,15 @@ DEFAULT_SETTINGS = ScanSettings()
 
 @dataclass(frozen=True)
 class Segmented:
-    """Rows with their segment column and the columns that partition the scan."""
+    """Rows with their segment column and the columns that partition the scan.
+
+    ``small`` says that the segments of hot keys are few enough to broadcast a row for each.
+    """
 
     df: DataFrame
     keys: tuple[str, ...]
     split: bool
+    small: bool = False
 
     @property
     def part(self) -> list[str]:
@@ -62,30 +70,55 @@ class Segmented:
 
 
 def hot_key_table(
-    df: DataFrame, keys: list[str] | tuple[str, ...], order: str, settings: ScanSettings | None = None
+    df: DataFrame, keys: list[str] | tuple[str, ...], settings: ScanSettings | None = None
 ) -> DataFrame | None:
-    """Keys with more than ``hot_key_rows`` rows, with ``_lo`` (first order value) and ``_width``.
+    """Keys with more than ``hot_key_rows`` rows, with ``_pieces``, the segments to cut each into.
 
-    Returns None when no key is hot. The table holds at most
-    ``rows / hot_key_rows`` keys; it comes back broadcast-hinted only when its
-    counted size is within ``max_broadcast_keys``.
+    Returns None when no key is hot. The table is written once and read back. It is
+    broadcast-hinted only when its counted segments are within ``max_broadcast_segments``.
     """
     settings = settings or DEFAULT_SETTINGS
-    keys = tuple(keys)
-    stats = (
+    pieces = F.ceil(F.col("_n") / F.lit(settings.segment_rows))
+    hot = (
         df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > F.lit(settings.hot_key_rows))
+        .select(*keys, F.least(F.greatest(pieces, F.lit(2)), F.lit(MOST_SEGMENTS)).cast("int").alias("_pieces"))
     )
-    # Wide decimals keep the span exact for any 64-bit order values.
-    pieces = F.ceil(F.col("_n") / F.lit(settings.segment_rows))
-    span = F.col("_hi").cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)") + F.lit(1)
-    width = F.greatest(F.ceil(span / pieces), F.lit(1))
-    stats = stats.select(*keys, "_lo", width.cast("decimal(38,0)").alias("_width"))
-    hot = stats.count()
-    if hot == 0:
+    hot = _written(hot, "hot-keys")
+    segments = hot.agg(F.sum("_pieces")).first()[0]
+    if segments is None:
         return None
-    return F.broadcast(stats) if hot <= settings.max_broadcast_keys else stats
+    return F.broadcast(hot) if segments <= settings.max_broadcast_segments else hot
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _cuts(df: DataFrame, hot: DataFrame, keys: tuple[str, ...], order: str, most: int) -> DataFrame:
+    """Per hot key, ``_cuts``: the last ``order`` value of every segment but the final one.
+
+    Quantiles come from mergeable sketches, so a hot key's rows are never gathered. They
+    are written once: every later step must see the same cuts.
+    """
+    shares = ", ".join(f"{i / most!r}D" for i in range(1, most))
+    quantiles = F.expr(f"percentile_approx(`{order}`, array({shares}), {max(10_000, 8 * most)})")
+    found = df.select(*keys, order).join(hot, list(keys)).groupBy(*keys, "_pieces").agg(quantiles.alias("_all"))
+    own = F.transform(
+        F.sequence(F.lit(1), F.col("_pieces") - 1),
+        lambda i: F.element_at("_all", F.round(i * most / F.col("_pieces")).cast("int")),
+    )
+    return _written(found.select(*keys, own.alias("_cuts")), "cuts")
+
+
+def _cuts_below(value: Column, most: int) -> Column:
+    """How many of the sorted ``_cuts`` lie below a value, by binary search."""
+    steps = [1 << k for k in reversed(range(most.bit_length()))]
+    further = lambda at, step: F.when(F.try_element_at("_cuts", at + step) < value, at + step).otherwise(at)
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), further)
 
 
 def segment_hot_keys(
@@ -95,25 +128,25 @@ def segment_hot_keys(
     settings: ScanSettings | None = None,
     counted: DataFrame | None = None,
 ) -> Segmented:
-    """Add ``_segment``: 0 for ordinary keys, a bucket of ``order`` for hot keys.
+    """Add ``_segment``: -1 for ordinary keys; 0, 1, ... along ``order`` for hot keys.
 
-    ``order`` must be numeric and unique within a key, so a segment of width w
-    holds at most w rows. Keys are counted over ``counted`` if given: a cheaper table
-    with the same rows but for a few that sort before them, which join the first segment.
+    ``order`` must be numeric and unique within a key; segments then hold about
+    ``segment_rows`` rows and at most twice as many. Keys are counted over ``counted`` if
+    given: a cheaper table with the same rows but for a few that sort before them, which
+    join the first segment.
     """
+    settings = settings or DEFAULT_SETTINGS
     keys = tuple(keys)
-    stats = hot_key_table(df if counted is None else counted, keys, order, settings)
-    if stats is None:
-        return Segmented(df.withColumn(SEGMENT, F.lit(0).cast("bigint")), keys, False)
-    offset = F.col(order).cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)")
-    seg = F.greatest(F.floor(offset / F.col("_width")).cast("bigint"), F.lit(0).cast("bigint"))
-    seg = F.when(F.col("_width").isNotNull(), seg)
-    out = (
-        df.join(stats, list(keys), "left")
-        .withColumn(SEGMENT, F.coalesce(seg, F.lit(0).cast("bigint")))
-        .drop("_lo", "_width")
-    )
-    return Segmented(out, keys, True)
+    counted = df if counted is None else counted
+    hot = hot_key_table(counted, keys, settings)
+    if hot is None:
+        return Segmented(df.withColumn(SEGMENT, F.lit(WHOLE)), keys, False)
+    most, segments = hot.agg(F.max("_pieces"), F.sum("_pieces")).first()
+    small = segments <= settings.max_broadcast_segments
+    cuts = _cuts(counted, hot, keys, order, most)
+    segment = F.when(F.col("_cuts").isNull(), F.lit(WHOLE)).otherwise(_cuts_below(F.col(order), most))
+    joined = df.join(F.broadcast(cuts) if small else cuts, list(keys), "left")
+    return Segmented(joined.withColumn(SEGMENT, segment).drop("_cuts"), keys, True, small)
 
 
 @dataclass(frozen=True)
@@ -192,7 +225,10 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
             summary_cols.append(F.max_by(a.value, present).alias(f"_s_{a.name}"))
         else:
             summary_cols.append(F.max_by(a.value, order_key).alias(f"_s_{a.name}"))
-    summary = seg.df.groupBy(*part).agg(*summary_cols)
+    # Ordinary keys have no earlier segment. They are left out by an aggregate, which
+    # isn't pushed below the rows' shuffles, so both uses of the rows share those.
+    split = F.max(F.when(F.col(SEGMENT) != WHOLE, F.col(order[0]))).alias("_split")
+    summary = seg.df.groupBy(*part).agg(*summary_cols, split).where(F.col("_split").isNotNull())
     by_segment = Window.partitionBy(*seg.keys).orderBy(SEGMENT)
     before = by_segment.rowsBetween(Window.unboundedPreceding, -1)
     prefix_cols = []
@@ -209,11 +245,12 @@ def running(seg: Segmented, order: list[str], aggs: list[Agg]) -> DataFrame:
         else:
             p = F.lag(s, 1).over(by_segment)
         prefix_cols.append(p.alias(f"_p_{a.name}"))
-    prefix = summary.select(*part, *prefix_cols).repartition(*part)
+    prefix = summary.select(*part, *prefix_cols)
+    # Too large to broadcast, it is hashed on the full (key, segment) list, so the rows
+    # are never re-shuffled by the key alone.
+    prefix = F.broadcast(prefix) if seg.small else prefix.repartition(*part)
 
     # Level 1: the window within each segment, sharing the join's partitioning.
-    # The small prefix side is hashed on the full (key, segment) list so the rows
-    # are never re-shuffled by the key alone.
     joined = seg.df.join(prefix, part, "left")
     local = joined.select(
         "*",

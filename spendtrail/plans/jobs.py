@@ -32,7 +32,8 @@ from spendtrail.operators.scan import (
 from spendtrail.sinks.text import print_rows
 from spendtrail.sources.lines import numbered_purchase_lines
 from spendtrail.sources.profiles import PROFILE_COLUMNS
-from spendtrail.sources.purchases import failure_reason, order_failure_reason, with_fields
+from spendtrail.sources.purchases import order_failure_reason, with_fields
+from spendtrail.streaming import ingest
 
 VALID = "valid"
 QUARANTINE = "quarantine"
@@ -213,34 +214,25 @@ def purchase_report_job(
 
 
 def purchase_lines_ingest(lines: DataFrame, out_dir: str) -> JobResult:
-    """Raw lines to a typed, numbered purchase table plus a quarantine with reasons.
+    """A stream of raw lines to a typed, numbered purchase table plus a quarantine with reasons.
 
     Valid lines have four or more fields, integer user and item count, an
-    existing yyyyMMdd date and an amount with at most two decimals. Writes
-    ``purchases`` and ``quarantine``.
+    existing yyyyMMdd date and an amount with at most two decimals. ``lines`` is a
+    stream (see :func:`spendtrail.streaming.ingest.line_stream`); the job takes all that has
+    landed and stops. Run again with the same ``out_dir``, it takes only new files and
+    numbers their lines from where it stopped, without gaps or repeats. ``out_dir`` holds both
+    tables, by status, and the stream's checkpoint; :func:`quarantined_purchase_lines` reads the bad lines.
     """
-    parsed = with_fields(numbered_purchase_lines(lines)).withColumn("reason", failure_reason(strict_amount=True))
-    staged = parsed.select(
-        "seq",
-        "source_file",
-        "line_no",
-        "line",
-        F.col("_user_id").alias("user_id"),
-        F.col("_user_text").alias("user_text"),
-        utc_midnight(F.col("_date")).alias("order_ts"),
-        F.col("_products").alias("products"),
-        F.col("_amount_cents").alias("amount"),
-        "reason",
-    )
-    path = f"{out_dir}/parsed"
-    staged.write.mode("errorifexists").parquet(path)
-    saved = _read(lines, path)
-    typed = saved.where(F.col("reason").isNull()).drop("line", "reason")
-    typed.write.mode("errorifexists").parquet(f"{out_dir}/purchases")
-    saved.where(F.col("reason").isNotNull()).select("seq", "source_file", "line_no", "line", "reason").write.mode(
-        "errorifexists"
-    ).parquet(f"{out_dir}/quarantine")
-    return JobResult(out_dir, _read(lines, f"{out_dir}/purchases"))
+    kind = ingest.purchase_lines()
+    ingest.start_line_ingest(lines, out_dir, f"{out_dir}/checkpoint", kind=kind)
+    landed = ingest.committed_lines(lines.sparkSession, out_dir, kind).where(F.col("status") == VALID)
+    return JobResult(out_dir, landed.select("seq", "source_file", "line_no", *kind.columns))
+
+
+def quarantined_purchase_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that :func:`purchase_lines_ingest` could not type, each with its reason."""
+    landed = ingest.committed_lines(spark, out_dir, ingest.purchase_lines())
+    return landed.where(F.col("status") == QUARANTINE).select("seq", "source_file", "line_no", "line", "reason")
 
 
 def profile_ingest(lines: DataFrame, out_dir: str) -> JobResult:

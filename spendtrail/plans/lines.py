@@ -13,6 +13,7 @@ from spendtrail.plans import jobs
 from spendtrail.session import fresh_dir
 from spendtrail.sources import lines as L
 from spendtrail.sources import purchases as P
+from spendtrail.streaming.ingest import line_stream
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,9 @@ def purchase_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines landed as a typed, numbered purchase table (bad lines quarantined)."""
+    """Raw lines landed by a stream as a typed, numbered purchase table (bad lines quarantined)."""
     out = fresh_dir(spark, "purchase_lines_ingest")
-    return jobs.purchase_lines_ingest(_lines(spark, data_dir), out).result
+    # A table may be a single file, which a stream reads only when a pattern names it.
+    pattern = tables.table_path(data_dir, tables.PURCHASE_LINES).replace(".parquet", ".parque[t]")
+    stream = line_stream(spark, pattern, None)
+    return jobs.purchase_lines_ingest(stream, out).result

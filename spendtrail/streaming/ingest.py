@@ -15,20 +15,53 @@ before recording its progress is simply never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrail.functions.parsing import utc_midnight
 from spendtrail.sources.lines import drop_header_lines, number_lines, number_within_files, raw_text
-from spendtrail.sources.purchases import USER_ORDERS_SQL, order_failure_reason, with_fields
+from spendtrail.sources.purchases import USER_ORDERS_SQL, failure_reason, order_failure_reason, with_fields
 
 LINES = "lines"
 PROGRESS = "progress"
-# Staged lines, with the batch and attempt taken from their folders.
-STAGED_SCHEMA = (
-    "seq long, source_file string, line_no long, line string, user_id long, amount decimal(18,2), "
-    "reason string, status string, batch long, attempt string"
-)
+
+
+@dataclass(frozen=True)
+class LineKind:
+    """What a line is parsed into: typed columns by name and type, and why a line fails."""
+
+    columns: dict[str, tuple[Column, str]]
+    reason: Callable[[], Column]
+
+    @property
+    def schema(self) -> str:
+        """Staged lines, with the status, batch and attempt taken from their folders."""
+        typed = ", ".join(f"{name} {kind}" for name, (_, kind) in self.columns.items())
+        return (
+            f"seq long, source_file string, line_no long, line string, {typed}, reason string, "
+            "batch long, attempt string, status string"
+        )
+
+
+def order_lines() -> LineKind:
+    """User and amount, as running spend needs them."""
+    columns = {"user_id": (F.col("_user_id"), "long"), "amount": (F.col("_amount"), "decimal(18,2)")}
+    return LineKind(columns, order_failure_reason)
+
+
+def purchase_lines() -> LineKind:
+    """All purchase columns; amounts may have two decimals at most."""
+    columns = {
+        "user_id": (F.col("_user_id"), "long"),
+        "user_text": (F.col("_user_text"), "string"),
+        "order_ts": (utc_midnight(F.col("_date")), "timestamp"),
+        "products": (F.col("_products"), "int"),
+        "amount": (F.col("_amount_cents"), "decimal(18,2)"),
+    }
+    return LineKind(columns, lambda: failure_reason(strict_amount=True))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -46,9 +79,10 @@ def progress(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, kind: LineKind | None = None) -> None:
     """Number, parse and append one micro-batch of raw lines (idempotent per batch id)."""
     spark = batch.sparkSession
+    kind = kind or order_lines()
     done = progress(spark, out_dir)
     start = 0
     if done is not None:
@@ -62,20 +96,19 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         start = summary["start"] or 0
     attempt = uuid.uuid4().hex
     numbered = number_lines(drop_header_lines(batch)).withColumn("seq", F.col("seq") + F.lit(start))
-    parsed = with_fields(numbered).withColumn("reason", order_failure_reason())
+    parsed = with_fields(numbered).withColumn("reason", kind.reason())
     staged = parsed.select(
         "seq",
         "source_file",
         "line_no",
         "line",
-        F.col("_user_id").alias("user_id"),
-        F.col("_amount").alias("amount"),
+        *[column.cast(type_).alias(name) for name, (column, type_) in kind.columns.items()],
         "reason",
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
     )
     target = f"{out_dir}/{LINES}/batch={batch_id}/attempt=a{attempt}"
-    staged.write.mode("errorifexists").parquet(target)
-    written = spark.read.parquet(target).count()
+    staged.write.mode("errorifexists").partitionBy("status").parquet(target)
+    written = spark.read.schema(kind.schema).parquet(target).count()
     record = spark.createDataFrame(
         [(int(batch_id), f"a{attempt}", int(start), int(start + written))],
         "batch long, attempt string, start_seq long, end_seq long",
@@ -83,23 +116,29 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     record.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{PROGRESS}/{batch_id}-{attempt}")
 
 
-def committed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+def committed_lines(spark: SparkSession, out_dir: str, kind: LineKind | None = None) -> DataFrame:
     """All numbered lines of recorded attempts, with ``status`` valid or quarantine."""
     done = progress(spark, out_dir)
-    lines = spark.read.schema(STAGED_SCHEMA).parquet(f"{out_dir}/{LINES}")
+    lines = spark.read.schema((kind or order_lines()).schema).parquet(f"{out_dir}/{LINES}")
     if done is None:
         return lines.limit(0)
     keys = done.select("batch", "attempt")
     return lines.join(F.broadcast(keys) if keys.count() <= 100_000 else keys, ["batch", "attempt"], "left_semi")
 
 
-def start_line_ingest(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str, timeout_s: float | None = None) -> None:
+def start_line_ingest(
+    lines_stream: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    timeout_s: float | None = None,
+    kind: LineKind | None = None,
+) -> None:
     """Ingest everything that has landed, then stop; rerunning continues from the checkpoint.
 
     There is no time limit unless ``timeout_s`` sets one.
     """
     query = (
-        lines_stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, out_dir))
+        lines_stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, out_dir, kind))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -69,12 +69,22 @@ def test_rows_sorting_before_the_counted_ones_join_the_first_segment(spark):
     events = _events(spark, ["1.00"] * 100)
     early = events.limit(1).selectExpr("-9223372036854775808L as seq", "user_id")
     rows = events.select("seq", "user_id").unionByName(early)
-    settings = ScanSettings(hot_key_rows=50, segment_rows=20, max_broadcast_keys=10)
+    settings = ScanSettings(hot_key_rows=50, segment_rows=20, max_broadcast_segments=10)
     split = segment_hot_keys(rows, ["user_id"], "seq", settings, counted=events.select("seq", "user_id"))
     sizes = [r["count"] for r in split.df.groupBy(SEGMENT).count().collect()]
     assert len(sizes) == 5 and max(sizes) <= 21
 
 
+def test_a_burst_is_cut_into_segments_of_bounded_size(spark):
+    # One early row, then 1,000 rows close together; a second key is half as large.
+    rows = spark.range(1500).selectExpr(
+        "if(id < 1000, 1L, 2L) as user_id", "if(id = 0, 0L, 1000000000000L + id) as seq"
+    )
+    settings = ScanSettings(hot_key_rows=100, segment_rows=50, max_broadcast_segments=100)
+    sizes = segment_hot_keys(rows, ["user_id"], "seq", settings).df.groupBy("user_id", SEGMENT).count().collect()
+    assert max(r["count"] for r in sizes) <= 100 and len(sizes) >= 25
+
+
 def test_text_files_keep_names_and_carriage_returns(spark, scratch_dir):
     root = os.path.join(scratch_dir, "landing folder")
     os.makedirs(root)

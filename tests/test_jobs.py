@@ -15,6 +15,7 @@ from spendtrail.plans import jobs
 from spendtrail.sinks import text
 from spendtrail.sources import profiles as SP
 from spendtrail.sources import purchases as P
+from spendtrail.streaming import ingest
 from tests.compare import assert_matches_sql, assert_same, rows_of
 
 
@@ -64,12 +65,19 @@ def test_purchase_report_job_layout(spark, tiny_dir, scratch_dir):
 
 
 def test_purchase_lines_ingest(spark, odd_dir, scratch_dir):
-    result = jobs.purchase_lines_ingest(tables.purchase_lines(spark, odd_dir), out(scratch_dir, "ingest"))
-    assert_matches_sql(result.result, odd_dir, P.PURCHASE_LINES_INGEST_SQL)
-    typed = result.result.count()
-    quarantined = spark.read.parquet(f"{result.out_dir}/quarantine").count()
-    headers = tables.purchase_lines(spark, odd_dir).where(F.col("line").startswith("user")).count()
-    assert typed + quarantined + headers == tables.purchase_lines(spark, odd_dir).count()
+    lines = tables.purchase_lines(spark, odd_dir)
+    landing, path = os.path.join(scratch_dir, "landing"), out(scratch_dir, "ingest")
+    middle = lines.agg(F.expr("percentile_disc(0.5) within group (order by source_file)")).first()[0]
+    for part in (F.col("source_file") <= middle, F.col("source_file") > middle):
+        # Each run is a new stream that goes on from where the last one stopped.
+        lines.where(part).write.mode("append").parquet(landing)
+        result = jobs.purchase_lines_ingest(ingest.line_stream(spark, landing, None), path)
+    again = jobs.purchase_lines_ingest(ingest.line_stream(spark, landing, None), path)
+    assert_matches_sql(again.result, odd_dir, P.PURCHASE_LINES_INGEST_SQL)
+    bad = jobs.quarantined_purchase_lines(spark, result.out_dir)
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    headers = lines.where(F.col("line").startswith("user")).count()
+    assert again.result.count() + bad.count() + headers == lines.count()
 
 
 def test_profile_jobs(spark, odd_dir, scratch_dir):

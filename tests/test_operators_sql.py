@@ -13,7 +13,7 @@ from spendtrail.operators import time_ids as T
 from spendtrail.operators.scan import ScanSettings
 from tests.compare import assert_matches_sql
 
-SPLIT = ScanSettings(hot_key_rows=50, segment_rows=20, max_broadcast_keys=1000)
+SPLIT = ScanSettings(hot_key_rows=50, segment_rows=20, max_broadcast_segments=1000)
 
 
 def ev(spark, d):

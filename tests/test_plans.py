@@ -11,6 +11,7 @@ from spendtrail import tables
 from spendtrail.operators import filters as FL
 from spendtrail.operators import reports as RP
 from spendtrail.operators import running as R
+from spendtrail.operators.scan import ScanSettings
 from spendtrail.session import CHECKPOINT_DIR_KEY, fresh_dir, shared_dir
 
 
@@ -55,6 +56,15 @@ def test_dedup_flag_shares_the_window_partitioning(plain_planner, tiny_dir):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
 
 
+def test_hot_users_add_few_shuffles(plain_planner, tiny_dir):
+    events = tables.purchase_events(plain_planner, tiny_dir)
+    split = ScanSettings(hot_key_rows=50, segment_rows=20)
+    # Two of the shuffles carry one row per segment or ordinary user, so at most three carry deliveries.
+    for metric, most in ((R.running_products, 3), (R.cumulative_spend, 5)):
+        plan = "\n".join(x for x in physical(metric(events, split)).splitlines() if "ReusedExchange" not in x)
+        assert exchanges(plan) <= most, plan
+
+
 def test_scans_read_only_needed_columns(plain_planner, tiny_dir):
     plan = physical(R.running_products(tables.purchase_events(plain_planner, tiny_dir)))
     (schema,) = re.findall(r"ReadSchema: struct<([^>]*)>", plan)

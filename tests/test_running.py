@@ -14,8 +14,8 @@ from spendtrail.operators.scan import ScanSettings
 from tests.compare import assert_matches_sql
 
 # Tiny thresholds force the two-level scan: the largest users are split into many segments.
-SPLIT = ScanSettings(hot_key_rows=50, segment_rows=20, max_broadcast_keys=1000)
-SPLIT_NO_BROADCAST = ScanSettings(hot_key_rows=50, segment_rows=20, max_broadcast_keys=0)
+SPLIT = ScanSettings(hot_key_rows=50, segment_rows=20, max_broadcast_segments=1000)
+SPLIT_NO_BROADCAST = ScanSettings(hot_key_rows=50, segment_rows=20, max_broadcast_segments=0)
 
 CASES = [
     ("running_products", lambda ev, s: R.running_products(ev, s), R.RUNNING_PRODUCTS_SQL),
