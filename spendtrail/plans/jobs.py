@@ -220,8 +220,9 @@ def purchase_lines_ingest(lines: DataFrame, out_dir: str) -> JobResult:
     existing yyyyMMdd date and an amount with at most two decimals. ``lines`` is a
     stream (see :func:`spendtrail.streaming.ingest.line_stream`); the job takes all that has
     landed and stops. Run again with the same ``out_dir``, it takes only new files and
-    numbers their lines from where it stopped, without gaps or repeats. ``out_dir`` holds both
-    tables, by status, and the stream's checkpoint; :func:`quarantined_purchase_lines` reads the bad lines.
+    numbers their lines from where it stopped, without gaps or repeats. ``out_dir`` holds
+    the lines, each marked valid or quarantined, and the stream's checkpoint;
+    :func:`quarantined_purchase_lines` reads the bad ones.
     """
     kind = ingest.purchase_lines()
     ingest.start_line_ingest(lines, out_dir, f"{out_dir}/checkpoint", kind=kind)

@@ -38,11 +38,11 @@ class LineKind:
 
     @property
     def schema(self) -> str:
-        """Staged lines, with the status, batch and attempt taken from their folders."""
+        """Staged lines, with the batch and attempt taken from their folders."""
         typed = ", ".join(f"{name} {kind}" for name, (_, kind) in self.columns.items())
         return (
             f"seq long, source_file string, line_no long, line string, {typed}, reason string, "
-            "batch long, attempt string, status string"
+            "status string, batch long, attempt string"
         )
 
 
@@ -107,7 +107,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, kind: LineKind |
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
     )
     target = f"{out_dir}/{LINES}/batch={batch_id}/attempt=a{attempt}"
-    staged.write.mode("errorifexists").partitionBy("status").parquet(target)
+    staged.write.mode("errorifexists").parquet(target)
     written = spark.read.schema(kind.schema).parquet(target).count()
     record = spark.createDataFrame(
         [(int(batch_id), f"a{attempt}", int(start), int(start + written))],

@@ -67,7 +67,8 @@ def test_purchase_report_job_layout(spark, tiny_dir, scratch_dir):
 def test_purchase_lines_ingest(spark, odd_dir, scratch_dir):
     lines = tables.purchase_lines(spark, odd_dir)
     landing, path = os.path.join(scratch_dir, "landing"), out(scratch_dir, "ingest")
-    middle = lines.agg(F.expr("percentile_disc(0.5) within group (order by source_file)")).first()[0]
+    files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
+    middle = files[(len(files) - 1) // 2]
     for part in (F.col("source_file") <= middle, F.col("source_file") > middle):
         # Each run is a new stream that goes on from where the last one stopped.
         lines.where(part).write.mode("append").parquet(landing)
