@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 # Elements whose content is never page text.
 _HIDDEN = "script|style|noscript|template|title|textarea|select|button|svg|iframe|object|canvas|math"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+(?<=/)>"  # closes itself
+    rf"|<({_HIDDEN})(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[/!?a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )

@@ -26,6 +26,12 @@ def test_main_text_without_an_article_element():
     assert main_text(page) == f"{PROSE}\n\n{PROSE}"
 
 
+def test_text_after_empty_and_custom_elements_is_kept():
+    for tag in ('<svg width="9" />', "<svg/>", "<math/>", "<button-group></button-group>", "<title-card>", "<svg><path/></svg>"):
+        page = f"<article><p>{PROSE}</p>{tag}<p>{PROSE}</p><svg><text>no</text></svg><p>{PROSE}</p></article>"
+        assert main_text(page) == "\n\n".join([PROSE] * 3), tag
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "old"), (2, "", "old"), (3, "<", "old"), (4, "<article>a < b", "old"), (5, "<article>" + "x " * 300_000, "old")]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
