@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,12 @@ OPEN_SEQUENCES = 2048
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_bpe_encoder(vocabulary: dict[str, int]) -> Callable[[str], np.ndarray]:
+def byte_bpe_encoder(vocabulary: dict[str, int], special: dict[str, int]) -> Callable[[str], np.ndarray]:
     """An encoder for a byte-level BPE vocabulary whose ids follow the merge order.
 
     ``vocabulary`` maps tokens to ids, with bytes written as printable characters, as in
-    the ``model.vocab`` of a tokenizer's JSON file. Special tokens in a text are plain text.
+    the ``model.vocab`` of a tokenizer's JSON file. ``special`` maps its added tokens to ids;
+    each is one token wherever a text quotes it.
     """
     import tiktoken
 
@@ -45,10 +47,10 @@ def byte_bpe_encoder(vocabulary: dict[str, int]) -> Callable[[str], np.ndarray]:
     ranks = {
         bytes(byte_of[c] for c in token): i
         for token, i in vocabulary.items()
-        if all(c in byte_of for c in token) and not token.startswith("<|")
+        if token not in special and all(c in byte_of for c in token)
     }
-    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_to_numpy
+    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return partial(encoding.encode_to_numpy, allowed_special="all")
 
 
 class OpenSequences:
@@ -107,10 +109,12 @@ def pack_documents(
     ``vocabulary_file`` is a byte-level BPE tokenizer's JSON file, read on the Spark driver.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(json.load(file)["model"]["vocab"])
+        tokenizer = json.load(file)
+    special = {token["content"]: token["id"] for token in tokenizer.get("added_tokens") or ()}
+    vocabulary = docs.sparkSession.sparkContext.broadcast((tokenizer["model"]["vocab"], special))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe_encoder(vocabulary.value)
+        encode = byte_bpe_encoder(*vocabulary.value)
         sequences = OpenSequences(TaskContext.get().partitionId() << 36, capacity, open_sequences)
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):

@@ -102,9 +102,9 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_vocabulary())
-    tokenizer.encode_special_tokens = True
     rows = [(n, t * (1 + 9 * (n % 7 == 0)), None, None) for n, t in enumerate(texts("the ção er \n é  ! 12", 60, 9))]
     rows += [(90, None, None, None), (91, "", None, None), (92, " <|endoftext|>    x", None, None)]
+    rows += [(93, "a <|endoftext|> b<|endoftext|><|endoftext", None, None)]
     pieces = pack_documents(spark.createDataFrame(rows, SCHEMA).coalesce(1), default_vocabulary()).toPandas()
     assert pieces["length"].between(1, 1024).all()
     for doc_id, text, *_ in rows:
