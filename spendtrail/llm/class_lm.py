@@ -5,14 +5,15 @@ mark, of the class transition from the previous word's class and of the word wit
 its class. Classes come from exchange clustering: each word moves to the class that
 raises the likelihood of the corpus's word pairs most, until few words move.
 
-Counts cover the whole training corpus, and a word's count may be needed in any text.
-The ``COMMON_WORDS`` most frequent words are known to every task; that table has a fixed
-size. The rarer words of each text are joined with the full table of counts by their
+Counts cover the whole training corpus, and any word's count and class may be needed in any
+text. The ``COMMON_WORDS`` most frequent words are known to every task; that table has a
+fixed size. The rarer words of each text are joined with the full table of words by their
 hash; none of them is frequent enough to skew that join.
 
-Clustering works on up to ``OWN_NODES`` frequent words and, for all other words, seen or not,
-on ``ENDING_NODES`` groups of words with the same ending. So every word has a class, and
-the pair counts that reach the Spark driver have a fixed number of cells.
+Every word has a class of its own choice. Exchange clustering on the Spark driver gives
+classes to up to ``OWN_NODES`` frequent words and to ``ENDING_NODES`` groups of words with the
+same ending. From these, the other common words take the class that suits their neighbours
+best, and from the common words all rarer ones do. Only unseen words go by their ending.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.llm.staging import staged
@@ -31,8 +33,10 @@ from spendtrail.llm.wordhash import NON_SPACE, Words, mix, word_blocks
 COMMON_WORDS = 1 << 16
 OWN_NODES = 1024
 ENDING_NODES = 256
-OWN_NODE_COUNT = 5  # rarer words stay in the groups, whose rare words tell how likely an unseen one is
+OWN_NODE_COUNT = 5  # rarer words don't start the clustering
 CLASSES = 48
+RARE = CLASSES  # stands for the class of a word that isn't common, which only a join tells
+SIDES = CLASSES + 1
 PRIOR_STEPS = 50  # weight of the overall class shares against a class's own followers
 DISCOUNT = 0.6  # taken from every seen word's count and given to unseen words
 END_HASH = np.uint64(0x0E4D0F7E87000001)  # stands for the end mark among word hashes
@@ -70,20 +74,147 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Common:
-    """The most frequent words, sorted by hash, with their counts and clustering nodes."""
+    """The most frequent words, sorted by hash, with their counts and their nodes or classes."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    nodes: np.ndarray  # own node, or -1 for the node of the word's ending
+    groups: np.ndarray  # node or class, or -1 to go by the word's ending
 
-    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1 if the word isn't common) and node of every word."""
+    def look_up(self, hashes: np.ndarray, otherwise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count (-1 if the word isn't common) of every word, and its group or the one in ``otherwise``."""
         if not len(self.hashes):
-            return np.full(len(hashes), -1), OWN_NODES + endings
+            return np.full(len(hashes), -1), otherwise
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         known = self.hashes[at] == hashes
-        node = np.where(known, self.nodes[at], -1)
-        return np.where(known, self.counts[at], -1), np.where(node < 0, OWN_NODES + endings, node)
+        group = np.where(known, self.groups[at], -1)
+        return np.where(known, self.counts[at], -1), np.where(group < 0, otherwise, group)
+
+    def before(self, groups: np.ndarray, by_ending: np.ndarray) -> np.ndarray:
+        """The group before every token; a text follows an end mark."""
+        return np.concatenate([self.look_up(np.array([END_HASH]), by_ending[:1])[1], groups[:-1]])
+
+
+def _count_pairs(texts: DataFrame, common: Common, by_ending: np.ndarray, size: int) -> DataFrame:
+    """How often group follows group (``cell``), and rare word follows rare word (``first``, ``second``)."""
+    shared = texts.sparkSession.sparkContext.broadcast((common, by_ending))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, by_ending = shared.value
+        names = ["cell", "first", "second", "n"]
+        table = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for words in word_blocks(batch.column(0), NON_SPACE):
+                hashes, endings, _ = _tokens(words)
+                seen, group = common.look_up(hashes, by_ending[endings])
+                np.add.at(table, common.before(group, by_ending) * size + group, 1)
+                if size == SIDES:
+                    second = np.flatnonzero((seen[1:] < 0) & (seen[:-1] < 0)) + 1
+                    pair = [pa.array(hashes[k].view(np.int64)) for k in (second - 1, second)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.nulls(len(second), pa.int64()), *pair, pa.array(np.ones(len(second), np.int64))], names=names
+                    )
+        cells = np.flatnonzero(table)
+        none = pa.nulls(len(cells), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(cells), none, none, pa.array(table[cells])], names=names)
+
+    return texts.mapInArrow(count, "cell bigint, first bigint, second bigint, n bigint")
+
+
+def _matrix(cells: DataFrame, size: int) -> np.ndarray:
+    """Sum rows of ``cell`` and ``n`` into a square matrix."""
+    found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(size * size)
+    out[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
+    return out.reshape(size, size)
+
+
+def _neighbours(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each occurrence in packed lists: its word's row, and the classes before and after it."""
+    packed = lists.flatten()
+    owner = np.repeat(np.asarray(pc.list_parent_indices(lists)), np.asarray(pc.binary_length(packed)) // 2)
+    return owner, *np.divmod(np.frombuffer(b"".join(packed.to_pylist()), np.int16).astype(np.int64), SIDES)
+
+
+def _choose_classes(
+    texts: DataFrame, common: Common, by_ending: np.ndarray, chosen: np.ndarray | None, step: np.ndarray, share: np.ndarray, ending_classes: np.ndarray
+) -> DataFrame:
+    """Give words the class that makes all their occurrences likeliest, given the neighbours' classes.
+
+    Takes the common words that ``chosen`` marks, or all that aren't common. Returns ``word``,
+    ``ending``, ``n``, ``class`` and ``near``, the packed classes around each occurrence.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((common, by_ending, chosen))
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, by_ending, chosen = shared.value
+        for batch in batches:
+            found = []
+            for words in word_blocks(batch.column(0), NON_SPACE):
+                hashes, endings, _ = _tokens(words)
+                seen, group = common.look_up(hashes, by_ending[endings])
+                near = common.before(group, by_ending) * SIDES + np.append(group[1:], RARE)
+                pick = np.flatnonzero(seen < 0 if chosen is None else np.isin(hashes, chosen))
+                found.append((hashes[pick], endings[pick], near[pick].astype(np.int16)))
+            if not found:
+                continue
+            hashes, endings, near = map(np.concatenate, zip(*found))
+            order = np.argsort(hashes, kind="stable")
+            own, first = np.unique(hashes[order], return_index=True)
+            ends = np.append(first, len(order)).astype(np.int32) * 2
+            lists = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(near[order])])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own.view(np.int64)), pa.array(endings[order][first], pa.int16()), lists],
+                names=["word", "ending", "near"],
+            )
+
+    # A neighbour of unknown class says nothing.
+    enter = np.vstack([step - np.log10(share), np.zeros(CLASSES)])
+    leave = np.vstack([step.T, np.zeros(CLASSES)])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.num_rows
+            if not rows:
+                continue
+            owner, before, after = _neighbours(batch.column(2))
+            count = lambda side: np.bincount(owner * SIDES + side, minlength=rows * SIDES).reshape(rows, SIDES)
+            fit = count(before) @ enter + count(after) @ leave
+            fit[np.arange(rows), ending_classes[np.asarray(batch.column(1))]] += 0.5  # decides where neighbours don't
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *batch.columns[:2],
+                    pa.array(np.bincount(owner, minlength=rows)),
+                    pa.array(fit.argmax(axis=1), pa.int16()),
+                    batch.column(2),
+                ],
+                names=["word", "ending", "n", "class", "near"],
+            )
+
+    return (
+        texts.mapInArrow(occurrences, "word bigint, ending smallint, near binary")
+        .groupBy("word", "ending")
+        .agg(F.collect_list("near").alias("near"))
+        .select("word", "ending", "near")
+        .mapInArrow(choose, "word bigint, ending smallint, n bigint, class smallint, near array<binary>")
+    )
+
+
+def _joint_with_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often class follows class where one of two words is rare, from ``class`` and ``near``."""
+    table = np.zeros(SIDES * SIDES, np.int64)
+    for batch in batches:
+        owner, before, after = _neighbours(batch.column(1))
+        own = np.asarray(batch.column(0)).astype(np.int64)[owner]
+        for cell in ((before * SIDES + own)[before != RARE], (own * SIDES + after)[after != RARE]):
+            table += np.bincount(cell, minlength=len(table))
+    cells = np.flatnonzero(table)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table[cells])], names=["cell", "n"])
+
+
+def _transitions(joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 P(class | previous class), and each class's share of all tokens."""
+    overall = (joint.sum(axis=0) + 0.5) / (joint.sum() + 0.5 * CLASSES)
+    return np.log10((joint + PRIOR_STEPS * overall) / (joint.sum(axis=1, keepdims=True) + PRIOR_STEPS)), overall
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
@@ -133,21 +264,20 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.nd
 
 @dataclass
 class ClassModel:
-    """A trained model: what every task needs, and the table of all word counts."""
+    """A trained model: what every task needs, and the table of all rarer words."""
 
     common: Common
-    word_counts: DataFrame  # word, ending, n
+    rare_words: DataFrame  # word, n, class
     tokens: int
     vocabulary: int
-    classes: np.ndarray  # by node
-    step: np.ndarray  # log10 P(class | previous class)
-    node: np.ndarray  # log10 P(node | class)
-    seen: np.ndarray  # log10 of an ending group's count total
-    unseen: np.ndarray  # log10 P(unseen word | ending group)
+    step: np.ndarray  # log10 P(class | previous class); 0 from and to RARE
+    size: np.ndarray  # log10 of each class's tokens
+    unseen_class: np.ndarray  # by ending
+    unseen: np.ndarray  # log10 P(unseen word with this ending | its class)
 
 
 def train(docs: DataFrame) -> ClassModel:
-    """Count words and word pairs over every text of ``docs`` and cluster the words.
+    """Count words and word pairs over every text of ``docs`` and give every word a class.
 
     A null text is empty, which is one end mark. Without any row, every word is unseen.
     """
@@ -159,48 +289,54 @@ def train(docs: DataFrame) -> ClassModel:
         "word-counts",
     )
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
-    own = (np.arange(len(top)) < OWN_NODES) & (top["n"].to_numpy(np.int64) >= OWN_NODE_COUNT)
-    nodes = np.where(own, np.arange(len(top)), -1)
+    end_first = F.col("word") != int(np.array(END_HASH).view(np.int64))
+    top = counts.orderBy(end_first, F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    own = (np.arange(len(top)) < OWN_NODES) & (n >= OWN_NODE_COUNT)
     order = np.argsort(hashes)
-    common = Common(hashes[order], top["n"].to_numpy(np.int64)[order], nodes[order])
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    size = OWN_NODES + ENDING_NODES
-
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for words in word_blocks(batch.column(0), NON_SPACE):
-                hashes, endings, _ = _tokens(words)
-                node = shared.value.look_up(hashes, endings)[1]
-                end = shared.value.look_up(np.array([END_HASH]), np.array([0]))[1]
-                before = np.concatenate([end, node[:-1]])  # a text follows an end mark
-                np.add.at(table, before * size + node, 1)
-        cells = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table[cells])], names=["cell", "n"])
-
-    cells = texts.mapInArrow(pair_counts, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(size * size)
-    pairs[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.float64)
-    pairs = pairs.reshape(size, size)
-    classes = exchange_classes(pairs, CLASSES)
+    hashes, n, nodes = hashes[order], n[order], np.where(own, np.arange(len(top)), -1)[order]
+    endings = top["ending"].to_numpy(np.int64)[order]
 
-    member = np.eye(CLASSES)[classes]
-    joint, count = member.T @ pairs @ member, pairs.sum(axis=0)
-    overall = (joint.sum(axis=0) + 0.5) / (joint.sum() + 0.5 * CLASSES)
-    step = np.log10((joint + PRIOR_STEPS * overall) / (joint.sum(axis=1, keepdims=True) + PRIOR_STEPS))
-    node = np.log10((count + 0.1) / (member.T @ (count + 0.1))[classes])
-
-    # Within an ending group: words without a node of their own.
-    frequent = counts.where(F.col("n") >= OWN_NODE_COUNT).orderBy(F.desc("n"), "word").limit(OWN_NODES)
-    grouped = counts.join(F.broadcast(frequent.select("word")), "word", "left_anti")
-    groups = grouped.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
-    n, v = np.zeros(ENDING_NODES), np.zeros(ENDING_NODES)
-    n[groups["ending"]], v[groups["ending"]] = groups["n"], groups["v"]
+    size = OWN_NODES + ENDING_NODES
+    ending_nodes = OWN_NODES + np.arange(ENDING_NODES)
+    pairs = _matrix(_count_pairs(texts, Common(hashes, n, nodes), ending_nodes, size), size)
+    of_node = exchange_classes(pairs, CLASSES)
+    member = np.eye(CLASSES)[of_node]
+    step, share = _transitions(member.T @ pairs @ member)
+    ending_classes = of_node[OWN_NODES:]
+
+    classes = np.where(nodes < 0, ending_classes[endings], of_node[nodes])
+    first = Common(hashes, n, classes)
+    others = _choose_classes(texts, first, ending_classes, hashes[nodes < 0], step, share, ending_classes)
+    others = others.select("word", "class").toPandas()
+    classes[np.searchsorted(hashes, others["word"].to_numpy(np.int64).view(np.uint64))] = others["class"]
+
+    common, unknown = Common(hashes, n, classes), np.full(ENDING_NODES, RARE)
+    rare = staged(_choose_classes(texts, common, unknown, None, step, share, ending_classes), "rare-words")
+    counted = staged(_count_pairs(texts, common, unknown, SIDES), "class-pairs")
+    class_of = lambda name: rare.select(F.col("word").alias(name), F.col("class").cast("bigint").alias(f"{name}_class"))
+    both_rare = (
+        counted.where("cell is null").join(class_of("first"), "first").join(class_of("second"), "second")
+        .select((F.col("first_class") * SIDES + F.col("second_class")).alias("cell"), "n")
+    )
+    one_rare = rare.select("class", "near").mapInArrow(_joint_with_common, "cell bigint, n bigint")
+    joint = _matrix(counted.where("cell is not null").select("cell", "n"), SIDES)[:CLASSES, :CLASSES]
+    joint = joint + _matrix(one_rare.unionByName(both_rare), SIDES)[:CLASSES, :CLASSES]
+    step, _ = _transitions(joint)
+    tokens = np.maximum(joint.sum(axis=0), 1)
+
+    # Unseen words are like the rare words with their ending: they share their class's discounts.
+    kinds = np.zeros((ENDING_NODES, CLASSES))
+    found = rare.groupBy("ending", "class").agg(F.count(F.lit(1)).alias("v")).toPandas()
+    kinds[found["ending"], found["class"]] = found["v"]
+    np.add.at(kinds, (endings, classes), 1)
+    unseen_class = kinds.argmax(axis=1)
+    weight = kinds.sum(axis=1) + 0.5
+    weight /= np.bincount(unseen_class, weights=weight, minlength=CLASSES)[unseen_class]
+    left = np.maximum(DISCOUNT * kinds.sum(axis=0), 1e-9) / tokens
     return ClassModel(
-        common, counts, int(totals[0]), int(totals[1]), classes, step, node,
-        np.log10(np.maximum(n, 1)), np.where(n > 0, np.log10(np.maximum(DISCOUNT * v, 1e-9) / np.maximum(n, 1)), 0.0),
+        common, rare.select("word", "n", "class"), int(totals[0]), int(totals[1]),
+        np.pad(step, (0, 1)), np.log10(tokens), unseen_class, np.log10(left[unseen_class] * weight),
     )
 
 
@@ -212,31 +348,37 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     probability by the class model). A null text is empty: only its end mark is scored.
     One row per input row, repeated rows included; an empty table gives no rows.
     """
-    parts = {k: getattr(model, k) for k in ("common", "tokens", "vocabulary", "classes", "step", "node", "seen")}
+    parts = {k: getattr(model, k) for k in ("common", "tokens", "vocabulary", "step", "size")}
     shared = docs.sparkSession.sparkContext.broadcast(parts)
+    entry = "word: bigint, ending: smallint, at: int, before: smallint, after: smallint"
 
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         least = np.log10(m["tokens"] + m["vocabulary"] + 1)
-        end_class = m["classes"][m["common"].look_up(np.array([END_HASH]), np.array([0]))[1]]
+        unknown, size = np.full(ENDING_NODES, RARE), np.append(m["size"], 0)
         for batch in batches:
             for words in word_blocks(batch.column(2), NON_SPACE):
                 hashes, endings, bounds = _tokens(words)
-                count, node = m["common"].look_up(hashes, endings)
-                known, of = count > 0, m["classes"][node]
+                count, of = m["common"].look_up(hashes, unknown[endings])
+                known, before = count > 0, m["common"].before(of, unknown)
                 base = np.where(known, np.log10(np.maximum(count, 0) + 1.0), 0.0) - least
-                score = m["step"][np.concatenate([end_class, of[:-1]]), of] + m["node"][node]
-                grouped = node >= OWN_NODES
-                inside = np.log10(np.maximum(count - DISCOUNT, 0.1)) - m["seen"][endings]
-                score += np.where(grouped & known, inside, 0.0)
+                inside = np.log10(np.maximum(count - DISCOUNT, 0.1)) - size[of]
+                score = m["step"][before, of] + np.where(known, inside, 0.0)
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), base, score)]
                 rare = np.flatnonzero(~known)
                 ends = np.searchsorted(rare, bounds).astype(np.int32)
+                after = np.append(of[1:], RARE)
                 lists = pa.ListArray.from_arrays(
                     pa.array(ends),
                     pa.StructArray.from_arrays(
-                        [pa.array(hashes[rare].view(np.int64)), pa.array(endings[rare], pa.int16())],
-                        names=["word", "ending"],
+                        [
+                            pa.array(hashes[rare].view(np.int64)),
+                            pa.array(endings[rare], pa.int16()),
+                            pa.array(rare, pa.int32()),
+                            pa.array(before[rare], pa.int16()),
+                            pa.array(after[rare], pa.int16()),
+                        ],
+                        names=["word", "ending", "at", "before", "after"],
                     ),
                 )
                 rows = [batch.column(k).slice(words.first, len(words)) for k in (0, 1)]
@@ -251,21 +393,29 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         .mapInArrow(
             known_part,
             f"row bigint, doc_id {kind}, n_tokens bigint, known bigint, base double, part double, "
-            "rare array<struct<word: bigint, ending: smallint>>",
+            f"rare array<struct<{entry}>>",
         ),
         "scored-part",
     )
-    rare = first.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.ending")
-    by_ending = lambda values: F.element_at(F.array(*map(F.lit, map(float, values))), F.col("ending") + 1)
+    table = lambda values: F.expr(f"array({', '.join(f'{float(x)!r}D' for x in values.ravel())})")
+    pick = lambda values, at: F.element_at(table(values), (at + 1).cast("int"))
+    step = lambda a, b: pick(model.step, a * SIDES + b)
+    in_order = Window.partitionBy("row").orderBy("at")
+    of, next_to = F.col("class"), F.lag("at").over(in_order) == F.col("at") - 1
     rare = (
-        rare.join(model.word_counts.select("word", "n"), "word", "left")
-        .withColumn("inside", F.when(F.col("n").isNull(), by_ending(model.unseen)).otherwise(
-            F.log10(F.col("n") - DISCOUNT) - by_ending(model.seen)))
+        first.select("row", F.explode("rare").alias("r")).select("row", "r.*")
+        .join(model.rare_words, "word", "left")
+        .withColumn("class", F.coalesce(of.cast("int"), pick(model.unseen_class, F.col("ending")).cast("int")))
+        .withColumn("inside", F.when(F.col("n").isNull(), pick(model.unseen, F.col("ending"))).otherwise(
+            F.log10(F.col("n") - DISCOUNT) - pick(model.size, of)))
+        .withColumn("previous", F.when(next_to, F.lag("class").over(in_order)).otherwise(RARE))
         .groupBy("row")
         .agg(
             F.count("n").alias("more_known"),
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_base"),
-            F.sum("inside").alias("more_score"),
+            F.sum(
+                F.col("inside") + step(F.col("before"), of) + step(of, F.col("after")) + step(F.col("previous"), of)
+            ).alias("more_score"),
         )
     )
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))

@@ -91,6 +91,19 @@ def test_likelihoods_count_exactly_and_beat_word_frequencies(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "COMMON_WORDS", 8)
+    # Made-up words: equal endings, so that only the neighbours tell the two kinds apart.
+    lines = [f"up x{n}ing down" if n % 2 else f"left x{n}ing right" for n in range(400)]
+    lines += ["up ma down", "left pa right"] * 200
+    docs = spark.createDataFrame([(n, t, None, None) for n, t in enumerate(lines * 2)], SCHEMA)
+    model = class_lm.train(docs)
+    assert model.rare_words.count() == model.vocabulary - 8
+    mixed = [(0, "up x1ing down", None, None), (1, "up x2ing down", None, None), (2, "up x1ing x3ing down", None, None)]
+    found = {r.doc_id: r.score for r in class_lm.score_texts(spark.createDataFrame(mixed, SCHEMA), model).collect()}
+    assert found[0] > found[1] + 1 and found[0] > found[2]
+
+
 def test_exchange_finds_the_classes_of_alternating_words():
     pairs = np.zeros((6, 6))
     pairs[:3, 3:] = pairs[3:, :3] = 10
