@@ -1,8 +1,9 @@
 """Main text of web pages, by classifying flat text blocks.
 
 A page is cut into blocks of text at block-level tags. Each block is described by its
-number of words and share of linked words, by those of its neighbours, and by the region
-of the page it stands in. A decision tree, trained on the small labelled table below,
+number of words and share of linked words, by those of its neighbours, by the region of
+the page it stands in, and by whether an element around it is named like page furniture.
+A decision tree, trained on the small labelled table below,
 tells article text from menus, notices, adverts and the like.
 """
 
@@ -38,7 +39,16 @@ _SIDE_NAMES = re.compile(
     r"menu|nav\w*|breadcrumbs?|footer|header|masthead|widget|toolbar|pag(?:er|ination)|tags|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-_NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+# Names that say what an element holds or lacks, not what it is.
+_HOLDS = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.IGNORECASE)
+# Ids and labels of sections repeat their headings, which may be about anything; these are furniture still.
+_SIDE_SECTIONS = re.compile(r"comments?|disqus_thread|newsletter|sidebar|cookie-(?:notice|consent)", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMED = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+
+# How an element's name counts: not at all, as furniture, or as furniture around an <article>,
+# which is then the page's text if no other is.
+_PLAIN, _FURNITURE, _WRAPPED = 0, 1, 2
 
 # Labelled blocks: region; words and link share of the block, the one before and the one
 # after; 1 if the block is main text.
@@ -59,6 +69,16 @@ LABELLED_BLOCKS = (
     (1, 3, 0.0, 5, 0.0, 2, 1.0, 0), (1, 8, 0.0, 4, 1.0, 0, 0.0, 0), (1, 9, 0.7, 60, 0.0, 6, 1.0, 0),
 )
 
+# The same for blocks in an element named like furniture: long text next to long text is an article's.
+LABELLED_NAMED_BLOCKS = (
+    (2, 9, 0.0, 80, 0.0, 60, 0.0, 0), (2, 17, 0.0, 9, 0.0, 0, 0.0, 0), (2, 35, 0.0, 70, 0.0, 90, 0.0, 0),
+    (2, 70, 0.0, 3, 0.0, 4, 0.0, 0), (2, 300, 0.0, 4, 0.0, 6, 0.0, 0), (2, 90, 0.9, 80, 0.0, 70, 0.0, 0),
+    (2, 90, 0.0, 80, 0.0, 5, 0.0, 1), (2, 80, 0.0, 4, 0.0, 75, 0.0, 1), (2, 55, 0.05, 150, 0.0, 120, 0.0, 1),
+    (1, 13, 0.0, 0, 0.0, 1, 1.0, 0), (1, 6, 0.5, 40, 0.0, 45, 0.0, 0), (1, 35, 0.0, 60, 0.0, 80, 0.0, 0),
+    (1, 70, 0.0, 3, 0.0, 2, 1.0, 0), (1, 250, 0.0, 6, 0.0, 3, 0.0, 0), (1, 70, 0.9, 60, 0.9, 65, 0.9, 0),
+    (1, 75, 0.0, 80, 0.0, 4, 0.0, 1), (1, 65, 0.0, 5, 0.0, 70, 0.0, 1), (1, 55, 0.1, 170, 0.0, 90, 0.0, 1),
+)
+
 
 def grow_tree(rows, least: int = 2):
     """A decision tree for rows of numbers ending in a 0/1 label: ``(feature, limit, low, high)`` or a label."""
@@ -82,7 +102,8 @@ def grow_tree(rows, least: int = 2):
 
 @cache
 def block_tree():
-    return grow_tree(LABELLED_BLOCKS)
+    """Decides by the name first (the last feature), then by the rest."""
+    return len(LABELLED_BLOCKS[0]) - 1, 0.5, grow_tree(LABELLED_BLOCKS), grow_tree(LABELLED_NAMED_BLOCKS)
 
 
 def _decide(tree, features) -> int:
@@ -91,23 +112,38 @@ def _decide(tree, features) -> int:
     return tree
 
 
-def _region(tag: str, attributes: str, outer: int) -> int:
-    """The region that an element opens inside ``outer``."""
-    if outer == _SIDE or tag in _SIDE_TAGS or (tag == "header" and outer != _MAIN):
-        return _SIDE
-    if attributes and tag not in ("body", "html"):
-        names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
-        if names and _SIDE_NAMES.search(names):
-            return _SIDE
-    return _MAIN if tag in ("article", "main") else outer
-
-
-def text_blocks(page: str) -> list[tuple[int, int, float, str]]:
-    """The page's blocks in order: region, words, share of linked words, text."""
-    blocks: list[tuple[int, int, float, str]] = []
-    stack: list[tuple[str, int]] = []
+def _is_furniture(tag: str, attributes: str) -> bool:
+    """Whether an element's names are those of page furniture."""
+    names = [(kind.lower(), a or b or c) for kind, a, b, c in _NAMED.findall(attributes)]
+    if tag in _HEADINGS or tag == "section":
+        titles = [name for kind, name in names if kind in ("id", "aria-label")]
+        if tag == "section" and any(map(_SIDE_SECTIONS.fullmatch, titles)):
+            return True
+        names = [(kind, name) for kind, name in names if kind in ("class", "role")]
+    joined = " ".join(name for _, name in names)
+    return bool(joined and _SIDE_NAMES.search(joined) and _SIDE_NAMES.search(_HOLDS.sub("", joined)))
+
+
+def _region(tag: str, attributes: str, outer: tuple[int, int]) -> tuple[int, int]:
+    """The region that an element opens inside ``outer``, and how names count there."""
+    region, named = outer
+    if region == _SIDE or tag in _SIDE_TAGS or (tag == "header" and region != _MAIN):
+        return _SIDE, named
+    if tag == "main":
+        return _MAIN, _PLAIN
+    if attributes and tag not in ("body", "html") and _is_furniture(tag, attributes):
+        named = _FURNITURE
+    elif tag == "article" and named == _FURNITURE and region != _MAIN:
+        named = _WRAPPED
+    return (_MAIN if tag == "article" else region), named
+
+
+def text_blocks(page: str) -> list[tuple[tuple[int, int], int, float, str]]:
+    """The page's blocks in order: region and how names count, words, share of linked words, text."""
+    blocks: list[tuple[tuple[int, int], int, float, str]] = []
+    stack: list[tuple[str, tuple[int, int]]] = []
     parts: list[str] = []
-    region, linked, in_link, at = _OPEN, 0, False, 0
+    region, linked, in_link, at = (_OPEN, _PLAIN), 0, False, 0
 
     def close() -> None:
         nonlocal linked
@@ -150,7 +186,7 @@ def text_blocks(page: str) -> list[tuple[int, int, float, str]]:
             region = _region(tag, token[4], region)
         elif tag in ("p", "li") and _region(tag, token[4], region) != region:
             stack.append((tag, region))
-            region = _SIDE
+            region = _region(tag, token[4], region)
     parts.append(page[at:])
     close()
     return blocks
@@ -161,10 +197,12 @@ def main_text(page: str | None) -> str:
     blocks = text_blocks(page or "")
     sizes = [(0, 0.0), *((words, links) for _, words, links, _ in blocks), (0, 0.0)]
     tree = block_tree()
+    # A wrapped article beside a plain one is a teaser or a comment.
+    furniture = {_FURNITURE} | ({_WRAPPED} if any(place == (_MAIN, _PLAIN) for place, *_ in blocks) else set())
     return "\n\n".join(
         text
-        for k, (region, words, links, text) in enumerate(blocks)
-        if _decide(tree, (region, words, links, *sizes[k], *sizes[k + 2]))
+        for k, ((region, named), words, links, text) in enumerate(blocks)
+        if _decide(tree, (region, words, links, *sizes[k], *sizes[k + 2], named in furniture))
     )
 
 

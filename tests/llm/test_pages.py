@@ -32,6 +32,19 @@ def test_text_after_empty_and_custom_elements_is_kept():
         assert main_text(page) == "\n\n".join([PROSE] * 3), tag
 
 
+def test_names_around_an_article_do_not_hide_it():
+    article = f'<h1>Floods</h1><p>{PROSE}</p><section id="related-work"><h2 id="search">Search</h2><p>{PROSE}</p></section>'
+    expected = f"Floods\n\n{PROSE}\n\nSearch\n\n{PROSE}"
+    for wrapper in ("layout has-sidebar", "with-header", "widget page", "content"):
+        for tag in ("article", "main"):
+            page = f'<div class="{wrapper}"><{tag}>{article}<div class="ad">Buy this umbrella.</div></{tag}></div>'
+            assert main_text(page) == expected, (wrapper, tag)
+    teaser = f'<div class="related"><article><p>{PROSE}</p></article></div>'
+    assert main_text(f"<article>{article}</article>{teaser}") == expected
+    long = " ".join([PROSE] * 5)
+    assert main_text(f'<div class="search-widget"><p>{long}</p><p>{long}</p><p>{long}</p></div>') == "\n\n".join([long] * 3)
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "old"), (2, "", "old"), (3, "<", "old"), (4, "<article>a < b", "old"), (5, "<article>" + "x " * 300_000, "old")]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
