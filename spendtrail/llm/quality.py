@@ -117,8 +117,9 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Measure ``docs`` (``doc_id``, ``text``, ``source``: the host) and decide which to keep.
 
-    Returns ``doc_id``, the columns of ``text_measures``, ``removed_words`` (words in lines
-    above the limits) and ``kept``, one row per input row; an empty table gives no rows. A
+    Returns ``doc_id``, ``text`` without the lines above the limits, the columns of
+    ``text_measures`` (of the whole text), ``removed_words`` (words in the removed lines) and
+    ``kept``, one row per input row; an empty table gives no rows. A
     null host counts as one host of its own. Rows of equal host and text are copies and
     count once. Other columns are ignored.
     """
@@ -127,7 +128,9 @@ def apply_quality_rules(
     lines = F.filter(
         F.transform(
             F.split("text", "\n"),
-            lambda line: F.struct(F.xxhash64(plain(line)).alias("line"), F.size(spaced_words(line)).alias("words")),
+            lambda line, at: F.struct(
+                F.xxhash64(plain(line)).alias("line"), F.size(spaced_words(line)).alias("words"), at.alias("at")
+            ),
         ),
         lambda line: line["words"] > 0,
     )
@@ -136,7 +139,7 @@ def apply_quality_rules(
             docs.select(
                 "*", F.monotonically_increasing_id().alias("row"), row_key("text").alias("copy"), lines.alias("lines")
             )
-        ).drop("text"),
+        ),
         "measured",
     )
     hosts = measured.groupBy("host").agg(F.count_distinct("copy").alias("documents"))
@@ -154,13 +157,17 @@ def apply_quality_rules(
     removed = (
         held.join(frequent, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("frequent")))
         .groupBy("row")
-        .agg(F.sum("words").cast("long").alias("removed_words"))
+        .agg(F.sum("words").cast("long").alias("removed_words"), F.collect_list("at").alias("removed"))
     )
     depleted = 100 * F.col("removed_words") > max_removed_percent * F.col("n_words")
+    left = F.array_except(F.sequence(F.lit(0), F.size("split") - 1), "removed")
+    cleaned = F.array_join(F.transform(left, lambda at: F.get("split", at)), "\n")
     return (
         measured.drop("lines", "copy", "host")
         .join(removed, "row", "left")
+        .withColumn("split", F.when(F.col("removed").isNotNull(), F.split("text", "\n")))
+        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(cleaned))
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
         .withColumn("kept", ~F.col("base_failed") & ~depleted)
-        .drop("row")
+        .drop("row", "removed", "split")
     )

@@ -117,4 +117,4 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures and whether the quality rules keep it."""
-    return apply_quality_rules(load(spark, data_dir, "documents"))
+    return apply_quality_rules(load(spark, data_dir, "documents")).drop("text")

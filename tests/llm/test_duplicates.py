@@ -131,6 +131,8 @@ def test_quality_rules(spark):
     found = {r.doc_id: r for r in apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert {k for k, r in found.items() if not r.kept} == {20, 50, 51, 52}
     assert (found[20].base_failed, found[20].removed_words) == (False, 11)
+    assert found[20].text == "short tail" and all(found[n].text == article(n) for n in range(12))
+    assert all(found[d].text == text for d, text, *_ in rows if d > 20)
     odd = found[51]
     assert (odd.n_words, odd.word_chars, odd.n_symbols, odd.n_dup_lines, odd.n_repeat_words) == (6, 7, 2, 1, 0)
     assert (found[52].n_words, found[52].n_repeat_words, found[50].n_words) == (18, 18, 0)
