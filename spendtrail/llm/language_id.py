@@ -7,10 +7,10 @@ language weighs no more than its length. A word's labels
 depend on the word alone; each task therefore labels a batch's distinct words once
 and reuses them wherever they occur.
 
-The network is trained on words of labelled documents. At most ``SAMPLE_DOCS``
-documents, chosen by a hash of their ids, are read for that, and at most
-``SAMPLE_WORDS`` of their commonest words reach the Spark driver, so training costs
-the same for any corpus.
+The network is trained on words of labelled documents. Of each language, about
+``LANGUAGE_DOCS`` documents, chosen by a hash of their ids, are read for that, and about
+``LANGUAGE_WORDS`` of their commonest words reach the Spark driver. So a language is learned
+however rare it is, and training costs the same for any number of documents.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.llm.gru import ByteGru
+from spendtrail.llm.staging import staged
 from spendtrail.llm.wordhash import LETTERS, word_blocks, word_values
 
-SAMPLE_DOCS = 6000
-SAMPLE_WORDS = 60_000
+LANGUAGE_DOCS = 6000
+LANGUAGE_WORDS = 20_000
 LONGEST_WORD = 24  # bytes read at a time; longer runs of letters are cut
 UNDETERMINED = "und"
 
@@ -70,6 +71,11 @@ class LanguageModel:
         return np.array(self.langs, object)[best], total[np.arange(n), best] / np.maximum(size, 1)
 
 
+def _in_share(column: str, share: Column) -> Column:
+    """True for about this share of the column's values, always the same ones."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 40)) < share * (1 << 40)
+
+
 def train(docs: DataFrame, steps: int = 700) -> LanguageModel:
     """Fit the network on the labelled rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
@@ -77,15 +83,25 @@ def train(docs: DataFrame, steps: int = 700) -> LanguageModel:
     language has the same say.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    words = (
-        labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
+    sizes = labelled.groupBy("lang").agg((LANGUAGE_DOCS / F.count(F.lit(1))).alias("share"))
+    found = staged(
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(_in_share("doc_id", F.col("share")))
         .select("lang", "text")
         .mapInArrow(_word_counts, "lang string, word binary, n bigint")
         .groupBy("word", "lang")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        "language-words",
+    )
+    # How many words of a language are as common as each other tells where its commonest end.
+    levels = found.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("words"))
+    above = F.sum("words").over(Window.partitionBy("lang").orderBy(F.desc("n"))) - F.col("words")
+    levels = levels.select("lang", "n", ((LANGUAGE_WORDS - above) / F.col("words")).alias("share")).where("share > 0")
+    words = (
+        found.join(F.broadcast(levels), ["lang", "n"])
+        .where(_in_share("word", F.col("share")))
+        .select("word", "lang", "n")
         .orderBy(F.desc("n"), "word", "lang")
-        .limit(SAMPLE_WORDS)
         .toPandas()
     )
     langs = sorted(words["lang"].unique())

@@ -55,6 +55,18 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert language_id.identify(docs.limit(0), untrained).count() == 0
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark):
+    letters = "abcdefghijklmnopqrst"
+    word = lambda n: "".join(letters[n // 20**k % 20] for k in range(4))
+    rows = [(n, " ".join(word(1000 * n + k) for k in range(1000)) + " ", "aa", None) for n in range(70)]
+    rows = [(n, text * 2, lang, None) for n, text, lang, _ in rows]  # 70,000 made-up words, each twice
+    rows += [(100 + n, t, "bb", None) for n, t in enumerate(["žů řč", "ěš ťď"])]
+    model = language_id.train(spark.createDataFrame(rows, SCHEMA), steps=60)
+    assert model.langs == ["aa", "bb"]
+    new = spark.createDataFrame([(1, "řč žů ěš", None, None), (2, rows[5][1], None, None)], SCHEMA)
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(new, model).collect()} == {1: "bb", 2: "aa"}
+
+
 def test_toxicity_catches_unseen_spellings(spark):
     rng = random.Random(3)
     rows, labels = [], []
