@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.llm import class_lm, language_id, toxicity, warc
 from spendtrail.llm.decontamination import find_contamination
+from spendtrail.llm.digest_index import DigestIndex, deduplicate
 from spendtrail.llm.line_dedup import remove_repeated_lines
 from spendtrail.llm.main_text import extract_main_text
 from spendtrail.llm.near_dedup import near_duplicate_components
@@ -118,3 +119,15 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures and whether the quality rules keep it."""
     return apply_quality_rules(load(spark, data_dir, "documents")).drop("text")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, decided while a new digest index is filled."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    index = DigestIndex.create(
+        spark, fresh_dir(spark, "digest-index"), docs.schema["doc_id"].dataType.simpleString(), buckets
+    )
+    return deduplicate(docs, index).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
