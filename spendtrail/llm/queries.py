@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.llm import class_lm, language_id, toxicity, warc
@@ -17,6 +17,7 @@ from spendtrail.llm.decontamination import find_contamination
 from spendtrail.llm.digest_index import DigestIndex, deduplicate
 from spendtrail.llm.line_dedup import remove_repeated_lines
 from spendtrail.llm.main_text import extract_main_text
+from spendtrail.llm.merkle import dataset_proofs, fold_proof, proof_digest, row_digest
 from spendtrail.llm.near_dedup import near_duplicate_components
 from spendtrail.llm.packing import pack_documents
 from spendtrail.llm.quality import apply_quality_rules
@@ -131,3 +132,32 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(docs, index).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove each document against the dataset's root, with line feeds deleted from half of the texts.
+
+    A document whose text lost a line feed no longer leads to the root.
+    """
+    docs = load(spark, data_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    tampered = F.when(id_remainder(F.col("doc_id"), 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select(
+        F.col("source").alias("part"),
+        F.col("doc_id").alias("key"),
+        leaf(F.col("text")).alias("leaf"),
+        leaf(tampered).alias("found"),
+    )
+    proofs = dataset_proofs(leaves).withColumn("folded_root", fold_proof(F.col("found"), F.col("proof")))
+    return proofs.select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
