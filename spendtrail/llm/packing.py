@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +32,52 @@ OPEN_SEQUENCES = 2048
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_bpe_encoder(vocabulary: dict[str, int], special: dict[str, int]) -> Callable[[str], np.ndarray]:
-    """An encoder for a byte-level BPE vocabulary whose ids follow the merge order.
+class ByteBpe:
+    """A byte-level BPE tokenizer whose ids follow the merge order, from the text of its JSON file.
 
-    ``vocabulary`` maps tokens to ids, with bytes written as printable characters, as in
-    the ``model.vocab`` of a tokenizer's JSON file. ``special`` maps its added tokens to ids;
-    each is one token wherever a text quotes it.
+    With ``special_tokens``, each of the file's added tokens is one token wherever a text quotes it;
+    otherwise it is plain text. ``lengths`` holds every token's bytes by id.
     """
-    import tiktoken
 
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
-    other = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
-    ranks = {
-        bytes(byte_of[c] for c in token): i
-        for token, i in vocabulary.items()
-        if token not in special and all(c in byte_of for c in token)
-    }
-    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return partial(encoding.encode_to_numpy, allowed_special="all")
+    def __init__(self, tokenizer_json: str, special_tokens: bool = True):
+        import tiktoken
+
+        tokenizer = json.loads(tokenizer_json)
+        added = {token["content"]: token["id"] for token in tokenizer.get("added_tokens") or ()}
+        vocabulary = tokenizer["model"]["vocab"]
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
+        other = [b for b in range(256) if b not in plain]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
+        ranks = {
+            bytes(byte_of[c] for c in token): i
+            for token, i in vocabulary.items()
+            if token not in added and all(c in byte_of for c in token)
+        }
+        self.lengths = np.zeros(max([*vocabulary.values(), *added.values()]) + 1, np.int64)
+        for token, i in ranks.items():
+            self.lengths[i] = len(token)
+        for token, i in added.items():
+            self.lengths[i] = len(token.encode())
+        self._json, self._special = tokenizer_json, special_tokens
+        self._encoding = tiktoken.Encoding(
+            "vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added if special_tokens else {}
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's token ids."""
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # About a million white-space characters in a row are too many for its split pattern.
+            return np.array(self._slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _slow(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self._json)
+        tokenizer.encode_special_tokens = not self._special
+        return tokenizer
 
 
 class OpenSequences:
@@ -109,12 +136,10 @@ def pack_documents(
     ``vocabulary_file`` is a byte-level BPE tokenizer's JSON file, read on the Spark driver.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
-        tokenizer = json.load(file)
-    special = {token["content"]: token["id"] for token in tokenizer.get("added_tokens") or ()}
-    vocabulary = docs.sparkSession.sparkContext.broadcast((tokenizer["model"]["vocab"], special))
+        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe_encoder(*vocabulary.value)
+        encode = ByteBpe(tokenizer.value).encode
         sequences = OpenSequences(TaskContext.get().partitionId() << 36, capacity, open_sequences)
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):

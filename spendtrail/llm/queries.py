@@ -22,6 +22,7 @@ from spendtrail.llm.near_dedup import near_duplicate_components
 from spendtrail.llm.packing import pack_documents
 from spendtrail.llm.quality import apply_quality_rules
 from spendtrail.llm.splits import id_remainder
+from spendtrail.llm.token_alignment import align_tokens, weigh_links
 from spendtrail.session import fresh_dir
 from spendtrail.tables import load
 
@@ -57,6 +58,11 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_piece_model() -> str:
+    """The sentence-piece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = extract_main_text(load(spark, data_dir, "pages").select("page_id", "url", "html"))
@@ -161,3 +167,14 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, vocabulary_file: str | None = None, piece_model_file: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers match, and how usual its matches are in the corpus."""
+    aligned = align_tokens(
+        load(spark, data_dir, "documents"), vocabulary_file or default_vocabulary(), piece_model_file or default_piece_model()
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
