@@ -13,11 +13,9 @@ to a new tokenizer.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,33 +24,44 @@ from spendtrail.llm.packing import ByteBpe
 from spendtrail.llm.staging import staged
 
 # A link with at least this share of all links is frequent; there can be no more than its inverse.
-FREQUENT_SHARE = 1 / (1 << 20)
+FREQUENT_SHARE = 1 / (1 << 18)
 
+BATCH_TEXTS = 250
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Where two ascending lists of token ends agree, as (tokens of ``a``, tokens of ``b``) before each cut.
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two ascending arrays of token ends agree, as the tokens of ``a`` and of ``b`` before each cut.
 
-    Both lists end at the same byte, which is the last cut.
+    All intervals of one depth are searched at once, each from its middle outwards.
     """
-    cuts = [(len(a), len(b))] if a else []
-    intervals = [(0, len(a) - 1, 0, len(b) - 1)]  # inner ends still to search
-    while intervals:
-        a_from, a_to, b_from, b_to = intervals.pop()
-        if a_from >= a_to or b_from >= b_to:
-            continue
-        middle = (a_from + a_to) // 2
-        for step in range(a_to - a_from + 1):
-            i = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if not a_from <= i < a_to:
-                continue
-            j = bisect_left(b, a[i], b_from, b_to)
-            if j < b_to and b[j] == a[i]:
-                cuts.append((i + 1, j + 1))
-                intervals += [(a_from, i, b_from, j), (i + 1, a_to, j + 1, b_to)]
-                break
-    return sorted(cuts)
+    cuts = [np.zeros(0, np.int64)]
+    low, high = np.array([0]), np.array([len(a)])  # the ends of ``a`` still to search, by interval
+    while len(low):
+        middle, cut = (low + high) // 2, np.full(len(low), -1)
+        open_, step = np.flatnonzero(low < high), 0
+        while len(open_):
+            i = middle[open_] + (-(step // 2) if step % 2 == 0 else step // 2 + 1)
+            inside = (i >= low[open_]) & (i < high[open_])
+            end = a[np.where(inside, i, 0)]
+            shared = inside & (b[np.minimum(np.searchsorted(b, end), len(b) - 1)] == end)
+            cut[open_[shared]] = i[shared]
+            step += 1
+            open_ = open_[~shared & (step <= (high - low)[open_] + 1)]
+        found = cut >= 0
+        cuts.append(cut[found])
+        low, high = np.append(low[found], cut[found] + 1), np.append(cut[found], high[found])
+    i = np.sort(np.concatenate(cuts))
+    return i + 1, np.searchsorted(b, a[i]) + 1
+
+
+def group_order(a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each token when every group's first tokens come before its second ones."""
+    a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+    return (
+        np.arange(a_sizes.sum()) + np.repeat(b_cuts - b_sizes, a_sizes),
+        np.arange(b_sizes.sum()) + np.repeat(a_cuts, b_sizes),
+    )
 
 
 def _piece_bytes(piece: str) -> bytes:
@@ -86,41 +95,20 @@ def align_tokens(docs: DataFrame, byte_tokenizer_file: str, piece_model_file: st
         pieces = SentencePieceProcessor(model_proto=files.value[1])
         piece_bytes = [_piece_bytes(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())]
         piece_lengths = np.array([len(x) for x in piece_bytes])
-        nothing = (0, 0, 0, "", [])
+        # Every id as text with what follows it: another id of its side, the other side, the next group.
+        written = [f"{i}{mark}" for i in range(max(len(byte_tokens.lengths), len(piece_bytes))) for mark in ",|;"]
 
-        def row(text: str | None):
-            spaced = f" {text or ''}"
+        def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
             b = pieces.encode(text or "", num_threads=1)
-            if not text or b"".join([piece_bytes[i] for i in b]) != spaced.encode():
-                return nothing
-            a = byte_tokens.encode(spaced)
-            b = np.array(b, np.int64)
-            a_ends, b_ends = byte_tokens.lengths[a].cumsum(), piece_lengths[b].cumsum()
-            cuts = shared_cuts(a_ends.tolist(), b_ends.tolist())
-            a_text, b_text = [str(i) for i in a.tolist()], [str(i) for i in b.tolist()]
-            groups = ";".join(
-                f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}" for (i, j), (k, m) in zip([(0, 0), *cuts], cuts)
-            )
-            # Between two neighbouring ends of either tokenizer, exactly one pair overlaps.
-            ends = np.union1d(a_ends, b_ends)
-            links = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
-            return len(a), len(b), len(cuts), groups, links
+            if not text or b"".join([piece_bytes[i] for i in b]) != f" {text}".encode():
+                return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return byte_tokens.encode(f" {text}").astype(np.int64), np.array(b, np.int64)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                n_a, n_b, n_groups, groups, links = zip(*[row(text) for text in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(n_a, pa.int64()),
-                        pa.array(n_b, pa.int64()),
-                        pa.array(n_groups, pa.int64()),
-                        pa.array(groups, pa.string()),
-                        pa.array(links, pa.list_(pa.int64())),
-                    ],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"],
-                )
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                a_texts, b_texts = zip(*[tokens(text) for text in part.column(1).to_pylist()])
+                yield _aligned(part.column(0), a_texts, b_texts, byte_tokens.lengths, piece_lengths, written)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
@@ -128,12 +116,45 @@ def align_tokens(docs: DataFrame, byte_tokenizer_file: str, piece_model_file: st
     )
 
 
+def _aligned(doc_id, a_texts, b_texts, a_lengths, b_lengths, written) -> pa.RecordBatch:
+    """Align a batch of texts as one: both tokenizers end a token where a text ends."""
+    a, b = np.concatenate(a_texts), np.concatenate(b_texts)
+    n_a, n_b = np.array([len(x) for x in a_texts]), np.array([len(x) for x in b_texts])
+    a_ends, b_ends = a_lengths[a].cumsum(), b_lengths[b].cumsum()
+    a_cuts, b_cuts = shared_cuts(a_ends, b_ends)
+
+    mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    mark_a[a_cuts - 1], mark_b[b_cuts - 1] = 1, 2
+    a_place, b_place = group_order(a_cuts, b_cuts)
+    codes = np.zeros(len(a) + len(b), np.int64)
+    codes[a_place], codes[b_place] = a * 3 + mark_a, b * 3 + mark_b
+    last = np.append(0, np.cumsum(n_a + n_b)).tolist()
+    groups = ["".join([written[c] for c in codes[i:j].tolist()])[:-1] for i, j in zip(last, last[1:])]
+
+    # Between two neighbouring ends of either tokenizer, exactly one pair overlaps.
+    ends = np.sort(np.append(a_ends, b_ends), kind="stable")
+    ends = ends[np.diff(ends, prepend=0) > 0]
+    links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+    text_ends = np.append(0, a_ends)[np.append(0, n_a.cumsum())]
+    return pa.RecordBatch.from_arrays(
+        [
+            doc_id,
+            pa.array(n_a),
+            pa.array(n_b),
+            pa.array(np.diff(np.searchsorted(a_cuts, np.append(0, n_a.cumsum()), side="right"))),
+            pa.array(groups, pa.string()),
+            pa.ListArray.from_arrays(np.searchsorted(ends, text_ends, side="right").astype(np.int32), links),
+        ],
+        names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"],
+    )
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """``link, n, best``: how often each link of ``aligned`` occurs, and whether no other link of its second token does so more often."""
+    """``link, n, best``: how often each link of ``aligned`` occurs; ``best`` is 1 if no link of its second token does more often."""
     counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
     # As many rows a token at most as the first vocabulary has tokens.
     token = Window.partitionBy(F.col("link").bitwiseAND((1 << 32) - 1))
-    return counts.select("link", "n", (F.col("n") == F.max("n").over(token)).alias("best"))
+    return counts.select("link", "n", (F.col("n") == F.max("n").over(token)).cast("bigint").alias("best"))
 
 
 def weigh_links(aligned: DataFrame) -> DataFrame:
@@ -142,38 +163,20 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     ``n_best`` counts the row's links that are the most frequent ones of their second token in all
     of ``aligned``, ties included; ``count_sum`` adds up how often each of its links occurs there.
 
-    The frequent links go to every task: at most 2^20 of them, however large the corpus. The others
-    are joined by link, and none of those is frequent enough to burden one task.
+    Counts of frequent links are broadcast: there are 2^18 at most, however large the corpus. The
+    other links are joined by shuffle, and none of those is frequent enough to burden one task.
     """
     aligned = staged(aligned.withColumn("_row", F.monotonically_increasing_id()), "alignments")
     counts = staged(link_counts(aligned), "link-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= total * FREQUENT_SHARE).toPandas().sort_values("link")
-    known = aligned.sparkSession.sparkContext.broadcast(
-        (np.append(frequent["link"].to_numpy("int64"), np.iinfo(np.int64).max), *(np.append(frequent[c].to_numpy("int64"), 0) for c in ("n", "best")))
-    )
-
-    @F.pandas_udf("n_best bigint, count_sum bigint, rare array<bigint>")
-    def weigh(links: pd.Series) -> pd.DataFrame:
-        link, n, best = known.value
-        found = []
-        for row in links:
-            at = np.searchsorted(link, row)
-            rare = link[at] != row
-            at[rare] = len(link) - 1
-            found.append((best[at].sum(), n[at].sum(), row[rare]))
-        return pd.DataFrame(found, columns=["n_best", "count_sum", "rare"])
-
-    rows = aligned.withColumn("n_links", F.size("links").cast("bigint")).withColumn("_w", weigh("links")).drop("links")
-    rows = staged(rows.select("*", "_w.*").drop("_w"), "frequent-links")
-    rare = (
-        rows.select("_row", F.explode("rare").alias("link"))
-        .join(counts, "link")
-        .groupBy("_row")
-        .agg(F.sum(F.col("best").cast("bigint")).alias("_best"), F.sum("n").alias("_sum"))
-    )
-    return rows.join(rare, "_row", "left").select(
+    frequent = F.broadcast(counts.where(F.col("n") >= total * FREQUENT_SHARE))
+    links = aligned.select("_row", F.explode("links").alias("link"))
+    sums = [F.sum("best").alias("n_best"), F.sum("n").alias("count_sum")]
+    often = links.join(frequent, "link").groupBy("_row").agg(*sums)
+    rarely = links.join(frequent.select("link"), "link", "left_anti").join(counts.hint("merge"), "link").groupBy("_row").agg(*sums)
+    weights = often.unionByName(rarely).groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("n_best", "count_sum")])
+    return aligned.join(weights, "_row", "left").select(
         *[c for c in aligned.columns if c not in ("_row", "links")],
-        "n_links",
-        *[(F.col(c) + F.coalesce(more, F.lit(0))).alias(c) for c, more in (("n_best", "_best"), ("count_sum", "_sum"))],
+        F.size("links").cast("bigint").alias("n_links"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_best", "count_sum")],
     )
