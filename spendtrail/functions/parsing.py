@@ -24,6 +24,8 @@ DATE_PATTERN = r"^[0-9]{8}$"
 
 AMOUNT_TYPE = "decimal(18,2)"
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def fields(line: Column | str) -> Column:
     """Split on every comma, keeping empty fields (limit -1)."""
@@ -73,6 +75,16 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def landed_user(line: Column) -> Column:
+    """The user of a line whose exporter may put any white space around numbers; null if it is no integer."""
+    return integer_or_null(F.trim(field(fields(line), USER_FIELD), F.lit(WHITE_SPACE)))
+
+
+def landed_amount(line: Column) -> Column:
+    """As :func:`landed_user`, the amount; null if it is no decimal number of at most two decimals."""
+    return cents_or_null(F.trim(field(fields(line), AMOUNT_FIELD), F.lit(WHITE_SPACE)), "decimal(38,2)")
+
+
 def is_header(line: Column, prefix: str = HEADER_PREFIX) -> Column:
     """True when the raw text starts with the prefix (no trimming, case-sensitive)."""
     return line.startswith(prefix)

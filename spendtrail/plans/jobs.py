@@ -33,7 +33,7 @@ from spendtrail.sinks.text import print_rows
 from spendtrail.sources.lines import numbered_purchase_lines
 from spendtrail.sources.profiles import PROFILE_COLUMNS
 from spendtrail.sources.purchases import order_failure_reason, with_fields
-from spendtrail.streaming import ingest
+from spendtrail.streaming import carried, ingest
 
 VALID = "valid"
 QUARANTINE = "quarantine"
@@ -236,6 +236,29 @@ def quarantined_purchase_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return landed.where(F.col("status") == QUARANTINE).select("seq", "source_file", "line_no", "line", "reason")
 
 
+def landing_spend_job(
+    spark: SparkSession, text_dir: str, out_dir: str, files_per_batch: int | None = None, settings: ScanSettings | None = None
+) -> JobResult:
+    """Text files that land one by one, to each user's running spend after every purchase.
+
+    Takes the files that are new below ``text_dir`` and stops. Line numbers and totals continue
+    from the last run with the same ``out_dir``, and a run that was stopped anywhere is made up for
+    by the next, without losing or repeating a line. ``out_dir`` holds the numbered lines (see
+    :func:`quarantined_landing_lines`), the running rows, the users' totals and the checkpoint.
+    """
+    metric, checkpoint = carried.spend(), f"{out_dir}/checkpoint"
+    ingest.start_text_ingest(
+        spark, text_dir, out_dir, checkpoint, ingest.landed_orders(), metric, files_per_batch, settings
+    )
+    return JobResult(out_dir, carried.results(spark, out_dir, metric))
+
+
+def quarantined_landing_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that :func:`landing_spend_job` could not count, each with its reason."""
+    landed = ingest.committed_lines(spark, out_dir, ingest.landed_orders())
+    return landed.where(F.col("status") == QUARANTINE).select("seq", "source_file", "line_no", "line", "reason")
+
+
 def profile_ingest(lines: DataFrame, out_dir: str) -> JobResult:
     """Raw profile lines to the typed eight-column table; other lines go to ``rejects``.
 

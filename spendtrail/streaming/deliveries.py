@@ -1,11 +1,12 @@
-"""Structured Streaming forms of the per-user running metrics over deliveries.
+"""Streams of deliveries: folds with state per key, and running a stream over what has landed.
 
 Each builder takes a streaming (or batch) DataFrame of deliveries with the
 ``purchase_events`` columns and returns the running rows, one per input row,
 appended and never revised. Keys are shuffled by ``user_id`` into the
 stateful folds of :mod:`spendtrail.streaming.processors`; state and
 progress live in the query's checkpoint, so a stopped query restarts without
-recounting or losing rows.
+recounting or losing rows. Metrics that need no fold of their own are in
+:mod:`spendtrail.streaming.carried`.
 
 Within a micro-batch rows are folded in ``seq`` order; across micro-batches,
 arrival order wins, so the results equal the batch operators when batches
@@ -14,16 +15,16 @@ arrive in ``seq`` order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from spendtrail.operators.running import DEFAULT_THRESHOLD, DEFAULT_TTL, MONEY
+from spendtrail.operators.running import DEFAULT_TTL, MONEY
 from spendtrail.streaming import processors as P
 
 NO_TIMEOUT = "NoTimeout"
@@ -42,38 +43,6 @@ def _amount(cents: str) -> F.Column:
     return (F.col(cents).cast("decimal(38,0)") / F.lit(100)).cast("decimal(18,2)")
 
 
-def _threshold_cents(threshold: Decimal) -> int:
-    return int(Decimal(threshold) * 100)
-
-
-def stream_running_products(deliveries: DataFrame) -> DataFrame:
-    rows = deliveries.select("user_id", "seq", F.col("products").cast("bigint").alias("items"))
-    return rows.groupBy("user_id").applyInPandasWithState(
-        P.running_items, "user_id long, seq long, total_products long", "total long", "append", NO_TIMEOUT
-    )
-
-
-def stream_running_max_min(deliveries: DataFrame) -> DataFrame:
-    rows = deliveries.select("user_id", "seq", _cents())
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        P.running_extremes,
-        "user_id long, seq long, max_cents long, min_cents long",
-        "max_cents long, min_cents long",
-        "append",
-        NO_TIMEOUT,
-    )
-    return out.select("user_id", "seq", _amount("max_cents").alias("max_amount"), _amount("min_cents").alias("min_amount"))
-
-
-def stream_cumulative_spend(deliveries: DataFrame) -> DataFrame:
-    """Running deduplicated spend, seen ids kept one entry per id."""
-    rows = deliveries.select("user_id", "seq", "order_id", _cents())
-    out = rows.groupBy("user_id").transformWithStateInPandas(
-        P.DedupSpend(), "user_id long, seq long, total_cents long", "Append", "None"
-    )
-    return out.select("user_id", "seq", _money("total_cents").alias("total_spend"))
-
-
 def stream_cumulative_spend_words(deliveries: DataFrame) -> DataFrame:
     """Running deduplicated spend, seen ids kept as 64-id words, with state size after each row."""
     rows = deliveries.select("user_id", "seq", "order_id", _cents())
@@ -97,34 +66,6 @@ def word_state_size(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_spend_exceeded(deliveries: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
-    rows = deliveries.select("user_id", "seq", _cents())
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        P.spend_change(_threshold_cents(threshold)),
-        "user_id long, seq long, cents long",
-        "previous_cents long",
-        "append",
-        NO_TIMEOUT,
-    )
-    return out.select("user_id", "seq", _amount("cents").alias("amount"))
-
-
-def stream_purchase_report(deliveries: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
-    """Both report branches from one read, tagged: branch, user_id, seq, value (text)."""
-    rows = deliveries.select("user_id", "seq", _cents(), F.col("products").cast("bigint").alias("items"))
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        P.two_branch_report(_threshold_cents(threshold)),
-        "branch string, user_id long, seq long, cents long, items long",
-        "previous_cents long, items long",
-        "append",
-        NO_TIMEOUT,
-    )
-    value = F.when(F.col("branch") == "amount", _amount("cents").cast("string")).otherwise(
-        F.col("items").cast("string")
-    )
-    return out.select("branch", "user_id", "seq", value.alias("value"))
-
-
 def stream_cumulative_spend_ttl(
     deliveries: DataFrame, ttl: timedelta = DEFAULT_TTL, idle: timedelta | None = timedelta(days=30)
 ) -> DataFrame:
@@ -222,7 +163,20 @@ def run_available(
     with the same folders continues where the last run stopped. There is no time
     limit unless ``timeout_s`` sets one; a run stopped by it raises and can be resumed.
     """
-    spark = rows.sparkSession
+    writer = rows.writeStream.format("parquet").option("path", run.sink_dir)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    _run_to_end(rows.sparkSession, writer, run.checkpoint_dir, timeout_s)
+
+
+def run_batches(
+    rows: DataFrame, fold: Callable[[DataFrame, int], None], checkpoint_dir: str, timeout_s: float | None = None
+) -> None:
+    """As :func:`run_available`, handing each micro-batch and its number to ``fold``."""
+    _run_to_end(rows.sparkSession, rows.writeStream.foreachBatch(fold), checkpoint_dir, timeout_s)
+
+
+def _run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, timeout_s: float | None) -> None:
     # The processors need RocksDB state; a bounded run must not keep firing empty
     # batches for processing-time timers. Both settings are restored afterwards.
     settings = {
@@ -233,16 +187,7 @@ def run_available(
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
-        writer = (
-            rows.writeStream.format("parquet")
-            .option("path", run.sink_dir)
-            .option("checkpointLocation", run.checkpoint_dir)
-            .outputMode("append")
-            .trigger(availableNow=True)
-        )
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        query: StreamingQuery = writer.start()
+        query = writer.option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start()
         try:
             if timeout_s is None:
                 query.awaitTermination()

@@ -5,28 +5,27 @@ Files of raw lines (``source_file``, ``line_no``, ``line``) land in a folder in
 drops header lines, numbers the rest from where the previous batch stopped,
 parses them and appends typed rows and quarantined lines to a staging table.
 
-Exactly-once without deleting anything: a micro-batch writes into a fresh
-``attempt`` folder and then records (batch, attempt, start, end) in a small
-progress table. Readers take only recorded attempts. A batch that is replayed
-after a restart finds its progress row and does nothing; an attempt that died
-before recording its progress is simply never read.
+A micro-batch's lines count once it is recorded, and only once, however often it is
+replayed (see :mod:`spendtrail.streaming.commits`).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.parsing import utc_midnight
+from spendtrail.functions.parsing import WHITE_SPACE, landed_amount, landed_user, utc_midnight
+from spendtrail.operators.scan import ScanSettings
 from spendtrail.sources.lines import drop_header_lines, number_lines, number_within_files, raw_text
 from spendtrail.sources.purchases import USER_ORDERS_SQL, failure_reason, order_failure_reason, with_fields
+from spendtrail.streaming.carried import Metric, advance
+from spendtrail.streaming.commits import Attempt, committed
+from spendtrail.streaming.deliveries import run_batches
 
 LINES = "lines"
-PROGRESS = "progress"
 
 
 @dataclass(frozen=True)
@@ -38,11 +37,10 @@ class LineKind:
 
     @property
     def schema(self) -> str:
-        """Staged lines, with the batch and attempt taken from their folders."""
+        """The columns of staged lines."""
         typed = ", ".join(f"{name} {kind}" for name, (_, kind) in self.columns.items())
         return (
-            f"seq long, source_file string, line_no long, line string, {typed}, reason string, "
-            "status string, batch long, attempt string"
+            f"seq long, source_file string, line_no long, line string, {typed}, reason string, status string"
         )
 
 
@@ -52,6 +50,19 @@ def order_lines() -> LineKind:
     return LineKind(columns, order_failure_reason)
 
 
+def landed_orders() -> LineKind:
+    """User and amount of lines from any exporter: white space around both, two decimals at most."""
+    user, amount = landed_user(F.col("line")), landed_amount(F.col("line"))
+    columns = {"user_id": (user, "long"), "amount": (amount, "decimal(38,2)")}
+    reason = (
+        F.when(F.trim("line", F.lit(WHITE_SPACE)) == "", F.lit("blank"))
+        .when(F.col("_nfields") < 4, F.lit("too_few_fields"))
+        .when(user.isNull(), F.lit("bad_user"))
+        .when(amount.isNull(), F.lit("bad_amount"))
+    )
+    return LineKind(columns, lambda: reason)
+
+
 def purchase_lines() -> LineKind:
     """All purchase columns; amounts may have two decimals at most."""
     columns = {
@@ -64,66 +75,45 @@ def purchase_lines() -> LineKind:
     return LineKind(columns, lambda: failure_reason(strict_amount=True))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def progress(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = f"{out_dir}/{PROGRESS}"
-    if not _exists(spark, path):
-        return None
-    reader = spark.read.schema("batch long, attempt string, start_seq long, end_seq long")
-    return reader.option("recursiveFileLookup", "true").parquet(path)
-
+def ingest_batch(
+    batch: DataFrame,
+    batch_id: int,
+    out_dir: str,
+    kind: LineKind | None = None,
+    metric: Metric | None = None,
+    settings: ScanSettings | None = None,
+) -> None:
+    """Number, parse and append one micro-batch of raw lines (idempotent per batch id).
 
-def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, kind: LineKind | None = None) -> None:
-    """Number, parse and append one micro-batch of raw lines (idempotent per batch id)."""
-    spark = batch.sparkSession
+    With a ``metric``, its running rows over the valid lines are appended as well. Lines, running
+    rows and the users' values count together, or the micro-batch is run again.
+    """
+    attempt = Attempt.begin(batch.sparkSession, out_dir, batch_id)
+    if attempt is None:
+        return
     kind = kind or order_lines()
-    done = progress(spark, out_dir)
-    start = 0
-    if done is not None:
-        # One row per finished batch: a small table.
-        summary = done.agg(
-            F.max(F.when(F.col("batch") == batch_id, F.lit(1))).alias("replayed"),
-            F.max(F.when(F.col("batch") < batch_id, F.col("end_seq"))).alias("start"),
-        ).first()
-        if summary["replayed"]:
-            return
-        start = summary["start"] or 0
-    attempt = uuid.uuid4().hex
-    numbered = number_lines(drop_header_lines(batch)).withColumn("seq", F.col("seq") + F.lit(start))
+    numbered = number_lines(drop_header_lines(batch)).withColumn("seq", F.col("seq") + F.lit(attempt.start))
     parsed = with_fields(numbered).withColumn("reason", kind.reason())
-    staged = parsed.select(
-        "seq",
-        "source_file",
-        "line_no",
-        "line",
-        *[column.cast(type_).alias(name) for name, (column, type_) in kind.columns.items()],
-        "reason",
-        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
-    )
-    target = f"{out_dir}/{LINES}/batch={batch_id}/attempt=a{attempt}"
-    staged.write.mode("errorifexists").parquet(target)
-    written = spark.read.schema(kind.schema).parquet(target).count()
-    record = spark.createDataFrame(
-        [(int(batch_id), f"a{attempt}", int(start), int(start + written))],
-        "batch long, attempt string, start_seq long, end_seq long",
+    lines = attempt.write(
+        LINES,
+        parsed.select(
+            "seq",
+            "source_file",
+            "line_no",
+            "line",
+            *[column.cast(type_).alias(name) for name, (column, type_) in kind.columns.items()],
+            "reason",
+            F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
+        ),
     )
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{PROGRESS}/{batch_id}-{attempt}")
+    if metric:
+        advance(attempt, lines.where(F.col("status") == "valid"), metric, settings)
+    attempt.record(attempt.start + lines.count())
 
 
 def committed_lines(spark: SparkSession, out_dir: str, kind: LineKind | None = None) -> DataFrame:
     """All numbered lines of recorded attempts, with ``status`` valid or quarantine."""
-    done = progress(spark, out_dir)
-    lines = spark.read.schema((kind or order_lines()).schema).parquet(f"{out_dir}/{LINES}")
-    if done is None:
-        return lines.limit(0)
-    keys = done.select("batch", "attempt")
-    return lines.join(F.broadcast(keys) if keys.count() <= 100_000 else keys, ["batch", "attempt"], "left_semi")
+    return committed(spark, out_dir, LINES, (kind or order_lines()).schema)
 
 
 def start_line_ingest(
@@ -137,22 +127,7 @@ def start_line_ingest(
 
     There is no time limit unless ``timeout_s`` sets one.
     """
-    query = (
-        lines_stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, out_dir, kind))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        if timeout_s is None:
-            query.awaitTermination()
-        elif not query.awaitTermination(timeout_s):
-            raise TimeoutError(f"ingest did not finish within {timeout_s} s")
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
-    finally:
-        if query.isActive:
-            query.stop()
+    run_batches(lines_stream, lambda df, batch_id: ingest_batch(df, batch_id, out_dir, kind), checkpoint_dir, timeout_s)
 
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 2) -> DataFrame:
@@ -163,22 +138,30 @@ def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | No
     return reader.parquet(landing_dir)
 
 
-def start_text_ingest(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str) -> None:
+def start_text_ingest(
+    spark: SparkSession,
+    root: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    kind: LineKind | None = None,
+    metric: Metric | None = None,
+    files_per_batch: int | None = None,
+    settings: ScanSettings | None = None,
+) -> None:
     """Ingest the text files that have landed under ``root``, then stop; rerunning takes the new ones.
 
-    Every file is read whole in the micro-batch that first sees it, so its lines get their
-    numbers within the file there (see :func:`spendtrail.sources.lines.read_text_lines`).
+    Files are taken oldest first, ``files_per_batch`` (or all) in a micro-batch. Every file is read
+    whole in the micro-batch that first sees it, so its lines get their numbers within the file
+    there (see :func:`spendtrail.sources.lines.read_text_lines`).
     """
-    raw = raw_text(spark.readStream.option("recursiveFileLookup", "true"), root)
-    query = (
-        raw.writeStream.foreachBatch(
-            lambda df, batch_id: ingest_batch(number_within_files(df, root), batch_id, out_dir)
-        )
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(number_within_files(batch, root), batch_id, out_dir, kind, metric, settings)
+
+    run_batches(raw_text(reader, root), fold, checkpoint_dir)
 
 
 STREAM_PURCHASE_LINES_INGEST_SQL = "SELECT seq, user_id, amount FROM (" + USER_ORDERS_SQL + ")"

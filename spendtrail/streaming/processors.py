@@ -1,11 +1,8 @@
-"""Stateful folds for the per-user running metrics over a delivery stream.
+"""Stateful folds over a delivery stream, for metrics that need state of their own kind.
 
 Each fold receives, per micro-batch and key, the key's new rows in Arrow
 batches, sorts them by ``seq`` and folds them into durable state kept in the
-state store. Metrics with a fixed-size state per user (item count, extremes,
-previous amount) are grouped-state functions for ``applyInPandasWithState``,
-whose state travels with the Arrow batches; seen-id sets use
-``transformWithStateInPandas`` map state, which reads and writes single entries. Money arrives and leaves as integer cents, so folding stays exact;
+state store. Money arrives and leaves as integer cents, so folding stays exact;
 the stream builders in :mod:`spendtrail.streaming.deliveries` convert to and
 from decimals on the JVM side.
 
@@ -38,63 +35,8 @@ def _signed64(bits: int) -> int:
     return bits - (1 << 64) if bits >= (1 << 63) else bits
 
 
-def running_items(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Running item count per user (null items count as 0); state: (total,)."""
-    pdf = _rows(rows)
-    if pdf.empty:
-        return
-    base = state.get[0] if state.exists else 0
-    totals = base + pdf["items"].fillna(0).astype("int64").cumsum()
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "total_products": totals})
-
-
-def running_extremes(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Largest and smallest amount so far per user; the first row sets both. State: (max, min) cents."""
-    pdf = _rows(rows)
-    if pdf.empty:
-        return
-    cents = pdf["cents"].to_numpy(dtype="int64")
-    highs = np.maximum.accumulate(cents)
-    lows = np.minimum.accumulate(cents)
-    if state.exists:
-        hi, lo = state.get
-        highs = np.maximum(highs, hi)
-        lows = np.minimum(lows, lo)
-    state.update((int(highs[-1]), int(lows[-1])))
-    yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "max_cents": highs, "min_cents": lows})
-
-
-class DedupSpend(StatefulProcessor):
-    """Running spend counting each order id once per user; seen ids in map state (id -> first seq)."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", "cents long")
-        self.seen = handle.getMapState("seen", "order_id long", "first_seq long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows)
-        if pdf.empty:
-            return
-        ids = pdf["order_id"].to_numpy(dtype="int64")
-        has_state = self.total.exists()
-        # A user without state has seen nothing yet: no lookups needed.
-        known = {int(i) for i in np.unique(ids) if self.seen.containsKey((int(i),))} if has_state else set()
-        first_in_batch = ~pd.Series(ids).duplicated().to_numpy()
-        accepted = first_in_batch & np.array([int(i) not in known for i in ids], dtype=bool)
-        base = self.total.get()[0] if has_state else 0
-        totals = base + np.cumsum(np.where(accepted, pdf["cents"].to_numpy(dtype="int64"), 0))
-        for oid, seq in zip(ids[accepted], pdf["seq"].to_numpy()[accepted]):
-            self.seen.updateValue((int(oid),), (int(seq),))
-        self.total.update((int(totals[-1]),))
-        yield pd.DataFrame({"user_id": pdf["user_id"], "seq": pdf["seq"], "total_cents": totals})
-
-    def close(self) -> None:
-        pass
-
-
 class WordDedupSpend(StatefulProcessor):
-    """As :class:`DedupSpend`, with seen ids as 64-id words (word -> bits) and a size counter.
+    """Running spend counting each order id once; seen ids are 64-id words (word -> bits) with a size counter.
 
     Membership is exact for every 64-bit id. Each output row also reports the
     user's remembered ids and non-empty words after it.
@@ -146,53 +88,6 @@ class WordDedupSpend(StatefulProcessor):
         pass
 
 
-def _moved(cents: np.ndarray, previous: int | None, threshold: int) -> np.ndarray:
-    """Rows whose amount differs from the row before (or ``previous``) by more than ``threshold``."""
-    prev = np.empty(len(cents), dtype="int64")
-    prev[1:] = cents[:-1]
-    prev[0] = previous if previous is not None else 0
-    moved = np.abs(cents - prev) > threshold
-    if previous is None:
-        moved[0] = False
-    return moved
-
-
-def spend_change(threshold_cents: int):
-    """Rows whose amount moved more than a threshold from the user's previous row; state: (previous,)."""
-
-    def fold(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows)
-        if pdf.empty:
-            return
-        cents = pdf["cents"].to_numpy(dtype="int64")
-        moved = _moved(cents, state.get[0] if state.exists else None, threshold_cents)
-        state.update((int(cents[-1]),))
-        out = pdf.loc[moved, ["user_id", "seq", "cents"]]
-        if len(out):
-            yield out.reset_index(drop=True)
-
-    return fold
-
-
-def two_branch_report(threshold_cents: int):
-    """Both report branches in one pass; state: (previous cents, items so far)."""
-
-    def fold(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows)
-        if pdf.empty:
-            return
-        cents = pdf["cents"].to_numpy(dtype="int64")
-        previous, items0 = state.get if state.exists else (None, 0)
-        moved = _moved(cents, previous, threshold_cents)
-        items = items0 + pdf["items"].fillna(0).astype("int64").cumsum().to_numpy()
-        state.update((int(cents[-1]), int(items[-1])))
-        amount = pdf.loc[moved, ["user_id", "seq"]].assign(branch="amount", cents=cents[moved], items=None)
-        count = pdf[["user_id", "seq"]].assign(branch="products", cents=None, items=items)
-        yield pd.concat([amount, count], ignore_index=True)[["branch", "user_id", "seq", "cents", "items"]]
-
-    return fold
-
-
 class ExpiringDedupSpend(StatefulProcessor):
     """Deduplicated running spend whose state lapses ``ttl`` after the last accepted order.
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from spendtrail.operators import running as R
 from spendtrail.operators import reports as RP
+from spendtrail.operators.scan import ScanSettings
+from spendtrail.plans import jobs
+from spendtrail.streaming import carried as C
 from spendtrail.streaming import deliveries as D
 from spendtrail.streaming import ingest as I
+from spendtrail.streaming.commits import Attempt
 from spendtrail.sources import lines as SL
 from spendtrail.sources import purchases as SP
 from tests.compare import assert_same, rows_of
@@ -81,17 +85,12 @@ def run_twice(spark, events, build, root: str, partition_by=None):
 
 
 CASES = [
-    ("running_products", D.stream_running_products, lambda ev: R.running_products(ev), None),
-    ("running_max_min", D.stream_running_max_min, lambda ev: R.running_max_min(ev), None),
-    ("cumulative_spend", D.stream_cumulative_spend, lambda ev: R.cumulative_spend(ev), None),
     (
         "cumulative_spend_words",
         lambda s: D.stream_cumulative_spend_words(s).select("user_id", "seq", "total_spend"),
         lambda ev: R.cumulative_spend(ev),
         None,
     ),
-    ("spend_exceeded", D.stream_spend_exceeded, lambda ev: R.spend_exceeded(ev), None),
-    ("purchase_report", D.stream_purchase_report, lambda ev: RP.purchase_report(ev), ["branch"]),
     (
         "cumulative_spend_ttl",
         lambda s: D.stream_cumulative_spend_ttl(s).select("user_id", "seq", "total_spend", "reset"),
@@ -108,6 +107,94 @@ def test_stream_equals_batch(spark, deliveries, scratch_dir, name, stream, batch
     assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
 
 
+METRICS = {
+    "item count": (C.item_count, R.running_products),
+    "extremes": (C.extremes, R.running_max_min),
+    "spend changes": (C.spend_changes, R.spend_exceeded),
+    "report": (C.purchase_report, RP.purchase_report),
+    "spend once per order": (C.spend_once_per_order, R.cumulative_spend),
+}
+SPLIT_USERS = ScanSettings(hot_key_rows=20, segment_rows=10)
+
+
+@pytest.mark.parametrize("name", METRICS)
+def test_metric_over_micro_batches_equals_batch(spark, deliveries, scratch_dir, monkeypatch, name):
+    # Values of all users are merged in every second micro-batch, and the hot user's rows are split.
+    monkeypatch.setattr(C, "MERGE_EVERY", 2)
+    metric, batch = METRICS[name]
+    landing = os.path.join(scratch_dir, "landing")
+    for start in range(0, 600, 120):
+        deliveries.where(F.col("seq").between(start + 1, start + 120)).write.mode("append").parquet(landing)
+        stream = D.delivery_stream(spark, landing, deliveries.schema, None)
+        got = C.run_metric(stream, os.path.join(scratch_dir, "out"), metric(), SPLIT_USERS)
+    expected = batch(deliveries)
+    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+def test_one_users_micro_batch_spans_several_tasks(spark, scratch_dir):
+    rows = [(n, 1, n, None, None, 1, Decimal(1), "web") for n in range(1, 2001)]
+    attempt = Attempt.begin(spark, scratch_dir, 0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        batch = attempt.write("deliveries", spark.createDataFrame(rows, SCHEMA))
+        C.advance(attempt, batch, C.item_count(), ScanSettings(hot_key_rows=100, segment_rows=100))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    attempt.record()
+    out = C.results(spark, scratch_dir, C.item_count())
+    by_file = spark.read.parquet(f"{scratch_dir}/{C.RUNNING}").groupBy(F.input_file_name()).count().collect()
+    assert len(by_file) > 3 and max(r["count"] for r in by_file) < 1200
+    assert out.where("total_products = seq").count() == 2000
+
+
+def land_text(root: str, name: str, text: str, age: int) -> None:
+    path = os.path.join(root, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", newline="") as file:
+        file.write(text)
+    os.utime(path, (time.time() - age,) * 2)
+
+
+@pytest.mark.parametrize("stopped_at", range(4))
+def test_landing_spend_goes_on_after_a_stop_between_any_two_writes(spark, scratch_dir, monkeypatch, stopped_at):
+    # Made-up purchase files: headers anywhere, carriage returns, bad lines, odd paths.
+    root, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    land_text(root, "a 1/x%201.csv", "user,order_datetime,order_products,order_amount\n007,20240101,1,2.50\nbad\n7,20240101,1,1\n", 50)
+    jobs.landing_spend_job(spark, root, out)
+    land_text(root, "a 1/x%202.csv", "7,x,,3.25\r\nuser9,1,1,1\r\n\r\n 8 ,20240102,1, -1.5 ,new\r\n8,20240102,1,1.555\r\n", 40)
+    land_text(root, "a 1/y+3.csv", "8,20240103,1,4.00\n7,20240103,1,0.25", 30)
+
+    writes, write, record = [], Attempt.write, Attempt.record
+
+    def count_down(*_):
+        writes.append(1)
+        if len(writes) == stopped_at + 1:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(Attempt, "write", lambda self, *a: (count_down(), write(self, *a))[1])
+    monkeypatch.setattr(Attempt, "record", lambda self, *a: (count_down(), record(self, *a))[1])
+    with pytest.raises(Exception):
+        jobs.landing_spend_job(spark, root, out, files_per_batch=1)
+    monkeypatch.undo()
+
+    got = jobs.landing_spend_job(spark, root, out).result
+    money = lambda *texts: [Decimal(t) for t in texts]
+    assert sorted((r.seq, r.user_id) for r in got.collect()) == [(1, 7), (3, 7), (4, 7), (6, 8), (8, 8), (9, 7)]
+    assert [r.total_spend for r in got.orderBy("seq").collect()] == money("2.50", "3.50", "6.75", "-1.50", "2.50", "7.00")
+    bad = jobs.quarantined_landing_lines(spark, out).orderBy("seq").collect()
+    assert [(r.seq, r.source_file, r.reason) for r in bad] == [
+        (2, "a 1/x%201.csv", "too_few_fields"),
+        (5, "a 1/x%202.csv", "blank"),
+        (7, "a 1/x%202.csv", "bad_amount"),
+    ]
+
+
+def test_landing_spend_before_any_file(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "in")
+    os.makedirs(root)
+    assert jobs.landing_spend_job(spark, root, os.path.join(scratch_dir, "out")).result.count() == 0
+
+
 def test_word_state_size(spark, deliveries, scratch_dir):
     got = run_twice(spark, deliveries, D.stream_cumulative_spend_words, scratch_dir)
     last = D.word_state_size(got)
