@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -217,3 +217,89 @@ SELECT city, COUNT(DISTINCT province) AS provinces, COUNT(*) AS rows FROM user_p
 WHERE city IS NOT NULL AND province IS NOT NULL AND city <> ''
 GROUP BY city HAVING COUNT(DISTINCT province) >= 2
 """
+
+
+@F.pandas_udf(StringType())
+def _tidy_city(names: pd.Series) -> pd.Series:
+    return names.map(lambda name: unicodedata.normalize("NFC", name).strip(), na_action="ignore")
+
+
+def clean_profiles(profiles: DataFrame) -> DataFrame:
+    """One record per ``pid``: the most frequent value of each column, one spelling per city, its usual province.
+
+    Values lose surrounding white space, and empty ones count as missing. Cities that differ in case or
+    composition are one city, in its most frequent spelling. Ties go to the smallest value. ``copies`` is
+    the pid's number of rows, ``conflicts`` how many columns other than province had several values.
+
+    Equal rows are counted before anything else is shuffled, so a pid with very many copies is no burden.
+    """
+    spark = profiles.sparkSession
+    columns = [c for c in PROFILE_COLUMNS if c != "pid"]
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = fresh_dir(spark, name)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    def usual(value: str) -> Column:
+        """The value with the highest count ``n``, the smallest of several."""
+        return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col("n"), F.col(value))))
+
+    tidy = lambda c: F.nullif(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), F.lit(""))
+    versions = written(
+        profiles.groupBy("pid", *[(F.col(c) if c == "city" else tidy(c)).alias(c) for c in columns]).agg(F.count(F.lit(1)).alias("n")),
+        "profile-versions",
+    )
+    # A row for each spelling of a city.
+    spellings = versions.groupBy("city").agg(F.sum("n").alias("n")).select("city", "n", F.nullif(_tidy_city("city"), F.lit("")).alias("form"))
+    spellings = written(spellings.where("form is not null").withColumn("key", F.lower("form")), "city-spellings")
+    names = spellings.groupBy("key", "form").agg(F.sum("n").alias("n")).groupBy("key").agg(usual("form").alias("name"))
+    known = written(spellings.join(names, "key").select("city", "name"), "city-names")
+    rows = versions.join(known, "city", "left").drop("city").withColumnRenamed("name", "city")
+
+    provinces = rows.where("city is not null").groupBy("city", "province").agg(F.sum("n").alias("n"))
+    provinces = written(provinces.groupBy("city").agg(usual("province").alias("_usual")), "city-provinces")
+
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ("pid", *columns)])
+    values = rows.select("pid", "n", F.inline(entries)).groupBy("pid", "column", "value").agg(F.sum("n").alias("n"))
+    of = lambda c, x: F.when(F.col("column") == c, x)
+    present = lambda c: F.when((F.col("column") == c) & F.col("value").isNotNull(), F.struct(-F.col("n"), F.col("value")))
+    several = [(F.count(of(c, F.col("value"))) > 1).cast("int") for c in columns if c != "province"]
+    found = values.groupBy("pid").agg(
+        *[F.min_by("value", present(c)).alias(c) for c in columns],
+        F.sum(of("pid", F.col("n"))).alias("copies"),
+        sum(several[1:], several[0]).alias("conflicts"),
+    )
+    return found.join(provinces, "city", "left").select(
+        "pid", *[F.coalesce("_usual", c).alias(c) if c == "province" else c for c in columns], "copies", "conflicts"
+    )
+
+
+CLEAN_PROFILES_SQL = """
+WITH t AS (
+  SELECT pid, nullif(trim(label), '') AS label, nullif(trim(gender), '') AS gender, nullif(trim(age), '') AS age,
+         nullif(trim(province), '') AS province, nullif(trim(nfc_normalize(city)), '') AS form,
+         nullif(trim(make), '') AS make, nullif(trim(model), '') AS model FROM user_profiles),
+names AS (
+  SELECT lower(form) AS key, form AS city FROM t WHERE form IS NOT NULL GROUP BY form
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY lower(form) ORDER BY COUNT(*) DESC, form) = 1),
+r AS (SELECT t.*, city FROM t LEFT JOIN names ON lower(form) = key),
+p AS (
+  SELECT city, province FROM r WHERE city IS NOT NULL AND province IS NOT NULL GROUP BY city, province
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY city ORDER BY COUNT(*) DESC, province) = 1),
+u AS (UNPIVOT (SELECT pid, label, gender, age, province, city, make, model FROM r)
+      ON label, gender, age, province, city, make, model INTO NAME c VALUE v),
+b AS (
+  SELECT pid, c, v, COUNT(*) OVER (PARTITION BY pid, c) AS distinct_values FROM u GROUP BY pid, c, v
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY pid, c ORDER BY COUNT(*) DESC, v) = 1),
+w AS (
+  SELECT r.pid, COUNT(*) AS copies FROM r GROUP BY r.pid),
+x AS (
+  SELECT w.pid, copies, MAX(v) FILTER (c = 'label') AS label, MAX(v) FILTER (c = 'gender') AS gender,
+         MAX(v) FILTER (c = 'age') AS age, MAX(v) FILTER (c = 'province') AS province, MAX(v) FILTER (c = 'city') AS city,
+         MAX(v) FILTER (c = 'make') AS make, MAX(v) FILTER (c = 'model') AS model,
+         CAST(COUNT(*) FILTER (c <> 'province' AND distinct_values > 1) AS INTEGER) AS conflicts
+  FROM w LEFT JOIN b USING (pid) GROUP BY w.pid, copies)
+SELECT pid, label, gender, age, COALESCE(p.province, x.province), city, make, model, copies, conflicts
+FROM x LEFT JOIN p USING (city)
+"""

@@ -274,7 +274,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     orders = (
         events.groupBy("user_id", "order_id")
         .agg(F.min_by(F.struct("order_ts", "amount"), "seq").alias("o"))
-        .select("user_id", F.to_date(F.date_trunc("month", "o.order_ts")).alias("month"), F.col("o.amount").alias("amount"))
+        .select("user_id", F.trunc(utc_date(F.col("o.order_ts")), "month").alias("month"), F.col("o.amount").alias("amount"))
     )
     by_month = orders.groupBy("user_id", "month").agg(F.sum("amount").alias("amount"))
     first = by_month.groupBy("user_id").agg(F.min("month").alias("cohort"))

@@ -16,11 +16,21 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.parsing import field, fields, utc_midnight
+from spendtrail.functions.parsing import (
+    DATE_FIELD,
+    WHITE_SPACE,
+    date_or_null,
+    field,
+    fields,
+    is_header,
+    landed_amount,
+    landed_user,
+)
 from spendtrail.functions.render import money_text, utc_hour_folder
 from spendtrail.operators import ledger as L
 from spendtrail.operators import time_ids as T
-from spendtrail.operators.profiles import rank_cities
+from spendtrail.operators.customers import customer_values
+from spendtrail.operators.profiles import clean_profiles, rank_cities
 from spendtrail.operators.running import DEFAULT_THRESHOLD, MONEY
 from spendtrail.operators.scan import (
     ScanSettings,
@@ -30,7 +40,7 @@ from spendtrail.operators.scan import (
     segment_hot_keys,
 )
 from spendtrail.sinks.text import print_rows
-from spendtrail.sources.lines import numbered_purchase_lines
+from spendtrail.sources.lines import drop_header_lines, numbered_purchase_lines
 from spendtrail.sources.profiles import PROFILE_COLUMNS
 from spendtrail.sources.purchases import order_failure_reason, with_fields
 from spendtrail.streaming import carried, ingest
@@ -259,6 +269,61 @@ def quarantined_landing_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return landed.where(F.col("status") == QUARANTINE).select("seq", "source_file", "line_no", "line", "reason")
 
 
+def _purchases(lines: DataFrame) -> DataFrame:
+    """``user_id, day, amount`` of landed lines, null where a line is no purchase."""
+    user, day, amount = landed_user(F.col("line")), date_or_null(field(fields("line"), DATE_FIELD)), landed_amount(F.col("line"))
+    valid = user.isNotNull() & day.isNotNull() & amount.isNotNull()
+    return lines.select("*", *[F.when(valid, c).alias(n) for n, c in (("user_id", user), ("day", day), ("amount", amount))])
+
+
+def customer_value_job(lines: DataFrame, out_dir: str) -> JobResult:
+    """Purchase lines to every customer's recency, frequency and spend, with scores, in ``customers``."""
+    purchases = _purchases(drop_header_lines(lines)).where("user_id is not null")
+    customer_values(purchases).write.mode("errorifexists").parquet(f"{out_dir}/customers")
+    return JobResult(out_dir, _read(lines, f"{out_dir}/customers"))
+
+
+def landing_file_audit_job(lines: DataFrame, out_dir: str) -> JobResult:
+    """Check landed purchase files before they are booked: rejected and repeated lines, spend and dates, in ``audit``.
+
+    White space at a line's end is ignored. A purchase repeats if an earlier one, in any file, has the
+    same text; each text's first purchase is found by an aggregate, and a file's other ones are its repeats.
+    """
+    text = F.rtrim(F.col("line"), F.lit(WHITE_SPACE))
+    rows = _purchases(lines.select("source_file", "line_no", text.alias("line")))
+    header = is_header(F.col("line"))
+    bought = ~header & F.col("user_id").isNotNull()
+    spend = lambda rows_: F.coalesce(F.sum(F.when(rows_, F.col("amount"))), F.lit(0)).cast(MONEY)
+    files = rows.groupBy("source_file").agg(
+        F.count_if(bought).alias("purchases"),
+        F.count_if(~header & F.col("user_id").isNull()).alias("rejected"),
+        spend(bought).alias("spend"),
+        F.min(F.when(bought, F.col("day"))).alias("first_day"),
+        F.max(F.when(bought, F.col("day"))).alias("last_day"),
+    )
+    place = F.struct("source_file", "line_no")
+    firsts = rows.where(bought).groupBy("line", "amount").agg(F.min(place).alias("first"))
+    new = firsts.groupBy("first.source_file").agg(F.count(F.lit(1)).alias("_new"), F.sum("amount").alias("_spend"))
+    audit = files.join(new, "source_file", "left").select(
+        "source_file",
+        "purchases",
+        "rejected",
+        (F.col("purchases") - F.coalesce("_new", F.lit(0))).alias("repeated"),
+        "spend",
+        (F.col("spend") - F.coalesce("_spend", F.lit(0))).cast(MONEY).alias("repeated_spend"),
+        "first_day",
+        "last_day",
+    )
+    audit.write.mode("errorifexists").parquet(f"{out_dir}/audit")
+    return JobResult(out_dir, _read(lines, f"{out_dir}/audit"))
+
+
+def profile_cleaning_job(profiles: DataFrame, out_dir: str) -> JobResult:
+    """The profile table to one clean record per profile id, in ``clean``."""
+    clean_profiles(profiles).write.mode("errorifexists").parquet(f"{out_dir}/clean")
+    return JobResult(out_dir, _read(profiles, f"{out_dir}/clean"))
+
+
 def profile_ingest(lines: DataFrame, out_dir: str) -> JobResult:
     """Raw profile lines to the typed eight-column table; other lines go to ``rejects``.
 
@@ -397,3 +462,23 @@ def time_id_stamping_job(events: DataFrame, workers: DataFrame, out_dir: str) ->
     stamped = T.stamp_by_feed(events, workers, broadcast_workers=broadcastable)
     stamped.write.mode("errorifexists").parquet(f"{out_dir}/stamped")
     return JobResult(out_dir, _read(events, f"{out_dir}/stamped"))
+
+
+LANDING_FILE_AUDIT_SQL = """
+WITH t AS (
+  SELECT source_file, line_no, rtrim(line, E' \\t\\n\\r') AS line, string_split(rtrim(line, E' \\t\\n\\r'), ',') AS p FROM landing_lines),
+v AS (
+  SELECT source_file, line_no, line, starts_with(line, 'user') AS header,
+         CASE WHEN regexp_matches(trim(p[1]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(p[1]) AS BIGINT) END AS u,
+         CASE WHEN regexp_matches(p[2], '^[0-9]{8}$') THEN CAST(try_strptime(p[2], '%Y%m%d') AS DATE) END AS day,
+         CASE WHEN regexp_matches(trim(p[4]), '^[+-]?([0-9]+([.][0-9]{0,2})?|[.][0-9]{1,2})$')
+              THEN TRY_CAST(trim(p[4]) AS DECIMAL(38,2)) END AS amount
+  FROM t),
+k AS (SELECT *, NOT header AND u IS NOT NULL AND day IS NOT NULL AND amount IS NOT NULL AS bought FROM v),
+r AS (SELECT *, bought AND ROW_NUMBER() OVER (PARTITION BY line, bought ORDER BY source_file, line_no) > 1 AS again FROM k)
+SELECT source_file, COUNT(*) FILTER (bought), COUNT(*) FILTER (NOT header AND NOT bought), COUNT(*) FILTER (again),
+       CAST(COALESCE(SUM(amount) FILTER (bought), 0) AS DECIMAL(38,2)),
+       CAST(COALESCE(SUM(amount) FILTER (again), 0) AS DECIMAL(38,2)),
+       MIN(day) FILTER (bought), MAX(day) FILTER (bought)
+FROM r GROUP BY source_file
+"""

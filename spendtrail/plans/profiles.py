@@ -93,3 +93,9 @@ def city_province_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile scored by a logistic model of its label."""
     return M.label_model(_profiles(spark, data_dir))
+
+
+def profile_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean record per profile id, written and read back."""
+    out = fresh_dir(spark, "profile_cleaning_job")
+    return jobs.profile_cleaning_job(_profiles(spark, data_dir), out).result

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrail import tables
-from spendtrail.operators import filters, ledger, reports, running, time_ids
+from spendtrail.operators import customers, filters, ledger, reports, running, time_ids
 from spendtrail.plans import jobs
 from spendtrail.session import fresh_dir
 from spendtrail.sinks import text
@@ -205,3 +205,18 @@ def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each first-purchase month's customers who buy in later months, and their spend."""
     return reports.cohort_retention(_events(spark, data_dir))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers of each day, week and month, and how many are new or have returned."""
+    return customers.active_customers(_events(spark, data_dir))
+
+
+def revenue_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each day's revenue becomes complete as late orders arrive."""
+    return customers.revenue_settling(_events(spark, data_dir))
+
+
+def repeat_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders expected of each customer in March 2024, beside those they placed."""
+    return customers.repeat_purchase_forecast(_events(spark, data_dir))

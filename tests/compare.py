@@ -16,6 +16,7 @@ TABLES = (
     "purchase_events",
     "spend_snapshot",
     "prior_deliveries",
+    "landing_lines",
     "profile_lines",
     "user_profiles",
     "feed_workers",
