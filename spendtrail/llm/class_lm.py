@@ -10,7 +10,7 @@ text. The ``COMMON_WORDS`` most frequent words are known to every task; that tab
 fixed size. The rarer words of each text are joined with the full table of words by their
 hash; none of them is frequent enough to skew that join.
 
-Every word has a class of its own choice. Exchange clustering on the Spark driver gives
+Every word has a class of its own choice. Exchange clustering, in one task, gives
 classes to up to ``OWN_NODES`` frequent words and to ``ENDING_NODES`` groups of words with the
 same ending. From these, the other common words take the class that suits their neighbours
 best, and from the common words all rarer ones do. Only unseen words go by their ending.
@@ -262,6 +262,28 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.nd
     return of
 
 
+def _cluster(cells: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's class, and how often class follows class, from pair counts of ``size`` nodes.
+
+    One task does the exchange: its matrix has the same size for every corpus, and neither that nor
+    the counts have to pass through the Spark driver.
+    """
+
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(size * size)
+        for batch in batches:
+            pairs[np.asarray(batch.column(0))] = np.asarray(batch.column(1))
+        pairs = pairs.reshape(size, size)
+        of = exchange_classes(pairs, CLASSES)
+        member = np.eye(CLASSES)[of]
+        row = [pa.array([of.tolist()]), pa.array([(member.T @ pairs @ member).ravel().tolist()])]
+        yield pa.RecordBatch.from_arrays(row, names=["of", "joint"])
+
+    counts = cells.groupBy("cell").agg(F.sum("n").alias("n")).repartition(1)
+    of, joint = counts.mapInArrow(cluster, "of array<bigint>, joint array<double>").first()
+    return np.array(of), np.array(joint).reshape(CLASSES, CLASSES)
+
+
 @dataclass
 class ClassModel:
     """A trained model: what every task needs, and the table of all rarer words."""
@@ -299,10 +321,8 @@ def train(docs: DataFrame) -> ClassModel:
 
     size = OWN_NODES + ENDING_NODES
     ending_nodes = OWN_NODES + np.arange(ENDING_NODES)
-    pairs = _matrix(_count_pairs(texts, Common(hashes, n, nodes), ending_nodes, size), size)
-    of_node = exchange_classes(pairs, CLASSES)
-    member = np.eye(CLASSES)[of_node]
-    step, share = _transitions(member.T @ pairs @ member)
+    of_node, joint = _cluster(_count_pairs(texts, Common(hashes, n, nodes), ending_nodes, size), size)
+    step, share = _transitions(joint)
     ending_classes = of_node[OWN_NODES:]
 
     classes = np.where(nodes < 0, ending_classes[endings], of_node[nodes])

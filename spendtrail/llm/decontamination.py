@@ -20,6 +20,7 @@ from spendtrail.llm.staging import staged
 
 WINDOW_WORDS = 13
 CONTAMINATED_SHARE = 20  # contaminated when at least one word in so many is hit
+TEXT_GROUPS = 1 << 20
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 
@@ -80,7 +81,11 @@ def phrase_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
         first.join(lone, "window", "left_semi")
     )
     starts = staged(starts.distinct(), "possible-starts")
-    texts = docs.join(starts.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    # Texts are read again to settle the starts. Only those in a group with a start are shuffled; the
+    # list of groups has a fixed size limit.
+    group = F.pmod("text_key", F.lit(TEXT_GROUPS)).cast("int").alias("group")
+    groups = F.broadcast(starts.select(group).distinct())
+    texts = docs.select("*", group).join(groups, "group", "left_semi").drop("group").dropDuplicates(["text_key"])
     wanted = windows.select("window", "words")
     found = starts.join(wanted, "window").groupBy("text_key").agg(
         F.collect_list(F.struct("start", "window", "words")).alias("wanted")

@@ -48,27 +48,40 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _triples(letters: np.ndarray) -> np.ndarray:
+    """For every position of zero-padded words, its byte and both neighbours as one number, case aside."""
+    lower = np.where((letters >= 65) & (letters <= 90), letters | 0x20, letters).astype(np.int64)
+    wide = np.pad(lower, ((0, 0), (1, 1)))
+    return wide[:, :-2] << 16 | wide[:, 1:-1] << 8 | wide[:, 2:]
+
+
 class LanguageModel:
-    """A trained network with the names of its languages."""
+    """A trained network with the names of its languages and the byte triples of its training words."""
 
-    def __init__(self, langs: list[str], net: ByteGru):
+    def __init__(self, langs: list[str], net: ByteGru, letters: np.ndarray):
         self.langs, self.net = langs, net
+        self.seen = np.zeros(1 << 24, bool)
+        self.seen[_triples(letters)[letters > 0]] = True
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Likeliest language of each text and its mean probability over all positions (0 without any)."""
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Likeliest language of each text, its mean probability over all positions (0 without any),
+        and the share of positions whose byte triple occurs in the training words."""
         n = len(texts)
-        total, size = np.zeros((n, len(self.langs))), np.zeros(n)
+        total, familiar, size = np.zeros((n, len(self.langs))), np.zeros(n), np.ones(n)
 
         def values(letters: np.ndarray) -> np.ndarray:
-            return np.column_stack([self.net.word_shares(letters), (letters > 0).sum(axis=1)])
+            own = letters > 0
+            familiar = (self.seen[_triples(letters)] & own).sum(axis=1)
+            return np.column_stack([self.net.word_shares(letters), familiar, own.sum(axis=1)])
 
         for first, bounds, rows in word_values(texts, LETTERS, LONGEST_WORD, values):
             sums = np.zeros((len(rows) + 1, rows.shape[1]))
             np.cumsum(rows, axis=0, out=sums[1:])
             own = sums[bounds[1:]] - sums[bounds[:-1]]
-            total[first : first + len(own)], size[first : first + len(own)] = own[:, :-1], own[:, -1]
+            texts_ = slice(first, first + len(own))
+            total[texts_], familiar[texts_], size[texts_] = own[:, :-2], own[:, -2], np.maximum(own[:, -1], 1)
         best = total.argmax(axis=1)
-        return np.array(self.langs, object)[best], total[np.arange(n), best] / np.maximum(size, 1)
+        return np.array(self.langs, object)[best], total[np.arange(n), best] / size, familiar / size
 
 
 def _in_share(column: str, share: Column) -> Column:
@@ -106,7 +119,7 @@ def train(docs: DataFrame, steps: int = 700) -> LanguageModel:
     )
     langs = sorted(words["lang"].unique())
     if not langs:
-        return LanguageModel([UNDETERMINED], ByteGru(1))
+        return LanguageModel([UNDETERMINED], ByteGru(1), np.zeros((0, LONGEST_WORD), np.uint8))
     index, kinds = words["word"].factorize()
     counts = np.zeros((len(kinds), len(langs)), np.float32)
     np.add.at(counts, (index, np.searchsorted(langs, words["lang"])), words["n"])
@@ -115,33 +128,39 @@ def train(docs: DataFrame, steps: int = 700) -> LanguageModel:
     letters = np.frombuffer(b"".join(kinds), np.uint8).reshape(-1, LONGEST_WORD)
     net = ByteGru(len(langs))
     net.fit(letters, counts / weight[:, None], np.sqrt(weight), steps)
-    return LanguageModel(langs, net)
+    return LanguageModel(langs, net, letters)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Append ``lang_pred`` and ``score`` to ``docs``, judging by the whole ``text`` only.
+    """Append ``lang_pred``, ``score`` and ``familiarity`` to ``docs``, judging by the whole ``text`` only.
 
-    A null text, or one without a letter, gets ``und`` and score 0. Columns already
-    named ``lang_pred`` or ``score`` are replaced. An empty table stays empty.
+    The prediction is always a learned language. ``familiarity`` tells whether the text is in any of
+    them: the share of its letters that training words surround with the same neighbours. A null text,
+    or one without a letter, gets ``und`` and zeros. Columns already named so are replaced. An
+    empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiarity double")
     def predict(text):
         import pandas as pd
 
         texts = pa.array(text, pa.string(), from_pandas=True)
-        langs, scores = shared.value.predict(texts)
+        langs, scores, familiar = shared.value.predict(texts)
         unread = text.isna() | (scores == 0)
         some = ~unread & ~text.str.contains("[A-Za-z]", na=False)  # other scripts, or only signs
         unread |= some & ~text.where(some, "").map(lambda t: any(map(str.isalpha, t)))
         return pd.DataFrame(
-            {"lang_pred": np.where(unread, UNDETERMINED, langs), "score": np.where(unread, 0.0, np.clip(scores, 0, 1))}
+            {
+                "lang_pred": np.where(unread, UNDETERMINED, langs),
+                "score": np.where(unread, 0.0, np.clip(scores, 0, 1)),
+                "familiarity": np.where(unread, 0.0, familiar),
+            }
         )
 
     out: Column = predict(F.col("text").cast("string"))
     return (
         docs.withColumn("_language", out)
-        .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})
+        .withColumns({c: F.col(f"_language.{c}") for c in ("lang_pred", "score", "familiarity")})
         .drop("_language")
     )
