@@ -20,15 +20,15 @@ from spendtrail.llm.queries import default_vocabulary
 from spendtrail.llm.staging import staged
 from spendtrail.tables import load
 
-# Mean probability of the likeliest language below which a text is in none of them.
-# Texts that mix two known languages stay above it.
-MIN_LANGUAGE_SCORE = 0.3
+# Share of a text's letters that known languages surround alike, below which it is in none of them.
+# Texts that mix known languages stay above it, however many languages there are.
+MIN_FAMILIARITY = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the labels know."""
     judged = language_id.identify(docs, language_id.train(docs))
-    known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("familiarity") >= MIN_FAMILIARITY)
     return judged.where(known).select(docs.columns)
 
 
@@ -49,8 +49,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
-    judged = find_contamination(docs, load(spark, data_dir, "benchmark"))
-    return judged.where("not contaminated").select(docs.columns)
+    judged = find_contamination(docs.select("doc_id", "text"), load(spark, data_dir, "benchmark"))
+    return docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
