@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import cache
 
 import pandas as pd
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 
 # Elements whose content is never page text.
 _HIDDEN = "script|style|noscript|template|title|textarea|select|button|svg|iframe|object|canvas|math"
+# A tag's attributes. A quote opens a value right after "=" only; elsewhere it is a character like any other.
+_ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+(?<=/)>"  # closes itself
-    rf"|<({_HIDDEN})(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[/!?a-z][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>]){_ATTRIBUTES}(?<=/)>"  # closes itself
+    rf"|<({_HIDDEN})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[/!?a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+_HIDDEN_END = re.compile(rf"(?:-->|</(?:{_HIDDEN})\s*>)\Z", re.IGNORECASE)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -144,6 +148,8 @@ def text_blocks(page: str) -> list[tuple[tuple[int, int], int, float, str]]:
     stack: list[tuple[str, tuple[int, int]]] = []
     parts: list[str] = []
     region, linked, in_link, at = (_OPEN, _PLAIN), 0, False, 0
+    opened: Counter[str] = Counter()  # the tags in the stack
+    last = page.rfind(">") + 1  # no tag ends beyond it, so none is looked for there
 
     def close() -> None:
         nonlocal linked
@@ -153,7 +159,7 @@ def text_blocks(page: str) -> list[tuple[tuple[int, int], int, float, str]]:
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
+    for token in _TOKEN.finditer(page, 0, last):
         if token.start() > at:
             text = page[at : token.start()]
             parts.append(text)
@@ -162,6 +168,8 @@ def text_blocks(page: str) -> list[tuple[tuple[int, int], int, float, str]]:
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
+            if at == last and (token[1] or token[0].startswith("<!--")) and not _HIDDEN_END.search(token[0]):
+                at = len(page)  # hidden to the page's end
             continue
         if tag in _INLINE:
             if tag == "a":
@@ -172,21 +180,21 @@ def text_blocks(page: str) -> list[tuple[tuple[int, int], int, float, str]]:
                 continue
             if not token[2] and _region(tag, token[4], region) == region:
                 continue
-            if token[2] and not any(name == tag for name, _ in stack):
+            if token[2] and not opened[tag]:
                 continue
         close()
         if token[2]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    region = stack[k][1]
-                    del stack[k:]
+            while opened[tag]:
+                name, region = stack.pop()
+                opened[name] -= 1
+                if name == tag:
                     break
-        elif tag not in _VOID and tag not in ("p", "li", "html", "body"):
-            stack.append((tag, region))
-            region = _region(tag, token[4], region)
-        elif tag in ("p", "li") and _region(tag, token[4], region) != region:
-            stack.append((tag, region))
-            region = _region(tag, token[4], region)
+        elif tag not in _VOID and tag not in ("html", "body"):
+            inner = _region(tag, token[4], region)
+            if tag not in ("p", "li") or inner != region:
+                stack.append((tag, region))
+                opened[tag] += 1
+                region = inner
     parts.append(page[at:])
     close()
     return blocks

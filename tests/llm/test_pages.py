@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from spendtrail.llm import warc
 from spendtrail.llm.main_text import extract_main_text, main_text
@@ -21,6 +22,24 @@ def test_main_text_leaves_out_page_furniture():
     assert main_text(page) == f"Floods & rain\n\n{PROSE} More to come.\n\nYes."
 
 
+def test_quotes_delimit_values_after_an_equals_sign_only():
+    page = f"""<article><p data-by=O'Neil title = "a > b">{PROSE}</p><p it's>We didn't know.</p></article>"""
+    assert main_text(page) == f"{PROSE}\n\nWe didn't know."
+
+
+def test_text_hidden_to_the_end_stays_hidden():
+    for end in ("<script>if (a > b) no", "<!-- no > no", "<style>p", "<script>"):
+        assert main_text(f"<article><p>{PROSE}</p>{end}") == PROSE, end
+
+
+def test_broken_pages_take_little_time():
+    began = time.process_time()
+    assert main_text(f"<article><p>{PROSE}</p></article>" + "a <b " * 20_000).startswith(PROSE)
+    assert main_text("<b class=ad><div>" * 20_000 + "</i></b>x" * 20_000 + f"<article><p>{PROSE}</p></article>").endswith(PROSE)
+    assert main_text("<div>" * 20_000 + "</b></section>" * 20_000 + f"<article><p>{PROSE}</p></article>") == PROSE
+    assert time.process_time() - began < 3
+
+
 def test_main_text_without_an_article_element():
     page = f"<body><div><a href=x>Home</a> <a href=y>News</a></div><div><p>{PROSE}</p><p>{PROSE}</p></div><div><a href=z>Imprint</a></div>"
     assert main_text(page) == f"{PROSE}\n\n{PROSE}"
