@@ -175,8 +175,8 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     often = links.join(frequent, "link").groupBy("_row").agg(*sums)
     rarely = links.join(frequent.select("link"), "link", "left_anti").join(counts.hint("merge"), "link").groupBy("_row").agg(*sums)
     weights = often.unionByName(rarely).groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("n_best", "count_sum")])
-    return aligned.join(weights, "_row", "left").select(
-        *[c for c in aligned.columns if c not in ("_row", "links")],
-        F.size("links").cast("bigint").alias("n_links"),
+    rows = aligned.withColumn("n_links", F.size("links").cast("bigint")).drop("links")  # the join moves no links
+    return rows.join(weights, "_row", "left").select(
+        *[c for c in rows.columns if c != "_row"],
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_best", "count_sum")],
     )
