@@ -2,7 +2,8 @@
 
 Words belong to classes. A text's probability is the product, over its words and an end
 mark, of the class transition from the previous word's class and of the word within
-its class. Classes come from exchange clustering: each word moves to the class that
+its class. As a previous word, a word that isn't common stands for its ending's class, so that
+no text has to be joined with its words to tell what precedes them. Classes come from exchange clustering: each word moves to the class that
 raises the likelihood of the corpus's word pairs most, until few words move.
 
 Counts cover the whole training corpus, and any word's count and class may be needed in any
@@ -23,8 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.llm.staging import staged
@@ -35,8 +35,9 @@ OWN_NODES = 1024
 ENDING_NODES = 256
 OWN_NODE_COUNT = 5  # rarer words don't start the clustering
 CLASSES = 48
-RARE = CLASSES  # stands for the class of a word that isn't common, which only a join tells
-SIDES = CLASSES + 1
+ENDING_WEIGHT = 0.5  # what a word's ending counts for when its neighbours choose its class
+WHOLE_CLASS = -1  # in place of an ending: the row stands for all common words of a class
+ROWS_AT_ONCE = 1 << 18
 PRIOR_STEPS = 50  # weight of the overall class shares against a class's own followers
 DISCOUNT = 0.6  # taken from every seen word's count and given to unseen words
 END_HASH = np.uint64(0x0E4D0F7E87000001)  # stands for the end mark among word hashes
@@ -95,120 +96,136 @@ class Common:
 
 
 def _count_pairs(texts: DataFrame, common: Common, by_ending: np.ndarray, size: int) -> DataFrame:
-    """How often group follows group (``cell``), and rare word follows rare word (``first``, ``second``)."""
+    """How often group follows group, as ``cell`` (first * size + second) and ``n``."""
     shared = texts.sparkSession.sparkContext.broadcast((common, by_ending))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, by_ending = shared.value
-        names = ["cell", "first", "second", "n"]
         table = np.zeros(size * size, np.int64)
         for batch in batches:
             for words in word_blocks(batch.column(0), NON_SPACE):
                 hashes, endings, _ = _tokens(words)
-                seen, group = common.look_up(hashes, by_ending[endings])
+                group = common.look_up(hashes, by_ending[endings])[1]
                 np.add.at(table, common.before(group, by_ending) * size + group, 1)
-                if size == SIDES:
-                    second = np.flatnonzero((seen[1:] < 0) & (seen[:-1] < 0)) + 1
-                    pair = [pa.array(hashes[k].view(np.int64)) for k in (second - 1, second)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.nulls(len(second), pa.int64()), *pair, pa.array(np.ones(len(second), np.int64))], names=names
-                    )
         cells = np.flatnonzero(table)
-        none = pa.nulls(len(cells), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(cells), none, none, pa.array(table[cells])], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table[cells])], names=["cell", "n"])
 
-    return texts.mapInArrow(count, "cell bigint, first bigint, second bigint, n bigint")
+    return texts.mapInArrow(count, "cell bigint, n bigint")
 
 
-def _matrix(cells: DataFrame, size: int) -> np.ndarray:
-    """Sum rows of ``cell`` and ``n`` into a square matrix."""
-    found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(size * size)
-    out[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
-    return out.reshape(size, size)
+def _neighbour_rows(word: np.ndarray, ending: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(word), pa.array(ending, pa.int16()), pa.array(near, pa.int16()), pa.array(n, pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, names=["word", "ending", "near", "n"])
 
 
-def _neighbours(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each occurrence in packed lists: its word's row, and the classes before and after it."""
-    packed = lists.flatten()
-    owner = np.repeat(np.asarray(pc.list_parent_indices(lists)), np.asarray(pc.binary_length(packed)) // 2)
-    return owner, *np.divmod(np.frombuffer(b"".join(packed.to_pylist()), np.int16).astype(np.int64), SIDES)
+NEIGHBOURS = "word bigint, ending smallint, near smallint, n int"
 
 
-def _choose_classes(
-    texts: DataFrame, common: Common, by_ending: np.ndarray, chosen: np.ndarray | None, step: np.ndarray, share: np.ndarray, ending_classes: np.ndarray
-) -> DataFrame:
-    """Give words the class that makes all their occurrences likeliest, given the neighbours' classes.
+def _around_common(texts: DataFrame, common: Common, by_ending: np.ndarray, chosen: np.ndarray) -> DataFrame:
+    """How often the common words that ``chosen`` marks have each class before and after them.
 
-    Takes the common words that ``chosen`` marks, or all that aren't common. Returns ``word``,
-    ``ending``, ``n``, ``class`` and ``near``, the packed classes around each occurrence.
+    ``near`` is the class before the word, or ``CLASSES`` more than the class after it. A task
+    holds one table of fixed size, however often the words occur.
     """
     shared = texts.sparkSession.sparkContext.broadcast((common, by_ending, chosen))
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, by_ending, chosen = shared.value
+        picked = Common(common.hashes[chosen], common.counts[chosen], np.arange(chosen.sum()))
+        table = np.zeros(len(picked.hashes) * 2 * CLASSES, np.int32)
+        ending = np.zeros(len(picked.hashes), np.int16)
         for batch in batches:
-            found = []
             for words in word_blocks(batch.column(0), NON_SPACE):
                 hashes, endings, _ = _tokens(words)
-                seen, group = common.look_up(hashes, by_ending[endings])
-                near = common.before(group, by_ending) * SIDES + np.append(group[1:], RARE)
-                pick = np.flatnonzero(seen < 0 if chosen is None else np.isin(hashes, chosen))
-                found.append((hashes[pick], endings[pick], near[pick].astype(np.int16)))
-            if not found:
-                continue
-            hashes, endings, near = map(np.concatenate, zip(*found))
-            order = np.argsort(hashes, kind="stable")
-            own, first = np.unique(hashes[order], return_index=True)
-            ends = np.append(first, len(order)).astype(np.int32) * 2
-            lists = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(near[order])])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own.view(np.int64)), pa.array(endings[order][first], pa.int16()), lists],
-                names=["word", "ending", "near"],
-            )
+                group = common.look_up(hashes, by_ending[endings])[1]
+                row = picked.look_up(hashes, np.full(len(hashes), -1))[1]
+                at = np.flatnonzero(row >= 0)  # never the last token, an end mark
+                row = row[at]
+                ending[row] = endings[at]
+                np.add.at(table, row * (2 * CLASSES) + common.before(group, by_ending)[at], 1)
+                np.add.at(table, row * (2 * CLASSES) + CLASSES + group[at + 1], 1)
+        cells = np.flatnonzero(table)
+        for some in np.array_split(cells, len(cells) // ROWS_AT_ONCE + 1):
+            row, near = np.divmod(some, 2 * CLASSES)
+            yield _neighbour_rows(picked.hashes[row].view(np.int64), ending[row], near, table[some])
 
-    # A neighbour of unknown class says nothing.
-    enter = np.vstack([step - np.log10(share), np.zeros(CLASSES)])
-    leave = np.vstack([step.T, np.zeros(CLASSES)])
+    return texts.mapInArrow(count, NEIGHBOURS)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _before_words(texts: DataFrame, common: Common, by_ending: np.ndarray) -> DataFrame:
+    """How often every word that isn't common has each class before it.
+
+    The common words are added up by class: such a row has the class as its ``word`` and the
+    ``ending`` ``WHOLE_CLASS``. No other word holds more than one in ``COMMON_WORDS`` of all
+    tokens, so its rows fit one task.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((common, by_ending))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, by_ending = shared.value
+        table = np.zeros(CLASSES * CLASSES, np.int32)
         for batch in batches:
-            rows = batch.num_rows
-            if not rows:
-                continue
-            owner, before, after = _neighbours(batch.column(2))
-            count = lambda side: np.bincount(owner * SIDES + side, minlength=rows * SIDES).reshape(rows, SIDES)
-            fit = count(before) @ enter + count(after) @ leave
-            fit[np.arange(rows), ending_classes[np.asarray(batch.column(1))]] += 0.5  # decides where neighbours don't
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns[:2],
-                    pa.array(np.bincount(owner, minlength=rows)),
-                    pa.array(fit.argmax(axis=1), pa.int16()),
-                    batch.column(2),
-                ],
-                names=["word", "ending", "n", "class", "near"],
-            )
+            for words in word_blocks(batch.column(0), NON_SPACE):
+                hashes, endings, _ = _tokens(words)
+                seen, group = common.look_up(hashes, by_ending[endings])
+                before = common.before(group, by_ending)
+                table += np.bincount((group * CLASSES + before)[seen >= 0], minlength=len(table)).astype(np.int32)
+                rare = np.flatnonzero(seen < 0)
+                yield _neighbour_rows(hashes[rare].view(np.int64), endings[rare], before[rare], np.ones(len(rare)))
+        cells = np.flatnonzero(table)
+        yield _neighbour_rows(cells // CLASSES, np.full(len(cells), WHOLE_CLASS), cells % CLASSES, table[cells])
 
-    return (
-        texts.mapInArrow(occurrences, "word bigint, ending smallint, near binary")
-        .groupBy("word", "ending")
-        .agg(F.collect_list("near").alias("near"))
-        .select("word", "ending", "near")
-        .mapInArrow(choose, "word bigint, ending smallint, n bigint, class smallint, near array<binary>")
-    )
+    return texts.mapInArrow(count, NEIGHBOURS)
 
 
-def _joint_with_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often class follows class where one of two words is rare, from ``class`` and ``near``."""
-    table = np.zeros(SIDES * SIDES, np.int64)
+def _by_word(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[np.ndarray]]:
+    """Add up rows sorted by word: words, their endings, and ``width`` counts for each."""
+    last = None  # the next batch may go on with the last word
     for batch in batches:
-        owner, before, after = _neighbours(batch.column(1))
-        own = np.asarray(batch.column(0)).astype(np.int64)[owner]
-        for cell in ((before * SIDES + own)[before != RARE], (own * SIDES + after)[after != RARE]):
-            table += np.bincount(cell, minlength=len(table))
-    cells = np.flatnonzero(table)
-    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table[cells])], names=["cell", "n"])
+        if not batch.num_rows:
+            continue
+        word, ending, near, n = (np.asarray(column) for column in batch.columns)
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
+        counts = np.bincount(row * width + near, n, len(first) * width).reshape(-1, width)
+        found = [word[first], ending[first], counts]
+        if last is not None and last[0][0] == word[0]:
+            counts[0] += last[2][0]
+        elif last is not None:
+            found = [np.concatenate(both) for both in zip(last, found)]
+        last = [x[-1:] for x in found]
+        yield [x[:-1] for x in found]
+    if last is not None:
+        yield last
+
+
+def _choose_classes(neighbours: DataFrame, fit: np.ndarray, ending_classes: np.ndarray) -> DataFrame:
+    """Give every word the class that fits its neighbours best; ``fit`` has a row per value of ``near``.
+
+    Returns a row per word (``word``, ``ending``, ``n``, ``class``), and rows without a word
+    that tell how often (``n``) a word of ``class`` was found with each value of ``near``.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["word", "ending", "n", "class", "near"]
+        table = np.zeros((CLASSES, len(fit)))
+        for word, ending, counts in _by_word(batches, len(fit)):
+            whole = ending == WHOLE_CLASS
+            score = counts @ fit
+            score[np.arange(len(word)), ending_classes[np.where(whole, 0, ending)]] += ENDING_WEIGHT
+            of = np.where(whole, word, score.argmax(axis=1))
+            table += np.eye(CLASSES)[of].T @ counts
+            columns = [x[~whole] for x in (word, ending, counts.sum(axis=1).astype(np.int64), of.astype(np.int16))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(columns[0]), pa.int16())], names=names)
+        of, near = np.nonzero(table)
+        none = [pa.nulls(len(of), kind) for kind in (pa.int64(), pa.int16())]
+        sums = [pa.array(table[of, near].astype(np.int64)), pa.array(of, pa.int16()), pa.array(near, pa.int16())]
+        yield pa.RecordBatch.from_arrays([*none, *sums], names=names)
+
+    return (
+        neighbours.repartition("word").sortWithinPartitions("word")
+        .mapInArrow(choose, "word bigint, ending smallint, n bigint, class smallint, near smallint")
+    )
 
 
 def _transitions(joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -292,8 +309,9 @@ class ClassModel:
     rare_words: DataFrame  # word, n, class
     tokens: int
     vocabulary: int
-    step: np.ndarray  # log10 P(class | previous class); 0 from and to RARE
+    step: np.ndarray  # log10 P(class | previous class)
     size: np.ndarray  # log10 of each class's tokens
+    ending_class: np.ndarray  # by ending: the class that a previous word stands for if it isn't common
     unseen_class: np.ndarray  # by ending
     unseen: np.ndarray  # log10 P(unseen word with this ending | its class)
 
@@ -312,7 +330,7 @@ def train(docs: DataFrame) -> ClassModel:
     )
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     end_first = F.col("word") != int(np.array(END_HASH).view(np.int64))
-    top = counts.orderBy(end_first, F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = staged(counts.orderBy(end_first, F.desc("n"), "word").limit(COMMON_WORDS), "common-words").toPandas()
     hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     own = (np.arange(len(top)) < OWN_NODES) & (n >= OWN_NODE_COUNT)
     order = np.argsort(hashes)
@@ -325,23 +343,20 @@ def train(docs: DataFrame) -> ClassModel:
     step, share = _transitions(joint)
     ending_classes = of_node[OWN_NODES:]
 
+    enter, leave = step - np.log10(share), step.T
     classes = np.where(nodes < 0, ending_classes[endings], of_node[nodes])
-    first = Common(hashes, n, classes)
-    others = _choose_classes(texts, first, ending_classes, hashes[nodes < 0], step, share, ending_classes)
-    others = others.select("word", "class").toPandas()
+    around = _around_common(texts, Common(hashes, n, classes), ending_classes, nodes < 0)
+    others = _choose_classes(around, np.vstack([enter, leave]), ending_classes)
+    others = others.where("word is not null").select("word", "class").toPandas()
+    classes = classes.copy()
     classes[np.searchsorted(hashes, others["word"].to_numpy(np.int64).view(np.uint64))] = others["class"]
 
-    common, unknown = Common(hashes, n, classes), np.full(ENDING_NODES, RARE)
-    rare = staged(_choose_classes(texts, common, unknown, None, step, share, ending_classes), "rare-words")
-    counted = staged(_count_pairs(texts, common, unknown, SIDES), "class-pairs")
-    class_of = lambda name: rare.select(F.col("word").alias(name), F.col("class").cast("bigint").alias(f"{name}_class"))
-    both_rare = (
-        counted.where("cell is null").join(class_of("first"), "first").join(class_of("second"), "second")
-        .select((F.col("first_class") * SIDES + F.col("second_class")).alias("cell"), "n")
-    )
-    one_rare = rare.select("class", "near").mapInArrow(_joint_with_common, "cell bigint, n bigint")
-    joint = _matrix(counted.where("cell is not null").select("cell", "n"), SIDES)[:CLASSES, :CLASSES]
-    joint = joint + _matrix(one_rare.unionByName(both_rare), SIDES)[:CLASSES, :CLASSES]
+    common = Common(hashes, n, classes)
+    chosen = staged(_choose_classes(_before_words(texts, common, ending_classes), enter, ending_classes), "word-classes")
+    rare = chosen.where("word is not null")
+    follows = chosen.where("word is null").groupBy("near", "class").agg(F.sum("n").alias("n")).toPandas()
+    joint = np.zeros((CLASSES, CLASSES))
+    joint[follows["near"], follows["class"]] = follows["n"]
     step, _ = _transitions(joint)
     tokens = np.maximum(joint.sum(axis=0), 1)
 
@@ -356,7 +371,7 @@ def train(docs: DataFrame) -> ClassModel:
     left = np.maximum(DISCOUNT * kinds.sum(axis=0), 1e-9) / tokens
     return ClassModel(
         common, rare.select("word", "n", "class"), int(totals[0]), int(totals[1]),
-        np.pad(step, (0, 1)), np.log10(tokens), unseen_class, np.log10(left[unseen_class] * weight),
+        step, np.log10(tokens), ending_classes, unseen_class, np.log10(left[unseen_class] * weight),
     )
 
 
@@ -368,37 +383,33 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     probability by the class model). A null text is empty: only its end mark is scored.
     One row per input row, repeated rows included; an empty table gives no rows.
     """
-    parts = {k: getattr(model, k) for k in ("common", "tokens", "vocabulary", "step", "size")}
+    parts = {k: getattr(model, k) for k in ("common", "tokens", "vocabulary", "step", "size", "ending_class")}
     shared = docs.sparkSession.sparkContext.broadcast(parts)
-    entry = "word: bigint, ending: smallint, at: int, before: smallint, after: smallint"
+    entry = "word: bigint, ending: smallint, before: smallint"
 
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         least = np.log10(m["tokens"] + m["vocabulary"] + 1)
-        unknown, size = np.full(ENDING_NODES, RARE), np.append(m["size"], 0)
         for batch in batches:
             for words in word_blocks(batch.column(2), NON_SPACE):
                 hashes, endings, bounds = _tokens(words)
-                count, of = m["common"].look_up(hashes, unknown[endings])
-                known, before = count > 0, m["common"].before(of, unknown)
+                count, of = m["common"].look_up(hashes, m["ending_class"][endings])
+                known, before = count > 0, m["common"].before(of, m["ending_class"])
                 base = np.where(known, np.log10(np.maximum(count, 0) + 1.0), 0.0) - least
-                inside = np.log10(np.maximum(count - DISCOUNT, 0.1)) - size[of]
-                score = m["step"][before, of] + np.where(known, inside, 0.0)
+                inside = np.log10(np.maximum(count - DISCOUNT, 0.1)) - m["size"][of]
+                score = np.where(known, m["step"][before, of] + inside, 0.0)
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), base, score)]
                 rare = np.flatnonzero(~known)
                 ends = np.searchsorted(rare, bounds).astype(np.int32)
-                after = np.append(of[1:], RARE)
                 lists = pa.ListArray.from_arrays(
                     pa.array(ends),
                     pa.StructArray.from_arrays(
                         [
                             pa.array(hashes[rare].view(np.int64)),
                             pa.array(endings[rare], pa.int16()),
-                            pa.array(rare, pa.int32()),
                             pa.array(before[rare], pa.int16()),
-                            pa.array(after[rare], pa.int16()),
                         ],
-                        names=["word", "ending", "at", "before", "after"],
+                        names=["word", "ending", "before"],
                     ),
                 )
                 rows = [batch.column(k).slice(words.first, len(words)) for k in (0, 1)]
@@ -419,23 +430,18 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
     table = lambda values: F.expr(f"array({', '.join(f'{float(x)!r}D' for x in values.ravel())})")
     pick = lambda values, at: F.element_at(table(values), (at + 1).cast("int"))
-    step = lambda a, b: pick(model.step, a * SIDES + b)
-    in_order = Window.partitionBy("row").orderBy("at")
-    of, next_to = F.col("class"), F.lag("at").over(in_order) == F.col("at") - 1
+    unseen = F.col("n").isNull()
     rare = (
         first.select("row", F.explode("rare").alias("r")).select("row", "r.*")
         .join(model.rare_words, "word", "left")
-        .withColumn("class", F.coalesce(of.cast("int"), pick(model.unseen_class, F.col("ending")).cast("int")))
-        .withColumn("inside", F.when(F.col("n").isNull(), pick(model.unseen, F.col("ending"))).otherwise(
-            F.log10(F.col("n") - DISCOUNT) - pick(model.size, of)))
-        .withColumn("previous", F.when(next_to, F.lag("class").over(in_order)).otherwise(RARE))
+        .withColumn("class", F.when(unseen, pick(model.unseen_class, F.col("ending"))).otherwise(F.col("class")).cast("int"))
+        .withColumn("inside", F.when(unseen, pick(model.unseen, F.col("ending"))).otherwise(
+            F.log10(F.col("n") - DISCOUNT) - pick(model.size, F.col("class"))))
         .groupBy("row")
         .agg(
             F.count("n").alias("more_known"),
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_base"),
-            F.sum(
-                F.col("inside") + step(F.col("before"), of) + step(of, F.col("after")) + step(F.col("previous"), of)
-            ).alias("more_score"),
+            F.sum(F.col("inside") + pick(model.step, F.col("before") * CLASSES + F.col("class"))).alias("more_score"),
         )
     )
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
