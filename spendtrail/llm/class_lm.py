@@ -297,8 +297,10 @@ def _cluster(cells: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
         yield pa.RecordBatch.from_arrays(row, names=["of", "joint"])
 
     counts = cells.groupBy("cell").agg(F.sum("n").alias("n")).repartition(1)
-    of, joint = counts.mapInArrow(cluster, "of array<bigint>, joint array<double>").first()
-    return np.array(of), np.array(joint).reshape(CLASSES, CLASSES)
+    found = counts.mapInArrow(cluster, "of array<bigint>, joint array<double>").first()
+    if found is None:  # without any text, Spark skips the task
+        return np.arange(size) % CLASSES, np.zeros((CLASSES, CLASSES))
+    return np.array(found["of"]), np.array(found["joint"]).reshape(CLASSES, CLASSES)
 
 
 @dataclass
@@ -333,6 +335,7 @@ def train(docs: DataFrame) -> ClassModel:
     top = staged(counts.orderBy(end_first, F.desc("n"), "word").limit(COMMON_WORDS), "common-words").toPandas()
     hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     own = (np.arange(len(top)) < OWN_NODES) & (n >= OWN_NODE_COUNT)
+    own[:1] = True  # the end mark, however few texts there are
     order = np.argsort(hashes)
     hashes, n, nodes = hashes[order], n[order], np.where(own, np.arange(len(top)), -1)[order]
     endings = top["ending"].to_numpy(np.int64)[order]

@@ -116,6 +116,20 @@ def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
     assert found[0] > found[1] + 1 and found[0] > found[2]
 
 
+def test_likelihoods_of_empty_tables_and_very_long_texts(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    odd = spark.createDataFrame([(1, None, None, None), (2, "", None, None), (2, "", None, None), (3, "one two " * 300_000, None, None)], SCHEMA)
+    untrained = class_lm.train(empty)
+    assert (untrained.tokens, untrained.vocabulary) == (0, 0)
+    assert class_lm.score_texts(empty, untrained).count() == 0
+    assert {(r.doc_id, r.n_tokens, r.n_known) for r in class_lm.score_texts(odd, untrained).collect()} == {
+        (1, 1, 0), (2, 1, 0), (3, 600_001, 0)
+    }
+    found = class_lm.score_texts(odd, class_lm.train(odd)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in found) == [(1, 1, 1), (2, 1, 1), (2, 1, 1), (3, 600_001, 600_001)]
+    assert all(math.isfinite(r.score) and r.score < 0 for r in found)
+
+
 def test_exchange_finds_the_classes_of_alternating_words():
     pairs = np.zeros((6, 6))
     pairs[:3, 3:] = pairs[3:, :3] = 10
