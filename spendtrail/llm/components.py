@@ -2,8 +2,10 @@
 
 Each step replaces every node's links by links to the smallest node it sees, so
 chains shorten quickly and a component ends as one star around its smallest
-member. Steps are grouped minimums and joins on the node: a node with very many
-links is combined before the shuffle and its join partitions can be split.
+member. Steps are grouped minimums and joins on the node. The minimums are combined
+before the shuffle and written before they are joined back: Spark cannot split a join
+whose other side it has just grouped by the same key, so a node with very many links
+would stay in one task.
 """
 
 from __future__ import annotations
@@ -17,13 +19,14 @@ from spendtrail.llm.staging import staged
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node in its neighbourhood."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = staged(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least-neighbours")
     return both.where("b > a").join(least, "a").select(F.col("m").alias("a"), "b").where("a <> b").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("b").agg(F.min("a").alias("m"))
+    edges = staged(edges, "links")
+    least = staged(edges.groupBy("b").agg(F.min("a").alias("m")), "least-neighbours")
     moved = edges.join(least, "b").select(F.col("m"), F.col("a"))
     return (
         moved.select(F.col("m").alias("a"), F.col("a").alias("b"))

@@ -33,7 +33,7 @@ def _ranked(positions: DataFrame, by: list[str]) -> DataFrame:
     tied = positions.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Ids rise with the partitions of a sorted table and within them: ranks with gaps.
     ranks = staged(tied.orderBy(*by).select(*by, F.monotonically_increasing_id().alias("rank")), "ranks")
-    return staged(positions.join(ranks, by).drop(*by), "suffixes")
+    return positions.join(ranks, by).drop(*by)
 
 
 def _shortest_runs(positions: DataFrame, min_words: int) -> DataFrame:
@@ -50,7 +50,7 @@ def _shortest_runs(positions: DataFrame, min_words: int) -> DataFrame:
     summed = (
         summed.withColumns({"last": F.max("line").over(ahead), "reached": F.max("end").over(ahead)})
         .withColumns({"first": F.min("line").over(behind), "from": F.min("begin").over(behind)})
-    )
+    )
     forward = summed.where(F.col("reached") - F.col("begin") >= min_words).select("doc_id", "text_key", F.col("line").alias("start"), F.col("last").alias("stop"))
     backward = summed.where(F.col("end") - F.col("from") >= min_words).select("doc_id", "text_key", F.col("first").alias("start"), F.col("line").alias("stop"))
     return forward.unionByName(backward).distinct().withColumn("length", F.col("stop") - F.col("start") + 1)
@@ -68,10 +68,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
         lines.select(
             "doc_id", "text_key", "line", F.size(spaced_words(F.col("content"))).alias("words"),
             F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
-        ).dropDuplicates(["text_key", "line"]),
+        ),
         "lines",
-    )
-    level = _ranked(lines, ["h1", "h2"])
+    )
+    # Rows that repeat a text are dropped here, when most lines are gone; until then they only look repeated.
+    level = staged(_ranked(lines, ["h1", "h2"]).dropDuplicates(["text_key", "line"]), "suffixes")
     runs = staged(_shortest_runs(level, min_words), "runs")
     longest = runs.agg(F.max("length")).first()[0] or 0
     found, size = None, 1
@@ -84,16 +85,17 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
             .join(at, ["text_key", "start"])
             .join(tail, ["text_key", "tail_line"])
         )
+        sized = staged(sized, "sized-runs")
         place = F.struct("doc_id", "text_key", "start")
         prefix = ["length", "head", "tail"]
         earliest = sized.groupBy(*prefix).agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        later = sized.join(earliest, prefix).where(place != F.col("kept")).select("text_key", "start", "stop")
+        later = sized.join(staged(earliest, "earliest-runs"), prefix).where(place != F.col("kept")).select("text_key", "start", "stop")
         found = later if found is None else found.unionByName(later)
         size *= 2
         if size <= longest:
             follow = level.select("text_key", (F.col("line") - size // 2).alias("line"), F.col("rank").alias("next"))
             pairs = level.withColumnRenamed("rank", "here").join(follow, ["text_key", "line"])
-            level = _ranked(pairs, ["here", "next"])
+            level = staged(_ranked(pairs, ["here", "next"]), "suffixes")
     return found if found is not None else runs.select("text_key", "start", "stop").limit(0)
 
 

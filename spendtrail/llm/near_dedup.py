@@ -215,8 +215,15 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     filled = summary.where("n_shingles > 0 and doc_id is not null")
     equal_set = ["n_shingles", "prints"]
-    classes = filled.groupBy(*equal_set).agg(F.min("doc_id").alias("class_id"))
-    member = staged(filled.select("doc_id", *equal_set).join(classes, equal_set).select("doc_id", "class_id"), "classes")
+    # Grouped sides are written before they are joined back, so that Spark can split a hot key's rows.
+    classes = filled.groupBy(*equal_set).agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
+    classes = staged(classes.where("n > 1").drop("n"), "equal-sets")
+    member = staged(
+        filled.select("doc_id", *equal_set)
+        .join(classes, equal_set, "left")
+        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")),
+        "classes",
+    )
 
     heads = filled.join(
         member.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"
@@ -229,7 +236,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         .where("a < last")
         .select("band", "a")
     )
-    shared = staged(buckets.join(shared, "band"), "buckets")  # band, doc_id, a: the band's smallest id
+    shared = staged(buckets.join(staged(shared, "bands"), "band"), "buckets")  # band, doc_id, a: the band's smallest id
 
     star = _estimated(shared.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), sketches, percent)
     star = staged(star, "candidates")
@@ -247,12 +254,14 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         .where("least < most")
         .select("band")
     )
-    details = heads.select("doc_id", "n_shingles", "sketch", "bands")
-    open_ = staged(located.join(split, "band", "left_semi").join(details, "doc_id"), "open-buckets")
+    spanning = staged(located.join(staged(split, "open-bands"), "band", "left_semi"), "open-members")
+    # Any band that two documents of different components share is open, so these keys tell all of them.
+    own = spanning.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
+    open_ = staged(spanning.join(own.join(sketches, "doc_id"), "doc_id"), "open-buckets")
     side = lambda s: open_.select(
         "band", F.col("doc_id").alias(s), F.col("component").alias("c" + s),
         F.col("sketch").alias("s" + s), F.col("n_shingles").alias("n" + s), F.col("bands").alias("b" + s),
-    )
+    )
     left, right = side("a"), side("b")
     near = (
         (left["band"] == right["band"])

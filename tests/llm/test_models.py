@@ -124,7 +124,7 @@ def test_likelihoods_of_empty_tables_and_very_long_texts(spark):
     assert class_lm.score_texts(empty, untrained).count() == 0
     assert {(r.doc_id, r.n_tokens, r.n_known) for r in class_lm.score_texts(odd, untrained).collect()} == {
         (1, 1, 0), (2, 1, 0), (3, 600_001, 0)
-    }
+    }
     found = class_lm.score_texts(odd, class_lm.train(odd)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in found) == [(1, 1, 1), (2, 1, 1), (2, 1, 1), (3, 600_001, 600_001)]
     assert all(math.isfinite(r.score) and r.score < 0 for r in found)
