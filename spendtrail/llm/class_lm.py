@@ -225,7 +225,7 @@ def _choose_classes(neighbours: DataFrame, fit: np.ndarray, ending_classes: np.n
     return (
         neighbours.repartition("word").sortWithinPartitions("word")
         .mapInArrow(choose, "word bigint, ending smallint, n bigint, class smallint, near smallint")
-    )
+    )
 
 
 def _transitions(joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -266,7 +266,7 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.nd
                 rows.sum(axis=1) - rows[every, every] + columns.sum(axis=1) - columns[every, every]
                 + f(corner + to + by + self_pairs) - f(corner)
                 - 2 * (f(total + size[w]) - f(total))
-            )
+            )
             new = int(gain.argmax())
             moved += new != old
             of[w] = new
@@ -375,7 +375,7 @@ def train(docs: DataFrame) -> ClassModel:
     return ClassModel(
         common, rare.select("word", "n", "class"), int(totals[0]), int(totals[1]),
         step, np.log10(tokens), ending_classes, unseen_class, np.log10(left[unseen_class] * weight),
-    )
+    )
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -446,7 +446,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_base"),
             F.sum(F.col("inside") + pick(model.step, F.col("before") * CLASSES + F.col("class"))).alias("more_score"),
         )
-    )
+    )
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return first.drop("rare").join(rare, "row", "left").select(
         "doc_id",

@@ -98,7 +98,7 @@ def phrase_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
         ).alias("hits"))
         .select("text_key", F.explode("hits").alias("h"))
         .select("text_key", "h.window", "h.start", F.size("h.words").alias("length"))
-    )
+    )
 
 
 def proximity_matches(docs: DataFrame, items: DataFrame, within: int = 10) -> DataFrame:

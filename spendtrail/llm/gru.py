@@ -66,7 +66,7 @@ class ByteGru:
             "eb": normal(256, 3 * width, scale=0.3), "ub": normal(width, 3 * width, scale=width**-0.5),
             "vf": normal(width, classes, scale=0.1), "vb": normal(width, classes, scale=0.1),
             "o": np.zeros(classes, np.float32),
-        }
+        }
 
     def _run(self, x: np.ndarray, keep: bool = False):
         """``x``: byte rows, longest first. Returns log-probabilities of every position, step by step."""
@@ -101,7 +101,7 @@ class ByteGru:
         _scan_back(back, active, self.p["ub"], saved_b, cut(db), g["eb"], g["ub"])
         return loss, g
 
-    def fit(self, x: np.ndarray, target: np.ndarray, weight: np.ndarray, steps: int, batch: int = 512, rate: float = 0.01, seed: int = 3):
+    def fit(self, x: np.ndarray, target: np.ndarray, weight: np.ndarray, steps: int, batch: int = 512, rate: float = 0.01, seed: int = 3):
         """Adam on batches of words drawn by ``weight``; returns the last batches' mean loss."""
         rng = np.random.default_rng(seed)
         share = np.cumsum(weight / weight.sum())

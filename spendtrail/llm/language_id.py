@@ -45,7 +45,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(at), pa.string()), pa.array([r.tobytes() for r in letters], pa.binary()), pa.array(n)],
                     names=["lang", "word", "n"],
-                )
+                )
 
 
 def _triples(letters: np.ndarray) -> np.ndarray:
@@ -156,7 +156,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "score": np.where(unread, 0.0, np.clip(scores, 0, 1)),
                 "familiarity": np.where(unread, 0.0, familiar),
             }
-        )
+        )
 
     out: Column = predict(F.col("text").cast("string"))
     return (

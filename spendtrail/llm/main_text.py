@@ -71,7 +71,7 @@ LABELLED_BLOCKS = (
     (1, 2, 1.0, 2, 1.0, 3, 1.0, 0), (1, 5, 1.0, 0, 0.0, 2, 1.0, 0), (1, 4, 0.0, 2, 1.0, 3, 1.0, 0),
     (1, 20, 0.9, 15, 0.8, 18, 0.9, 0), (1, 35, 0.8, 2, 1.0, 30, 0.7, 0), (1, 6, 0.0, 3, 0.0, 4, 0.0, 0),
     (1, 3, 0.0, 5, 0.0, 2, 1.0, 0), (1, 8, 0.0, 4, 1.0, 0, 0.0, 0), (1, 9, 0.7, 60, 0.0, 6, 1.0, 0),
-)
+)
 
 # The same for blocks in an element named like furniture: long text next to long text is an article's.
 LABELLED_NAMED_BLOCKS = (
@@ -81,7 +81,7 @@ LABELLED_NAMED_BLOCKS = (
     (1, 13, 0.0, 0, 0.0, 1, 1.0, 0), (1, 6, 0.5, 40, 0.0, 45, 0.0, 0), (1, 35, 0.0, 60, 0.0, 80, 0.0, 0),
     (1, 70, 0.0, 3, 0.0, 2, 1.0, 0), (1, 250, 0.0, 6, 0.0, 3, 0.0, 0), (1, 70, 0.9, 60, 0.9, 65, 0.9, 0),
     (1, 75, 0.0, 80, 0.0, 4, 0.0, 1), (1, 65, 0.0, 5, 0.0, 70, 0.0, 1), (1, 55, 0.1, 170, 0.0, 90, 0.0, 1),
-)
+)
 
 
 def grow_tree(rows, least: int = 2):

@@ -148,7 +148,7 @@ def apply_quality_rules(
         held.groupBy("host", "line", "copy").agg(F.lit(1).alias("one"))
         .groupBy("host", "line").agg(F.sum("one").alias("n"))
         .where(F.col("n") >= min_documents)
-    )
+    )
     frequent = (
         frequent.join(hosts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
         .where(100 * F.col("n") > max_host_percent * F.col("documents"))

@@ -67,7 +67,7 @@ class SubwordSoftmax:
         self.out = (rng.normal(size=(DIMENSIONS, 2)) * 0.3).astype(np.float32)
         self.curve = np.array([1.0, 0.0, 0.0, 0.0])
 
-    def fit(self, letters: np.ndarray, toxic: np.ndarray, clean: np.ndarray, epochs: int = 4, batch: int = 2048, rate: float = 0.3) -> None:
+    def fit(self, letters: np.ndarray, toxic: np.ndarray, clean: np.ndarray, epochs: int = 4, batch: int = 2048, rate: float = 0.3) -> None:
         """Fit to how many toxic and clean documents hold each word (Adagrad)."""
         rng = np.random.default_rng(1)
         counts = np.stack([clean, toxic], axis=1).astype(np.float32)

@@ -62,7 +62,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: dt.datetime | None =
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.col("bytes").cast("string"), F.lit(_END),
-    )
+    )
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     field = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     record = F.concat(
@@ -76,7 +76,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: dt.datetime | None =
         field("WARC-Profile", F.when(revisit, F.lit(_PROFILE))),
         field("Content-Type", F.lit("application/http; msgtype=response")),
         F.lit("Content-Length: "), F.octet_length("block").cast("string"), F.lit(_END), F.col("block"),
-    )
+    )
     written = pages.join(originals, "digest", "left").withColumn("block", block).select(record.alias("value"))
     written.write.option("lineSep", _END).text(path)
     return archive
