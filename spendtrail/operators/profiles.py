@@ -8,6 +8,7 @@ and every row counts, including repeated pids.
 from __future__ import annotations
 
 import unicodedata
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -303,3 +304,75 @@ x AS (
 SELECT pid, label, gender, age, COALESCE(p.province, x.province), city, make, model, copies, conflicts
 FROM x LEFT JOIN p USING (city)
 """
+
+
+def label_audiences(profiles: DataFrame, attributes=LABEL_ATTRIBUTES, percent: int = 1, most_conditions: int = 3) -> DataFrame:
+    """Groups of profiles, set by up to ``most_conditions`` attribute values, that carry label 1 unusually often.
+
+    An audience holds at least ``percent`` % of the rows labelled 0 or 1, and its share of label 1 is higher
+    than that of all those rows and of every audience that drops some of its conditions. Values are compared
+    in composed lower-case form without surrounding white space; missing ones set no condition.
+
+    An attribute has at most ``100 / percent`` values common enough to appear in an audience, and so has every
+    combination of attributes. Equal rows are counted first and all other values blanked before combinations are
+    counted, so what remains to compare is a few thousand rows for any number of profiles.
+    """
+    names = list(attributes)
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("members", "positives")]
+    rows = profiles.where(F.col("label").isin("0", "1")).groupBy(*names)
+    rows = rows.agg(F.count(F.lit(1)).alias("members"), F.sum((F.col("label") == "1").cast("bigint")).alias("positives"))
+    folded = rows.select(*[F.nullif(_fold_city(c), F.lit("")).alias(c) for c in names], "members", "positives")
+    path = fresh_dir(profiles.sparkSession, "attribute-values")
+    folded.groupBy(*names).agg(*sums).write.parquet(path)
+    counted = profiles.sparkSession.read.parquet(path)
+
+    everyone, labelled = counted.agg(*sums).first()
+    common = 100 * F.col("members") >= percent * F.lit(everyone or 0)
+    entries = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in names])
+    values = counted.select("members", F.inline(entries)).where("value is not null").groupBy("attribute", "value")
+    kept: dict[str, list[str]] = {c: [] for c in names}
+    for row in values.agg(sums[0]).where(common).collect():
+        kept[row.attribute].append(row.value)
+    blanked = counted.select(*[F.when(F.col(c).isin(kept[c]), F.col(c)).alias(c) for c in names], "members", "positives")
+
+    sets = [list(chosen) for size in range(most_conditions + 1) for chosen in combinations(names, size)]
+    missing = [((F.grouping(c) == 0) & F.col(c).isNull()).cast("int") for c in names]
+    groups = blanked.groupingSets([[F.col(c) for c in chosen] for chosen in sets], *names)
+    groups = groups.agg(*sums, sum(missing[1:], missing[0]).alias("missing")).where(common & (F.col("missing") == 0))
+    path = fresh_dir(profiles.sparkSession, "audiences")
+    groups.select(*names, "members", "positives").write.parquet(path)
+    groups = profiles.sparkSession.read.parquet(path)
+
+    key = lambda chosen: F.array(*[F.coalesce(F.col(c), F.lit("")) if c in chosen else F.lit("") for c in names])
+    own = key(names)
+    wider = groups.select(own.alias("wider"), F.col("members").alias("_m"), F.col("positives").alias("_p"))
+    exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    higher = F.bool_and(exact("positives", "_m") > exact("_p", "members"))
+    found = (
+        groups.withColumn("wider", F.explode(F.array_except(F.array(*[key(chosen) for chosen in sets]), F.array(own))))
+        .join(wider, "wider")
+        .groupBy(*names, "members", "positives")
+        .agg(higher.alias("higher"))
+        .where("higher")
+    )
+    rate = F.col("positives") / F.col("members")
+    overall = (labelled or 0) / (everyone or 1)
+    return found.select(*names, "members", "positives", rate.alias("rate"), F.try_divide(rate, F.lit(float(overall))).alias("lift"))
+
+
+_FOLDED = ", ".join(f"nullif(lower(trim(nfc_normalize({a}))), '') AS {a}" for a in LABEL_ATTRIBUTES)
+_NAMES = ", ".join(LABEL_ATTRIBUTES)
+# Bit i of ``conditions``, from the left, tells whether attribute i is set.
+LABEL_AUDIENCES_SQL = f"""
+WITH t AS (SELECT CAST(label = '1' AS BIGINT) AS y, {_FOLDED} FROM user_profiles WHERE label IN ('0', '1')),
+g AS (SELECT {_NAMES}, COUNT(*) AS members, CAST(SUM(y) AS BIGINT) AS positives, 63 - GROUPING({_NAMES}) AS conditions
+      FROM t GROUP BY CUBE ({_NAMES}) HAVING 100 * COUNT(*) >= (SELECT COUNT(*) FROM t)),
+a AS (SELECT * FROM g WHERE bit_count(conditions) <= 3
+      AND {" AND ".join(f"(conditions & {32 >> i} = 0 OR {a} IS NOT NULL)" for i, a in enumerate(LABEL_ATTRIBUTES))})
+SELECT {_NAMES}, members, positives, positives / members AS rate,
+       positives / members / (SELECT AVG(y) FROM t) AS lift
+FROM a WHERE conditions > 0 AND NOT EXISTS (
+  SELECT 1 FROM a AS w WHERE w.conditions <> a.conditions AND w.conditions & a.conditions = w.conditions
+  AND {" AND ".join(f"(w.{a} IS NULL OR w.{a} = a.{a})" for a in LABEL_ATTRIBUTES)}
+  AND w.positives * a.members >= a.positives * w.members)
+"""

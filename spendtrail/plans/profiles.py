@@ -75,6 +75,11 @@ def label_rate_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.label_rate_by_attribute(_profiles(spark, data_dir))
 
 
+def label_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of profiles, described by up to three attributes, that carry label 1 unusually often."""
+    return P.label_audiences(_profiles(spark, data_dir))
+
+
 def duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile ids on several rows, and whether the copies disagree."""
     return P.duplicate_profiles(_profiles(spark, data_dir))

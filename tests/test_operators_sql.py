@@ -70,6 +70,7 @@ CASES = {
         lambda s, d: P.label_rate_by_attribute(prof(s, d)),
         P.LABEL_RATE_BY_ATTRIBUTE_SQL,
     ),
+    "label_audiences": (lambda s, d: P.label_audiences(prof(s, d)), P.LABEL_AUDIENCES_SQL),
     "duplicate_profiles": (lambda s, d: P.duplicate_profiles(prof(s, d)), P.DUPLICATE_PROFILES_SQL),
     "distinct_profiles": (lambda s, d: P.distinct_profiles(prof(s, d)), P.DISTINCT_PROFILES_SQL),
     "city_province_conflicts": (
@@ -94,3 +95,16 @@ def test_matches_sql_tiny(spark, tiny_dir, name):
 def test_matches_sql_odd(spark, odd_dir, name):
     build, sql = CASES[name]
     assert_matches_sql(build(spark, odd_dir), odd_dir, sql)
+
+
+def test_audiences_of_made_up_profiles(spark):
+    """Phone maker b lifts the rate; its women lift it further; the other values add nothing to that."""
+    people = [("1", "f", "b")] * 6 + [("0", "m", "b")] * 2 + [("1", "m", "b")] * 2 + [("0", "f", "a")] * 10 + [(None, "f", "b")]
+    rows = spark.createDataFrame(people, "label string, gender string, make string")
+    got = {(r.gender, r.make): (r.members, r.positives, r.rate, r.lift) for r in P.label_audiences(rows, ["gender", "make"]).collect()}
+    assert got == {
+        ("m", None): (4, 2, 0.5, 1.25),
+        (None, "b"): (10, 8, 0.8, 2.0),
+        ("f", "b"): (6, 6, 1.0, 2.5),
+    }
+    assert P.label_audiences(rows.limit(0), ["gender", "make"]).count() == 0
