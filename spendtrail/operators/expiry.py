@@ -3,51 +3,47 @@
 Per user, in ``seq`` order, the state is (seen ids, total, last write). Before a
 row, state whose last write lies ``ttl`` or more before the row's order time is
 cleared; a row whose id is unseen adds its amount and becomes the last write.
-Acceptance and expiry depend on each other, so within a stretch of rows the
-state has to be folded in order. But a clear forgets everything before it, so
-rows that clear *whatever happened before them* cut a user into independent
-pieces that can be folded at the same time:
-
-* a row whose order time is at least ``ttl`` after every earlier order time of
-  the user clears (the last write is one of those times);
-* a row whose order time is at least ``ttl`` after the row just before it
-  clears when that row is the first delivery of its order (a first delivery is
-  always accepted, so it is the last write).
-
-Both tests need only running scans (:mod:`spendtrail.operators.scan`), so the
-cutting itself splits hot users. Each piece is then folded exactly, in order,
-by one pass of Arrow batches over rows partitioned by (user, piece); clears
-that the tests cannot decide in advance are found by the fold inside a piece.
+
+Acceptance and expiry depend on each other, so rows have to be folded in order. A
+user with very many rows is cut into segments that are folded at the same time:
+
+* An id is seen exactly when its previous delivery is not older than the last clear.
+  With the place of every row's previous delivery at hand, the state at the start of
+  a segment is three numbers, whatever the number of ids: the place of the last clear,
+  the last write and the total.
+* Each segment is first folded as if a clear came right before it, and reports what it
+  did to its state: cleared it, or only added to it. A scan over these reports, one row
+  per segment, gives every segment a likelier start, and those whose start has changed
+  are folded again.
+* When no start changes, all are right: a user's first segment starts empty, and each
+  later start follows from the segments before it.
+
+A segment in which a clear comes out alike from both starts reports the same end as
+before, so changes seldom travel far; a user whose state never expires takes three or four
+passes, as segments without a clear hand on the state they got. Every pass makes at least
+one more segment final, so the loop ends.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.operators.scan import (
-    SEGMENT,
-    ScanSettings,
-    max_before,
-    previous,
-    running,
-    running_max,
-    segment_hot_keys,
-)
+from spendtrail.operators.scan import SEGMENT, ScanSettings, previous, running, segment_hot_keys
+from spendtrail.session import fresh_dir
 
 FOLD_SCHEMA = "user_id long, seq long, total_cents long, reset boolean, added_cents long"
 
 
-def fold_in_order(ttl_micros: int, group: str = "user_id"):
-    """A mapInPandas function folding rows sorted by (``group``, seq), batch by batch.
+def fold_in_order(ttl_micros: int):
+    """A mapInPandas function folding rows sorted by (user_id, seq), batch by batch.
 
-    The state (ids seen since the last clear, total, last write) restarts when
-    ``group`` changes. A ``_cut`` column, when present, marks rows known to
-    clear the state of rows before them in another group (reported as resets).
-    ``added_cents`` is what the row itself added to the total.
+    The state (ids seen since the last clear, total, last write) restarts with every
+    user. ``added_cents`` is what the row itself added to the total.
     """
 
     def fold(batches):
@@ -58,11 +54,10 @@ def fold_in_order(ttl_micros: int, group: str = "user_id"):
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[group].to_numpy()
+            keys = pdf["user_id"].to_numpy()
             stamps = pdf["ts_us"].to_numpy()
             ids = pdf["order_id"].to_numpy()
             cents = pdf["cents"].to_numpy()
-            cuts = pdf["_cut"].to_numpy() if "_cut" in pdf else None
             totals = [0] * len(pdf)
             resets = [False] * len(pdf)
             added = [0] * len(pdf)
@@ -70,7 +65,6 @@ def fold_in_order(ttl_micros: int, group: str = "user_id"):
                 if keys[i] != current:
                     current, total, last_write = keys[i], 0, None
                     seen = set()
-                    resets[i] = bool(cuts[i]) if cuts is not None else False
                 ts = int(stamps[i])
                 if last_write is not None and ts - last_write >= ttl_micros:
                     seen = set()
@@ -103,38 +97,151 @@ def fold_users(rows: DataFrame, ttl_micros: int) -> DataFrame:
     return ordered.mapInPandas(fold_in_order(ttl_micros), FOLD_SCHEMA)
 
 
-def cut_points(rows: DataFrame, ttl_micros: int, settings: ScanSettings | None = None) -> DataFrame:
-    """Rows with ``_piece`` (seq of the piece's first row) and ``_cut`` (the row clears earlier state)."""
-    by_order = segment_hot_keys(rows, ["user_id", "order_id"], "seq", settings)
-    rows = running(by_order, ["seq"], [previous("_prev_occ", F.col("seq"))]).drop(SEGMENT)
-    by_user = segment_hot_keys(rows, ["user_id"], "seq", settings)
-    marked = running(
-        by_user,
-        ["seq"],
-        [
-            max_before("_max_before", F.col("ts_us")),
-            previous("_prev_ts", F.col("ts_us")),
-            previous("_prev_is_first", F.col("_prev_occ").isNull()),
-        ],
-    )
-    gap = F.lit(ttl_micros)
-    after_all = F.col("ts_us") - F.col("_max_before") >= gap
-    after_first = F.coalesce(F.col("_prev_is_first"), F.lit(False)) & (F.col("ts_us") - F.col("_prev_ts") >= gap)
-    cut = F.coalesce(after_all, F.lit(False)) | after_first
-    first = F.col("_max_before").isNull()
-    marked = marked.withColumn("_cut", cut).withColumn("_start", first | F.col("_cut"))
-    pieces = running(
-        replace(by_user, df=marked),
-        ["seq"],
-        [running_max("_piece", F.when(F.col("_start"), F.col("seq")))],
-    )
-    return pieces.select("user_id", "seq", "order_id", "ts_us", "cents", "_piece", "_cut")
+NO_DELIVERY = -(1 << 63)  # the place before all others
+NO_WRITE = 1 << 62  # later than any order time, so nothing expires
+REPORT_SCHEMA = "user_id long, _segment int, first long, clear long, write long, spent long"
+
+
+def _fold_stretch(seq, earlier, ts, cents, state: tuple[int, int, int], ttl_micros: int):
+    """Fold rows of one user in order, a block between two clears at a time.
+
+    ``state`` is (place of the last clear, last write, total). Returns the running totals,
+    the rows that clear, what each row added, which rows were accepted, and the new state.
+    """
+    clear, write, total = state
+    n = len(seq)
+    totals, added = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    resets, accepted = np.zeros(n, bool), np.zeros(n, bool)
+    at, ahead = 0, 64
+    while at < n:
+        rows = slice(at, at + ahead)
+        new = earlier[rows] < clear
+        latest = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+        before = np.concatenate([[-1], latest[:-1]])
+        written = np.where(before >= 0, ts[rows][before], write)
+        expired = ts[rows] - written >= ttl_micros
+        size = int(expired.argmax()) if expired.any() else len(new)
+        if size:
+            done = slice(at, at + size)
+            accepted[done] = new[:size]
+            added[done] = np.where(new[:size], cents[done], 0)
+            totals[done] = total + np.cumsum(added[done])
+            total = int(totals[at + size - 1])
+            if latest[size - 1] >= 0:
+                write = int(ts[at + latest[size - 1]])
+        at += size
+        if size < len(new):
+            clear, write, total = int(seq[at]), NO_WRITE, 0
+            resets[at] = True
+            ahead = max(64, ahead // 2)
+        else:
+            ahead = min(2 * ahead, 1 << 16)
+    return totals, resets, added, accepted, (clear, write, total)
+
+
+def _fold_segments(ttl_micros: int, report: bool):
+    """A mapInPandas function folding rows sorted by (user_id, _segment, seq) from their segment's start.
+
+    Gives a row per delivery, or with ``report`` a row per segment: its first place, its last
+    clear and last write (null if none), and what it spent since that clear or its beginning.
+    """
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state, line = None, None, None
+        for pdf in batches:
+            columns = {c: pdf[c].to_numpy() for c in pdf.columns}
+            user, segment = columns["user_id"], columns[SEGMENT]
+            changes = np.flatnonzero((user[1:] != user[:-1]) | (segment[1:] != segment[:-1])) + 1
+            lines, parts = [], []
+            for a, b in zip([0, *changes], [*changes, len(pdf)]):
+                if a == b:
+                    continue
+                if (user[a], segment[a]) != current:
+                    if line:
+                        lines.append(line)
+                    current = user[a], segment[a]
+                    state = tuple(int(columns[c][a]) for c in ("_clear", "_write", "_total"))
+                    line = [*current, int(columns["seq"][a]), None, None, 0]
+                rows = [columns[c][a:b] for c in ("seq", "_earlier", "ts_us", "cents")]
+                totals, resets, added, accepted, state = _fold_stretch(*rows, state, ttl_micros)
+                if resets.any():
+                    line[3] = state[0]
+                if accepted.any():
+                    line[4] = state[1]
+                line[5] = state[2]
+                parts.append((totals, resets, added))
+            if report:
+                yield _reports(lines)
+            elif parts:
+                totals, resets, added = (np.concatenate(x) for x in zip(*parts))
+                yield pd.DataFrame(
+                    {"user_id": user, "seq": columns["seq"], "total_cents": totals, "reset": resets, "added_cents": added}
+                )
+        if report and line:
+            yield _reports([line])
+
+    return fold
+
+
+def _reports(lines: list[list]) -> pd.DataFrame:
+    names = ["user_id", SEGMENT, "first", "clear", "write", "spent"]
+    return pd.DataFrame(lines, columns=names).astype({c: "Int64" for c in names})
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def fold_pieces(rows: DataFrame, ttl_micros: int, settings: ScanSettings | None = None) -> DataFrame:
-    """Cut each user at rows that clear regardless of history, then fold the pieces in parallel."""
-    pieces = cut_points(rows, ttl_micros, settings).withColumn(
-        "_group", F.concat_ws(":", F.col("user_id").cast("string"), F.col("_piece").cast("string"))
+def _starts(reports: DataFrame) -> DataFrame:
+    """The state every segment starts with if all reports are right: ``_clear, _write, _total``."""
+    user = Window.partitionBy("user_id")
+    before = user.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    spent = reports.withColumn("_sum", F.coalesce(F.sum("spent").over(before), F.lit(0)))
+    # What was spent before the last segment that cleared the state is forgotten.
+    forgotten = F.last(F.when(F.col("clear").isNotNull(), F.col("_sum")), ignorenulls=True).over(before)
+    return spent.select(
+        "user_id",
+        SEGMENT,
+        F.coalesce(F.last("clear", ignorenulls=True).over(before), F.min("first").over(user)).alias("_clear"),
+        F.coalesce(F.last("write", ignorenulls=True).over(before), F.lit(NO_WRITE)).alias("_write"),
+        (F.col("_sum") - F.coalesce(forgotten, F.lit(0))).alias("_total"),
     )
-    ordered = pieces.repartition("user_id", "_piece").sortWithinPartitions("_group", "seq")
-    return ordered.mapInPandas(fold_in_order(ttl_micros, group="_group"), FOLD_SCHEMA)
+
+
+def _in_segments(rows: DataFrame) -> DataFrame:
+    return rows.repartition("user_id", SEGMENT).sortWithinPartitions("user_id", SEGMENT, "seq")
+
+
+def started_segments(rows: DataFrame, ttl_micros: int, settings: ScanSettings | None = None) -> DataFrame:
+    """Rows of users with very many, with their ``_segment`` and the state it starts with."""
+    by_order = segment_hot_keys(rows, ["user_id", "order_id"], "seq", settings)
+    rows = running(by_order, ["seq"], [previous("_earlier", F.col("seq"))]).drop(SEGMENT)
+    rows = rows.withColumn("_earlier", F.coalesce("_earlier", F.lit(NO_DELIVERY))).drop("order_id")
+    rows = _written(segment_hot_keys(rows, ["user_id"], "seq", settings).df, "segments")
+
+    part = ["user_id", SEGMENT]
+    starts = rows.groupBy(*part).agg(F.min("seq").alias("_clear")).withColumn("_write", F.lit(NO_WRITE))
+    starts, reports = _written(starts, "segment-starts"), None
+    changed = starts
+    while True:
+        again = _in_segments(rows.join(changed, part).withColumn("_total", F.lit(0)))
+        told = again.mapInPandas(_fold_segments(ttl_micros, report=True), REPORT_SCHEMA)
+        if reports is not None:
+            told = told.unionByName(reports.join(changed, part, "left_anti"))
+        reports = _written(told, "segment-reports")
+        following = _written(_starts(reports), "segment-starts")
+        changed = _written(
+            following.drop("_total").join(starts.select(*part, "_clear", "_write"), [*part, "_clear", "_write"], "left_anti"),
+            "changed-starts",
+        )
+        starts = following
+        if changed.isEmpty():
+            return rows.join(starts, part)
+
+
+def fold_segments(rows: DataFrame, ttl_micros: int, settings: ScanSettings | None = None) -> DataFrame:
+    """Fold users with very many rows in segments, at the same time."""
+    started = _in_segments(started_segments(rows, ttl_micros, settings))
+    return started.mapInPandas(_fold_segments(ttl_micros, report=False), FOLD_SCHEMA)

@@ -4,8 +4,7 @@ Every operator emits one row per input row (or per kept row for filters), as a
 stream job would after each record; ``groupBy().sum()`` would give only each
 user's last row. The running scans use :mod:`spendtrail.operators.scan`, which
 keeps a hot user from landing in a single task; expiry uses
-:mod:`spendtrail.operators.expiry`, which folds a hot user's rows in independent
-pieces.
+:mod:`spendtrail.operators.expiry`, which folds a hot user's rows in segments.
 
 Input columns: ``user_id``, ``seq`` (unique delivery number), ``order_id``,
 ``order_ts``, ``products`` (nullable), ``amount`` (decimal(18,2)).
@@ -20,7 +19,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.operators.expiry import fold_pieces, fold_users
+from spendtrail.operators.expiry import fold_segments, fold_users
 from spendtrail.operators.scan import (
     SEGMENT,
     ScanSettings,
@@ -228,7 +227,7 @@ WHERE running > 20.00
 
 
 def _fold_expiring(events: DataFrame, ttl: timedelta, settings: ScanSettings | None) -> DataFrame:
-    """Fold the deliveries of every user in order, those of hot users in independent pieces."""
+    """Fold the deliveries of every user in order, those of hot users in segments."""
     ttl_micros = int(ttl / timedelta(microseconds=1))
     rows = events.select(
         "user_id",
@@ -242,7 +241,7 @@ def _fold_expiring(events: DataFrame, ttl: timedelta, settings: ScanSettings | N
         return fold_users(rows, ttl_micros)
     hot_users = hot.select("user_id")
     cold = fold_users(rows.join(hot_users, "user_id", "left_anti"), ttl_micros)
-    split = fold_pieces(rows.join(hot_users, "user_id", "left_semi"), ttl_micros, settings)
+    split = fold_segments(rows.join(hot_users, "user_id", "left_semi"), ttl_micros, settings)
     return cold.unionByName(split)
 
 
@@ -256,9 +255,8 @@ def cumulative_spend_ttl(
     the state's life. Money is carried as integer cents.
 
     Each user's rows are folded in order by one pass of Arrow batches, without
-    gathering a user's rows in memory. Users above the hot-key threshold are
-    first cut at rows that clear regardless of history, and their pieces are
-    folded in parallel (:mod:`spendtrail.operators.expiry`).
+    gathering a user's rows in memory. Users above the hot-key threshold are cut
+    into segments that are folded in parallel (:mod:`spendtrail.operators.expiry`).
     """
     return _fold_expiring(events, ttl, settings).select(
         "user_id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendtrail import tables
 from spendtrail.operators import running as R
-from spendtrail.operators.expiry import cut_points
+from spendtrail.operators.expiry import started_segments
 from spendtrail.operators.scan import ScanSettings
 from tests.compare import assert_matches_sql
 
@@ -157,8 +159,8 @@ def test_ttl_split_hot_users_matches_brute_force(spark, tiny_dir, odd_dir, which
     assert {r.seq: (r.user_id, r.total_spend, r.reset) for r in got.collect()} == expected
 
 
-def test_ttl_pieces_on_real_hot_users(spark, small_dir):
-    # At a 500-row threshold the heaviest users are cut into many independently folded pieces.
+def test_ttl_segments_on_real_hot_users(spark, small_dir):
+    # At a 500-row threshold the heaviest users are cut into many segments, none much larger than asked.
     events = tables.purchase_events(spark, small_dir)
     raw = events.select("seq", "user_id", "order_id", F.unix_micros("order_ts"), "amount").collect()
     expected = brute_force_ttl([tuple(r) for r in raw], 2 * 24 * 3600 * 1_000_000)
@@ -169,9 +171,27 @@ def test_ttl_pieces_on_real_hot_users(spark, small_dir):
         "user_id", "seq", "order_id", F.unix_micros("order_ts").alias("ts_us"),
         (F.col("amount") * 100).cast("bigint").alias("cents"),
     )
-    pieces = cut_points(cols, 2 * 24 * 3600 * 1_000_000, settings)
-    heaviest = pieces.groupBy("user_id").agg(F.count_distinct("_piece").alias("n")).orderBy(F.desc("n")).first()
-    assert heaviest.n > 10
+    sizes = started_segments(cols.where("user_id = 1"), 2 * 24 * 3600 * 1_000_000, settings).groupBy("_segment").count()
+    sizes = [r["count"] for r in sizes.collect()]
+    assert len(sizes) > 10 and max(sizes) <= 400
+
+
+def test_ttl_of_made_up_heavy_users(spark):
+    # Made-up deliveries: user 0 never pauses, user 1 often does; both repeat orders and deliver some late.
+    draw = random.Random(5)
+    rows = []
+    for user, longest_pause in ((0, 20), (1, 80)):
+        hours = 0
+        for _ in range(600):
+            hours += draw.randint(0, longest_pause)
+            late = draw.choice([0, 0, 0, draw.randint(0, 60)])
+            day = R.utc("2024-01-01") + timedelta(hours=max(hours - late, 0))
+            rows.append((len(rows) + 1, user, draw.randint(1, 150), day, 1, Decimal(draw.randint(1, 900)) / 100))
+    expected = brute_force_ttl(
+        [(seq, u, o, int(ts.timestamp() * 1_000_000), a) for seq, u, o, ts, _, a in rows], 2 * 24 * 3600 * 1_000_000
+    )
+    got = R.cumulative_spend_ttl(_events(spark, rows), settings=ScanSettings(hot_key_rows=100, segment_rows=40))
+    assert {r.seq: (r.user_id, r.total_spend, r.reset) for r in got.collect()} == expected
 
 
 def test_ttl_split_with_chained_clears(spark):
