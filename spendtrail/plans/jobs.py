@@ -236,10 +236,21 @@ def purchase_lines_ingest(lines: DataFrame, out_dir: str) -> JobResult:
     """
     kind = ingest.purchase_lines()
     ingest.start_line_ingest(lines, out_dir, f"{out_dir}/checkpoint", kind=kind)
-    landed = ingest.committed_lines(lines.sparkSession, out_dir, kind).where(F.col("status") == VALID)
+    return _typed_purchases(lines.sparkSession, out_dir, kind)
+
+
+def _typed_purchases(spark: SparkSession, out_dir: str, kind: ingest.LineKind) -> JobResult:
+    landed = ingest.committed_lines(spark, out_dir, kind).where(F.col("status") == VALID)
     return JobResult(out_dir, landed.select("seq", "source_file", "line_no", *kind.columns))
 
 
+def purchase_text_ingest(spark: SparkSession, text_dir: str, out_dir: str) -> JobResult:
+    """:func:`purchase_lines_ingest` from the text files below ``text_dir`` that are new since its last run."""
+    kind = ingest.purchase_lines()
+    ingest.start_text_ingest(spark, text_dir, out_dir, f"{out_dir}/checkpoint", kind)
+    return _typed_purchases(spark, out_dir, kind)
+
+
 def quarantined_purchase_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lines that :func:`purchase_lines_ingest` could not type, each with its reason."""
     landed = ingest.committed_lines(spark, out_dir, ingest.purchase_lines())
