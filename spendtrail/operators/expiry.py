@@ -98,20 +98,57 @@ def fold_users(rows: DataFrame, ttl_micros: int) -> DataFrame:
 
 
 NO_DELIVERY = -(1 << 63)  # the place before all others
+OPENING_SEQ = -(1 << 63)  # of a row that brings a user's earlier state
 NO_WRITE = 1 << 62  # later than any order time, so nothing expires
 REPORT_SCHEMA = "user_id long, _segment int, first long, clear long, write long, spent long"
+STATE_SCHEMA = f"{FOLD_SCHEMA}, accepted boolean, clear long, last_write long"
+
+
+def fold_onward(ttl_micros: int):
+    """A mapInPandas function folding rows sorted by (user_id, seq) that go on from an earlier state.
+
+    A row at ``OPENING_SEQ`` brings a user's state: the place of the last clear in ``_earlier``,
+    the last write in ``ts_us`` and the total in ``cents``. It gives no row itself.
+    """
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, clear, write, total = None, 0, NO_WRITE, 0
+        for pdf in batches:
+            rows = []
+            for user, seq, earlier, ts, cents in zip(*[pdf[c].tolist() for c in ("user_id", "seq", "_earlier", "ts_us", "cents")]):
+                if user != current:
+                    current, clear, write, total = user, seq, NO_WRITE, 0
+                if seq == OPENING_SEQ:
+                    clear, write, total = earlier, ts, cents
+                    continue
+                reset = ts - write >= ttl_micros
+                if reset:
+                    clear, total = seq, 0
+                new = earlier < clear
+                if new:
+                    total += cents
+                    write = ts
+                rows.append((user, seq, total, reset, cents if new else 0, new, clear, write))
+            yield pd.DataFrame(rows, columns=STATE_COLUMNS)
+
+    return fold
+
+
+STATE_COLUMNS = ["user_id", "seq", "total_cents", "reset", "added_cents", "accepted", "clear", "last_write"]
 
 
 def _fold_stretch(seq, earlier, ts, cents, state: tuple[int, int, int], ttl_micros: int):
     """Fold rows of one user in order, a block between two clears at a time.
 
     ``state`` is (place of the last clear, last write, total). Returns the running totals,
-    the rows that clear, what each row added, which rows were accepted, and the new state.
+    the rows that clear, what each row added, which rows were accepted, the last clear and
+    last write after each row, and the new state.
     """
     clear, write, total = state
     n = len(seq)
     totals, added = np.zeros(n, np.int64), np.zeros(n, np.int64)
     resets, accepted = np.zeros(n, bool), np.zeros(n, bool)
+    clears, writes = np.zeros(n, np.int64), np.zeros(n, np.int64)
     at, ahead = 0, 64
     while at < n:
         rows = slice(at, at + ahead)
@@ -126,6 +163,8 @@ def _fold_stretch(seq, earlier, ts, cents, state: tuple[int, int, int], ttl_micr
             accepted[done] = new[:size]
             added[done] = np.where(new[:size], cents[done], 0)
             totals[done] = total + np.cumsum(added[done])
+            clears[done] = clear
+            writes[done] = np.where(latest[:size] >= 0, ts[rows][latest[:size]], write)
             total = int(totals[at + size - 1])
             if latest[size - 1] >= 0:
                 write = int(ts[at + latest[size - 1]])
@@ -136,7 +175,7 @@ def _fold_stretch(seq, earlier, ts, cents, state: tuple[int, int, int], ttl_micr
             ahead = max(64, ahead // 2)
         else:
             ahead = min(2 * ahead, 1 << 16)
-    return totals, resets, added, accepted, (clear, write, total)
+    return (totals, resets, added, accepted, clears, writes), (clear, write, total)
 
 
 def _fold_segments(ttl_micros: int, report: bool):
@@ -163,20 +202,18 @@ def _fold_segments(ttl_micros: int, report: bool):
                     state = tuple(int(columns[c][a]) for c in ("_clear", "_write", "_total"))
                     line = [*current, int(columns["seq"][a]), None, None, 0]
                 rows = [columns[c][a:b] for c in ("seq", "_earlier", "ts_us", "cents")]
-                totals, resets, added, accepted, state = _fold_stretch(*rows, state, ttl_micros)
+                folded, state = _fold_stretch(*rows, state, ttl_micros)
+                _, resets, _, accepted, _, _ = folded
                 if resets.any():
                     line[3] = state[0]
                 if accepted.any():
                     line[4] = state[1]
                 line[5] = state[2]
-                parts.append((totals, resets, added))
+                parts.append(folded)
             if report:
                 yield _reports(lines)
             elif parts:
-                totals, resets, added = (np.concatenate(x) for x in zip(*parts))
-                yield pd.DataFrame(
-                    {"user_id": user, "seq": columns["seq"], "total_cents": totals, "reset": resets, "added_cents": added}
-                )
+                yield pd.DataFrame(dict(zip(STATE_COLUMNS, [user, columns["seq"], *map(np.concatenate, zip(*parts))])))
         if report and line:
             yield _reports([line])
 
@@ -194,8 +231,15 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _starts(reports: DataFrame) -> DataFrame:
-    """The state every segment starts with if all reports are right: ``_clear, _write, _total``."""
+def _starts(reports: DataFrame, openings: DataFrame | None) -> DataFrame:
+    """The state every segment starts with if all reports are right: ``_clear, _write, _total``.
+
+    An earlier state counts as a segment before the first, which cleared and then spent the total.
+    """
+    if openings is not None:
+        before_all = F.lit(-1).alias(SEGMENT)
+        earlier = openings.select("user_id", before_all, F.col("clear").alias("first"), "clear", "write", "spent")
+        reports = reports.unionByName(earlier.join(reports.select("user_id").distinct(), "user_id", "left_semi"))
     user = Window.partitionBy("user_id")
     before = user.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     spent = reports.withColumn("_sum", F.coalesce(F.sum("spent").over(before), F.lit(0)))
@@ -207,18 +251,29 @@ def _starts(reports: DataFrame) -> DataFrame:
         F.coalesce(F.last("clear", ignorenulls=True).over(before), F.min("first").over(user)).alias("_clear"),
         F.coalesce(F.last("write", ignorenulls=True).over(before), F.lit(NO_WRITE)).alias("_write"),
         (F.col("_sum") - F.coalesce(forgotten, F.lit(0))).alias("_total"),
-    )
+    ).where(F.col(SEGMENT) >= 0)
 
 
 def _in_segments(rows: DataFrame) -> DataFrame:
     return rows.repartition("user_id", SEGMENT).sortWithinPartitions("user_id", SEGMENT, "seq")
 
 
-def started_segments(rows: DataFrame, ttl_micros: int, settings: ScanSettings | None = None) -> DataFrame:
-    """Rows of users with very many, with their ``_segment`` and the state it starts with."""
+def with_earlier(rows: DataFrame, settings: ScanSettings | None = None) -> DataFrame:
+    """Rows with ``_earlier``, the place of the same order's previous delivery."""
     by_order = segment_hot_keys(rows, ["user_id", "order_id"], "seq", settings)
     rows = running(by_order, ["seq"], [previous("_earlier", F.col("seq"))]).drop(SEGMENT)
-    rows = rows.withColumn("_earlier", F.coalesce("_earlier", F.lit(NO_DELIVERY))).drop("order_id")
+    return rows.withColumn("_earlier", F.coalesce("_earlier", F.lit(NO_DELIVERY))).drop("order_id")
+
+
+def started_segments(
+    rows: DataFrame, ttl_micros: int, settings: ScanSettings | None = None, openings: DataFrame | None = None
+) -> DataFrame:
+    """Rows of users with very many, with their ``_segment`` and the state it starts with.
+
+    Users may go on from an earlier state, ``openings`` (user_id, clear, write, spent); their
+    rows then have ``_earlier`` already.
+    """
+    rows = rows if "_earlier" in rows.columns else with_earlier(rows, settings)
     rows = _written(segment_hot_keys(rows, ["user_id"], "seq", settings).df, "segments")
 
     part = ["user_id", SEGMENT]
@@ -231,7 +286,7 @@ def started_segments(rows: DataFrame, ttl_micros: int, settings: ScanSettings |
         if reports is not None:
             told = told.unionByName(reports.join(changed, part, "left_anti"))
         reports = _written(told, "segment-reports")
-        following = _written(_starts(reports), "segment-starts")
+        following = _written(_starts(reports, openings), "segment-starts")
         changed = _written(
             following.drop("_total").join(starts.select(*part, "_clear", "_write"), [*part, "_clear", "_write"], "left_anti"),
             "changed-starts",
@@ -241,7 +296,9 @@ def started_segments(rows: DataFrame, ttl_micros: int, settings: ScanSettings |
             return rows.join(starts, part)
 
 
-def fold_segments(rows: DataFrame, ttl_micros: int, settings: ScanSettings | None = None) -> DataFrame:
-    """Fold users with very many rows in segments, at the same time."""
-    started = _in_segments(started_segments(rows, ttl_micros, settings))
-    return started.mapInPandas(_fold_segments(ttl_micros, report=False), FOLD_SCHEMA)
+def fold_segments(
+    rows: DataFrame, ttl_micros: int, settings: ScanSettings | None = None, openings: DataFrame | None = None
+) -> DataFrame:
+    """Fold users with very many rows in segments, at the same time; rows as of :data:`STATE_SCHEMA`."""
+    started = _in_segments(started_segments(rows, ttl_micros, settings, openings))
+    return started.mapInPandas(_fold_segments(ttl_micros, report=False), STATE_SCHEMA)

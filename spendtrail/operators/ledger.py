@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.bits import has_bit, id_from, mask_of, shift_right, word_of
@@ -108,6 +108,28 @@ WHERE EXISTS (SELECT 1 FROM spend_snapshot s WHERE s.user_id = e.user_id AND lis
 """
 
 
+def match_words(deliveries: DataFrame, words: DataFrame | None) -> DataFrame:
+    """Deliveries with the ledger's ``bits`` of their order's ``word`` (null if none), and what is first.
+
+    ``first_of_order`` and ``first_of_word`` mark the smallest ``seq`` of an order and of all orders
+    in the word. Ledger and deliveries meet in one shuffle by (user, word), which holds few rows a key.
+    """
+    rows = deliveries.withColumn("word", word_of(F.col("order_id")))
+    if words is None:
+        rows = rows.withColumn("bits", F.lit(None).cast("bigint"))
+    else:
+        rows = rows.unionByName(words.select("user_id", "word", "bits"), allowMissingColumns=True)
+    word = Window.partitionBy("user_id", "word")
+    order = Window.partitionBy("user_id", "word", "order_id").orderBy(F.col("seq").asc_nulls_last())
+    matched = rows.select(
+        *deliveries.columns,
+        F.bit_or("bits").over(word).alias("bits"),
+        (F.row_number().over(order) == 1).alias("first_of_order"),
+        (F.col("seq") == F.min("seq").over(word)).alias("first_of_word"),
+    )
+    return matched.where("seq is not null")
+
+
 def continue_spend(events: DataFrame, snapshot: DataFrame, settings: ScanSettings | None = None) -> DataFrame:
     """Running deduplicated spend continuing from a snapshot in its published (array) form."""
     return continue_ledger(events, snapshot_totals(snapshot), snapshot_words(snapshot), settings)

@@ -242,7 +242,7 @@ def _fold_expiring(events: DataFrame, ttl: timedelta, settings: ScanSettings | N
     hot_users = hot.select("user_id")
     cold = fold_users(rows.join(hot_users, "user_id", "left_anti"), ttl_micros)
     split = fold_segments(rows.join(hot_users, "user_id", "left_semi"), ttl_micros, settings)
-    return cold.unionByName(split)
+    return cold.unionByName(split.select(*cold.columns))
 
 
 def cumulative_spend_ttl(

@@ -19,7 +19,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.operators.ledger import OPENING_SEQ
+from spendtrail.functions.bits import bit_of, has_bit, mask_of, word_of
+from spendtrail.operators.ledger import OPENING_SEQ, match_words
 from spendtrail.operators.running import DEFAULT_THRESHOLD, MONEY
 from spendtrail.operators.scan import (
     Agg,
@@ -32,11 +33,13 @@ from spendtrail.operators.scan import (
     segment_hot_keys,
 )
 from spendtrail.streaming.commits import Attempt, committed, progress
-from spendtrail.streaming.deliveries import run_batches
+from spendtrail.streaming.runs import run_batches
 
 RUNNING = "running"
 VALUES = "values"
+WORDS = "seen_words"
 MERGE_EVERY = 16
+SMALL_BATCH = 1_000_000  # rows; what is remembered is first cut to the keys of a micro-batch up to this size
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,8 @@ class Metric:
     last: how each value after a batch follows from the opening row and the batch's rows.
     aggs: the running columns.
     result: the scanned rows to the metric's output, of the schema ``output``.
+    orders: whether ``rows`` needs to know the deliveries that bring an order not seen before.
+    ties: columns of ``rows`` that order deliveries of one ``seq``.
     """
 
     rows: Callable[[DataFrame], DataFrame]
@@ -55,7 +60,8 @@ class Metric:
     aggs: list[Agg]
     result: Callable[[DataFrame], DataFrame]
     output: str
-    deliveries: Callable[[DataFrame], DataFrame] = lambda stream: stream
+    orders: bool = False
+    ties: tuple[str, ...] = ()
 
 
 def _simple(**values: Column) -> Callable[[DataFrame], DataFrame]:
@@ -130,73 +136,128 @@ def spend() -> Metric:
     )
 
 
-def _with_new_orders(stream: DataFrame) -> DataFrame:
-    """The deliveries, and a row without ``seq`` for each (user, order) that no earlier micro-batch had."""
-    rows = stream.select("user_id", "order_id", "seq", "amount")
-    new = rows.select("user_id", "order_id").dropDuplicates()
-    return rows.unionByName(new, allowMissingColumns=True)
+def mark_new_orders(attempt: Attempt, batch: DataFrame) -> DataFrame:
+    """The deliveries with ``new_order``, and ``new_word`` if it is also the first id in its 64-id word.
+
+    Earlier micro-batches' orders come as rows for their words.
+    """
+    rows = batch.select("user_id", "seq", "order_id", "amount")
+    earlier = earlier_rows(attempt, WORDS, "user_id long, word long, bits long")
+    if earlier is not None:
+        earlier = of_batch(earlier, rows.withColumn("word", word_of(F.col("order_id"))), ["user_id", "word"])
+    new = F.col("first_of_order") & ~has_bit(F.col("bits"), F.coalesce(bit_of(F.col("order_id")), F.lit(0)))
+    return match_words(rows, earlier).select(
+        *rows.columns,
+        new.alias("new_order"),
+        (new & F.col("bits").isNull() & F.col("first_of_word")).alias("new_word"),
+    )
+
+
+def _keep_new_orders(attempt: Attempt, marked: DataFrame) -> None:
+    """Write the words of the new orders; every ``MERGE_EVERY``-th time those of all orders."""
+    mask = F.coalesce(mask_of(F.col("order_id")), F.lit(1).cast("bigint"))
+    words = marked.where("new_order").select("user_id", word_of(F.col("order_id")).alias("word"), mask.alias("bits"))
+    earlier = earlier_rows(attempt, WORDS, "user_id long, word long, bits long") if merges(attempt) else None
+    if earlier is not None:
+        words = words.unionByName(earlier.drop("batch"))
+    attempt.write(WORDS, words.groupBy("user_id", "word").agg(F.bit_or("bits").alias("bits")))
 
 
-def _first_deliveries(batch: DataFrame) -> DataFrame:
-    """A new order's amount enters as a row of its own, just before the order's first delivery."""
+def _spent_once() -> Column:
     nothing = F.lit(Decimal("0.00")).cast(MONEY)
-    orders = batch.groupBy("user_id", "order_id").agg(
-        F.min("seq").alias("seq"),
-        F.min_by("amount", "seq").alias("amount"),
-        F.bool_or(F.col("seq").isNull()).alias("_new"),
-    )
-    added = orders.where("_new").select("user_id", "seq", F.coalesce(F.col("amount").cast(MONEY), nothing).alias("spent"))
-    rows = batch.where("seq is not null").select("user_id", "seq", nothing.alias("spent"))
-    return added.withColumn("emits", F.lit(False)).unionByName(rows.withColumn("emits", F.lit(True)))
+    return F.when(F.col("new_order"), F.coalesce(F.col("amount").cast(MONEY), nothing)).otherwise(nothing)
 
 
 def spend_once_per_order() -> Metric:
-    """Each user's running spend, a redelivered order counted once.
+    """Each user's running spend, a redelivered order counted once."""
+    plain = spend()
+    rows = _simple(spent=_spent_once(), repeat=~F.col("new_order"))
+    return Metric(rows, plain.last, plain.aggs, plain.result, plain.output, orders=True, ties=("repeat",))
 
-    Spark's own deduplication keeps the seen orders, one small state entry for each. The results
-    and the totals are then computed without Python.
-    """
+
+def spend_with_seen_ids() -> Metric:
+    """As :func:`spend_once_per_order`, with the user's seen ids and their non-empty 64-id words so far."""
     plain = spend()
-    return Metric(_first_deliveries, plain.last, plain.aggs, plain.result, plain.output, _with_new_orders)
+    counts = {"ids": F.col("new_order").cast("bigint"), "words": F.col("new_word").cast("bigint")}
+    return Metric(
+        rows=_simple(spent=_spent_once(), repeat=~F.col("new_order"), **counts),
+        last=plain.last | {name: F.sum(name) for name in counts},
+        aggs=[*plain.aggs, *[running_sum(f"seen_{name}", F.col(name)) for name in counts]],
+        result=lambda out: out.select(
+            "user_id", "seq", F.col("total_spend").cast(MONEY).alias("total_spend"), "seen_ids", "seen_words"
+        ),
+        output=f"{plain.output}, seen_ids long, seen_words long",
+        orders=True,
+        ties=("repeat",),
+    )
 
 
 def _latest(values: DataFrame, names: list[str]) -> DataFrame:
     return values.groupBy("user_id").agg(*[F.max_by(name, "batch").alias(name) for name in names])
 
 
-def _earlier_values(attempt: Attempt, schema: str) -> DataFrame | None:
-    """The users' values in the micro-batches since the last that wrote all users', with their ``batch``."""
+def merges(attempt: Attempt) -> bool:
+    """Whether this micro-batch writes what is remembered of all keys, not only of its own."""
+    return (attempt.batch + 1) % MERGE_EVERY == 0
+
+
+def earlier_rows(attempt: Attempt, table: str, schema: str) -> DataFrame | None:
+    """A table's rows in the micro-batches since the last that wrote those of all keys, with their ``batch``."""
     since = max(attempt.batch // MERGE_EVERY * MERGE_EVERY - 1, 0)
     done = progress(attempt.spark, attempt.out_dir).where(F.col("batch").between(since, attempt.batch - 1))
-    root = f"{attempt.out_dir}/{VALUES}"
+    root = f"{attempt.out_dir}/{table}"
     paths = [f"{root}/batch={row['batch']}/attempt={row['attempt']}" for row in done.collect()]  # MERGE_EVERY at most
     if not paths:
         return None
     return attempt.spark.read.schema(f"{schema}, batch long").option("basePath", root).parquet(*paths).drop("attempt")
 
 
+def of_batch(earlier: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The remembered rows, cut to the keys of a small micro-batch, so that only those are shuffled."""
+    if batch.count() > SMALL_BATCH:
+        return earlier
+    wanted = batch.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_{key}"))
+    return earlier.join(F.broadcast(wanted), same, "left_semi")
+
+
 def advance(attempt: Attempt, batch: DataFrame, metric: Metric, settings: ScanSettings | None = None) -> None:
     """Write the metric's rows for a micro-batch and its users' new values; :meth:`Attempt.record` makes them count.
 
     ``batch`` is read several times, so it must be a written table.
     """
+    attempt.write(RUNNING, _advanced(attempt, batch, metric, settings))
+
+
+def _advanced(attempt: Attempt, batch: DataFrame, metric: Metric, settings: ScanSettings | None) -> DataFrame:
+    """Write the users' new values and return the metric's rows."""
     rows, names = metric.rows(batch), list(metric.last)
     schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("user_id", *names))
-    earlier, known = _earlier_values(attempt, schema), rows
+    earlier, known = earlier_rows(attempt, VALUES, schema), rows
     if earlier is not None:
-        of_batch = earlier.join(rows.select("user_id").distinct(), "user_id", "left_semi")
-        opening = _latest(of_batch, names).select(
+        opening = _latest(of_batch(earlier, rows, ["user_id"]), names).select(
             "user_id", F.lit(OPENING_SEQ).cast("bigint").alias("seq"), *names, F.lit(False).alias("emits")
         )
-        known = rows.unionByName(opening)
-    seg = segment_hot_keys(known, ["user_id"], "seq", settings, counted=rows)
-    attempt.write(RUNNING, metric.result(running(seg, ["seq", "emits"], metric.aggs).where("emits")))
-
+        known = rows.unionByName(opening, allowMissingColumns=True)
     values = known.groupBy("user_id").agg(*[value.alias(name) for name, value in metric.last.items()])
-    if earlier is not None and (attempt.batch + 1) % MERGE_EVERY == 0:
+    if earlier is not None and merges(attempt):
         values = _latest(earlier.unionByName(values.withColumn("batch", F.lit(attempt.batch).cast("bigint"))), names)
     attempt.write(VALUES, values)
 
+    seg = segment_hot_keys(known, ["user_id"], "seq", settings, counted=rows)
+    return metric.result(running(seg, ["seq", "emits", *metric.ties], metric.aggs).where("emits"))
+
+
+def fold_batch(attempt: Attempt, batch: DataFrame, metric: Metric, settings: ScanSettings | None = None) -> DataFrame:
+    """The metric's rows for a micro-batch as it comes; what the next ones need is written."""
+    if not metric.orders:
+        return _advanced(attempt, attempt.write("deliveries", batch), metric, settings)
+    marked = attempt.write("deliveries", mark_new_orders(attempt, batch))
+    _keep_new_orders(attempt, marked)
+    return _advanced(attempt, marked, metric, settings)
+
 
 def run_metric(
     deliveries: DataFrame, out_dir: str, metric: Metric, settings: ScanSettings | None = None, timeout_s: float | None = None
@@ -209,10 +270,10 @@ def run_metric(
     def fold(batch: DataFrame, batch_id: int) -> None:
         attempt = Attempt.begin(batch.sparkSession, out_dir, batch_id)
         if attempt:
-            advance(attempt, attempt.write("deliveries", batch), metric, settings)
+            attempt.write(RUNNING, fold_batch(attempt, batch, metric, settings))
             attempt.record()
 
-    run_batches(metric.deliveries(deliveries), fold, f"{out_dir}/checkpoint", timeout_s)
+    run_batches(deliveries, fold, f"{out_dir}/checkpoint", timeout_s)
     return results(deliveries.sparkSession, out_dir, metric)
 
 

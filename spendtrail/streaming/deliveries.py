@@ -1,12 +1,10 @@
-"""Streams of deliveries: folds with state per key, and running a stream over what has landed.
+"""Streams of deliveries: running spend and repeats, with what each has to remember.
 
-Each builder takes a streaming (or batch) DataFrame of deliveries with the
-``purchase_events`` columns and returns the running rows, one per input row,
-appended and never revised. Keys are shuffled by ``user_id`` into the
-stateful folds of :mod:`spendtrail.streaming.processors`; state and
-progress live in the query's checkpoint, so a stopped query restarts without
-recounting or losing rows. Metrics that need no fold of their own are in
-:mod:`spendtrail.streaming.carried`.
+Each builder takes a streaming DataFrame of deliveries with the ``purchase_events``
+columns. :func:`run_available` appends its rows, one per delivery unless said otherwise,
+to a sink; they are never revised. Seen orders and totals lie beside the query's checkpoint,
+so a stopped query restarts without recounting or losing rows. Other running metrics are
+in :mod:`spendtrail.streaming.carried`.
 
 Within a micro-batch rows are folded in ``seq`` order; across micro-batches,
 arrival order wins, so the results equal the batch operators when batches
@@ -15,44 +13,26 @@ arrive in ``seq`` order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from spendtrail.operators.running import DEFAULT_TTL, MONEY
-from spendtrail.streaming import processors as P
+from spendtrail.operators.running import DEFAULT_TTL
+from spendtrail.operators.scan import ScanSettings
+from spendtrail.streaming import carried, remembered
+from spendtrail.streaming.runs import Folded, StreamRun, run_available
 
-NO_TIMEOUT = "NoTimeout"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+__all__ = ["StreamRun", "run_available"]
 
+MILLISECOND = timedelta(milliseconds=1)
 
-def _cents(col: str = "amount") -> F.Column:
-    return (F.col(col) * F.lit(100)).cast("bigint").alias("cents")
 
-
-def _money(cents: str) -> F.Column:
-    return (F.col(cents).cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
-
-
-def _amount(cents: str) -> F.Column:
-    return (F.col(cents).cast("decimal(38,0)") / F.lit(100)).cast("decimal(18,2)")
-
-
-def stream_cumulative_spend_words(deliveries: DataFrame) -> DataFrame:
+def stream_cumulative_spend_words(deliveries: DataFrame, settings: ScanSettings | None = None) -> Folded:
     """Running deduplicated spend, seen ids kept as 64-id words, with state size after each row."""
-    rows = deliveries.select("user_id", "seq", "order_id", _cents())
-    out = rows.groupBy("user_id").transformWithStateInPandas(
-        P.WordDedupSpend(),
-        "user_id long, seq long, total_cents long, seen_ids long, seen_words long",
-        "Append",
-        "None",
-    )
-    return out.select("user_id", "seq", _money("total_cents").alias("total_spend"), "seen_ids", "seen_words")
+    metric = carried.spend_with_seen_ids()
+    return Folded(deliveries, lambda attempt, batch: (carried.fold_batch(attempt, batch, metric, settings), None))
 
 
 def word_state_size(rows: DataFrame) -> DataFrame:
@@ -67,58 +47,35 @@ def word_state_size(rows: DataFrame) -> DataFrame:
 
 
 def stream_cumulative_spend_ttl(
-    deliveries: DataFrame, ttl: timedelta = DEFAULT_TTL, idle: timedelta | None = timedelta(days=30)
-) -> DataFrame:
+    deliveries: DataFrame,
+    ttl: timedelta = DEFAULT_TTL,
+    idle: timedelta | None = timedelta(days=30),
+    settings: ScanSettings | None = None,
+) -> Folded:
     """Deduplicated running spend whose state lapses ``ttl`` of order time after the last accepted order.
 
-    Users idle for ``idle`` of wall-clock time are reclaimed by a timer; a
+    Users without an accepted order for ``idle`` of wall-clock time are reclaimed; a
     reclaimed user behaves as if cleared.
     """
-    rows = deliveries.select(
-        "user_id", "seq", "order_id", F.unix_micros("order_ts").alias("ts"), _cents()
-    )
-    proc = P.ExpiringDedupSpend(ttl // timedelta(microseconds=1), "order", int(idle / timedelta(milliseconds=1)) if idle else None)
-    out = rows.groupBy("user_id").transformWithStateInPandas(
-        proc, "user_id long, seq long, total_cents long, reset boolean", "Append", "ProcessingTime" if idle else "None"
-    )
-    return out.select("user_id", "seq", _money("total_cents").alias("total_spend"), "reset")
+    expiry = remembered.Expiry(ttl // timedelta(microseconds=1), int(idle / MILLISECOND) if idle else None)
+    return Folded(deliveries, lambda attempt, batch: remembered.expiring_spend(attempt, batch, expiry, settings))
 
 
-def stream_cumulative_spend_ttl_processing_time(deliveries: DataFrame, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
+def stream_cumulative_spend_ttl_processing_time(
+    deliveries: DataFrame, ttl: timedelta = DEFAULT_TTL, settings: ScanSettings | None = None
+) -> Folded:
     """Deduplicated running spend forgotten ``ttl`` of wall-clock time after the last write.
 
-    A timer clears the total and the seen ids together at expiry, so expired
-    state is never read.
+    A micro-batch has one wall-clock time, that of its start. The total and the seen ids
+    are forgotten together.
     """
-    rows = deliveries.select(
-        "user_id", "seq", "order_id", F.unix_micros("order_ts").alias("ts"), _cents()
-    )
-    proc = P.ExpiringDedupSpend(int(ttl / timedelta(milliseconds=1)), "processing")
-    out = rows.groupBy("user_id").transformWithStateInPandas(
-        proc, "user_id long, seq long, total_cents long, reset boolean", "Append", "ProcessingTime"
-    )
-    return out.select("user_id", "seq", _money("total_cents").alias("total_spend"), "reset")
+    expiry = remembered.Expiry(int(ttl / MILLISECOND), int(ttl / MILLISECOND), wall_clock=True)
+    return Folded(deliveries, lambda attempt, batch: remembered.expiring_spend(attempt, batch, expiry, settings))
 
 
-def stream_spend_replay_check(deliveries: DataFrame) -> DataFrame:
+def stream_spend_replay_check(deliveries: DataFrame) -> Folded:
     """Every repeat delivery of a (user, order) with the first delivery it repeats."""
-    rows = deliveries.select("user_id", "order_id", "seq", _cents())
-    out = rows.groupBy("user_id", "order_id").applyInPandasWithState(
-        P.replay_check,
-        "user_id long, order_id long, seq long, first_seq long, first_cents long, cents long",
-        "first_seq long, first_cents long",
-        "append",
-        NO_TIMEOUT,
-    )
-    return out.select(
-        "user_id",
-        "order_id",
-        "seq",
-        "first_seq",
-        _amount("first_cents").alias("first_amount"),
-        _amount("cents").alias("amount"),
-        (F.col("cents") == F.col("first_cents")).alias("same_amount"),
-    )
+    return Folded(deliveries, lambda attempt, batch: (remembered.repeats(attempt, batch), None))
 
 
 STREAM_SPEND_REPLAY_CHECK_SQL = """
@@ -143,64 +100,3 @@ def delivery_stream(spark: SparkSession, landing_dir: str, schema: StructType, f
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
-
-
-@dataclass(frozen=True)
-class StreamRun:
-    sink_dir: str
-    checkpoint_dir: str
-
-
-def run_available(
-    rows: DataFrame,
-    run: StreamRun,
-    partition_by: list[str] | None = None,
-    timeout_s: float | None = None,
-) -> None:
-    """Process everything that has landed, appending to a Parquet sink, then stop.
-
-    Progress, offsets and state go to ``run.checkpoint_dir``; running again
-    with the same folders continues where the last run stopped. There is no time
-    limit unless ``timeout_s`` sets one; a run stopped by it raises and can be resumed.
-    """
-    writer = rows.writeStream.format("parquet").option("path", run.sink_dir)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    _run_to_end(rows.sparkSession, writer, run.checkpoint_dir, timeout_s)
-
-
-def run_batches(
-    rows: DataFrame, fold: Callable[[DataFrame, int], None], checkpoint_dir: str, timeout_s: float | None = None
-) -> None:
-    """As :func:`run_available`, handing each micro-batch and its number to ``fold``."""
-    _run_to_end(rows.sparkSession, rows.writeStream.foreachBatch(fold), checkpoint_dir, timeout_s)
-
-
-def _run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, timeout_s: float | None) -> None:
-    # The processors need RocksDB state; a bounded run must not keep firing empty
-    # batches for processing-time timers. Both settings are restored afterwards.
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        query = writer.option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start()
-        try:
-            if timeout_s is None:
-                query.awaitTermination()
-            elif not query.awaitTermination(timeout_s):
-                raise TimeoutError(f"stream did not finish within {timeout_s} s")
-            if query.exception() is not None:
-                raise RuntimeError(str(query.exception()))
-        finally:
-            if query.isActive:
-                query.stop()
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -23,7 +23,7 @@ from spendtrail.sources.lines import drop_header_lines, number_lines, number_wit
 from spendtrail.sources.purchases import USER_ORDERS_SQL, failure_reason, order_failure_reason, with_fields
 from spendtrail.streaming.carried import Metric, advance
 from spendtrail.streaming.commits import Attempt, committed
-from spendtrail.streaming.deliveries import run_batches
+from spendtrail.streaming.runs import run_batches
 
 LINES = "lines"
 

@@ -311,3 +311,22 @@ def test_wall_clock_expiry_forgets_between_batches(spark, deliveries, scratch_di
         state[key] = (seen, total)
         expected[seq] = total
     assert got == expected
+
+
+def run_parts(spark, deliveries, build, root: str):
+    """Five landings with a restart before each; the sink read back."""
+    landing = os.path.join(root, "landing")
+    run = D.StreamRun(os.path.join(root, "sink"), os.path.join(root, "checkpoint"))
+    for start in range(0, 600, 120):
+        deliveries.where(F.col("seq").between(start + 1, start + 120)).write.mode("append").parquet(landing)
+        D.run_available(build(D.delivery_stream(spark, landing, deliveries.schema, None)), run)
+    return spark.read.parquet(run.sink_dir)
+
+
+def test_repeats_are_found_in_merged_tables_of_first_deliveries(spark, deliveries, scratch_dir, monkeypatch):
+    monkeypatch.setattr(C, "MERGE_EVERY", 2)
+    got = run_parts(spark, deliveries, D.stream_spend_replay_check, scratch_dir)
+    pairs = deliveries.select("user_id", "order_id").distinct().count()
+    assert got.count() == 600 - pairs and got.where("first_seq >= seq").count() == 0
+    # No state for each order, which a Python call would have to read and write one by one.
+    assert not os.path.exists(os.path.join(scratch_dir, "checkpoint", "state"))
