@@ -330,3 +330,10 @@ def test_repeats_are_found_in_merged_tables_of_first_deliveries(spark, deliverie
     assert got.count() == 600 - pairs and got.where("first_seq >= seq").count() == 0
     # No state for each order, which a Python call would have to read and write one by one.
     assert not os.path.exists(os.path.join(scratch_dir, "checkpoint", "state"))
+
+
+def test_expiring_spend_of_split_users_goes_on(spark, deliveries, scratch_dir, monkeypatch):
+    monkeypatch.setattr(C, "MERGE_EVERY", 2)
+    got = run_parts(spark, deliveries, lambda s: D.stream_cumulative_spend_ttl(s, settings=SPLIT_USERS), scratch_dir)
+    expected = R.cumulative_spend_ttl(deliveries)
+    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
