@@ -337,3 +337,11 @@ def test_expiring_spend_of_split_users_goes_on(spark, deliveries, scratch_dir, m
     got = run_parts(spark, deliveries, lambda s: D.stream_cumulative_spend_ttl(s, settings=SPLIT_USERS), scratch_dir)
     expected = R.cumulative_spend_ttl(deliveries)
     assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+def test_wall_clock_expiry_of_split_users_remembers_until_it_is_due(spark, deliveries, scratch_dir, monkeypatch):
+    monkeypatch.setattr(C, "MERGE_EVERY", 2)
+    build = lambda s: D.stream_cumulative_spend_ttl_processing_time(s, settings=SPLIT_USERS)
+    got = run_parts(spark, deliveries, build, scratch_dir)
+    expected = R.cumulative_spend(deliveries)
+    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
