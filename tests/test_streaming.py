@@ -345,3 +345,14 @@ def test_wall_clock_expiry_of_split_users_remembers_until_it_is_due(spark, deliv
     got = run_parts(spark, deliveries, build, scratch_dir)
     expected = R.cumulative_spend(deliveries)
     assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+def test_seen_words_of_split_users_go_on(spark, deliveries, scratch_dir, monkeypatch):
+    monkeypatch.setattr(C, "MERGE_EVERY", 2)
+    got = run_parts(spark, deliveries, lambda s: D.stream_cumulative_spend_words(s, SPLIT_USERS), scratch_dir)
+    expected = R.cumulative_spend(deliveries)
+    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+    sizes = deliveries.groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("ids"), F.count_distinct(F.shiftright("order_id", 6)).alias("words")
+    )
+    assert_same(rows_of(D.word_state_size(got)), rows_of(sizes))
