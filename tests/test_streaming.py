@@ -356,3 +356,12 @@ def test_seen_words_of_split_users_go_on(spark, deliveries, scratch_dir, monkeyp
         F.count_distinct("order_id").alias("ids"), F.count_distinct(F.shiftright("order_id", 6)).alias("words")
     )
     assert_same(rows_of(D.word_state_size(got)), rows_of(sizes))
+
+
+def test_seen_orders_are_kept_as_words_not_as_state_for_each_order(spark, deliveries, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    deliveries.write.parquet(landing)
+    C.run_metric(D.delivery_stream(spark, landing, deliveries.schema, None), out, C.spend_once_per_order())
+    words = deliveries.select("user_id", F.shiftright("order_id", 6)).distinct().count()
+    assert spark.read.parquet(f"{out}/{C.WORDS}").count() == words
+    assert not os.path.exists(f"{out}/checkpoint/state")
