@@ -14,23 +14,28 @@ on (user_id, word) plus a bit test.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.bits import has_bit, id_from, mask_of, shift_right, word_of
+from spendtrail.functions.bits import bit_of, has_bit, id_from, mask_of, shift_right, word_of
 from spendtrail.operators.filters import first_deliveries
 from spendtrail.operators.running import MONEY
 from spendtrail.operators.scan import (
+    SEGMENT,
     ScanSettings,
-    first_delivery,
+    Segmented,
+    hot_key_table,
     running,
     running_sum,
     segment_hot_keys,
+    written,
 )
 
 # Opening-balance rows sort before every delivery of their user.
 OPENING_SEQ = -(1 << 63)
+NO_WORD = 1 << 60  # of opening rows; no order id lies in it
 
 
 def snapshot_pairs(snapshot: DataFrame) -> DataFrame:
@@ -108,28 +113,95 @@ WHERE EXISTS (SELECT 1 FROM spend_snapshot s WHERE s.user_id = e.user_id AND lis
 """
 
 
-def match_words(deliveries: DataFrame, words: DataFrame | None) -> DataFrame:
-    """Deliveries with the ledger's ``bits`` of their order's ``word`` (null if none), and what is first.
+def _known_words(words: DataFrame) -> DataFrame:
+    return words.where("user_id is not null and word is not null")
 
-    ``first_of_order`` and ``first_of_word`` mark the smallest ``seq`` of an order and of all orders
-    in the word. Ledger and deliveries meet in one shuffle by (user, word), which holds few rows a key.
+
+def _match_words(rows: DataFrame) -> DataFrame:
+    """Deliveries among ``rows`` with ``bits``, the ledger's ids in their order's ``word`` (null if none).
+
+    Ledger words are rows without a ``seq``. One sort by (user, word, order) tells the rest:
+    ``first_of_order`` and ``first_of_word`` mark the smallest ``seq`` of an order and of all orders in
+    the word; ``added`` has the bits of all deliveries in the word, on one of them.
     """
-    rows = deliveries.withColumn("word", word_of(F.col("order_id")))
-    if words is None:
-        rows = rows.withColumn("bits", F.lit(None).cast("bigint"))
-    else:
-        rows = rows.unionByName(words.select("user_id", "word", "bits"), allowMissingColumns=True)
-    word = Window.partitionBy("user_id", "word")
-    order = Window.partitionBy("user_id", "word", "order_id").orderBy(F.col("seq").asc_nulls_last())
-    matched = rows.select(
-        *deliveries.columns,
-        F.bit_or("bits").over(word).alias("bits"),
-        (F.row_number().over(order) == 1).alias("first_of_order"),
-        (F.col("seq") == F.min("seq").over(word)).alias("first_of_word"),
+    word = Window.partitionBy("user_id", "word").orderBy(F.col("order_id").asc_nulls_first(), F.col("seq").asc_nulls_first())
+    whole = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    mask = F.when(F.col("seq").isNotNull(), F.coalesce(mask_of(F.col("order_id")), F.lit(1).cast("bigint")))
+    again = F.lag("seq").over(word).isNotNull() & F.lag("order_id").over(word).eqNullSafe(F.col("order_id"))
+    matched = rows.withColumns(
+        {
+            "bits": F.bit_or("bits").over(whole),
+            "first_of_order": ~again,
+            "first_of_word": F.col("seq") == F.min("seq").over(whole),
+            "added": F.when(F.lead("seq").over(word).isNull(), F.bit_or(mask).over(whole)),
+        }
     )
     return matched.where("seq is not null")
 
 
+def _spend_once(seg: Segmented) -> DataFrame:
+    """Running totals over matched deliveries and opening rows; the latter are left out."""
+    opening = F.col("seq") == OPENING_SEQ
+    seen = has_bit(F.col("bits"), F.coalesce(bit_of(F.col("order_id")), F.lit(0)))
+    rows = seg.df.withColumn("seen_before", seen).withColumn("accepted", ~opening & F.col("first_of_order") & ~seen)
+    rows = rows.withColumn("_repeat", ~F.col("accepted"))
+    new_word = F.col("accepted") & F.col("first_of_word") & F.col("bits").isNull()
+    # Opening totals are wide decimals; apart from them, the amounts stay narrow and are quick to add.
+    spent = F.when(~opening, F.when(F.col("accepted"), F.col("amount")).otherwise(0))
+    sums = {
+        "_spent": spent,
+        "_opened": F.col("opened"),
+        "seen_ids": F.coalesce("old_ids", F.col("accepted").cast("bigint")),
+        "seen_words": F.coalesce("old_words", new_word.cast("bigint")),
+    }
+    out = running(replace(seg, df=rows), ["seq", "_repeat"], [running_sum(name, value) for name, value in sums.items()])
+    total = F.coalesce(F.col("_opened") + F.col("_spent"), F.col("_opened"), F.col("_spent")).cast(MONEY)
+    return out.where(~opening).withColumn("total_spend", total)
+
+
+def continue_orders(
+    deliveries: DataFrame, totals: DataFrame | None, words: DataFrame | None, settings: ScanSettings | None = None
+) -> DataFrame:
+    """Deliveries with their user's running spend, a redelivered order counted once, going on from a ledger.
+
+    ``totals`` has user_id and total_spend, and may have the user's ``old_ids`` and ``old_words``;
+    ``words`` has user_id, word and bits. Appended are ``total_spend``, ``seen_before`` (the ledger has
+    the order), ``accepted`` (the row added its amount), ``seen_ids`` and ``seen_words`` (their number
+    after the row), and ``word`` and ``added``: the bits of a word's deliveries, on one of them.
+
+    Ledger and deliveries meet in one shuffle by user, which serves both the search for repeats and
+    the running total. Only users with very many rows are searched by (user, word) and then summed
+    in segments.
+    """
+    rows = deliveries.withColumn("word", word_of(F.col("order_id")))
+    none = F.lit(None)
+    rows = rows.withColumns({"bits": none.cast("bigint"), "opened": none.cast(MONEY), "old_ids": none.cast("bigint"), "old_words": none.cast("bigint")})
+    openings = None
+    if totals is not None:
+        sizes = [c for c in ("old_ids", "old_words") if c in totals.columns]
+        place = [F.lit(OPENING_SEQ).cast("bigint").alias("seq"), F.lit(NO_WORD).cast("bigint").alias("word")]
+        openings = totals.select("user_id", *place, F.col("total_spend").cast(MONEY).alias("opened"), *sizes)
+
+    def joined(*tables: DataFrame | None) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [t for t in tables if t is not None])
+
+    def of(users: DataFrame, kind: str) -> list[DataFrame | None]:
+        return [t if t is None else t.join(users, "user_id", kind) for t in (rows, words, openings)]
+
+    def whole(*tables: DataFrame | None) -> DataFrame:
+        return _spend_once(Segmented(_match_words(joined(*tables).repartition("user_id")), ("user_id",), False))
+
+    hot = hot_key_table(deliveries, ["user_id"], settings)
+    if hot is None:
+        return whole(rows, words, openings)
+    hot = hot.select("user_id")
+    many, their_words, their_openings = of(hot, "left_semi")
+    matched = written(_match_words(joined(many, their_words)), "matched-orders")
+    seg = segment_hot_keys(joined(matched, their_openings), ["user_id"], "seq", settings, counted=matched)
+    split = _spend_once(seg).drop(SEGMENT)
+    return whole(*of(hot, "left_anti")).unionByName(split)
+
+
 def continue_spend(events: DataFrame, snapshot: DataFrame, settings: ScanSettings | None = None) -> DataFrame:
     """Running deduplicated spend continuing from a snapshot in its published (array) form."""
     return continue_ledger(events, snapshot_totals(snapshot), snapshot_words(snapshot), settings)
@@ -141,40 +213,12 @@ def continue_ledger(
     """Running deduplicated spend continuing from a ledger (per-user totals and seen-id words).
 
     Returns every delivery with ``total_spend`` after it, ``seen_before`` (id in
-    the snapshot's list) and ``accepted`` (the row added its amount). The
-    snapshot's total enters as an opening-balance row that sorts first in the
-    user's scan, so no per-user join against the rows is needed, and the
-    first-delivery flag and the running window share one partitioning.
+    the snapshot's list) and ``accepted`` (the row added its amount).
     """
     arrival = F.col("ingest_ts") if "ingest_ts" in events.columns else F.lit(None).cast("timestamp")
-    marked = mark_seen(events.select("user_id", "seq", "order_id", "amount", arrival.alias("ingest_ts")), words)
-    opening = totals.select(
-        "user_id",
-        F.lit(OPENING_SEQ).cast("bigint").alias("seq"),
-        F.lit(None).cast("bigint").alias("order_id"),
-        F.col("total_spend").cast(MONEY).alias("amount"),
-        F.lit(None).cast("timestamp").alias("ingest_ts"),
-        F.lit(False).alias("seen_before"),
-        F.lit(True).alias("_opening"),
-    )
-    kind = events.schema["amount"].dataType
-    marked = marked.withColumn("amount", F.col("amount").cast(MONEY))
-    rows = marked.withColumn("_opening", F.lit(False)).unionByName(opening)
-    seg = segment_hot_keys(rows, ["user_id"], "seq", settings, counted=events.select("user_id", "seq"))
-    flagged = first_delivery(seg.df, ("user_id", "order_id"), "seq", "_first", part=seg.part)
-    flagged = flagged.withColumn("accepted", ~F.col("_opening") & F.col("_first") & ~F.col("seen_before"))
-    value = F.when(F.col("_opening") | F.col("accepted"), F.col("amount")).otherwise(F.lit(0)).cast(MONEY)
-    out = running(replace(seg, df=flagged), ["seq"], [running_sum("total_spend", value)])
-    return out.where(~F.col("_opening")).select(
-        "user_id",
-        "seq",
-        "order_id",
-        F.col("amount").cast(kind).alias("amount"),
-        "ingest_ts",
-        F.col("total_spend").cast(MONEY),
-        "seen_before",
-        "accepted",
-    )
+    rows = events.select("user_id", "seq", "order_id", "amount", arrival.alias("ingest_ts"))
+    out = continue_orders(rows, totals.select("user_id", "total_spend"), _known_words(words), settings)
+    return out.select(*rows.columns, "total_spend", "seen_before", "accepted")
 
 
 def cumulative_spend_ledger(events: DataFrame, snapshot: DataFrame, settings: ScanSettings | None = None) -> DataFrame:

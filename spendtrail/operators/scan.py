@@ -85,14 +85,15 @@ def hot_key_table(
         .where(F.col("_n") > F.lit(settings.hot_key_rows))
         .select(*keys, F.least(F.greatest(pieces, F.lit(2)), F.lit(MOST_SEGMENTS)).cast("int").alias("_pieces"))
     )
-    hot = _written(hot, "hot-keys")
+    hot = written(hot, "hot-keys")
     segments = hot.agg(F.sum("_pieces")).first()[0]
     if segments is None:
         return None
     return F.broadcast(hot) if segments <= settings.max_broadcast_segments else hot
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared folder and read it back."""
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -111,7 +112,7 @@ def _cuts(df: DataFrame, hot: DataFrame, keys: tuple[str, ...], order: str, most
         F.sequence(F.lit(1), F.col("_pieces") - 1),
         lambda i: F.element_at("_all", F.round(i * most / F.col("_pieces")).cast("int")),
     )
-    return _written(found.select(*keys, own.alias("_cuts")), "cuts")
+    return written(found.select(*keys, own.alias("_cuts")), "cuts")
 
 
 def _cuts_below(value: Column, most: int) -> Column:

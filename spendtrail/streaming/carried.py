@@ -12,6 +12,7 @@ users, so at most that many tables are read to find a user's latest.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
@@ -19,8 +20,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.bits import bit_of, has_bit, mask_of, word_of
-from spendtrail.operators.ledger import OPENING_SEQ, match_words
+from spendtrail.functions.bits import word_of
+from spendtrail.operators.ledger import OPENING_SEQ, continue_orders
 from spendtrail.operators.running import DEFAULT_THRESHOLD, MONEY
 from spendtrail.operators.scan import (
     Agg,
@@ -38,6 +39,8 @@ from spendtrail.streaming.runs import run_batches
 RUNNING = "running"
 VALUES = "values"
 WORDS = "seen_words"
+USER_TOTALS = f"user_id long, total_spend {MONEY}, old_ids long, old_words long, active long, since long"
+WORD_BITS = "user_id long, word long, bits long"
 MERGE_EVERY = 16
 SMALL_BATCH = 1_000_000  # rows; what is remembered is first cut to the keys of a micro-batch up to this size
 
@@ -51,8 +54,6 @@ class Metric:
     last: how each value after a batch follows from the opening row and the batch's rows.
     aggs: the running columns.
     result: the scanned rows to the metric's output, of the schema ``output``.
-    orders: whether ``rows`` needs to know the deliveries that bring an order not seen before.
-    ties: columns of ``rows`` that order deliveries of one ``seq``.
     """
 
     rows: Callable[[DataFrame], DataFrame]
@@ -60,8 +61,17 @@ class Metric:
     aggs: list[Agg]
     result: Callable[[DataFrame], DataFrame]
     output: str
-    orders: bool = False
-    ties: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class OncePerOrder:
+    """Running spend that counts a redelivered order once; its columns are the schema ``output``.
+
+    lifetime: wall-clock milliseconds without a new order after which a user's total and orders are forgotten.
+    """
+
+    output: str
+    lifetime: int | None = None
 
 
 def _simple(**values: Column) -> Callable[[DataFrame], DataFrame]:
@@ -136,60 +146,66 @@ def spend() -> Metric:
     )
 
 
-def mark_new_orders(attempt: Attempt, batch: DataFrame) -> DataFrame:
-    """The deliveries with ``new_order``, and ``new_word`` if it is also the first id in its 64-id word.
-
-    Earlier micro-batches' orders come as rows for their words.
-    """
-    rows = batch.select("user_id", "seq", "order_id", "amount")
-    earlier = earlier_rows(attempt, WORDS, "user_id long, word long, bits long")
-    if earlier is not None:
-        earlier = of_batch(earlier, rows.withColumn("word", word_of(F.col("order_id"))), ["user_id", "word"])
-    new = F.col("first_of_order") & ~has_bit(F.col("bits"), F.coalesce(bit_of(F.col("order_id")), F.lit(0)))
-    return match_words(rows, earlier).select(
-        *rows.columns,
-        new.alias("new_order"),
-        (new & F.col("bits").isNull() & F.col("first_of_word")).alias("new_word"),
-    )
-
-
-def _keep_new_orders(attempt: Attempt, marked: DataFrame) -> None:
-    """Write the words of the new orders; every ``MERGE_EVERY``-th time those of all orders."""
-    mask = F.coalesce(mask_of(F.col("order_id")), F.lit(1).cast("bigint"))
-    words = marked.where("new_order").select("user_id", word_of(F.col("order_id")).alias("word"), mask.alias("bits"))
-    earlier = earlier_rows(attempt, WORDS, "user_id long, word long, bits long") if merges(attempt) else None
-    if earlier is not None:
-        words = words.unionByName(earlier.drop("batch"))
-    attempt.write(WORDS, words.groupBy("user_id", "word").agg(F.bit_or("bits").alias("bits")))
-
-
-def _spent_once() -> Column:
-    nothing = F.lit(Decimal("0.00")).cast(MONEY)
-    return F.when(F.col("new_order"), F.coalesce(F.col("amount").cast(MONEY), nothing)).otherwise(nothing)
+SPEND_ONCE = f"user_id long, seq long, total_spend {MONEY}"
 
 
-def spend_once_per_order() -> Metric:
+def spend_once_per_order() -> OncePerOrder:
     """Each user's running spend, a redelivered order counted once."""
-    plain = spend()
-    rows = _simple(spent=_spent_once(), repeat=~F.col("new_order"))
-    return Metric(rows, plain.last, plain.aggs, plain.result, plain.output, orders=True, ties=("repeat",))
+    return OncePerOrder(SPEND_ONCE)
 
 
-def spend_with_seen_ids() -> Metric:
+def spend_with_seen_ids() -> OncePerOrder:
     """As :func:`spend_once_per_order`, with the user's seen ids and their non-empty 64-id words so far."""
-    plain = spend()
-    counts = {"ids": F.col("new_order").cast("bigint"), "words": F.col("new_word").cast("bigint")}
-    return Metric(
-        rows=_simple(spent=_spent_once(), repeat=~F.col("new_order"), **counts),
-        last=plain.last | {name: F.sum(name) for name in counts},
-        aggs=[*plain.aggs, *[running_sum(f"seen_{name}", F.col(name)) for name in counts]],
-        result=lambda out: out.select(
-            "user_id", "seq", F.col("total_spend").cast(MONEY).alias("total_spend"), "seen_ids", "seen_words"
-        ),
-        output=f"{plain.output}, seen_ids long, seen_words long",
-        orders=True,
-        ties=("repeat",),
+    return OncePerOrder(f"{SPEND_ONCE}, seen_ids long, seen_words long")
+
+
+def _latest_users(users: DataFrame, now: int, lifetime: int | None) -> DataFrame:
+    """Each user's latest totals, without users to forget."""
+    totals = [F.max_by(name, "batch").alias(name) for name in ("total_spend", "old_ids", "old_words")]
+    latest = users.groupBy("user_id").agg(*totals, F.max("active").alias("active"), F.max("since").alias("since"))
+    return latest if lifetime is None else latest.where(F.lit(now) - F.col("active") < lifetime)
+
+
+def _live_words(words: DataFrame, users: DataFrame, lifetime: int | None) -> DataFrame:
+    """Words that were written since their user was last forgotten."""
+    if lifetime is None:
+        return words
+    users = users.select(F.col("user_id").alias("_user"), "since")
+    return words.join(users, F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("batch") >= F.col("since"))).drop("_user", "since")
+
+
+def _fold_once(attempt: Attempt, batch: DataFrame, metric: OncePerOrder, settings: ScanSettings | None) -> DataFrame:
+    """The micro-batch goes on from the words and totals of earlier ones as deliveries do from a ledger."""
+    now, number = int(time.time() * 1000), F.lit(attempt.batch).cast("bigint")
+    rows = batch.select("user_id", "seq", "order_id", F.coalesce("amount", F.lit(0).cast("decimal(18,2)")).alias("amount"))
+    users, words = earlier_rows(attempt, VALUES, USER_TOTALS), earlier_rows(attempt, WORDS, WORD_BITS)
+    totals = known = None
+    if users is not None:
+        small = rows.count() <= SMALL_BATCH
+        totals = _latest_users(cut_to(users, rows, ["user_id"]) if small else users, now, metric.lifetime)
+        known = cut_to(words, rows.withColumn("word", word_of(F.col("order_id"))), ["user_id", "word"]) if small else words
+        known = _live_words(known, totals, metric.lifetime).drop("batch")
+    folded = continue_orders(rows, totals, known, settings).withColumn("known", F.col("_opened").isNotNull())
+    names = ["user_id", "seq", "total_spend", "seen_ids", "seen_words", "accepted", "known", "word", "added"]
+    folded = attempt.write("deliveries", folded.select(*names))
+
+    new_users = folded.groupBy("user_id").agg(
+        F.max_by("total_spend", "seq").alias("total_spend"),
+        F.max_by("seen_ids", "seq").alias("old_ids"),
+        F.max_by("seen_words", "seq").alias("old_words"),
+        F.max(F.when(F.col("accepted"), F.lit(now).cast("bigint"))).alias("active"),
+        F.max(F.when(~F.col("known"), number)).alias("since"),
     )
+    new_words = folded.where("added is not null").select("user_id", "word", F.col("added").alias("bits"))
+    if users is not None and merges(attempt):
+        new_users = _latest_users(users.unionByName(new_users.withColumn("batch", number)), now, metric.lifetime)
+        new_users = attempt.write(VALUES, new_users)
+        both = _live_words(words.unionByName(new_words.withColumn("batch", number)), new_users, metric.lifetime)
+        new_words = both.groupBy("user_id", "word").agg(F.bit_or("bits").alias("bits"))
+    else:
+        attempt.write(VALUES, new_users)
+    attempt.write(WORDS, new_words)
+    return folded.select(*[name.split()[0] for name in metric.output.split(", ")])
 
 
 def _latest(values: DataFrame, names: list[str]) -> DataFrame:
@@ -214,8 +230,11 @@ def earlier_rows(attempt: Attempt, table: str, schema: str) -> DataFrame | None:
 
 def of_batch(earlier: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The remembered rows, cut to the keys of a small micro-batch, so that only those are shuffled."""
-    if batch.count() > SMALL_BATCH:
-        return earlier
+    return earlier if batch.count() > SMALL_BATCH else cut_to(earlier, batch, keys)
+
+
+def cut_to(earlier: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The remembered rows whose keys a small micro-batch has."""
     wanted = batch.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
     same = F.lit(True)
     for key in keys:
@@ -247,20 +266,24 @@ def _advanced(attempt: Attempt, batch: DataFrame, metric: Metric, settings: Scan
     attempt.write(VALUES, values)
 
     seg = segment_hot_keys(known, ["user_id"], "seq", settings, counted=rows)
-    return metric.result(running(seg, ["seq", "emits", *metric.ties], metric.aggs).where("emits"))
+    return metric.result(running(seg, ["seq", "emits"], metric.aggs).where("emits"))
 
 
-def fold_batch(attempt: Attempt, batch: DataFrame, metric: Metric, settings: ScanSettings | None = None) -> DataFrame:
+def fold_batch(
+    attempt: Attempt, batch: DataFrame, metric: Metric | OncePerOrder, settings: ScanSettings | None = None
+) -> DataFrame:
     """The metric's rows for a micro-batch as it comes; what the next ones need is written."""
-    if not metric.orders:
-        return _advanced(attempt, attempt.write("deliveries", batch), metric, settings)
-    marked = attempt.write("deliveries", mark_new_orders(attempt, batch))
-    _keep_new_orders(attempt, marked)
-    return _advanced(attempt, marked, metric, settings)
+    if isinstance(metric, OncePerOrder):
+        return _fold_once(attempt, batch, metric, settings)
+    return _advanced(attempt, attempt.write("deliveries", batch), metric, settings)
 
 
 def run_metric(
-    deliveries: DataFrame, out_dir: str, metric: Metric, settings: ScanSettings | None = None, timeout_s: float | None = None
+    deliveries: DataFrame,
+    out_dir: str,
+    metric: Metric | OncePerOrder,
+    settings: ScanSettings | None = None,
+    timeout_s: float | None = None,
 ) -> DataFrame:
     """Take all deliveries that have landed, then stop, and return the metric's rows so far.
 
@@ -277,6 +300,6 @@ def run_metric(
     return results(deliveries.sparkSession, out_dir, metric)
 
 
-def results(spark: SparkSession, out_dir: str, metric: Metric) -> DataFrame:
+def results(spark: SparkSession, out_dir: str, metric: Metric | OncePerOrder) -> DataFrame:
     """The metric's rows of all recorded micro-batches."""
     return committed(spark, out_dir, RUNNING, metric.output).drop("batch", "attempt")

@@ -13,6 +13,8 @@ from spendtrail.operators import reports as RP
 from spendtrail.operators import running as R
 from spendtrail.operators.scan import ScanSettings
 from spendtrail.session import CHECKPOINT_DIR_KEY, fresh_dir, shared_dir
+from spendtrail.streaming import carried as C
+from spendtrail.streaming.commits import Attempt
 
 
 def physical(df) -> str:
@@ -91,3 +93,19 @@ def test_shared_folder_comes_from_the_session(spark):
     assert shared_dir(spark) == folder
     a, b = fresh_dir(spark, "job"), fresh_dir(spark, "job")
     assert a != b and a.startswith(folder) and not os.path.exists(a)
+
+
+def shuffles_of_a_micro_batch(spark, data_dir, scratch_dir, monkeypatch, fold) -> tuple[int, str]:
+    """How many shuffles a first micro-batch takes over all tables that it writes, and their plans."""
+    plans, write = [], Attempt.write
+    monkeypatch.setattr(Attempt, "write", lambda self, table, rows: (plans.append(physical(rows)), write(self, table, rows))[1])
+    rows = fold(Attempt.begin(spark, scratch_dir, 0), tables.purchase_events(spark, data_dir))
+    plan = "\n".join([*plans, physical(rows)])
+    return exchanges(plan), plan
+
+
+@pytest.mark.parametrize("metric", [C.spend_with_seen_ids, C.spend_once_per_order])
+def test_streamed_orders_are_matched_and_summed_in_one_shuffle(plain_planner, tiny_dir, scratch_dir, monkeypatch, metric):
+    fold = lambda attempt, batch: C.fold_batch(attempt, batch, metric())
+    n, plan = shuffles_of_a_micro_batch(plain_planner, tiny_dir, scratch_dir, monkeypatch, fold)
+    assert n == 2, plan  # the other one carries a row per user
