@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from spendtrail.operators.running import DEFAULT_TTL
 from spendtrail.operators.scan import ScanSettings
 from spendtrail.streaming import carried, remembered
+from spendtrail.streaming.commits import Attempt
 from spendtrail.streaming.runs import Folded, StreamRun, run_available
 
 __all__ = ["StreamRun", "run_available"]
@@ -66,11 +67,15 @@ def stream_cumulative_spend_ttl_processing_time(
 ) -> Folded:
     """Deduplicated running spend forgotten ``ttl`` of wall-clock time after the last write.
 
-    A micro-batch has one wall-clock time, that of its start. The total and the seen ids
-    are forgotten together.
+    A micro-batch has one wall-clock time, that of its start, so nothing is forgotten within it.
+    The total and the seen ids are forgotten together.
     """
-    expiry = remembered.Expiry(int(ttl / MILLISECOND), int(ttl / MILLISECOND), wall_clock=True)
-    return Folded(deliveries, lambda attempt, batch: remembered.expiring_spend(attempt, batch, expiry, settings))
+    metric = carried.OncePerOrder(carried.SPEND_ONCE, lifetime=int(ttl / MILLISECOND))
+
+    def fold(attempt: Attempt, batch: DataFrame) -> tuple[DataFrame, None]:
+        return carried.fold_batch(attempt, batch, metric, settings).withColumn("reset", F.lit(False)), None
+
+    return Folded(deliveries, fold)
 
 
 def stream_spend_replay_check(deliveries: DataFrame) -> Folded:

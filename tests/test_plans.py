@@ -14,6 +14,7 @@ from spendtrail.operators import running as R
 from spendtrail.operators.scan import ScanSettings
 from spendtrail.session import CHECKPOINT_DIR_KEY, fresh_dir, shared_dir
 from spendtrail.streaming import carried as C
+from spendtrail.streaming import deliveries as D
 from spendtrail.streaming.commits import Attempt
 
 
@@ -109,3 +110,10 @@ def test_streamed_orders_are_matched_and_summed_in_one_shuffle(plain_planner, ti
     fold = lambda attempt, batch: C.fold_batch(attempt, batch, metric())
     n, plan = shuffles_of_a_micro_batch(plain_planner, tiny_dir, scratch_dir, monkeypatch, fold)
     assert n == 2, plan  # the other one carries a row per user
+
+
+def test_wall_clock_expiry_needs_no_fold_row_by_row(plain_planner, tiny_dir, scratch_dir, monkeypatch):
+    stream = D.stream_cumulative_spend_ttl_processing_time(tables.purchase_events(plain_planner, tiny_dir))
+    fold = lambda attempt, batch: stream.fold(attempt, batch)[0]
+    n, plan = shuffles_of_a_micro_batch(plain_planner, tiny_dir, scratch_dir, monkeypatch, fold)
+    assert n == 2 and "MapInPandas" not in plan, plan
