@@ -1,8 +1,7 @@
 """Repeats and expiring spend over a stream, each micro-batch computed as one table.
 
 Both remember orders, by a row for each (user, order) beside the checkpoint
-(:mod:`spendtrail.streaming.commits`). These rows meet the next deliveries in one shuffle by
-(user, order). As in :mod:`spendtrail.streaming.carried`, a micro-batch writes what it adds
+(:mod:`spendtrail.streaming.commits`). These rows meet the next deliveries in one shuffle. As in :mod:`spendtrail.streaming.carried`, a micro-batch writes what it adds
 and every sixteenth writes all that is still needed.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.operators.expiry import NO_DELIVERY, OPENING_SEQ, STATE_SCHEMA, fold_onward, fold_segments
 from spendtrail.operators.running import cents_to_money
-from spendtrail.operators.scan import ScanSettings, hot_key_table
+from spendtrail.operators.scan import ScanSettings, hot_key_table, written
 from spendtrail.streaming.carried import earlier_rows, merges, of_batch
 from spendtrail.streaming.commits import Attempt
 
@@ -57,14 +56,12 @@ def repeats(attempt: Attempt, batch: DataFrame) -> DataFrame:
 class Expiry:
     """When a user's total and seen orders are forgotten.
 
-    ttl: time from the last accepted order, in microseconds of order time, or with
-        ``wall_clock`` in milliseconds of the micro-batches' wall-clock time.
+    ttl: time from the last accepted order, in microseconds of order time.
     idle: wall-clock milliseconds without an accepted order after which a user is reclaimed.
     """
 
     ttl: int
     idle: int | None
-    wall_clock: bool = False
 
 
 def _latest(users: DataFrame, now: int, expiry: Expiry) -> DataFrame:
@@ -85,27 +82,22 @@ def expiring_spend(
     now = int(time.time() * 1000)
     low, high = batch.agg(F.min("seq"), F.max("seq")).first()
     moved = max(0, attempt.start + 1 - (low or 0))
-    clock = F.lit(now) if expiry.wall_clock else F.unix_micros("order_ts")
+    clock = F.unix_micros("order_ts")
     cents = F.coalesce((F.col("amount") * 100).cast("bigint"), F.lit(0).cast("bigint"))
-    rows = batch.select(*ORDER, (F.col("seq") + moved).alias("place"), clock.cast("bigint").alias("ts_us"), cents.alias("cents"))
+    rows = batch.select(*ORDER, (F.col("seq") + moved).alias("seq"), clock.alias("ts_us"), cents.alias("cents"))
 
-    orders = earlier_rows(attempt, ORDERS, ORDER_PLACES)
-    known = rows.withColumn("_new", F.lit(True))
+    orders, known = earlier_rows(attempt, ORDERS, ORDER_PLACES), None
     if orders is not None:
         orders = orders.drop("batch")
-        known = known.unionByName(of_batch(orders, rows, ORDER), allowMissingColumns=True)
-    earlier = F.lag("place").over(Window.partitionBy(*ORDER).orderBy("place"))
-    placed = known.withColumn("_earlier", F.coalesce(earlier, F.lit(NO_DELIVERY))).where("_new").drop("_new")
-    placed = attempt.write("deliveries", placed.withColumnRenamed("place", "seq"))
-
+        known = of_batch(orders, rows, ORDER).withColumnRenamed("place", "seq")
     users = earlier_rows(attempt, USERS, USER_STATES)
     openings = None if users is None else _latest(of_batch(users, rows, ["user_id"]), now, expiry).select("user_id", "state.*")
-    folded = attempt.write("folded", _folded(placed.drop("order_id"), openings, expiry.ttl, settings))
+    folded = attempt.write("folded", _folded(rows, known, openings, expiry.ttl, settings))
 
     state = F.struct(F.col("clear"), F.col("last_write").alias("write"), F.col("total_cents").alias("spent"))
     active = F.max(F.when(F.col("accepted"), F.lit(now).cast("bigint"))).alias("active")
     new_users = folded.groupBy("user_id").agg(F.max_by(state, "seq").alias("state"), active)
-    places = placed.groupBy(*ORDER).agg(F.max("seq").alias("place"))
+    places = rows.select(*ORDER, F.col("seq").alias("place"))
     if users is not None and merges(attempt):
         new_users = new_users.withColumn("batch", F.lit(attempt.batch).cast("bigint"))
         new_users = attempt.write(USERS, _latest(users.unionByName(new_users), now, expiry))
@@ -118,17 +110,33 @@ def expiring_spend(
     return folded.select("user_id", (F.col("seq") - moved).alias("seq"), money, "reset"), (high or 0) + moved
 
 
-def _folded(rows: DataFrame, openings: DataFrame | None, ttl: int, settings: ScanSettings | None) -> DataFrame:
-    """Fold each user's rows in order, those of users with very many in segments."""
+def _placed(rows: DataFrame) -> DataFrame:
+    """New rows with ``_earlier``, the place of the same order's previous delivery."""
+    earlier = F.lag("seq").over(Window.partitionBy(*ORDER).orderBy("seq"))
+    placed = rows.withColumn("_earlier", F.coalesce("clear", earlier, F.lit(NO_DELIVERY)))
+    return placed.where("cents is not null").drop("order_id", "clear")
+
+
+def _folded(
+    rows: DataFrame, known: DataFrame | None, openings: DataFrame | None, ttl: int, settings: ScanSettings | None
+) -> DataFrame:
+    """Fold each user's rows in order, those of users with very many in segments.
+
+    ``known`` has the places of orders in earlier micro-batches. It meets the rows and the users'
+    states in one shuffle by user, in which the rows are then folded.
+    """
     hot, split = hot_key_table(rows, ["user_id"], settings), None
+    rows = rows.withColumn("clear", F.lit(None).cast("bigint"))
+    known = rows if known is None else rows.unionByName(known, allowMissingColumns=True)
     if hot is not None:
         hot = hot.select("user_id")
-        split = fold_segments(rows.join(hot, "user_id", "left_semi"), ttl, settings, openings)
-        rows = rows.join(hot, "user_id", "left_anti")
+        many = written(_placed(known.join(hot, "user_id", "left_semi")), "placed-orders")
+        split = fold_segments(many, ttl, settings, openings)
+        known = known.join(hot, "user_id", "left_anti")
     if openings is not None:
         opening = F.lit(OPENING_SEQ).cast("bigint").alias("seq")
-        state = [F.col("clear").alias("_earlier"), F.col("write").alias("ts_us"), F.col("spent").alias("cents")]
-        rows = rows.unionByName(openings.select("user_id", opening, *state))
-    ordered = rows.repartition("user_id").sortWithinPartitions("user_id", "seq", "_earlier")
+        state = ["clear", F.col("write").alias("ts_us"), F.col("spent").alias("cents")]
+        known = known.unionByName(openings.select("user_id", opening, *state), allowMissingColumns=True)
+    ordered = _placed(known.repartition("user_id")).sortWithinPartitions("user_id", "seq", "_earlier")
     whole = ordered.mapInPandas(fold_onward(ttl), STATE_SCHEMA)
     return whole if split is None else whole.unionByName(split)

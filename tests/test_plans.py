@@ -117,3 +117,10 @@ def test_wall_clock_expiry_needs_no_fold_row_by_row(plain_planner, tiny_dir, scr
     fold = lambda attempt, batch: stream.fold(attempt, batch)[0]
     n, plan = shuffles_of_a_micro_batch(plain_planner, tiny_dir, scratch_dir, monkeypatch, fold)
     assert n == 2 and "MapInPandas" not in plan, plan
+
+
+def test_streamed_expiry_places_and_folds_rows_in_one_shuffle(plain_planner, tiny_dir, scratch_dir, monkeypatch):
+    stream = D.stream_cumulative_spend_ttl(tables.purchase_events(plain_planner, tiny_dir))
+    fold = lambda attempt, batch: stream.fold(attempt, batch)[0]
+    n, plan = shuffles_of_a_micro_batch(plain_planner, tiny_dir, scratch_dir, monkeypatch, fold)
+    assert n == 2, plan
