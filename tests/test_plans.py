@@ -9,6 +9,7 @@ import pytest
 
 from spendtrail import tables
 from spendtrail.operators import filters as FL
+from spendtrail.operators import ledger as L
 from spendtrail.operators import reports as RP
 from spendtrail.operators import running as R
 from spendtrail.operators.scan import ScanSettings
@@ -124,3 +125,9 @@ def test_streamed_expiry_places_and_folds_rows_in_one_shuffle(plain_planner, tin
     fold = lambda attempt, batch: stream.fold(attempt, batch)[0]
     n, plan = shuffles_of_a_micro_batch(plain_planner, tiny_dir, scratch_dir, monkeypatch, fold)
     assert n == 2, plan
+
+
+def test_ledger_and_deliveries_meet_in_one_shuffle(plain_planner, tiny_dir):
+    events, snapshot = (tables.load(plain_planner, tiny_dir, t) for t in ("purchase_events", "spend_snapshot"))
+    plan = physical(L.cumulative_spend_ledger(events, snapshot))
+    assert exchanges(plan) == 2, plan  # the other one gathers the snapshot's words
