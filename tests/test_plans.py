@@ -131,3 +131,9 @@ def test_ledger_and_deliveries_meet_in_one_shuffle(plain_planner, tiny_dir):
     events, snapshot = (tables.load(plain_planner, tiny_dir, t) for t in ("purchase_events", "spend_snapshot"))
     plan = physical(L.cumulative_spend_ledger(events, snapshot))
     assert exchanges(plan) == 2, plan  # the other one gathers the snapshot's words
+
+
+def test_split_users_continue_the_ledger_without_joining_deliveries(plain_planner, tiny_dir):
+    events, snapshot = (tables.load(plain_planner, tiny_dir, t) for t in ("purchase_events", "spend_snapshot"))
+    plan = physical(L.incremental_spend_rows(events, snapshot, ScanSettings(hot_key_rows=50, segment_rows=20)))
+    assert "SortMergeJoin" not in plan, plan
