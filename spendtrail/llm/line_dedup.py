@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spendtrail.llm.columns import row_key, spaced_words
-from spendtrail.llm.staging import staged
+from spendtrail.llm.staging import staged, staged_for_texts
 
 MIN_RUN_WORDS = 50
 
@@ -125,7 +125,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Da
         .groupBy("text_key")
         .agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
     )
-    merged = staged(merged, "removed-runs")
+    merged = staged_for_texts(merged, "removed-runs", F.size("runs") + 1)
     lines = F.split("text", "\n")
     inside = lambda i: F.exists("runs", lambda r: (r["start"] <= i) & (i <= r["stop"]))
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["stop"] - r["start"] + 1)

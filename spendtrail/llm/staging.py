@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spendtrail.session import fresh_dir
 
+MOST_SENT = 1_000_000  # values that are sent to every task; some tens of megabytes
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared folder and read it back.
@@ -17,3 +20,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def staged_for_texts(df: DataFrame, name: str, values: Column | None = None) -> DataFrame:
+    """Write a table that is to be joined to whole texts, and broadcast it if it is small.
+
+    The texts then stay where they are. Otherwise a table that outgrows the session's limit for
+    automatic broadcasts makes the join shuffle every text, those without a match too. ``values``
+    is how many values a row holds, if more than one.
+    """
+    table = staged(df, name)
+    size = table.agg(F.sum(F.lit(1) if values is None else values)).first()[0] or 0
+    return F.broadcast(table) if size <= MOST_SENT else table

@@ -141,3 +141,16 @@ def test_quality_rules(spark):
 @pytest.mark.parametrize("operator", [near_duplicate_components, remove_repeated_lines, apply_quality_rules])
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_stay_in_place_when_few_have_repeated_lines(spark):
+    line = " ".join(f"word{k}" for k in range(60))
+    docs = spark.createDataFrame([(n, f"own {n}\n{line if n < 3 else n}") for n in range(20)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = remove_repeated_lines(docs)
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan, plan
+        assert {r.doc_id for r in cleaned.collect() if r.removed_lines} == {1, 2}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
