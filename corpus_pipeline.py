@@ -17,7 +17,7 @@ from spendtrail.llm.line_dedup import remove_repeated_lines
 from spendtrail.llm.near_dedup import near_duplicate_components
 from spendtrail.llm.packing import pack_documents
 from spendtrail.llm.queries import default_vocabulary
-from spendtrail.llm.staging import staged
+from spendtrail.llm.staging import staged, staged_for_texts
 from spendtrail.tables import load
 
 # Share of a text's letters that known languages surround alike, below which it is in none of them.
@@ -44,13 +44,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     copies = near_duplicate_components(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(staged_for_texts(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
     judged = find_contamination(docs.select("doc_id", "text"), load(spark, data_dir, "benchmark"))
-    return docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = staged_for_texts(judged.where("contaminated").select("doc_id"), "contaminated")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

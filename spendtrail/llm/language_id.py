@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _triples(letters: np.ndarray) -> np.ndarray:
     """For every position of zero-padded words, its byte and both neighbours as one number, case aside."""
-    lower = np.where((letters >= 65) & (letters <= 90), letters | 0x20, letters).astype(np.int64)
+    lower = np.where((letters >= 65) & (letters <= 90), letters | 0x20, letters).astype(np.int32)
     wide = np.pad(lower, ((0, 0), (1, 1)))
     return wide[:, :-2] << 16 | wide[:, 1:-1] << 8 | wide[:, 2:]
 
@@ -72,11 +73,11 @@ class LanguageModel:
         def values(letters: np.ndarray) -> np.ndarray:
             own = letters > 0
             familiar = (self.seen[_triples(letters)] & own).sum(axis=1)
-            return np.column_stack([self.net.word_shares(letters), familiar, own.sum(axis=1)])
+            return np.column_stack([self.net.word_shares(letters), familiar, own.sum(axis=1)]).astype(np.float32)
 
         for first, bounds, rows in word_values(texts, LETTERS, LONGEST_WORD, values):
             sums = np.zeros((len(rows) + 1, rows.shape[1]))
-            np.cumsum(rows, axis=0, out=sums[1:])
+            np.cumsum(rows, axis=0, dtype=np.float64, out=sums[1:])
             own = sums[bounds[1:]] - sums[bounds[:-1]]
             texts_ = slice(first, first + len(own))
             total[texts_], familiar[texts_], size[texts_] = own[:, :-2], own[:, -2], np.maximum(own[:, -1], 1)
@@ -141,21 +142,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, familiarity double")
-    def predict(text):
-        import pandas as pd
-
-        texts = pa.array(text, pa.string(), from_pandas=True)
+    @F.arrow_udf("lang_pred string, score double, familiarity double")
+    def predict(texts: pa.Array) -> pa.Array:
         langs, scores, familiar = shared.value.predict(texts)
-        unread = text.isna() | (scores == 0)
-        some = ~unread & ~text.str.contains("[A-Za-z]", na=False)  # other scripts, or only signs
-        unread |= some & ~text.where(some, "").map(lambda t: any(map(str.isalpha, t)))
-        return pd.DataFrame(
-            {
-                "lang_pred": np.where(unread, UNDETERMINED, langs),
-                "score": np.where(unread, 0.0, np.clip(scores, 0, 1)),
-                "familiarity": np.where(unread, 0.0, familiar),
-            }
+        unread = scores == 0
+        latin = pc.match_substring_regex(texts, "[A-Za-z]").fill_null(True).to_numpy(zero_copy_only=False)
+        for k in np.flatnonzero(~unread & ~latin):  # other scripts, or only signs
+            unread[k] = not any(map(str.isalpha, texts[k].as_py()))
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(np.where(unread, UNDETERMINED, langs), pa.string()),
+                pa.array(np.where(unread, 0.0, np.clip(scores, 0, 1))),
+                pa.array(np.where(unread, 0.0, familiar)),
+            ],
+            names=["lang_pred", "score", "familiarity"],
         )
 
     out: Column = predict(F.col("text").cast("string"))

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20  # texts are taken in blocks of about this size; a longer text is a block alone
+VALUED_BYTES = 1 << 19  # the same where every word gets a row of numbers, which takes many times a text's size
+VALUED_WORDS = 1 << 14  # distinct words valued at a time
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -133,18 +135,20 @@ def word_values(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Value every word of a batch by ``values``, which sees each distinct word once.
 
-    ``values`` takes padded byte rows and returns one row of numbers for each. Yields,
-    per block, the number of its first text, its texts' word bounds, and the rows of
-    its words in order.
+    ``values`` takes padded byte rows, some thousands at a time, and returns one row of
+    numbers for each. Yields, per block, the number of its first text, its texts' word
+    bounds, and the rows of its words in order.
     """
     blocks = []
-    for words in word_blocks(texts, inside, longest=longest):
+    for words in word_blocks(texts, inside, VALUED_BYTES, longest):
         hashes, at, back = np.unique(words.hash, return_index=True, return_inverse=True)
         blocks.append((words.first, words.bounds, hashes, words.letters(at, longest), back.astype(np.int32)))
     if not blocks:
         return
     hashes, at, back = np.unique(np.concatenate([b[2] for b in blocks]), return_index=True, return_inverse=True)
-    table = values(np.concatenate([b[3] for b in blocks])[at])
+    letters = np.concatenate([b[3] for b in blocks])[at]
+    parts = range(0, max(len(letters), 1), VALUED_WORDS)
+    table = np.concatenate([values(letters[k : k + VALUED_WORDS]) for k in parts])
     done = 0
     for first, bounds, own, _, inverse in blocks:
         yield first, bounds, table[back[done : done + len(own)]][inverse]

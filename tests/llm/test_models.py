@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from spendtrail.llm import class_lm, language_id, toxicity
@@ -14,6 +15,7 @@ from spendtrail.llm.gru import ByteGru
 from spendtrail.llm.packing import OpenSequences, pack_documents
 from spendtrail.llm.queries import default_vocabulary
 from spendtrail.llm.splits import id_remainder
+from spendtrail.llm.wordhash import LETTERS, VALUED_WORDS, word_values
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -161,3 +163,18 @@ def test_open_sequences_are_bounded_and_close_the_fullest():
     sequences = OpenSequences(0, capacity=10, limit=2)
     assert [sequences.place(n) for n in (7, 6, 9)] == [(0, 0), (1, 0), (2, 0)]  # closes 2, with one token left
     assert sequences.place(3) == (0, 7) and sequences.place(1) == (1, 6)
+
+
+def test_words_of_large_batches_are_valued_in_bounded_parts():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(letters[n // 26**k % 26] for k in range(4)) for n in range(3 * VALUED_WORDS)]
+    texts = pa.array([" ".join(words[k::10]) for k in range(10)] + [None, ""])
+    seen = []
+
+    def first_letter(rows: np.ndarray) -> np.ndarray:
+        seen.append(len(rows))
+        return rows[:, :1].astype(np.float32)
+
+    found = [chr(int(v)) for _, _, rows in word_values(texts, LETTERS, 8, first_letter) for v in rows[:, 0]]
+    assert found == [word[0] for k in range(10) for word in words[k::10]]
+    assert sum(seen) == len(words) and max(seen) <= VALUED_WORDS
