@@ -174,8 +174,13 @@ def _live_words(words: DataFrame, users: DataFrame, lifetime: int | None) -> Dat
     return words.join(users, F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("batch") >= F.col("since"))).drop("_user", "since")
 
 
-def _fold_once(attempt: Attempt, batch: DataFrame, metric: OncePerOrder, settings: ScanSettings | None) -> DataFrame:
-    """The micro-batch goes on from the words and totals of earlier ones as deliveries do from a ledger."""
+def _fold_once(
+    attempt: Attempt, batch: DataFrame, metric: OncePerOrder, settings: ScanSettings | None, table: str = "deliveries"
+) -> DataFrame:
+    """The micro-batch goes on from the words and totals of earlier ones as deliveries do from a ledger.
+
+    Its rows are written to ``table``, with what the users' new values need beside the metric's columns.
+    """
     now, number = int(time.time() * 1000), F.lit(attempt.batch).cast("bigint")
     rows = batch.select("user_id", "seq", "order_id", F.coalesce("amount", F.lit(0).cast("decimal(18,2)")).alias("amount"))
     users, words = earlier_rows(attempt, VALUES, USER_TOTALS), earlier_rows(attempt, WORDS, WORD_BITS)
@@ -186,26 +191,26 @@ def _fold_once(attempt: Attempt, batch: DataFrame, metric: OncePerOrder, setting
         known = cut_to(words, rows.withColumn("word", word_of(F.col("order_id"))), ["user_id", "word"]) if small else words
         known = _live_words(known, totals, metric.lifetime).drop("batch")
     folded = continue_orders(rows, totals, known, settings).withColumn("known", F.col("_opened").isNotNull())
-    names = ["user_id", "seq", "total_spend", "seen_ids", "seen_words", "accepted", "known", "word", "added"]
-    folded = attempt.write("deliveries", folded.select(*names))
+    output = [name.split()[0] for name in metric.output.split(", ")]
+    folded = attempt.write(table, folded.select(*output, "accepted", "known", "word", "added"))
+    sizes = {old: new for old, new in (("old_ids", "seen_ids"), ("old_words", "seen_words")) if new in output}
 
     new_users = folded.groupBy("user_id").agg(
         F.max_by("total_spend", "seq").alias("total_spend"),
-        F.max_by("seen_ids", "seq").alias("old_ids"),
-        F.max_by("seen_words", "seq").alias("old_words"),
+        *[F.max_by(new, "seq").alias(old) for old, new in sizes.items()],
         F.max(F.when(F.col("accepted"), F.lit(now).cast("bigint"))).alias("active"),
         F.max(F.when(~F.col("known"), number)).alias("since"),
     )
     new_words = folded.where("added is not null").select("user_id", "word", F.col("added").alias("bits"))
     if users is not None and merges(attempt):
-        new_users = _latest_users(users.unionByName(new_users.withColumn("batch", number)), now, metric.lifetime)
+        new_users = _latest_users(users.unionByName(new_users.withColumn("batch", number), allowMissingColumns=True), now, metric.lifetime)
         new_users = attempt.write(VALUES, new_users)
         both = _live_words(words.unionByName(new_words.withColumn("batch", number)), new_users, metric.lifetime)
         new_words = both.groupBy("user_id", "word").agg(F.bit_or("bits").alias("bits"))
     else:
         attempt.write(VALUES, new_users)
     attempt.write(WORDS, new_words)
-    return folded.select(*[name.split()[0] for name in metric.output.split(", ")])
+    return folded.select(*output)
 
 
 def _latest(values: DataFrame, names: list[str]) -> DataFrame:
@@ -293,7 +298,10 @@ def run_metric(
     def fold(batch: DataFrame, batch_id: int) -> None:
         attempt = Attempt.begin(batch.sparkSession, out_dir, batch_id)
         if attempt:
-            attempt.write(RUNNING, fold_batch(attempt, batch, metric, settings))
+            if isinstance(metric, OncePerOrder):
+                _fold_once(attempt, batch, metric, settings, RUNNING)
+            else:
+                attempt.write(RUNNING, fold_batch(attempt, batch, metric, settings))
             attempt.record()
 
     run_batches(deliveries, fold, f"{out_dir}/checkpoint", timeout_s)

@@ -137,3 +137,14 @@ def test_split_users_continue_the_ledger_without_joining_deliveries(plain_planne
     events, snapshot = (tables.load(plain_planner, tiny_dir, t) for t in ("purchase_events", "spend_snapshot"))
     plan = physical(L.incremental_spend_rows(events, snapshot, ScanSettings(hot_key_rows=50, segment_rows=20)))
     assert "SortMergeJoin" not in plan, plan
+
+
+def test_streamed_spend_writes_its_rows_once_and_only_what_it_needs(spark, tiny_dir, scratch_dir, monkeypatch):
+    found, write = {}, Attempt.write
+    monkeypatch.setattr(Attempt, "write", lambda self, table, rows: (found.update({table: rows.columns}), write(self, table, rows))[1])
+    events = tables.purchase_events(spark, tiny_dir)
+    events.write.parquet(f"{scratch_dir}/landing")
+    rows = C.run_metric(D.delivery_stream(spark, f"{scratch_dir}/landing", events.schema), f"{scratch_dir}/out", C.spend_once_per_order())
+    assert sorted(found) == [C.RUNNING, C.WORDS, C.VALUES]
+    assert "seen_ids" not in found[C.RUNNING] and "old_ids" not in found[C.VALUES]
+    assert rows.columns == ["user_id", "seq", "total_spend"] and rows.count() == events.count()
