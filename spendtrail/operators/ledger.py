@@ -120,10 +120,13 @@ def _known_words(words: DataFrame) -> DataFrame:
 def _match_words(rows: DataFrame) -> DataFrame:
     """Deliveries among ``rows`` with ``bits``, the ledger's ids in their order's ``word`` (null if none).
 
-    Ledger words are rows without a ``seq``. One sort by (user, word, order) tells the rest:
+    Ledger words are rows without a ``seq``, with the smallest order id of the word, from which
+    ``word`` follows here as it does for deliveries. One sort by (user, word, order) tells the rest:
     ``first_of_order`` and ``first_of_word`` mark the smallest ``seq`` of an order and of all orders in
     the word; ``added`` has the bits of all deliveries in the word, on one of them.
     """
+    opening = F.col("seq") == OPENING_SEQ
+    rows = rows.withColumn("word", F.when(opening, F.lit(NO_WORD).cast("bigint")).otherwise(word_of(F.col("order_id"))))
     word = Window.partitionBy("user_id", "word").orderBy(F.col("order_id").asc_nulls_first(), F.col("seq").asc_nulls_first())
     whole = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     mask = F.when(F.col("seq").isNotNull(), F.coalesce(mask_of(F.col("order_id")), F.lit(1).cast("bigint")))
@@ -173,14 +176,14 @@ def continue_orders(
     the running total. Only users with very many rows are searched by (user, word) and then summed
     in segments.
     """
-    rows = deliveries.withColumn("word", word_of(F.col("order_id")))
     none = F.lit(None)
-    rows = rows.withColumns({"bits": none.cast("bigint"), "opened": none.cast(MONEY), "old_ids": none.cast("bigint"), "old_words": none.cast("bigint")})
+    rows = deliveries.withColumns({"bits": none.cast("bigint"), "opened": none.cast(MONEY), "old_ids": none.cast("bigint"), "old_words": none.cast("bigint")})
+    if words is not None:
+        words = words.select("user_id", id_from(F.col("word"), F.lit(0)).alias("order_id"), "bits")
     openings = None
     if totals is not None:
         sizes = [c for c in ("old_ids", "old_words") if c in totals.columns]
-        place = [F.lit(OPENING_SEQ).cast("bigint").alias("seq"), F.lit(NO_WORD).cast("bigint").alias("word")]
-        openings = totals.select("user_id", *place, F.col("total_spend").cast(MONEY).alias("opened"), *sizes)
+        openings = totals.select("user_id", F.lit(OPENING_SEQ).cast("bigint").alias("seq"), F.col("total_spend").cast(MONEY).alias("opened"), *sizes)
 
     def joined(*tables: DataFrame | None) -> DataFrame:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [t for t in tables if t is not None])

@@ -139,6 +139,15 @@ def test_split_users_continue_the_ledger_without_joining_deliveries(plain_planne
     assert "SortMergeJoin" not in plan, plan
 
 
+def test_ledger_words_are_not_shuffled_beside_their_orders(spark, tiny_dir):
+    events, snapshot = (tables.load(spark, tiny_dir, t) for t in ("purchase_events", "spend_snapshot"))
+    node = L.incremental_spend_rows(events, snapshot)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RepartitionByExpression":
+        node = node.children().apply(0)
+    columns = re.findall(r"(\w+)#", node.output().mkString(" "))
+    assert "order_id" in columns and "word" not in columns
+
+
 def test_streamed_spend_writes_its_rows_once_and_only_what_it_needs(spark, tiny_dir, scratch_dir, monkeypatch):
     found, write = {}, Attempt.write
     monkeypatch.setattr(Attempt, "write", lambda self, table, rows: (found.update({table: rows.columns}), write(self, table, rows))[1])
