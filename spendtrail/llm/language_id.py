@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.llm.gru import ByteGru
 from spendtrail.llm.staging import staged
-from spendtrail.llm.wordhash import LETTERS, word_blocks, word_values
+from spendtrail.llm.wordhash import LETTERS, SMALL_BLOCK_BYTES, word_blocks, word_values
 
 LANGUAGE_DOCS = 6000
 LANGUAGE_WORDS = 20_000
@@ -36,7 +36,7 @@ UNDETERMINED = "und"
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's distinct words as zero-padded bytes, with their language."""
     for batch in batches:
-        for words in word_blocks(batch.column(1), LETTERS, longest=LONGEST_WORD):
+        for words in word_blocks(batch.column(1), LETTERS, SMALL_BLOCK_BYTES, LONGEST_WORD):
             langs = np.array(batch.column(0).slice(words.first, len(words)).to_pylist(), object)
             owner = words.owner()
             for lang in set(langs):

@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.llm.components import components
-from spendtrail.llm.staging import staged
-from spendtrail.llm.wordhash import NON_SPACE, Words, mix, word_blocks
+from spendtrail.llm.staging import staged, staged_from_texts
+from spendtrail.llm.wordhash import NON_SPACE, SMALL_BLOCK_BYTES, Words, mix, word_blocks
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 48, 6
@@ -101,7 +101,7 @@ def _lists(rows: np.ndarray) -> pa.Array:
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
-        for words in word_blocks(batch.column(1), NON_SPACE):
+        for words in word_blocks(batch.column(1), NON_SPACE, SMALL_BLOCK_BYTES):
             hashes, bounds = shingles(words)
             n = len(words)
             size = np.zeros(n, np.int64)
@@ -124,7 +124,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
-        for words in word_blocks(batch.column(1), NON_SPACE):
+        for words in word_blocks(batch.column(1), NON_SPACE, SMALL_BLOCK_BYTES):
             hashes, bounds = shingles(words)
             own = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
@@ -175,7 +175,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap by at least ``percent`` of their union."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = staged(
+    sets = staged_from_texts(
         docs.join(wanted, "doc_id", "left_semi")
         .mapInArrow(_sets, f"doc_id {kind}, shingles array<bigint>")
         .dropDuplicates(["doc_id"]),
@@ -205,7 +205,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    summary = staged(
+    summary = staged_from_texts(
         docs.mapInArrow(
             _summaries,
             f"doc_id {kind}, n_shingles bigint, prints array<bigint>, "
@@ -225,9 +225,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         "classes",
     )
 
+    # Written once: finding them takes three sorts, whose memory would add to that of every join below.
     heads = filled.join(
         member.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"
     ).dropDuplicates(["doc_id"])
+    heads = staged(heads.select("doc_id", "n_shingles", "bands", "sketch"), "class-heads")
     sketches = heads.select("doc_id", "n_shingles", "sketch")
     buckets = heads.select("doc_id", F.explode("bands").alias("band"))
     shared = (

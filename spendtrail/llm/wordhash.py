@@ -9,13 +9,14 @@ depends on nothing but the word, so tasks agree on it.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20  # texts are taken in blocks of about this size; a longer text is a block alone
-VALUED_BYTES = 1 << 19  # the same where every word gets a row of numbers, which takes many times a text's size
+SMALL_BLOCK_BYTES = 1 << 19  # the same where every word or byte gets numbers that take many times a text's size
 VALUED_WORDS = 1 << 14  # distinct words valued at a time
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -49,11 +50,15 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_POWERS = {k: _powers(k, BLOCK_BYTES) for k in (_BASE, _INVERSE)}
+_kept_powers = functools.cache(_powers)
 
 
 def _power_table(base: np.uint64, n: int) -> np.ndarray:
-    return _POWERS[base][:n] if n <= BLOCK_BYTES else _powers(base, n)
+    """The first ``n`` powers. Those for usual blocks are kept, at eight bytes for each byte of a block."""
+    for size in (SMALL_BLOCK_BYTES, BLOCK_BYTES):
+        if n <= size:
+            return _kept_powers(base, size)[:n]
+    return _powers(base, n)
 
 
 class Words:
@@ -137,19 +142,18 @@ def word_values(
 
     ``values`` takes padded byte rows, some thousands at a time, and returns one row of
     numbers for each. Yields, per block, the number of its first text, its texts' word
-    bounds, and the rows of its words in order.
+    bounds, and the rows of its words in order. Between blocks only the distinct words'
+    hashes and numbers are held.
     """
-    blocks = []
-    for words in word_blocks(texts, inside, VALUED_BYTES, longest):
+    known, table = np.zeros(0, np.uint64), None
+    for words in word_blocks(texts, inside, SMALL_BLOCK_BYTES, longest):
         hashes, at, back = np.unique(words.hash, return_index=True, return_inverse=True)
-        blocks.append((words.first, words.bounds, hashes, words.letters(at, longest), back.astype(np.int32)))
-    if not blocks:
-        return
-    hashes, at, back = np.unique(np.concatenate([b[2] for b in blocks]), return_index=True, return_inverse=True)
-    letters = np.concatenate([b[3] for b in blocks])[at]
-    parts = range(0, max(len(letters), 1), VALUED_WORDS)
-    table = np.concatenate([values(letters[k : k + VALUED_WORDS]) for k in parts])
-    done = 0
-    for first, bounds, own, _, inverse in blocks:
-        yield first, bounds, table[back[done : done + len(own)]][inverse]
-        done += len(own)
+        new = np.isin(hashes, known, assume_unique=True, invert=True)
+        if table is None or new.any():
+            letters = words.letters(at[new], longest)
+            parts = range(0, max(len(letters), 1), VALUED_WORDS)
+            rows = np.concatenate([values(letters[k : k + VALUED_WORDS]) for k in parts])
+            place = np.searchsorted(known, hashes[new])
+            known = np.insert(known, place, hashes[new])
+            table = rows if table is None else np.insert(table, place, rows, axis=0)
+        yield words.first, words.bounds, table[np.searchsorted(known, hashes)[back]]
